@@ -25,6 +25,8 @@ from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.sources.xml_records import SALE_LAYOUT, RecordLayout, RecordScan, scan_records
 
+FILES_PER_BATCH = 100_000
+
 _LOADED_TABLES = (
     PRODUCTS,
     CUSTOMERS,
@@ -90,7 +92,7 @@ def full_refresh(
 def load_new_files(
     files: DataFrame,
     store: TableStore,
-    files_per_batch: int = 100_000,
+    files_per_batch: int = FILES_PER_BATCH,
     feed: Feed = STANDARD_FEED,
     should_stop: Callable[[], bool] = _never,
 ) -> int:
