@@ -8,37 +8,42 @@ from pyspark.sql import functions as F
 
 _US_DATE = r"r'\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z'"
 _DIGITS = r"r'\A *[0-9]+ *\z'"
-_INTEGER = r"r'\A *[+-]?[0-9]+ *\z'"
-_DECIMAL = r"r'\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
+_PLAIN_DECIMAL = r"r'\A *[+-]?[0-9]++\.?[0-9]* *\z'"
+_ANY_DECIMAL = r"r'\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
 _ROSTER_KEY = r"r'\Ar?[0-9]+\z'"
 _BIGINT_DIGITS = 19
 
 
 def parse_us_date(column: str) -> Column:
-    """A real day written as month/day/year, with a four-digit year."""
-    month, day, year = (f"CAST(split_part(trim({column}), '/', {n}) AS INT)" for n in (1, 2, 3))
+    """A real day written as month/day/year, with a four-digit year.
+
+    Casting it as year-month-day keeps the session's time zone and parser policy out of the result.
+    """
+    year = f"substring_index(rtrim({column}), '/', -1)"
+    month_and_day = f"replace(substring_index(ltrim({column}), '/', 2), '/', '-')"
     return F.expr(f"""
         CASE WHEN {column} RLIKE {_US_DATE}
-             THEN CAST(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0) AS DATE) END
+             THEN try_cast(concat({year}, '-', {month_and_day}) AS DATE) END
     """)
 
 
 def parse_measure(column: str) -> Column:
     """A decimal number with optional sign and exponent, truncated toward zero to 64 bits.
 
-    The point is moved in the text, because casting through a double or a decimal would turn
+    The digits are cut in the text, because casting through a double or a decimal would turn
     0.99999999999999999999 into 1.
     """
-    mantissa = f"regexp_extract({column}, '[0-9.]+', 0)"
-    digits = f"trim(LEADING '0' FROM replace({mantissa}, '.', ''))"
-    exponent = f"CAST(regexp_extract(concat({column}, 'e0'), '[eE]([+-]?[0-9]+)', 1) AS DOUBLE)"
-    whole_digits = f"length({digits}) - length(split_part({mantissa}, '.', 2)) + {exponent}"
-    kept = f"CAST(least(greatest({whole_digits}, 0), {_BIGINT_DIGITS + 1}) AS INT)"
-    signed_zero = f"IF(startswith(trim({column}), '-'), '-0', '0')"
+    digits = f"replace(regexp_extract({column}, '^[-+ 0.]*([0-9.]*)', 1), '.', '')"
+    mantissa = f"substring_index(replace(rtrim({column}), 'E', 'e'), 'e', 1)"
+    fraction = f"IF(contains({column}, '.'), substring_index({mantissa}, '.', -1), '')"
+    exponent = f"double(regexp_extract(concat({column}, 'e0'), '[eE]([-+0-9]+)', 1))"
+    whole_digits = f"length({digits}) - length({fraction}) + {exponent}"
+    kept = f"int(least(greatest({whole_digits}, 0), {_BIGINT_DIGITS + 1}))"
+    signed_zero = f"IF(startswith(ltrim({column}), '-'), '-0', '0')"
     return F.expr(f"""
-        CASE WHEN {column} RLIKE {_INTEGER} THEN try_cast({column} AS BIGINT)
-             WHEN {column} RLIKE {_DECIMAL}
-             THEN try_cast(concat({signed_zero}, rpad({digits}, {kept}, '0')) AS BIGINT) END
+        try_cast(CASE WHEN {column} RLIKE {_PLAIN_DECIMAL} THEN substring_index({column}, '.', 1)
+                      WHEN {column} RLIKE {_ANY_DECIMAL}
+                      THEN concat({signed_zero}, rpad({digits}, {kept}, '0')) END AS BIGINT)
     """)
 
 

@@ -1,22 +1,37 @@
-"""Products that customers buy together."""
+"""Products that customers buy together.
+
+Sets grow one product at a time, by count distribution (Agrawal and Shafer, TKDE 1996): every task
+counts the current candidates in its own baskets, and only the counts are shuffled. No basket's
+pairs or subsets are ever listed, and memory does not grow with the number of baskets.
+"""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import combinations, groupby, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import stage
 
+_CANDIDATES_PER_STEP = 2048
+
 
 def frequent_product_sets(
-    sales: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(2, 1000)
+    sales: DataFrame,
+    min_baskets: int = 5,
+    min_support: Fraction = Fraction(2, 1000),
+    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
     """All sets of two or more products that enough baskets contain, with exact counts.
 
-    A basket is what one customer bought on one day; it can be no larger than the catalogue.
-    FP-growth finds the sets without listing the pairs or subsets of any basket.
+    A basket is what one customer bought on one day; it can be no larger than the catalogue. Should
+    there be more than ``broadcast_limit`` candidates, FP-growth, which needs none, takes over.
     """
     baskets = (
         sales.where("qty > 0")
@@ -26,15 +41,70 @@ def frequent_product_sets(
     baskets = stage(baskets.select("items"), "baskets")
     total = baskets.count()
     needed = max(min_baskets, math.ceil(min_support * total))
-    # Half a basket less keeps the float threshold clear of rounding errors.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(total, needed),
-        numPartitions=int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    frequent = miner.fit(baskets).freqItemsets.where(f"size(items) >= 2 AND freq >= {needed}")
-    return frequent.selectExpr(
+
+    frequent = _count_level_by_level(baskets, needed, broadcast_limit)
+    if frequent is None:
+        # Half a basket less keeps the float threshold clear of rounding errors.
+        frequent = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
+    return frequent.where("size(items) >= 2").selectExpr(
         "array_join(CAST(sort_array(items) AS ARRAY<STRING>), ',') AS prod_ids",
         "size(items) AS set_size",
         "freq AS basket_count",
         f"try_divide(freq, {total}L) AS support",
     )
+
+
+def _count_level_by_level(baskets: DataFrame, needed: int, budget: int) -> DataFrame | None:
+    """The frequent ``items`` and their ``freq``; None if the candidates would exceed ``budget``."""
+    products = baskets.where("size(items) >= 2").selectExpr("explode(items) AS prod_id")
+    singles = products.groupBy("prod_id").count().where(F.col("count") >= needed)
+    level = [(row.prod_id,) for row in singles.orderBy("prod_id").take(budget + 2)]
+    found: dict[tuple, int] = {}
+    while candidates := list(islice(_extensions(level), budget + 1)):
+        budget -= len(candidates)
+        if budget < 0:
+            return None
+        counts = _count_candidates(baskets, np.array(candidates)).where(F.col("freq") >= needed)
+        survivors = {candidates[place]: freq for place, freq in sorted(counts.collect())}
+        found |= survivors
+        level = list(survivors)
+    columns = {"items": list(found), "freq": list(found.values())}
+    schema = pa.schema({"items": pa.list_(pa.int64()), "freq": pa.int64()})
+    return baskets.sparkSession.createDataFrame(pa.table(columns, schema))
+
+
+def _extensions(level: list[tuple]) -> Iterator[tuple]:
+    """The sets with one more product whose subsets are all in the sorted ``level``."""
+    known = set(level)
+    for prefix, siblings in groupby(level, key=lambda items: items[:-1]):
+        for ends in combinations([items[-1] for items in siblings], 2):
+            if known.issuperset(combinations(prefix + ends, len(prefix) + 1)):
+                yield prefix + ends
+
+
+def _count_candidates(baskets: DataFrame, candidates: np.ndarray) -> DataFrame:
+    """Count with one bitmap of baskets per product; a set's baskets are their intersection."""
+    shared = baskets.sparkSession.sparkContext.broadcast(np.unique(candidates, return_inverse=True))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, sets = shared.value
+        totals = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            items = batch.column("items")
+            product = pc.index_in(items.flatten(), pa.array(products)).fill_null(len(products))
+            holds = np.zeros((len(products) + 1, math.ceil(len(items) / 64) * 64), bool)
+            holds[product.to_numpy(), items.value_parent_indices().to_numpy()] = True
+            bitmaps = np.packbits(holds, axis=1).view(np.uint64)
+            for start in range(0, len(sets), _CANDIDATES_PER_STEP):
+                step = slice(start, start + _CANDIDATES_PER_STEP)
+                in_all = np.bitwise_and.reduce(bitmaps[sets[step]], axis=1)
+                totals[step] += np.bitwise_count(in_all).sum(axis=1, dtype=np.int64)
+        places = np.flatnonzero(totals)
+        yield pa.record_batch({"place": places, "freq": totals[places]})
+
+    return (
+        baskets.where(f"size(items) >= {candidates.shape[1]}")
+        .mapInArrow(count, "place BIGINT, freq BIGINT")
+        .groupBy("place")
+        .agg(F.sum("freq").alias("freq"))
+    )

@@ -5,12 +5,14 @@ Generated keys are nearly consecutive within a file, so checks on them first pac
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import fits_broadcast, lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.schemas import Table
 from tallyhouse.sources.scratch import stage
 
 
@@ -23,8 +25,9 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 
-def _key_bitmaps(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(F.expr(f"shiftright({key}, 6) AS key_range")).agg(
+def key_bitmaps(rows: DataFrame, key: str, *within: str) -> DataFrame:
+    """For each ``key_range`` of 64 whole numbers, a ``bitmap`` of those that ``key`` takes."""
+    return rows.groupBy(*within, F.expr(f"shiftright({key}, 6) AS key_range")).agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"bit_or(shiftleft(1L, CAST(({key}) & 63 AS INT))) AS bitmap"),
     )
@@ -32,7 +35,7 @@ def _key_bitmaps(rows: DataFrame, key: str) -> DataFrame:
 
 def crowded_key_ranges(rows: DataFrame, key: str) -> DataFrame:
     """The ranges of 64 whole-number keys that hold more rows than distinct keys."""
-    return _key_bitmaps(rows, key).where("row_count > bit_count(bitmap)").select("key_range")
+    return key_bitmaps(rows, key).where("row_count > bit_count(bitmap)").select("key_range")
 
 
 def repeated_serial_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -44,6 +47,24 @@ def repeated_serial_keys(rows: DataFrame, key: str) -> DataFrame:
     return repeated_keys(keys, key)
 
 
+def require_unique(table: Table, added: DataFrame, older: DataFrame) -> None:
+    """Fail if ``added`` repeats a unique value of its own or of ``older``.
+
+    Serial keys are taken to lie above the older ones, so no history is read for them.
+    """
+    clashes = []
+    for key in table.unique:
+        values = added.selectExpr(key)
+        if key == table.serial_key:
+            repeats = crowded_key_ranges(values, key)
+        else:
+            taken = older.selectExpr(key).join(values, key, "left_semi")
+            repeats = repeated_keys(values.union(taken), key)
+        clashes.append(repeats.selectExpr(f"'{key}' AS key"))
+    if clash := reduce(DataFrame.union, clashes).orderBy("key").first():
+        raise ConstraintViolation(f"{table.name}.{clash.key} would hold repeated values")
+
+
 def key_gaps(rows: DataFrame, key: str) -> DataFrame:
     """The longest runs of unused numbers between 1 and the largest ``key``.
 
@@ -56,7 +77,7 @@ def key_gaps(rows: DataFrame, key: str) -> DataFrame:
                                        <> IF(bit = 64, 0, getbit(bitmap, bit))))
     """
     claims = (
-        _key_bitmaps(rows.where(f"{key} >= 1"), f"{key} - 1")
+        key_bitmaps(rows.where(f"{key} >= 1"), f"{key} - 1")
         .selectExpr("key_range", f"explode({changes}) AS bit")
         .selectExpr("key_range * 64 + bit AS edge")
         .union(rows.sparkSession.sql("SELECT 0L"))

@@ -6,7 +6,8 @@ Names compare exactly. "First" always means by file name, bytewise, then by posi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import fits_broadcast, lookup
+from tallyhouse.operators.records import LACKS_COUNTRY
 
 
 def new_products(records: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,28 +51,36 @@ def hold_countryless(valid: DataFrame, newcomers: DataFrame, any_file: bool = Fa
     """Set ``reason`` on the valid records whose customer has no country yet.
 
     ``newcomers`` is their ``new_customers``. A country counts from its own file onward, or for
-    earlier files too with ``any_file``. Only records that state no country need the join.
+    earlier files too with ``any_file``.
     """
     entered_late = "false" if any_file else "first_file < src_file"
     unknown_until = newcomers.where(f"country IS NULL OR {entered_late}").selectExpr(
         "cust", "country IS NULL AS never_enters", "src_file AS entry_file"
     )
-    judged = lookup(valid.where("country IS NULL OR country = ''"), unknown_until, "cust")
-    judged = judged.selectExpr(
-        "* EXCEPT (reason, never_enters, entry_file)",
-        "IF(never_enters OR src_file < entry_file, 'customer without country', NULL) AS reason",
-    )
-    return valid.where("country <> ''").unionByName(judged)
+
+    def screen(records: DataFrame) -> DataFrame:
+        return lookup(records, unknown_until, "cust").selectExpr(
+            "* EXCEPT (reason, never_enters, entry_file)",
+            "IF(never_enters OR src_file < entry_file, 'customer without country', NULL) AS reason",
+        )
+
+    if fits_broadcast(unknown_until):
+        return screen(valid)
+    # A record that states a country always loads, so only the few others have to be shuffled.
+    return valid.where(f"NOT {LACKS_COUNTRY}").unionByName(screen(valid.where(LACKS_COUNTRY)))
 
 
-def with_keys(records: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def with_keys(
+    records: DataFrame, products: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the ``prod_id`` and ``cust_id`` stored for each record's names, null if there is none.
 
     Should a name be stored twice, its lowest key is used, so that no sale is doubled.
     """
     product_keys = products.groupBy("prod").agg(F.min("prod_id").alias("prod_id"))
     customer_keys = customers.groupBy("cust").agg(F.min("cust_id").alias("cust_id"))
-    return lookup(lookup(records, product_keys, "prod"), customer_keys, "cust", keys_like=records)
+    with_product = lookup(records, product_keys, "prod", keys_like=keys_like)
+    return lookup(with_product, customer_keys, "cust", keys_like=keys_like or records)
 
 
 def with_names(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

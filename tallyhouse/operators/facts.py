@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import quarter_label
 from tallyhouse.operators.constraints import flag_unknown_keys
 from tallyhouse.operators.dimensions import customer_regions, product_names
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.schemas import PRODUCT_FACTS, REP_FACT_CHANGES, REP_FACTS
 
 REP_FACT_KEY = ["rep_id", "year", "month", "prod_name"]
@@ -36,11 +37,9 @@ def product_facts(sales: DataFrame, products: DataFrame, customers: DataFrame) -
 
     The stored table leaves ``cust_id`` out, so its rows can look alike and must all be kept.
     """
-    return (
-        monthly_totals(sales, "prod_id", "cust_id")
-        .join(customer_regions(customers), "cust_id", "left")
-        .join(product_names(products), "prod_id", "left")
-    )
+    totals = monthly_totals(sales, "prod_id", "cust_id")
+    placed = totals.join(customer_regions(customers), "cust_id", "left")
+    return lookup(placed, product_names(products), "prod_id", keys_like=sales)
 
 
 def rep_facts(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:

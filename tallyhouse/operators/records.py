@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import parse_key, parse_measure, parse_us_date
 from tallyhouse.schemas import RECORD_KEY
 
+LACKS_COUNTRY = "coalesce(country, '') = ''"
+
 _NAMES = ("cust", "prod")
 _PARSERS = {
     "txn_date": parse_us_date,
@@ -13,8 +15,11 @@ _PARSERS = {
     "amount": parse_measure,
     "rep_id": parse_key,
 }
-# The column that keeps each required field's text. A country is required per customer, not here.
-_RAW_TEXT = {name: name for name in _NAMES} | {name: f"raw_{name}" for name in _PARSERS}
+# A country is required per customer, not per record.
+_REQUIRED = (*_NAMES, *_PARSERS)
+_IS_VALID = " AND ".join(
+    [f"{name} IS NOT NULL" for name in _REQUIRED] + [f"{name} <> ''" for name in _NAMES]
+)
 
 
 def drop_repeats(records: DataFrame) -> DataFrame:
@@ -26,15 +31,23 @@ def drop_repeats(records: DataFrame) -> DataFrame:
 
 
 def parse_fields(records: DataFrame) -> DataFrame:
-    """Give dates, measures and rep keys their types, keeping the text as ``raw_<field>``."""
-    texts = records.withColumnsRenamed({name: _RAW_TEXT[name] for name in _PARSERS})
-    return texts.withColumns({name: parse(_RAW_TEXT[name]) for name, parse in _PARSERS.items()})
-
-
-def judge_records(records: DataFrame) -> DataFrame:
-    """Parse the fields and add ``reason``, which lists a record's faults and is null if valid."""
-    faults = ", ".join(f"concat({_fault(name)}, ' {name}')" for name in _RAW_TEXT)
-    return parse_fields(records).selectExpr("*", f"nullif(concat_ws(', ', {faults}), '') AS reason")
+    """Give the date, the measures and the rep key their types."""
+    return records.withColumns({name: parse(name) for name, parse in _PARSERS.items()})
+
+
+def judge_records(records: DataFrame, at_risk: str = "false") -> DataFrame:
+    """Parse the fields and add ``reason``, which lists a record's faults and is null if valid.
+
+    ``received`` keeps the text of the parsed fields for the quarantine. To save space it does so
+    only for invalid records, and for those that the SQL condition ``at_risk`` says may fail later.
+    """
+    faults = ", ".join(_fault(name, suffix=f" {name}") for name in _REQUIRED)
+    texts = records.selectExpr("*", f"struct({', '.join(_PARSERS)}) AS received")
+    return parse_fields(texts).selectExpr(
+        "* EXCEPT (received)",
+        f"IF({_IS_VALID} AND NOT ({at_risk}), NULL, received) AS received",
+        f"IF({_IS_VALID}, NULL, concat_ws(', ', {faults})) AS reason",
+    )
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -42,28 +55,40 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    """The records with a ``reason``, as the text they came in, ready to be mended and restaged."""
-    texts = judged.where("reason IS NOT NULL").drop(*_PARSERS)
-    return texts.withColumnsRenamed({_RAW_TEXT[name]: name for name in _PARSERS})
+    """The records with a ``reason``, as the text they came in, ready to be mended and sent anew."""
+    faulty = judged.where("reason IS NOT NULL")
+    return faulty.selectExpr(*RECORD_KEY, *_NAMES, "country", "received.*", "reason")
 
 
 def valid_records(records: DataFrame, *columns: str) -> DataFrame:
-    """Some typed columns of each valid record, once. Only these columns are shuffled."""
-    valid = parse_fields(records).where("cust <> '' AND prod <> ''").dropna(subset=list(_PARSERS))
-    return drop_repeats(valid.select(*RECORD_KEY, *columns))
+    """Some typed columns of each valid record, once. Only these columns are shuffled.
+
+    Validity is tested after the repeats are merged; a filter before would parse everything twice.
+    """
+    values = [F.expr(f"min({column}) AS {column}") for column in columns]
+    return (
+        parse_fields(records)
+        .groupBy(*RECORD_KEY)
+        .agg(F.expr(f"every({_IS_VALID}) AS is_valid"), *values)
+        .where("is_valid")
+        .drop("is_valid")
+    )
 
 
-def field_faults(judged: DataFrame) -> DataFrame:
+def field_faults(records: DataFrame) -> DataFrame:
     """One row per required field that is 'missing' or 'unreadable', with its text."""
-    fields = ", ".join(f"'{name}', {text}, {_fault(name)}" for name, text in _RAW_TEXT.items())
+    fields = ", ".join(f"'{name}', {_text(name)}, {_fault(name)}" for name in _REQUIRED)
     return (
-        judged.where("reason IS NOT NULL")
-        .drop("reason")
-        .selectExpr(*RECORD_KEY, f"stack({len(_RAW_TEXT)}, {fields}) AS (field, raw_text, reason)")
+        judge_records(records, at_risk="true")
+        .selectExpr(*RECORD_KEY, f"stack({len(_REQUIRED)}, {fields}) AS (field, raw_text, reason)")
         .where("reason IS NOT NULL")
     )
 
 
-def _fault(name: str) -> str:
-    return f"""CASE WHEN coalesce({_RAW_TEXT[name]}, '') = '' THEN 'missing'
-                    WHEN {name} IS NULL THEN 'unreadable' END"""
+def _text(name: str) -> str:
+    return f"received.{name}" if name in _PARSERS else name
+
+
+def _fault(name: str, suffix: str = "") -> str:
+    return f"""CASE WHEN coalesce({_text(name)}, '') = '' THEN 'missing{suffix}'
+                    WHEN {name} IS NULL THEN 'unreadable{suffix}' END"""

@@ -1,7 +1,7 @@
 """Submit independent Spark actions together, so that one job's tail overlaps another's work."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextvars import copy_context
 from typing import Any
 
@@ -9,14 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run ``actions`` on threads that keep the caller's job group; return results in order.
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start ``action`` on a thread that keeps the caller's job group and scratch scope."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future
+
 
-    If any action fails, the first error is raised once all of them have ended.
-    """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Return the results of ``actions`` in order. An error is raised once all have ended."""
+    futures = [in_background(spark, action) for action in actions]
+    wait(futures)
     return [future.result() for future in futures]

@@ -16,7 +16,13 @@ from tallyhouse import schemas
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.records import accepted, drop_repeats, judge_records, rejected
+from tallyhouse.operators.records import (
+    LACKS_COUNTRY,
+    accepted,
+    drop_repeats,
+    judge_records,
+    rejected,
+)
 from tallyhouse.parallel import in_parallel
 from tallyhouse.plans.members import append_members, read_roster, write_reps
 from tallyhouse.schemas import CUSTOMERS, LOAD_LOG, PRODUCTS, RECORD_KEY, REPS, SALES
@@ -124,7 +130,7 @@ def load_increment(records: DataFrame, store: TableStore) -> DataFrame:
     A file is loaded as a whole and only once, so the same batch again adds nothing.
     """
     batch = store.begin()
-    judged = _judge_unlogged(batch, records)
+    judged = stage(judge_records(_unlogged(batch, records), LACKS_COUNTRY), "judged-records")
     added = add_records(batch, judged, _staged_files(judged))
     batch.commit()
     return added
@@ -137,30 +143,35 @@ def load_known_sales(records: DataFrame, store: TableStore) -> DataFrame:
     record with the keys found for it; ``txn_id`` is null for those held back.
     """
     batch = store.begin()
-    judged = _judge_unlogged(batch, records)
-    keyed = dimensions.with_keys(accepted(judged), batch.read(PRODUCTS), batch.read(CUSTOMERS))
-    unknown = """nullif(concat_ws(', ', IF(prod_id IS NULL, 'unknown prod', NULL),
-                                        IF(cust_id IS NULL, 'unknown cust', NULL)), '')"""
-    keyed = stage(keyed.withColumn("reason", F.expr(unknown)), "keyed-records")
+    members = batch.read(PRODUCTS), batch.read(CUSTOMERS)
+    keyed = dimensions.with_keys(_unlogged(batch, records), *members, keys_like=records)
+    unknown = """concat_ws(', ', IF(prod_id IS NULL, 'unknown prod', NULL),
+                                 IF(cust_id IS NULL, 'unknown cust', NULL))"""
+    judged = judge_records(keyed, at_risk="prod_id IS NULL OR cust_id IS NULL").selectExpr(
+        "* EXCEPT (reason)",
+        "reason IS NULL AS is_valid",
+        f"coalesce(reason, nullif({unknown}, '')) AS reason",
+    )
+    judged = stage(judged, "judged-records")
 
     columns = [*RECORD_KEY, *(column for column in SALES.columns if column != "txn_id")]
     sales, _ = in_parallel(
         store.spark,
-        lambda: _number_sales(batch, accepted(keyed).selectExpr(*columns)),
-        lambda: _quarantine(batch, judged, keyed),
+        lambda: _number_sales(batch, accepted(judged).selectExpr(*columns)),
+        lambda: batch.append(schemas.REJECTED_RECORDS, rejected(judged)),
     )
     _write_sales(batch, sales, sales, _staged_files(judged))
     batch.commit()
-    held_back = keyed.where("reason IS NOT NULL").selectExpr(*columns)
-    return sales.unionByName(held_back, allowMissingColumns=True).selectExpr(
-        *RECORD_KEY, *SALES.columns
-    )
+    held_back = judged.where("is_valid AND reason IS NOT NULL").selectExpr(*columns)
+    everything = sales.unionByName(held_back, allowMissingColumns=True)
+    return everything.selectExpr(*RECORD_KEY, *SALES.columns)
 
 
 @scratch_scope()
 def split_records(records: DataFrame, store: TableStore) -> None:
     """Put each staged record into either ``valid_records`` or ``rejected_records``."""
-    judged, batch = stage(judge_records(drop_repeats(records)), "judged-records"), store.begin()
+    batch = store.begin()
+    judged = stage(judge_records(drop_repeats(records.drop("arrived_at"))), "judged-records")
     in_parallel(
         store.spark,
         lambda: batch.replace(schemas.VALID_RECORDS, accepted(judged)),
@@ -177,7 +188,7 @@ def add_files(
     should_stop: Callable[[], bool] = _never,
 ) -> None:
     """Parse XML files once, set the faulty ones aside and add the records to ``batch``."""
-    scan = RecordScan(judge_records(scan_records(files, layout).rows)).staged()
+    scan = RecordScan(judge_records(scan_records(files, layout).rows, LACKS_COUNTRY)).staged()
     in_parallel(
         batch.spark,
         lambda: add_records(batch, scan.records, scan.files, wait_for_country, should_stop),
@@ -207,9 +218,9 @@ def add_records(
     def set_aside() -> None:
         if wait_for_country:
             batch.replace(schemas.WAITING_RECORDS, screened.where("reason IS NOT NULL"))
-            _quarantine(batch, judged)
+            batch.append(schemas.REJECTED_RECORDS, rejected(judged))
         else:
-            _quarantine(batch, judged, screened)
+            batch.append(schemas.REJECTED_RECORDS, rejected(judged).union(rejected(screened)))
 
     new_products = dimensions.new_products(loadable, batch.read(PRODUCTS))
     sales, *_ = in_parallel(
@@ -225,11 +236,10 @@ def add_records(
     return _write_sales(batch, sales, keyed, files)
 
 
-def _judge_unlogged(batch: Batch, records: DataFrame) -> DataFrame:
+def _unlogged(batch: Batch, records: DataFrame) -> DataFrame:
     logged = batch.read(LOAD_LOG).select("src_file")
     once = drop_repeats(records.drop("arrived_at"))
-    unlogged = lookup(once, logged, "src_file", "left_anti", keys_like=records)
-    return stage(judge_records(unlogged), "judged-records")
+    return lookup(once, logged, "src_file", "left_anti", keys_like=records)
 
 
 def _staged_files(records: DataFrame) -> DataFrame:
@@ -242,14 +252,10 @@ def _number_sales(batch: Batch, records: DataFrame) -> DataFrame:
     return number_rows(records, RECORD_KEY, "txn_id", after=batch.last_key(SALES))
 
 
-def _quarantine(batch: Batch, judged: DataFrame, screened: DataFrame | None = None) -> None:
-    rows = rejected(judged)
-    if screened is not None:
-        rows = rows.unionByName(rejected(screened), allowMissingColumns=True)
-    batch.append(schemas.REJECTED_RECORDS, rows)
-
-
-def _write_sales(batch: Batch, numbered: DataFrame, keyed: DataFrame, files: DataFrame):
+def _write_sales(
+    batch: Batch, numbered: DataFrame, keyed: DataFrame, files: DataFrame
+) -> DataFrame:
+    """Append the sales, their sources and the log. Only the sales need the joins in ``keyed``."""
     per_file = numbered.groupBy("src_file").agg(
         F.expr("count(*) AS loaded_count"),
         F.expr("min(txn_id) AS first_txn_id"),

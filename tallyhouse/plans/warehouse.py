@@ -14,12 +14,12 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import in_years, with_calendar
 from tallyhouse.operators import facts, reports, star
 from tallyhouse.operators.dimensions import product_names
-from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.records import accepted, drop_repeats, judge_records, rejected
+from tallyhouse.operators.records import accepted, judge_records, rejected
 from tallyhouse.parallel import in_parallel
+from tallyhouse.plans.ledger import first_deliveries
 from tallyhouse.schemas import CUSTOMERS, PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES, Table
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.scratch import scratch_scope, stage, stage_and_measure
+from tallyhouse.sources.scratch import scratch_scope, stage_and_measure
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.sources.tables import TableSource
 
@@ -82,29 +82,25 @@ def refresh_years(
 def merge_rep_facts(records: DataFrame, reps: DataFrame, target: TableStore) -> DataFrame:
     """Add staged text records to the stored rep facts and return the rows that changed.
 
-    Merged files are remembered in ``merged_files``, so a replayed batch adds nothing.
+    Merged records are entered in a ledger, so a replayed batch adds nothing.
     """
     batch = target.begin()
-    once, merged_files = drop_repeats(records.drop("arrived_at")), batch.read(schemas.MERGED_FILES)
-    unmerged = lookup(once, merged_files, "src_file", "left_anti", keys_like=records)
-    judged = stage(judge_records(unmerged), "judged-records")
-    changes, _ = in_parallel(
-        target.spark,
-        lambda: add_to_rep_facts(batch, judged, reps),
-        lambda: batch.append(schemas.MERGED_FILES, judged.select("src_file").distinct()),
-    )
+    changes = add_to_rep_facts(batch, records, reps)
     batch.commit()
     return changes
 
 
-def add_to_rep_facts(batch: Batch, judged: DataFrame, reps: DataFrame) -> DataFrame:
-    """Upsert judged records into the years of ``rep_facts`` they touch; quarantine invalid ones.
+def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataFrame:
+    """Upsert new records into the years of ``rep_facts`` they touch; quarantine invalid ones.
 
     The changed rows are returned, and kept in ``rep_fact_changes`` until the next merge.
     """
+    fresh = first_deliveries(batch, REP_FACTS, records.drop("arrived_at"))
+    valid_years = "collect_set(IF(reason IS NULL, year(txn_date), NULL))"
+    judged, seen = stage_and_measure(judge_records(fresh), "judged-records", years=valid_years)
+    years = seen["years"]
 
     def upsert() -> DataFrame:
-        years = sale_years(accepted(judged))
         stored = batch.read(REP_FACTS).where(F.col("year").isin(years))
         changes = facts.rep_fact_changes(stored, accepted(judged), reps)
         changes = batch.replace(schemas.REP_FACT_CHANGES, changes)

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import constraints, facts, feed_audits, sales_audits
-from tallyhouse.operators.records import field_faults, parse_fields
+from tallyhouse.operators.records import field_faults
 from tallyhouse.operators.roster import with_rep_keys
 from tallyhouse.parallel import in_parallel
 from tallyhouse.plans import load, members, warehouse
@@ -29,7 +29,7 @@ def check_not_null(spark: SparkSession, data_dir: str, output: str | None = None
     """Quarantine the invalid staged records, and list each of their missing or junk fields."""
     store = open_store(spark, output)
     load.split_records(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
-    return field_faults(parse_fields(store.read(REJECTED_RECORDS)))
+    return field_faults(store.read(REJECTED_RECORDS))
 
 
 CHECK_NOT_NULL_SQL = f"""

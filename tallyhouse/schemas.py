@@ -112,7 +112,6 @@ PRODUCT_FACTS = Table(
 _REP_FACT = f"rep_id BIGINT, {_REP_DETAILS}, {_CALENDAR}, prod_name STRING, total_sold BIGINT"
 REP_FACTS = Table("rep_facts", _REP_FACT, partition_by="year")
 REP_FACT_CHANGES = Table("rep_fact_changes", f"{_REP_FACT}, outcome STRING")
-MERGED_FILES = Table("merged_files", "src_file STRING")
 SALES_CUBE = Table(
     "sales_cube",
     "grain STRING, year INT, prod_name STRING, region STRING, territory STRING, "

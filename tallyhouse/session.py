@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting both sides, where a side's partitions prove small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load runs dozens of different plans per batch; keep their generated code between batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column operation multiplies the time to build a plan.

@@ -57,9 +57,9 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark).location}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, through ``session`` if given."""
-    spark = session or rows.sparkSession
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back."""
+    spark = rows.sparkSession
     folder, name = _run_folder(spark), f"{label}-{uuid.uuid4().hex}"
     if (scope := _staged_in_scope.get()) is not None:
         scope.append((folder, name))

@@ -10,18 +10,16 @@ import copy
 import json
 import uuid
 from collections.abc import Collection
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import (
-    ConstraintViolation,
-    crowded_key_ranges,
-    repeated_keys,
-)
+from tallyhouse.operators.constraints import ConstraintViolation, require_unique
+from tallyhouse.parallel import in_background
 from tallyhouse.schemas import Table
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import NO_SUCCESS_MARKER
@@ -120,7 +118,7 @@ class Batch:
         self.spark = store.spark
         self._entry = copy.deepcopy(store.latest())
         self._entry.version += 1
-        self._written: dict[Table, list[str]] = {}
+        self._checks: list[Future] = []
 
     def read(self, table: Table) -> DataFrame:
         return self.store.read(table, self._entry)
@@ -134,7 +132,6 @@ class Batch:
 
     def truncate(self, *tables: Table) -> None:
         for table in tables:
-            self._written.pop(table, None)
             for state in (self._entry.folders, self._entry.links, self._entry.last_keys):
                 state.pop(table.name, None)
 
@@ -158,9 +155,12 @@ class Batch:
         folders = [folder]
         if table.partition_by:
             folders = [f"{folder}/{table.partition_by}={v}" for v in sorted(seen["partitions"])]
+        added = self.store.scan(table, folders)
+        if table.unique:
+            check = partial(require_unique, table, added, self.read(table))
+            self._checks.append(in_background(self.spark, check))
         self._entry.folders.setdefault(table.name, []).extend(folders)
-        self._written.setdefault(table, []).extend(folders)
-        return self.store.scan(table, folders)
+        return added
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.truncate(table)
@@ -181,23 +181,10 @@ class Batch:
 
     def commit(self) -> None:
         """Publish the batch, unless it would repeat a value in a unique column."""
-        checks = [self._repeats(table, key) for table in self._written for key in table.unique]
-        if checks and (broken := reduce(DataFrame.union, checks).distinct().collect()):
-            names = ", ".join(sorted(row.name for row in broken))
-            raise ConstraintViolation(f"repeated values in {names}")
+        for check in self._checks:
+            check.result()
         self.store.publish(self._entry)
 
-    def _repeats(self, table: Table, key: str) -> DataFrame:
-        written = self._written[table]
-        added = self.store.scan(table, written).select(key)
-        if key == table.serial_key:
-            repeats = crowded_key_ranges(added, key)
-        else:
-            kept = [folder for folder in self._entry.folders[table.name] if folder not in written]
-            earlier = self.store.scan(table, kept, self._entry.links.get(table.name)).select(key)
-            repeats = repeated_keys(added.union(earlier.join(added, key, "left_semi")), key)
-        return repeats.selectExpr(f"'{table.name}.{key}' AS name")
-
 
 def _write(table: Table, rows: DataFrame, path: str) -> dict[str, Any]:
     """Write one folder, noting its nulls, key range and partitions in the same pass."""
@@ -206,8 +193,8 @@ def _write(table: Table, rows: DataFrame, path: str) -> dict[str, Any]:
         for column in table.columns
         if table.required or column == table.partition_by
     ]
-    if table.serial_key:
-        measures += [f"min({table.serial_key}) AS first_key", f"max({table.serial_key}) AS last_key"]
+    if key := table.serial_key:
+        measures += [f"min({key}) AS first_key", f"max({key}) AS last_key"]
     if table.partition_by:
         measures += [f"collect_set({table.partition_by}) AS partitions"]
     rows, seen = table.conform(rows), Observation()

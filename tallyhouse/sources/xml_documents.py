@@ -9,8 +9,9 @@ these pieces are spread over the cluster. No task builds the tree of a whole lar
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -27,7 +28,9 @@ DEFAULT_PIECE_BYTES = 2 * 1024 * 1024
 
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "BINARY": pa.binary()}
 _PIECE_COLUMNS = {"src_file": "STRING", "piece": "BIGINT", "fault": "STRING"}
-_ROWS_PER_BATCH = 20_000
+_ROWS_PER_BATCH = 5_000
+_MIN_TASK_BYTES = 1024 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,17 +64,30 @@ def extract(files: DataFrame, extraction: Extraction) -> DataFrame:
         "CAST(file_text AS BINARY) AS content",
         "size_bytes",
     )
-    small = documents.where(f"size_bytes <= {piece_bytes}").drop("size_bytes")
-    large = documents.where(f"size_bytes > {piece_bytes}")
-    rows = _read_documents(_use_all_cores(small), extraction, encoding)
+    is_large = f"size_bytes > {piece_bytes}"
+    small_bytes, large_bytes, splits = (
+        documents.selectExpr("size_bytes", "spark_partition_id() AS split")
+        .selectExpr(
+            f"coalesce(sum(size_bytes) FILTER (WHERE NOT {is_large}), 0)",
+            f"coalesce(sum(size_bytes) FILTER (WHERE {is_large}), 0)",
+            "approx_count_distinct(split, 0.1)",
+        )
+        .first()
+    )
+    cores = spark.sparkContext.defaultParallelism
 
-    large_bytes = large.agg(F.sum("size_bytes")).first()[0]
+    # XML compresses so well that a few splits can hold much parsing, while other cores stand idle.
+    small = documents.where(f"NOT {is_large}").drop("size_bytes")
+    if (tasks := min(cores, small_bytes // _MIN_TASK_BYTES)) >= 2 * max(splits, 1):
+        small = small.repartition(tasks, "src_file")
+    rows = _read_documents(small, extraction, encoding)
     if not large_bytes:
         return rows
-    pieces = _cut_documents(large.drop("size_bytes"), extraction, encoding, piece_bytes)
-    tasks = max(spark.sparkContext.defaultParallelism, large_bytes // (64 * piece_bytes))
-    spread = pieces.repartition(tasks, "src_file", "piece")
-    piece_rows = stage(_read_documents(spread, extraction, encoding), "xml-pieces")
+
+    large = documents.where(is_large).drop("size_bytes")
+    pieces = _cut_documents(large, extraction, encoding, piece_bytes)
+    pieces = pieces.repartition(max(cores, large_bytes // _MAX_TASK_BYTES), "src_file", "piece")
+    piece_rows = stage(_read_documents(pieces, extraction, encoding), "xml-pieces")
     return rows.unionByName(extraction.stitch(piece_rows), allowMissingColumns=True)
 
 
@@ -92,15 +108,9 @@ def text_of(element: Element | None) -> str | None:
     return "".join(element.itertext()) if len(element) else element.text or ""
 
 
-def _use_all_cores(documents: DataFrame) -> DataFrame:
-    """XML compresses so well that a scan's few splits can hold minutes of parsing."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, "src_file")
-
-
-def _read_documents(documents: DataFrame, extraction: Extraction, encoding: str | None):
+def _read_documents(
+    documents: DataFrame, extraction: Extraction, encoding: str | None
+) -> DataFrame:
     read, blank = extraction.read, (None,) * len(extraction.columns)
 
     def read_one(name: str, piece: int, fault: str | None, content: bytes) -> Iterator[tuple]:
@@ -116,24 +126,28 @@ def _read_documents(documents: DataFrame, extraction: Extraction, encoding: str
 
 def _cut_documents(
     documents: DataFrame, extraction: Extraction, encoding: str | None, piece_bytes: int
-):
+) -> DataFrame:
     marker, whole_roots = f"<{extraction.record_tag}".encode(), extraction.whole_roots
 
     def cut_one(name: str, piece: int, fault: str | None, content: bytes) -> Iterator[tuple]:
-        if fault := _parse(content, encoding):
-            yield name, piece, fault, None
-            return
-        root, start = _root_and_first_child(content, encoding)
-        head, foot, reach = content[:start], f"</{root}>".encode(), piece_bytes
-        while root not in whole_roots and (cut := content.find(marker, start + reach)) >= 0:
-            candidate = head + content[start:cut] + foot
-            # The candidate is well-formed only if the cut lies between two children of the root.
-            if _parse(candidate, encoding):
-                reach = (cut - start) * 5 // 4 + 1
+        root, first_child = _root_and_first_child(content, encoding)
+        head, foot = content[:first_child], f"</{root}>".encode()
+        cuts, reach = [first_child], piece_bytes
+        while root not in whole_roots and (cut := content.find(marker, cuts[-1] + reach)) >= 0:
+            # A piece is well-formed only if its cut lies between two children of the root.
+            if _parse(head + content[cuts[-1] : cut] + foot, encoding):
+                reach = (cut - cuts[-1]) * 5 // 4 + 1
             else:
-                yield name, piece, None, candidate
-                piece, start, reach = piece + 1, cut, piece_bytes
-        yield name, piece, None, head + content[start:]
+                cuts, reach = [*cuts, cut], piece_bytes
+
+        # No cut is made beyond a fault, so the rest holds it. Report its place in the whole file.
+        rest = head + content[cuts[-1] :]
+        if fault := _parse(rest, encoding):
+            yield name, piece, _parse(content, encoding) or fault, None
+            return
+        for piece, (start, stop) in enumerate(pairwise(cuts)):
+            yield name, piece, None, head + content[start:stop] + foot
+        yield name, len(cuts) - 1, None, rest
 
     return _flat_map(documents, cut_one, {"content": "BINARY"}, rows_per_batch=4)
 
@@ -183,12 +197,12 @@ def _parse(content: bytes, encoding: str | None, builder: TreeBuilder | None = N
 
 
 def _root_and_first_child(content: bytes, encoding: str | None) -> tuple[str, int]:
-    """The root's tag and the offset of its first child, or of the end if it has none."""
-    parser, starts = expat.ParserCreate(encoding), []
+    """The root's tag and the offset of its first child; the document's end if none is found."""
+    parser, starts, step = expat.ParserCreate(encoding), [], 4096
     parser.StartElementHandler = lambda tag, _: starts.append((tag, parser.CurrentByteIndex))
-    step = 4096
-    for offset in range(0, len(content), step):
-        parser.Parse(content[offset : offset + step], offset + step >= len(content))
-        if len(starts) > 1:
-            return starts[0][0], starts[1][1]
-    return starts[0][0], len(content)
+    with suppress(expat.ExpatError, LookupError, ValueError):
+        for offset in range(0, len(content), step):
+            parser.Parse(content[offset : offset + step])
+            if len(starts) > 1:
+                return starts[0][0], starts[1][1]
+    return "", len(content)

@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.ledger import first_deliveries
 from tallyhouse.plans.load import STANDARD_FEED, Feed, add_files
-from tallyhouse.schemas import LANDED_RECORDS, LOAD_LOG, RECORD_KEY
+from tallyhouse.schemas import LANDED_RECORDS, LOAD_LOG
 from tallyhouse.sources.drop_folder import sales_files
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.streaming.runner import start_stream
 
-
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """Each staged record once, with its ``arrival_day``.
-
-    There is no watermark, because a repeat or a first delivery may come months late. The state
-    holds only each record's file name and position.
-    """
-    once = records.dropDuplicates(list(RECORD_KEY))
-    return once.selectExpr("*", "CAST(arrived_at AS DATE) AS arrival_day")
+ARRIVAL_DAY = "CAST(arrived_at AS DATE) AS arrival_day"
 
 
 def ingest_files(
@@ -39,7 +32,8 @@ def ingest_files(
 def land_records(records: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each staged record to ``landed_records`` exactly once, junk included."""
 
-    def land(batch: Batch, fresh: DataFrame) -> None:
-        batch.append(LANDED_RECORDS, fresh)
+    def land(batch: Batch, arrived: DataFrame) -> None:
+        fresh = first_deliveries(batch, LANDED_RECORDS, arrived)
+        batch.append(LANDED_RECORDS, fresh.selectExpr("*", ARRIVAL_DAY))
 
-    return start_stream(first_deliveries(records), store, "landing", land, every)
+    return start_stream(records, store, "landing", land, every)

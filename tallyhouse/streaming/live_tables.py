@@ -1,7 +1,8 @@
 """Summary tables that a stream keeps current.
 
 Each micro-batch is summarized and combined with the stored summary by sums and minimums. Those do
-not depend on order, so neither late rows nor batch borders change the result.
+not depend on order, so neither late rows nor batch borders change the result. All state is in the
+stored tables; there is no watermark, because no row may be dropped for being late.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tallyhouse.operators.facts import monthly_totals
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.records import judge_records
 from tallyhouse.operators.reports import rank_by_total, totals_by
+from tallyhouse.plans.ledger import first_deliveries
 from tallyhouse.plans.warehouse import add_to_rep_facts
 from tallyhouse.schemas import (
     CUSTOMERS,
@@ -19,13 +21,14 @@ from tallyhouse.schemas import (
     FEED_HEALTH,
     LEADERBOARD,
     NEW_CUSTOMERS,
+    RECORD_KEY,
     REP_MONTH_TOTALS,
     REPS,
 )
 from tallyhouse.sources.scratch import stage, stage_and_measure
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.sources.tables import TableSource
-from tallyhouse.streaming.ingest import first_deliveries
+from tallyhouse.streaming.ingest import ARRIVAL_DAY
 from tallyhouse.streaming.runner import start_stream
 
 _FEED_COUNTS = ("record_count", "invalid_count", "unknown_rep_count", "late_count")
@@ -36,11 +39,10 @@ def keep_rep_facts(
 ) -> StreamingQuery:
     """Upsert valid staged records into ``rep_facts`` and quarantine the others."""
 
-    def update(batch: Batch, fresh: DataFrame) -> None:
-        judged = stage(judge_records(fresh), "judged-records", batch.spark)
-        add_to_rep_facts(batch, judged, members.read(REPS))
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        add_to_rep_facts(batch, arrived, members.read(REPS))
 
-    return start_stream(first_deliveries(records), store, "rep_facts", update, every)
+    return start_stream(records, store, "rep_facts", update, every)
 
 
 def keep_leaderboard(
@@ -51,8 +53,8 @@ def keep_leaderboard(
     All reps' totals are kept too, since a return can let any of them back in.
     """
 
-    def update(batch: Batch, fresh: DataFrame) -> None:
-        added = REP_MONTH_TOTALS.conform(monthly_totals(fresh, "rep_id"))
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        added = REP_MONTH_TOTALS.conform(monthly_totals(arrived, "rep_id"))
         added, seen = stage_and_measure(added, "added-totals", years="collect_set(year)")
         stored = batch.read(REP_MONTH_TOTALS).where(F.col("year").isin(seen["years"]))
         totals = totals_by(stored.union(added), "year", "month", "rep_id")
@@ -81,8 +83,8 @@ def keep_new_customers(
     A micro-batch rewrites only those it touches.
     """
 
-    def update(batch: Batch, fresh: DataFrame) -> None:
-        sightings = fresh.selectExpr(
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        sightings = first_deliveries(batch, NEW_CUSTOMERS, arrived).selectExpr(
             "cust",
             "arrived_at AS first_at",
             "src_file AS first_file",
@@ -100,8 +102,8 @@ def keep_new_customers(
         merged = _earliest_sightings(stored.unionByName(added)).hint("rebalance", "bucket")
         batch.replace_partitions(NEW_CUSTOMERS, seen["buckets"], merged)
 
-    named = records.where("cust <> ''").select("src_file", "src_pos", "arrived_at", "cust", "country")
-    return start_stream(first_deliveries(named), store, "new_customers", update, every)
+    named = records.where("cust <> ''").select(*RECORD_KEY, "arrived_at", "cust", "country")
+    return start_stream(named, store, "new_customers", update, every)
 
 
 def _earliest_sightings(sightings: DataFrame) -> DataFrame:
@@ -130,13 +132,14 @@ def keep_feed_health(
     ``feed_files`` remembers each day's files, so one that spans micro-batches counts once.
     """
 
-    def update(batch: Batch, fresh: DataFrame) -> None:
+    def update(batch: Batch, arrived: DataFrame) -> None:
         late = f"datediff(arrival_day, txn_date) > {int(late_after_days)}"
+        fresh = first_deliveries(batch, FEED_HEALTH, arrived).selectExpr("*", ARRIVAL_DAY)
         marks = judge_records(fresh).selectExpr(
             *FEED_FILES.columns, "src_pos", "rep_id", "reason IS NULL AS valid", f"{late} AS late"
         )
         roster = members.read(REPS).selectExpr("rep_id", "true AS on_roster")
-        marks = stage(marks, "feed-marks", batch.spark)
+        marks = stage(marks, "feed-marks")
         day_files = marks.select(*FEED_FILES.columns).distinct()
         unseen = day_files.join(batch.read(FEED_FILES), FEED_FILES.columns, "left_anti")
         file_lines = batch.append(FEED_FILES, unseen).selectExpr("arrival_day", "1 AS file_count")
@@ -153,4 +156,4 @@ def keep_feed_health(
         sums = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("file_count", *_FEED_COUNTS)]
         batch.replace(FEED_HEALTH, lines.groupBy("arrival_day").agg(*sums))
 
-    return start_stream(first_deliveries(records), store, "feed_health", update, every)
+    return start_stream(records, store, "feed_health", update, every)

@@ -8,9 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Batch, TableStore
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start_stream(
     rows: DataFrame,
@@ -23,15 +20,13 @@ def start_stream(
 
     Spark offers a micro-batch again if it stopped before noting the end of it; the stored number
     tells whether that batch has to be applied or was already. The checkpoint lives in the store,
-    so the two cannot be mixed up with others.
+    so it can never be paired with the wrong tables.
 
     The stream ends once it has caught up, unless ``every`` gives an interval such as '1 minute'.
     """
 
     def handle(micro_batch: DataFrame, number: int) -> None:
         if number <= store.latest().stream_positions.get(name, -1):
-            # Stateful operators have to see the rows again to rebuild their state.
-            micro_batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             batch = store.begin()
@@ -40,15 +35,5 @@ def start_stream(
             batch.commit()
 
     writer = rows.writeStream.foreachBatch(handle)
-    writer = writer.option("checkpointLocation", f"{store.location}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-    # State that never expires belongs on disk rather than on the executors' heaps.
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+    return writer.start(checkpointLocation=f"{store.location}/_streams/{name}")
