@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import quarter_label
 from tallyhouse.operators.constraints import flag_unknown_keys
 from tallyhouse.operators.dimensions import customer_regions, product_names
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.schemas import PRODUCT_FACTS, REP_FACT_CHANGES, REP_FACTS
+from tallyhouse.schemas import PRODUCT_FACTS, REP_FACTS
 
 REP_FACT_KEY = ["rep_id", "year", "month", "prod_name"]
 YEAR_AND_MONTH = ("year(txn_date) AS year", "month(txn_date) AS month")
@@ -51,24 +51,34 @@ def rep_facts(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFra
     )
 
 
-def rep_fact_changes(stored: DataFrame, records: DataFrame, reps: DataFrame) -> DataFrame:
-    """The rep facts that typed ``records`` create or add to, with new totals and ``outcome``."""
+def rep_fact_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The keys of the rep facts that typed ``records`` add to, with new total and ``outcome``."""
     additions = records.selectExpr(
         "rep_id", *YEAR_AND_MONTH, "prod AS prod_name", "amount AS total_sold", "true AS is_new"
     )
-    changes = (
+    return (
         stored.selectExpr(*REP_FACT_KEY, "total_sold", "false AS is_new")
         .unionByName(additions)
         .groupBy(*REP_FACT_KEY)
         .agg(
             F.expr("sum(total_sold) AS total_sold"),
-            F.expr("any(is_new) AS changed"),
-            F.expr("IF(every(is_new), 'inserted', 'updated') AS outcome"),
+            F.expr("IF(every(is_new), 'inserted', IF(any(is_new), 'updated', NULL)) AS outcome"),
         )
-        .where("changed")
-        .withColumn("quarter", quarter_label())
+        .where("outcome IS NOT NULL")
     )
-    return REP_FACT_CHANGES.conform(changes.join(reps, "rep_id", "left"))
+
+
+def label_rep_totals(totals: DataFrame, reps: DataFrame) -> DataFrame:
+    """Make whole rep facts of their keys and totals, with the details that ``reps`` has now."""
+    bare = totals.selectExpr(*REP_FACT_KEY, "total_sold").withColumn("quarter", quarter_label())
+    return bare.join(reps, "rep_id", "left")
+
+
+def outdated_rep_years(stored: DataFrame, reps: DataFrame) -> DataFrame:
+    """Each ``year`` in which some rep fact's name or territory no longer equals that in ``reps``."""
+    details = "struct(first_name, last_name, territory)"
+    labels = stored.selectExpr("year", "rep_id", f"{details} AS label").distinct()
+    return labels.join(reps, "rep_id", "left").where(f"label <> {details}").select("year").distinct()
 
 
 def stack_facts(product_rows: DataFrame, rep_rows: DataFrame) -> DataFrame:

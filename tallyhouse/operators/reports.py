@@ -22,6 +22,14 @@ def totals_by(facts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def restatement(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+    """The totals of two versions of a fact table side by side."""
+    old = before.selectExpr(*keys, "total_sold AS sold_before", "0 AS sold_after")
+    new = after.selectExpr(*keys, "0 AS sold_before", "total_sold AS sold_after")
+    sums = [F.sum(name).alias(name) for name in ("sold_before", "sold_after")]
+    return old.union(new).groupBy(*keys).agg(*sums)
+
+
 def rank_by_total(member: str, *within: str) -> Column:
     """A member's place by falling total, from 1; ties go to the lower key."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("total_sold"), member))

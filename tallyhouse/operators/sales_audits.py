@@ -38,6 +38,27 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def excess_returns(sales: DataFrame) -> DataFrame:
+    """Days on which a customer has returned more of a product than it has bought up to then."""
+    history = Window.partitionBy("cust_id", "prod_id").orderBy("txn_date")
+    return (
+        sales.groupBy("cust_id", "prod_id", "txn_date")
+        .agg(
+            F.expr("sum(greatest(qty, 0)) AS bought_qty"),
+            F.expr("sum(greatest(-qty, 0)) AS returned_qty"),
+        )
+        .select(
+            "cust_id",
+            "prod_id",
+            "txn_date",
+            "returned_qty",
+            F.expr("sum(returned_qty - bought_qty)").over(history).alias("excess_qty"),
+            F.expr("max(IF(bought_qty > 0, txn_date, NULL))").over(history).alias("last_purchase"),
+        )
+        .where("returned_qty > 0 AND excess_qty > 0")
+    )
+
+
 def lower_medians(rows: DataFrame, by: list[str], value: str) -> DataFrame:
     """The exact lower ``median`` of a positive ``value`` per group, however large the group.
 

@@ -76,6 +76,24 @@ def seasonal_index(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_effects(sales: DataFrame) -> DataFrame:
+    """Split each product's change from one year to the next into more units and higher prices.
+
+    Further units are valued at the earlier year's mean price, and the rest is the price effect.
+    Both are null unless the product sold units, on balance, in both years.
+    """
+    last_year = Window.partitionBy("prod_id").orderBy("year").rangeBetween(-1, -1)
+    volume = "IF(qty > 0 AND prev_qty > 0, prev_year_sold / prev_qty * (qty - prev_qty), NULL)"
+    return (
+        sales.groupBy("prod_id", F.year("txn_date").alias("year"))
+        .agg(F.expr("sum(qty) AS qty"), F.expr("sum(amount) AS total_sold"))
+        .withColumn("prev_qty", F.sum("qty").over(last_year))
+        .withColumn("prev_year_sold", F.sum("total_sold").over(last_year))
+        .selectExpr("prod_id", "year", "total_sold", "prev_year_sold", f"{volume} AS volume_effect")
+        .selectExpr("*", "total_sold - prev_year_sold - volume_effect AS price_effect")
+    )
+
+
 def rep_year_to_date(sales: DataFrame) -> DataFrame:
     """Each rep's running total and standing, from their first sale of a year to its last month."""
     year = Window.partitionBy("year")

@@ -8,6 +8,7 @@ from being loaded twice.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,48 @@ def load_increment(records: DataFrame, store: TableStore) -> DataFrame:
     return added
 
 
+def plan_increment(records: DataFrame, store: TableStore) -> DataFrame:
+    """What ``load_increment`` would add to each table, and from which key on. Changes nothing."""
+    batch = store.begin()
+    names = [*RECORD_KEY, "cust", "prod", "country", "reason"]
+    valid = accepted(stage(judge_records(_unlogged(batch, records)).select(*names), "judged-names"))
+    newcomers = stage(dimensions.new_customers(valid, batch.read(CUSTOMERS)), "new-customers")
+    loadable = accepted(dimensions.hold_countryless(valid, newcomers))
+    additions = {
+        PRODUCTS: dimensions.new_products(loadable, batch.read(PRODUCTS)),
+        CUSTOMERS: newcomers.where("country IS NOT NULL"),
+        SALES: loadable,
+    }
+    lines = [
+        rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS new_rows",
+            f"{batch.last_key(table) + 1}L AS next_key",
+        )
+        for table, rows in additions.items()
+    ]
+    return reduce(DataFrame.union, lines)
+
+
+@scratch_scope()
+def retry_rejected(store: TableStore, corrections: DataFrame | None = None) -> DataFrame:
+    """Give the quarantined records another try, and return the sales that now load.
+
+    ``corrections`` are mended records, which take the place of the quarantined ones at the same
+    file and position. Any others among them are ignored, so no sale can be loaded twice this way.
+    """
+    batch = store.begin()
+    pending = batch.read(schemas.REJECTED_RECORDS).drop("reason")
+    if corrections is not None:
+        key, mended = list(RECORD_KEY), drop_repeats(corrections.select(*pending.columns))
+        pending = pending.join(mended, key, "left_anti").union(mended.join(pending, key, "left_semi"))
+    judged = stage(judge_records(pending, LACKS_COUNTRY), "judged-records")
+    batch.truncate(schemas.REJECTED_RECORDS)
+    added = add_records(batch, judged, files=None)
+    batch.commit()
+    return added
+
+
 def load_known_sales(records: DataFrame, store: TableStore) -> DataFrame:
     """Like ``load_increment``, but leave products and customers as they are.
 
@@ -199,7 +242,7 @@ def add_files(
 def add_records(
     batch: Batch,
     judged: DataFrame,
-    files: DataFrame,
+    files: DataFrame | None,
     wait_for_country: bool = False,
     should_stop: Callable[[], bool] = _never,
 ) -> DataFrame:
@@ -207,6 +250,7 @@ def add_records(
 
     A sale cannot load before its customer has a country. Such a record is rejected, or with
     ``wait_for_country`` kept in ``waiting_records`` and tried again with every later batch.
+    ``files`` are entered in the load log, with the sales that load from them now.
     """
     valid = accepted(judged)
     if wait_for_country:
@@ -253,20 +297,20 @@ def _number_sales(batch: Batch, records: DataFrame) -> DataFrame:
 
 
 def _write_sales(
-    batch: Batch, numbered: DataFrame, keyed: DataFrame, files: DataFrame
+    batch: Batch, numbered: DataFrame, keyed: DataFrame, files: DataFrame | None
 ) -> DataFrame:
     """Append the sales, their sources and the log. Only the sales need the joins in ``keyed``."""
-    per_file = numbered.groupBy("src_file").agg(
+    contents = {SALES: keyed, schemas.SALE_SOURCES: numbered}
+    if files is not None:
+        contents[LOAD_LOG] = _log_entries(files, numbered)
+    return in_parallel(batch.spark, *(partial(batch.append, *item) for item in contents.items()))[0]
+
+
+def _log_entries(files: DataFrame, sales: DataFrame) -> DataFrame:
+    per_file = sales.groupBy("src_file").agg(
         F.expr("count(*) AS loaded_count"),
         F.expr("min(txn_id) AS first_txn_id"),
         F.expr("max(txn_id) AS last_txn_id"),
         F.expr("sum(amount) AS total_sold"),
     )
-    log = files.join(per_file, "src_file", "left").fillna(0, ["loaded_count", "total_sold"])
-    added, *_ = in_parallel(
-        batch.spark,
-        lambda: batch.append(SALES, keyed),
-        lambda: batch.append(schemas.SALE_SOURCES, numbered),
-        lambda: batch.append(LOAD_LOG, log),
-    )
-    return added
+    return files.join(per_file, "src_file", "left").fillna(0, ["loaded_count", "total_sold"])

@@ -93,7 +93,8 @@ def merge_rep_facts(records: DataFrame, reps: DataFrame, target: TableStore) ->
 def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataFrame:
     """Upsert new records into the years of ``rep_facts`` they touch; quarantine invalid ones.
 
-    The changed rows are returned, and kept in ``rep_fact_changes`` until the next merge.
+    All rows of those years take their details from ``reps``, so a rep who moved is never split
+    within a year. The changes are returned, and kept in ``rep_fact_changes`` until the next merge.
     """
     fresh = first_deliveries(batch, REP_FACTS, records.drop("arrived_at"))
     valid_years = "collect_set(IF(reason IS NULL, year(txn_date), NULL))"
@@ -102,16 +103,28 @@ def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataF
 
     def upsert() -> DataFrame:
         stored = batch.read(REP_FACTS).where(F.col("year").isin(years))
-        changes = facts.rep_fact_changes(stored, accepted(judged), reps)
+        changes = facts.rep_fact_changes(stored, accepted(judged))
         changes = batch.replace(schemas.REP_FACT_CHANGES, changes)
         untouched = stored.join(changes, facts.REP_FACT_KEY, "left_anti")
-        batch.replace_partitions(REP_FACTS, years, untouched.unionByName(changes.drop("outcome")))
+        totals = untouched.unionByName(changes, allowMissingColumns=True)
+        batch.replace_partitions(REP_FACTS, years, facts.label_rep_totals(totals, reps))
         return changes
 
     quarantine = partial(batch.append, schemas.REJECTED_RECORDS, rejected(judged))
     return in_parallel(batch.spark, upsert, quarantine)[0]
 
 
+def relabel_rep_facts(reps: DataFrame, target: TableStore) -> list[int]:
+    """Carry a changed roster into the rep facts without reading a sale; return the years changed."""
+    batch = target.begin()
+    stored = batch.read(REP_FACTS)
+    years = sorted(row.year for row in facts.outdated_rep_years(stored, reps).collect())
+    relabelled = facts.label_rep_totals(stored.where(F.col("year").isin(years)), reps)
+    batch.replace_partitions(REP_FACTS, years, relabelled)
+    batch.commit()
+    return years
+
+
 def parent_tables(source: TableSource) -> dict[str, DataFrame]:
     """The table that each foreign key of a sale points to."""
     return {

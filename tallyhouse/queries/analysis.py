@@ -56,6 +56,23 @@ GROUP BY prod_id, month, mean_sold
 """
 
 
+def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each product's yearly growth came from units, and how much from price."""
+    return trends.price_volume_effects(TableFolder(spark, data_dir).read(SALES))
+
+
+PRICE_VOLUME_EFFECTS_SQL = """
+WITH years AS (
+    SELECT prod_id, year(txn_date)::INT AS year, sum(qty) AS qty, sum(amount)::BIGINT AS sold
+    FROM salestxn GROUP BY ALL
+)
+SELECT y.prod_id, y.year, y.sold AS total_sold, p.sold AS prev_year_sold,
+    if(y.qty > 0 AND p.qty > 0, p.sold / p.qty * (y.qty - p.qty), NULL) AS volume_effect,
+    y.sold - p.sold - volume_effect AS price_effect
+FROM years y LEFT JOIN years p ON p.prod_id = y.prod_id AND p.year = y.year - 1
+"""
+
+
 def rep_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each rep's year-to-date total, rank and places gained, month by month."""
     return trends.rep_year_to_date(TableFolder(spark, data_dir).read(SALES))
@@ -135,9 +152,7 @@ def approx_distinct_customers(
 ) -> DataFrame:
     """Store monthly sketches, and estimate from them each product's customers in any period."""
     monthly = sketches.monthly_customer_sketches(TableFolder(spark, data_dir).read(SALES))
-    batch = open_store(spark, output).begin()
-    stored = batch.replace(CUSTOMER_SKETCHES, monthly)
-    batch.commit()
+    stored = open_store(spark, output).replace(CUSTOMER_SKETCHES, monthly)
     return sketches.distinct_customers_by_period(stored)
 
 

@@ -45,9 +45,7 @@ def scan_txn_xml(
 ) -> DataFrame:
     """Read all sales records as raw text, and list the faulty files in ``rejected_files``."""
     scan = scan_records(_sales_files(spark, data_dir), replace(SALE_LAYOUT, tag=tag)).staged()
-    batch = open_store(spark, output).begin()
-    batch.replace(REJECTED_FILES, scan.faulty_files)
-    batch.commit()
+    open_store(spark, output).replace(REJECTED_FILES, scan.faulty_files)
     return scan.records
 
 

@@ -43,13 +43,13 @@ def load_increment(spark: SparkSession, data_dir: str, output: str | None = None
     return with_names(added, store.read(PRODUCTS), store.read(CUSTOMERS))
 
 
-LOAD_INCREMENT_SQL = f"""
-WITH {TYPED_RECORDS},
+# The sales that a load makes of the records in ``offered``, with keys after ``last_txn_id``.
+_ADDED_SALES = """
 loaded AS (
     SELECT *, row_number() OVER (ORDER BY src_file, src_pos) AS place
-    FROM valid v
+    FROM offered r
     WHERE cust IN (SELECT cust FROM customers) OR EXISTS (
-        SELECT 1 FROM valid o WHERE o.cust = v.cust AND o.country <> '' AND o.src_file <= v.src_file
+        FROM offered o WHERE o.cust = r.cust AND o.country <> '' AND o.src_file <= r.src_file
     )
 ),
 all_products AS (
@@ -67,9 +67,34 @@ all_customers AS (
         arg_min(country, place) FILTER (country <> '')
     FROM loaded ANTI JOIN customers USING (cust) GROUP BY cust
 )
-SELECT (SELECT coalesce(max(txn_id), 0) FROM salestxn) + place AS txn_id, prod_id, cust_id, rep_id,
-    txn_date, qty, amount, prod, cust, all_customers.country
-FROM loaded JOIN all_products USING (prod) JOIN all_customers USING (cust)
+SELECT (FROM last_txn_id) + place AS txn_id, prod_id, cust_id, rep_id, txn_date, qty, amount,
+    prod, cust, all_customers.country
+FROM loaded JOIN all_products USING (prod) JOIN all_customers USING (cust)"""
+
+LOAD_INCREMENT_SQL = f"""
+WITH {TYPED_RECORDS},
+offered AS (FROM valid),
+last_txn_id AS (SELECT coalesce(max(txn_id), 0) FROM salestxn),
+{_ADDED_SALES}
+"""
+
+
+def plan_increment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell, before loading, how many products, customers and sales the staged records would add."""
+    store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
+    return load.plan_increment(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+
+
+PLAN_INCREMENT_SQL = f"""
+WITH added AS ({LOAD_INCREMENT_SQL})
+SELECT 'products' AS table_name, count(DISTINCT prod_id) AS new_rows,
+    (SELECT coalesce(max(prod_id), 0) + 1 FROM products) AS next_key
+FROM added ANTI JOIN products USING (prod_id)
+UNION ALL
+SELECT 'customers', count(DISTINCT cust_id), (SELECT coalesce(max(cust_id), 0) + 1 FROM customers)
+FROM added ANTI JOIN customers USING (cust_id)
+UNION ALL
+SELECT 'salestxn', count(*), (SELECT coalesce(max(txn_id), 0) + 1 FROM salestxn) FROM added
 """
 
 
@@ -159,3 +184,22 @@ SELECT src_file, src_pos,
     prod_id, cust_id, rep_id, txn_date, qty, amount
 FROM keyed
 """
+
+
+def retry_rejected_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the sales of known names first, then release what can be of the quarantine."""
+    store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
+    load.load_known_sales(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+    released = load.retry_rejected(store)
+    return with_names(released, store.read(PRODUCTS), store.read(CUSTOMERS))
+
+
+RETRY_REJECTED_RECORDS_SQL = f"""
+WITH {TYPED_RECORDS},
+known AS (FROM valid SEMI JOIN products USING (prod) SEMI JOIN customers USING (cust)),
+offered AS (FROM valid ANTI JOIN known USING (src_file, src_pos)),
+last_txn_id AS (SELECT coalesce(max(txn_id), 0) + (SELECT count(*) FROM known) FROM salestxn),
+{_ADDED_SALES}
+"""

@@ -210,6 +210,22 @@ FROM salestxn GROUP BY prod_id, cust_id, rep_id, txn_date, qty, amount HAVING co
 """
 
 
+def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find returns that the customer's purchases do not cover: lost sales, or a wrong key."""
+    return sales_audits.excess_returns(TableFolder(spark, data_dir).read(SALES))
+
+
+EXCESS_RETURNS_SQL = """
+WITH returned AS (
+    SELECT cust_id, prod_id, txn_date, -sum(qty)::BIGINT AS returned_qty
+    FROM salestxn WHERE qty < 0 GROUP BY ALL
+)
+SELECT r.*, -sum(qty)::BIGINT AS excess_qty, max(s.txn_date) FILTER (qty > 0) AS last_purchase
+FROM returned r JOIN salestxn s USING (cust_id, prod_id)
+WHERE s.txn_date <= r.txn_date GROUP BY ALL HAVING sum(qty) < 0
+"""
+
+
 def late_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late records restate each month's total."""
     return feed_audits.late_sales_by_month(TableFolder(spark, data_dir).read(TXN_RECORDS))

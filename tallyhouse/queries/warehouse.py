@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts, reports, star
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans import load, warehouse
+from tallyhouse.plans import load, members, warehouse
 from tallyhouse.queries.shared_sql import DETAILED_SALES, FACT_TABLES, TYPED_RECORDS
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR, open_store, working_copy
 from tallyhouse.schemas import (
@@ -13,6 +13,7 @@ from tallyhouse.schemas import (
     PRODUCT_FACTS,
     PRODUCTS,
     REP_FACTS,
+    REP_FILES,
     REPS,
     SALES,
     SALES_CUBE,
@@ -102,6 +103,17 @@ FROM merged LEFT JOIN reps USING (rep_id)
 """
 
 
+def relabel_rep_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the new roster into the stored rep facts, and show how it restates each territory."""
+    source, store = TableFolder(spark, data_dir), working_copy(spark, data_dir, output, REPS)
+    if not store.has(REP_FACTS):
+        warehouse.refresh_facts(source, store, [REP_FACTS])
+    before = store.read(REP_FACTS)
+    members.upsert_reps(members.read_roster(source.read(REP_FILES)), store)
+    warehouse.relabel_rep_facts(store.read(REPS), store)
+    return reports.restatement(before, store.read(REP_FACTS), "year", "territory")
+
+
 def refresh_product_fact_years(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -119,9 +131,9 @@ def refresh_product_fact_years(
     )
     years = warehouse.sale_years(late.where("txn_id IS NOT NULL"))
     warehouse.refresh_years(store, target, years, [PRODUCT_FACTS])
-    return reports.totals_by(target.read(PRODUCT_FACTS), "year", "month", "region").select(
-        "year", "month", "region", "fact_rows", "total_sold", F.col("year").isin(years).alias("rebuilt")
-    )
+    totals = reports.totals_by(target.read(PRODUCT_FACTS), "year", "month", "region")
+    rebuilt = F.col("year").isin(years).alias("rebuilt")
+    return totals.select("year", "month", "region", "fact_rows", "total_sold", rebuilt)
 
 
 REFRESH_PRODUCT_FACT_YEARS_SQL = f"""
@@ -188,10 +200,7 @@ FROM sales LEFT JOIN regions USING (region) GROUP BY ALL
 def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store totals for every combination of year, product, region and territory."""
     cube = star.sales_cube(*read_tables(spark, data_dir, SALES, PRODUCTS, CUSTOMERS, REPS))
-    batch = open_store(spark, output).begin()
-    stored = batch.replace(SALES_CUBE, cube)
-    batch.commit()
-    return stored
+    return open_store(spark, output).replace(SALES_CUBE, cube)
 
 
 SALES_CUBE_SQL = f"""

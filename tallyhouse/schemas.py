@@ -109,9 +109,15 @@ PRODUCT_FACTS = Table(
     f"prod_id BIGINT, prod_name STRING, {_CALENDAR}, region STRING, total_sold BIGINT",
     partition_by="year",
 )
-_REP_FACT = f"rep_id BIGINT, {_REP_DETAILS}, {_CALENDAR}, prod_name STRING, total_sold BIGINT"
-REP_FACTS = Table("rep_facts", _REP_FACT, partition_by="year")
-REP_FACT_CHANGES = Table("rep_fact_changes", f"{_REP_FACT}, outcome STRING")
+REP_FACTS = Table(
+    "rep_facts",
+    f"rep_id BIGINT, {_REP_DETAILS}, {_CALENDAR}, prod_name STRING, total_sold BIGINT",
+    partition_by="year",
+)
+REP_FACT_CHANGES = Table(
+    "rep_fact_changes",
+    "rep_id BIGINT, year INT, month INT, prod_name STRING, total_sold BIGINT, outcome STRING",
+)
 SALES_CUBE = Table(
     "sales_cube",
     "grain STRING, year INT, prod_name STRING, region STRING, territory STRING, "

@@ -31,7 +31,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class LogEntry:
-    """The state of a store after one batch."""
+    """The state of a store after one batch. The first three mappings go by table name."""
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -68,6 +68,7 @@ class TableStore:
         return table.name in entry.folders or table.name in entry.links
 
     def read(self, table: Table, as_of: LogEntry | None = None) -> DataFrame:
+        """The table as it is now. Pass one ``latest()`` to several reads to see them in step."""
         entry = as_of or self.latest()
         return self.scan(table, entry.folders.get(table.name, []), entry.links.get(table.name))
 
@@ -85,6 +86,17 @@ class TableStore:
     def begin(self) -> "Batch":
         return Batch(self)
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace one table in a batch of its own, and return it as stored."""
+        batch = self.begin()
+        stored = batch.replace(table, rows)
+        batch.commit()
+        return stored
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered into one folder of large files."""
+        self.replace(table, self.read(table))
+
     def publish(self, entry: LogEntry) -> None:
         try:
             self._log.publish_text(_entry_name(entry.version), json.dumps(asdict(entry), indent=1))

@@ -173,6 +173,15 @@ def upsert_reps(data_dir):
     return merged.values()
 
 
+def relabel_rep_facts(data_dir):
+    totals = defaultdict(lambda: [0, 0])
+    for side, reps in enumerate([stored_rows(data_dir, schemas.REPS), upsert_reps(data_dir)]):
+        territories = {rep[0]: rep[3] for rep in reps}
+        for *_, rep_id, day, _, amount in stored_rows(data_dir, schemas.SALES):
+            totals[day.year, territories.get(rep_id)][side] += amount
+    return [(*key, *sides) for key, sides in totals.items()]
+
+
 def check_unique(data_dir):
     keys = [
         (f"{table.name}.{column}", str(row[table.columns.index(column)]))

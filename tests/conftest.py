@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import TableStore
 from tests.awkward_tables import awkward_tables
-from tests.support import INPUT_TABLES, write_tables
+from tests.support import AS_IF_LARGE, INPUT_TABLES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,15 +63,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Send small inputs down the paths of large ones: salted joins, many blocks, cut documents."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.tallyhouse.xml.pieceBytes": "300",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -22,6 +22,14 @@ INPUT_TABLES = (
 )
 ARRIVAL = datetime(2023, 3, 1, 12)
 
+# These send small inputs down the paths of large ones: salted joins, many blocks, cut documents.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.tallyhouse.xml.pieceBytes": "300",
+}
+
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),
@@ -54,6 +62,10 @@ def write_tables(folder, contents):
     return str(folder)
 
 
+def _fetched(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _tuples(arrow_table):
     return list(zip(*(column.to_pylist() for column in arrow_table.columns)))
 
@@ -67,8 +79,8 @@ def in_order(tuples):
 
 
 def rows(result, *columns):
-    """A DataFrame's rows as sorted tuples."""
-    return in_order(_tuples((result.select(*columns) if columns else result).toArrow()))
+    """The rows of a DataFrame or an Arrow table, as sorted tuples."""
+    return in_order(_tuples(_fetched(result.select(list(columns)) if columns else result)))
 
 
 def run_sql(data_dir, statement):
@@ -84,7 +96,7 @@ def sql_rows(data_dir, statement):
 
 
 def assert_equals_sql(result, data_dir, statement):
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _fetched(result), run_sql(data_dir, statement)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

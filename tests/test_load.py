@@ -30,6 +30,17 @@ def test_an_increment_keeps_earlier_rows_and_skips_loaded_files(spark, store):
     assert contents(store) == before
 
 
+def test_quarantined_records_load_once_they_are_mended_and_only_once(spark, store):
+    records = [record("a", 1), record("a", 2, amount="$5"), record("a", 3, cust="Late", country="")]
+    records += [record("a", 4, qty="n/a"), record("b", 1, cust="Late")]
+    load.load_increment(frame(spark, TXN_RECORDS, records), store)
+
+    corrections = frame(spark, TXN_RECORDS, [record("a", 1, amount="6"), record("a", 2, amount="5")])
+    assert rows(load.retry_rejected(store, corrections), "txn_id", "amount") == [(3, 5), (4, 10)]
+    assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos", "qty") == [(4, "n/a")]
+    assert rows(store.read(schemas.SALE_SOURCES))[2:] == [(3, "a", 2), (4, "a", 3)]
+
+
 def test_a_stopped_load_shows_only_finished_batches_and_resumes(spark, store):
     files = file_table(
         spark,

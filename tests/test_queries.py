@@ -2,13 +2,14 @@
 
 import inspect
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.queries import reports, streams, warehouse
 from tallyhouse.queries.catalog import named_queries
 from tests import brute_force
-from tests.support import assert_equals_sql, in_order, rows, sql_rows
+from tests.support import AS_IF_LARGE, assert_equals_sql, in_order, rows, sql_rows
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -19,21 +20,50 @@ STATEMENTS = {
 BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_equals_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run several at a time, since one small query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        as_if_large.conf.set(*setting)
 
+    def run(name, data):
+        return QUERIES[name](as_if_large if data == "awkward" else spark, folders[data]).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, name):
-    expected = in_order(getattr(brute_force, name)(data_dir))
+def test_query_equals_brute_force(results, folders, name, data):
+    expected = in_order(getattr(brute_force, name)(folders[data]))
     assert expected
-    assert rows(QUERIES[name](spark, data_dir)) == expected
+    assert rows(results[name, data].result()) == expected
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(results, folders, name, data):
+    assert_equals_sql(results[name, data].result(), folders[data], STATEMENTS[name])
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_copes_with_empty_tables(results, folders, name, data):
+    expected = sql_rows(folders[data], STATEMENTS[name]) if name in STATEMENTS else []
+    assert rows(results[name, data].result()) == expected
 
 
 def test_ingested_sales_are_the_valid_records_of_customers_with_a_country(spark, data_dir):
@@ -41,12 +71,13 @@ def test_ingested_sales_are_the_valid_records_of_customers_with_a_country(spark,
         (name, *sale) for name, sales in brute_force.valid_sales(data_dir).items() for sale in sales
     ]
     placed = {cust for *_, cust, country in valid if country}
-    result = streams.ingest_arriving_files(spark, data_dir)
+    result = streams.ingest_arriving_files(spark, data_dir).toArrow()
 
-    assert rows(result.drop("txn_id", "prod_id", "cust_id")) == in_order(
+    identities = {"txn_id": ["src_file", "src_pos"], "prod_id": ["prod"], "cust_id": ["cust"]}
+    assert rows(result.drop_columns(list(identities))) == in_order(
         sale[:-1] for sale in valid if sale[-2] in placed
     )
-    for key, *identity in [("txn_id", "src_file", "src_pos"), ("prod_id", "prod"), ("cust_id", "cust")]:
+    for key, identity in identities.items():
         members = sorted(set(rows(result, key, *identity)))
         assert [member[0] for member in members] == list(range(1, len(members) + 1))
         assert len({member[1:] for member in members}) == len(members)

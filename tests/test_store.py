@@ -78,6 +78,11 @@ def test_a_linked_table_grows_without_changing_its_original(spark, store, tmp_pa
 
     add(store, PRODUCTS, [(8, "b")])
     assert rows(store.read(PRODUCTS)) == [(7, "a"), (8, "b")]
+
+    store.compact(PRODUCTS)
+    assert rows(store.read(PRODUCTS)) == [(7, "a"), (8, "b")]
+    assert len({path.parent for path in local_files(store.read(PRODUCTS))}) == 1
+    assert store.begin().last_key(PRODUCTS) == 8
     assert original.read_bytes() == content
 
 

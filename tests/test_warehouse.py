@@ -62,6 +62,18 @@ def test_a_replayed_merge_adds_nothing(spark, source, store):
     assert files_of(store, REP_FACTS, 2019) == untouched
 
 
+def test_a_rep_who_moved_is_not_split_by_a_merge_and_other_years_can_follow(spark, source, store):
+    warehouse.refresh_facts(source, store, [REP_FACTS])
+    moved = frame(spark, REPS, [(100, "Ada", "North", "West")])
+    late = frame(spark, schemas.TXN_RECORDS, [record("a", 1, prod="Mendax")])
+    warehouse.merge_rep_facts(late, moved, store)
+    ranking = reports.top_reps_per_year(store.read(REP_FACTS))
+    assert rows(ranking, "year", "territory", "total_sold") == [(2019, "East", 5), (2020, "West", 17)]
+
+    assert warehouse.relabel_rep_facts(moved, store) == [2019]
+    assert rows(store.read(REP_FACTS), "territory") == [("West",)] * 3
+
+
 def test_every_key_of_the_star_has_one_dimension_row(later_source, store):
     warehouse.build_star_schema(later_source, store)
     assert rows(store.read(schemas.SALES_FACTS))[-1] == (202006, 8, 800, 0, 1, 1, 11)
