@@ -28,15 +28,14 @@ _FEATURES = (
 def _snapshots(sales: DataFrame, cutoff: date, months: int) -> DataFrame:
     """Each customer at the cutoff (``is_current``) and a horizon earlier, with the outcome."""
     earlier, now, later = (f"add_months(DATE'{cutoff}', {n})" for n in (-months, 0, months))
+    periods = f"false, {earlier}, {now}, true, {now}, {later}"
     return (
         sales.where(f"txn_date < {later}")
         .select("cust_id", "txn_date")
         .distinct()
-        .selectExpr(
-            "*", f"stack(2, false, {earlier}, {now}, true, {now}, {later}) AS (is_current, at, until)"
-        )
+        .selectExpr("*", f"stack(2, {periods}) AS (is_current, as_of, until)")
         .where("txn_date < until")
-        .selectExpr("cust_id", "is_current", "datediff(at, txn_date) AS age")
+        .selectExpr("cust_id", "is_current", "datediff(as_of, txn_date) AS age")
         .groupBy("cust_id", "is_current")
         .agg(
             F.expr("min(age) FILTER (WHERE age > 0) AS recency_days"),

@@ -31,8 +31,10 @@ def _predict(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(design @ weights, -50, 50))
 
 
-def _fit(history: pd.DataFrame, last_month: int, prior: np.ndarray, spread: np.ndarray):
-    """Penalized quasi-Poisson regression by Newton's method; None if nothing was sold on balance."""
+def _fit(
+    history: pd.DataFrame, last_month: int, prior: np.ndarray, spread: np.ndarray
+) -> np.ndarray | None:
+    """Penalized quasi-Poisson regression by Newton's method; None if nothing was sold."""
     months = np.arange(history["offset"].min(), last_month + 1)
     units = history.set_index("offset")["qty"].reindex(months, fill_value=0).clip(lower=0)
     if not units.any():

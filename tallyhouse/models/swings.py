@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_region
 from tallyhouse.operators.facts import YEAR_AND_MONTH, monthly_totals
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
 
 
@@ -71,14 +70,16 @@ def explain_monthly_swings(
             ).alias("others_sold"),
         )
     )
-    extremes = stage(extremes, "extreme-months")
+    # One row per calendar year, so always small enough.
+    extremes = F.broadcast(stage(extremes, "extreme-months"))
 
     share = "coalesce(try_divide(in_others, others_sold), try_divide(in_year, year_sold), 0)"
     largest_first = Window.partitionBy("year", "extreme", "dimension").orderBy(
         F.abs("member_effect").desc(), "member_id", "region"
     )
     effects = (
-        lookup(_member_totals(sales, customers, extremes), extremes, "year", keys_like=extremes)
+        _member_totals(sales, customers, extremes)
+        .join(extremes, "year")
         .selectExpr(
             "*", "stack(2, 'peak', peak, in_peak, 'low', low, in_low) AS (extreme, m, member_sold)"
         )
@@ -118,13 +119,13 @@ def _member_totals(sales: DataFrame, customers: DataFrame, extremes: DataFrame)
                  'rep', rep_id, NULL, 'region', NULL, region) AS (dimension, member_id, region)
     """
     return (
-        lookup(rows, months, "year", keys_like=extremes)
-        .selectExpr("year", "month = peak_month AS is_peak", "month = low_month AS is_low", "amount", members)
+        rows.join(months, "year")
+        .selectExpr("year", "month", "peak_month", "low_month", "amount", members)
         .groupBy("year", "dimension", "member_id", "region")
         .agg(
-            F.expr("sum(IF(is_peak, amount, 0)) AS in_peak"),
-            F.expr("sum(IF(is_low, amount, 0)) AS in_low"),
-            F.expr("sum(IF(is_peak OR is_low, 0, amount)) AS in_others"),
+            F.expr("sum(IF(month = peak_month, amount, 0)) AS in_peak"),
+            F.expr("sum(IF(month = low_month, amount, 0)) AS in_low"),
+            F.expr("sum(IF(month IN (peak_month, low_month), 0, amount)) AS in_others"),
             F.expr("sum(amount) AS in_year"),
         )
     )

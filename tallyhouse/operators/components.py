@@ -47,7 +47,9 @@ def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     )
 
 
-def with_groups(members: DataFrame, key: str, node: str, edges: DataFrame, *details: str):
+def with_groups(
+    members: DataFrame, key: str, node: str, edges: DataFrame, *details: str
+) -> DataFrame:
     """Add ``group_size`` and ``leader``: the lowest ``key`` of a member's group, and its details.
 
     Members are in one group if their ``node`` values are equal or connected by ``edges``.

@@ -71,7 +71,10 @@ def hold_countryless(valid: DataFrame, newcomers: DataFrame, any_file: bool = Fa
 
 
 def with_keys(
-    records: DataFrame, products: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None
+    records: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``prod_id`` and ``cust_id`` stored for each record's names, null if there is none.
 

@@ -75,10 +75,11 @@ def label_rep_totals(totals: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def outdated_rep_years(stored: DataFrame, reps: DataFrame) -> DataFrame:
-    """Each ``year`` in which some rep fact's name or territory no longer equals that in ``reps``."""
+    """Each ``year`` in which some fact's rep details no longer equal those in ``reps``."""
     details = "struct(first_name, last_name, territory)"
     labels = stored.selectExpr("year", "rep_id", f"{details} AS label").distinct()
-    return labels.join(reps, "rep_id", "left").where(f"label <> {details}").select("year").distinct()
+    outdated = labels.join(reps, "rep_id", "left").where(f"label <> {details}")
+    return outdated.select("year").distinct()
 
 
 def stack_facts(product_rows: DataFrame, rep_rows: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import stage
+
 # The sample only decides which keys are salted; every row is joined either way.
 _SAMPLE_FRACTION = 0.02
 _SALTED_KEYS = 100
@@ -17,6 +19,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= max(limit, 0)
 
 
+def narrowed(members: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to the keys of a small batch, by a scan instead of a shuffle.
+
+    ``members`` is returned as it is if it is small already, or if ``rows`` has too many keys.
+    """
+    if fits_broadcast(members):
+        return members
+    keys = stage(rows.select(key).distinct(), "batch-keys")
+    if not fits_broadcast(keys):
+        return members
+    wanted = members.join(F.broadcast(keys), key, "left_semi").selectExpr(*members.columns)
+    return stage(wanted, "batch-members")
+
+
 def lookup(
     rows: DataFrame,
     members: DataFrame,
@@ -28,8 +44,8 @@ def lookup(
 
     Members that pass the size check are broadcast. Otherwise both sides are shuffled, and the
     rows of the most frequent keys are scattered over all partitions, each of which gets a copy of
-    those members. Frequent keys are looked for in ``keys_like``, if that is cheaper to read than
-    ``rows``.
+    those members; lesser skew is left to adaptive execution. Frequent keys are looked for in
+    ``keys_like``, if that is cheaper to read than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(members):

@@ -65,7 +65,7 @@ def lower_medians(rows: DataFrame, by: list[str], value: str) -> DataFrame:
     A logarithmic histogram finds the narrow band that holds each median. Only the values in that
     band are then sorted, and even they are spread over the cluster.
     """
-    banded = rows.selectExpr(*by, value, f"floor(ln({value}) * {_BANDS_PER_LOG_UNIT}) AS band")
+    banded = rows.selectExpr("*", f"floor(ln({value}) * {_BANDS_PER_LOG_UNIT}) AS band")
     group = Window.partitionBy(*by)
     middle_bands = (
         banded.groupBy(*by, "band")

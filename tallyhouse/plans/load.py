@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import dimensions
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, narrowed
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.records import (
     LACKS_COUNTRY,
@@ -115,8 +115,7 @@ def load_new_files(
     )
     bounds = pending.groupBy("batch_no").agg(F.min("src_file"), F.max("src_file")).collect()
     for _, first_name, last_name in sorted(bounds):
-        in_range = F.col("src_file").between(first_name, last_name)
-        chosen = files.where(in_range).join(pending.where(in_range), "src_file", "left_semi")
+        chosen = files.where(F.col("src_file").between(first_name, last_name))
         with scratch_scope():
             batch = store.begin()
             add_files(batch, chosen, feed.layout, should_stop=should_stop)
@@ -131,7 +130,7 @@ def load_increment(records: DataFrame, store: TableStore) -> DataFrame:
     A file is loaded as a whole and only once, so the same batch again adds nothing.
     """
     batch = store.begin()
-    judged = stage(judge_records(_unlogged(batch, records), LACKS_COUNTRY), "judged-records")
+    judged = stage(judge_records(_new_records(batch, records), LACKS_COUNTRY), "judged-records")
     added = add_records(batch, judged, _staged_files(judged))
     batch.commit()
     return added
@@ -141,7 +140,7 @@ def plan_increment(records: DataFrame, store: TableStore) -> DataFrame:
     """What ``load_increment`` would add to each table, and from which key on. Changes nothing."""
     batch = store.begin()
     names = [*RECORD_KEY, "cust", "prod", "country", "reason"]
-    valid = accepted(stage(judge_records(_unlogged(batch, records)).select(*names), "judged-names"))
+    valid = accepted(stage(judge_records(_new_records(batch, records)).select(*names), "judged-names"))
     newcomers = stage(dimensions.new_customers(valid, batch.read(CUSTOMERS)), "new-customers")
     loadable = accepted(dimensions.hold_countryless(valid, newcomers))
     additions = {
@@ -171,7 +170,8 @@ def retry_rejected(store: TableStore, corrections: DataFrame | None = None) -> D
     pending = batch.read(schemas.REJECTED_RECORDS).drop("reason")
     if corrections is not None:
         key, mended = list(RECORD_KEY), drop_repeats(corrections.select(*pending.columns))
-        pending = pending.join(mended, key, "left_anti").union(mended.join(pending, key, "left_semi"))
+        unchanged = pending.join(mended, key, "left_anti")
+        pending = unchanged.union(mended.join(pending, key, "left_semi"))
     judged = stage(judge_records(pending, LACKS_COUNTRY), "judged-records")
     batch.truncate(schemas.REJECTED_RECORDS)
     added = add_records(batch, judged, files=None)
@@ -186,8 +186,8 @@ def load_known_sales(records: DataFrame, store: TableStore) -> DataFrame:
     record with the keys found for it; ``txn_id`` is null for those held back.
     """
     batch = store.begin()
-    members = batch.read(PRODUCTS), batch.read(CUSTOMERS)
-    keyed = dimensions.with_keys(_unlogged(batch, records), *members, keys_like=records)
+    members = batch.read(PRODUCTS), narrowed(batch.read(CUSTOMERS), records, "cust")
+    keyed = dimensions.with_keys(_new_records(batch, records), *members, keys_like=records)
     unknown = """concat_ws(', ', IF(prod_id IS NULL, 'unknown prod', NULL),
                                  IF(cust_id IS NULL, 'unknown cust', NULL))"""
     judged = judge_records(keyed, at_risk="prod_id IS NULL OR cust_id IS NULL").selectExpr(
@@ -230,8 +230,9 @@ def add_files(
     wait_for_country: bool = False,
     should_stop: Callable[[], bool] = _never,
 ) -> None:
-    """Parse XML files once, set the faulty ones aside and add the records to ``batch``."""
-    scan = RecordScan(judge_records(scan_records(files, layout).rows, LACKS_COUNTRY)).staged()
+    """Parse the unlogged files once, set the faulty ones aside and add the records to ``batch``."""
+    parsed = scan_records(_unlogged(batch, files), layout)
+    scan = RecordScan(judge_records(parsed.rows, LACKS_COUNTRY)).staged()
     in_parallel(
         batch.spark,
         lambda: add_records(batch, scan.records, scan.files, wait_for_country, should_stop),
@@ -255,7 +256,8 @@ def add_records(
     valid = accepted(judged)
     if wait_for_country:
         valid = valid.unionByName(batch.read(schemas.WAITING_RECORDS), allowMissingColumns=True)
-    newcomers = stage(dimensions.new_customers(valid, batch.read(CUSTOMERS)), "new-customers")
+    customers = narrowed(batch.read(CUSTOMERS), valid, "cust")
+    newcomers = stage(dimensions.new_customers(valid, customers), "new-customers")
     screened = dimensions.hold_countryless(valid, newcomers, any_file=wait_for_country)
     loadable = schemas.VALID_RECORDS.conform(accepted(screened)).drop("country")
 
@@ -267,7 +269,7 @@ def add_records(
             batch.append(schemas.REJECTED_RECORDS, rejected(judged).union(rejected(screened)))
 
     new_products = dimensions.new_products(loadable, batch.read(PRODUCTS))
-    sales, *_ = in_parallel(
+    sales, _, new_customers, _ = in_parallel(
         batch.spark,
         lambda: _number_sales(batch, loadable),
         lambda: append_members(batch, PRODUCTS, new_products),
@@ -276,14 +278,18 @@ def add_records(
     )
     if should_stop():
         raise LoadStopped
-    keyed = dimensions.with_keys(sales, batch.read(PRODUCTS), batch.read(CUSTOMERS))
+    keyed = dimensions.with_keys(sales, batch.read(PRODUCTS), customers.union(new_customers))
     return _write_sales(batch, sales, keyed, files)
 
 
-def _unlogged(batch: Batch, records: DataFrame) -> DataFrame:
-    logged = batch.read(LOAD_LOG).select("src_file")
-    once = drop_repeats(records.drop("arrived_at"))
-    return lookup(once, logged, "src_file", "left_anti", keys_like=records)
+def _unlogged(batch: Batch, rows: DataFrame) -> DataFrame:
+    """The files, or the records of files, that the load log does not list."""
+    logged = narrowed(batch.read(LOAD_LOG).select("src_file"), rows, "src_file")
+    return lookup(rows, logged, "src_file", "left_anti")
+
+
+def _new_records(batch: Batch, records: DataFrame) -> DataFrame:
+    return _unlogged(batch, drop_repeats(records.drop("arrived_at")))
 
 
 def _staged_files(records: DataFrame) -> DataFrame:
@@ -307,10 +313,12 @@ def _write_sales(
 
 
 def _log_entries(files: DataFrame, sales: DataFrame) -> DataFrame:
+    """A file's total is null if it exceeds 64 bits; that is no reason to stop a load."""
     per_file = sales.groupBy("src_file").agg(
         F.expr("count(*) AS loaded_count"),
         F.expr("min(txn_id) AS first_txn_id"),
         F.expr("max(txn_id) AS last_txn_id"),
-        F.expr("sum(amount) AS total_sold"),
+        F.expr("try_sum(amount) AS total_sold"),
     )
-    return files.join(per_file, "src_file", "left").fillna(0, ["loaded_count", "total_sold"])
+    entries = files.join(per_file, "src_file", "left").fillna({"loaded_count": 0})
+    return entries.withColumn("total_sold", F.expr("IF(loaded_count = 0, 0, total_sold)"))

@@ -115,7 +115,7 @@ def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataF
 
 
 def relabel_rep_facts(reps: DataFrame, target: TableStore) -> list[int]:
-    """Carry a changed roster into the rep facts without reading a sale; return the years changed."""
+    """Carry a changed roster into the rep facts, reading no sale; return the years changed."""
     batch = target.begin()
     stored = batch.read(REP_FACTS)
     years = sorted(row.year for row in facts.outdated_rep_years(stored, reps).collect())

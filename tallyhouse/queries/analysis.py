@@ -50,7 +50,8 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASONAL_INDEX_SQL = f"""
 WITH {_PRODUCT_SERIES}
 SELECT prod_id, month(month_start)::INT AS month, count(*)::INT AS year_count,
-    avg(total_sold) AS avg_sold, if(mean_sold > 0, avg(total_sold) / mean_sold, NULL) AS season_index
+    avg(total_sold) AS avg_sold,
+    if(mean_sold > 0, avg(total_sold) / mean_sold, NULL) AS season_index
 FROM (SELECT *, avg(total_sold) OVER (PARTITION BY prod_id) AS mean_sold FROM series)
 GROUP BY prod_id, month, mean_sold
 """
@@ -92,7 +93,8 @@ running AS (
     LEFT JOIN totals USING (year, month, rep_id)
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY ytd_sold DESC, rep_id)::INT AS rank
+    SELECT *,
+        row_number() OVER (PARTITION BY year, month ORDER BY ytd_sold DESC, rep_id)::INT AS rank
     FROM running
 )
 SELECT *, lag(rank) OVER (PARTITION BY year, rep_id ORDER BY month) - rank AS places_gained

@@ -130,7 +130,7 @@ FROM used WHERE id >= 1 QUALIFY missing_count > 0
 
 
 def check_warehouse_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fact rows that a database with 32-bit totals and 255-character texts would refuse."""
+    """Find the facts that a database with 32-bit totals and 255-character texts would refuse."""
     source = TableFolder(spark, data_dir)
     tables = [warehouse.compute_facts(source, table) for table in warehouse.FACT_TABLES]
     return facts.beyond_warehouse_limits(*tables)
@@ -277,8 +277,10 @@ IDLE_MEMBERS_SQL = f"""
 WITH history AS (
     SELECT 'products' AS table_name, prod_id AS member_id, txn_date
     FROM products LEFT JOIN salestxn USING (prod_id)
-    UNION ALL SELECT 'customers', cust_id, txn_date FROM customers LEFT JOIN salestxn USING (cust_id)
-    UNION ALL SELECT 'reps', rep_id, txn_date FROM reps LEFT JOIN salestxn USING (rep_id)
+    UNION ALL
+    SELECT 'customers', cust_id, txn_date FROM customers LEFT JOIN salestxn USING (cust_id)
+    UNION ALL
+    SELECT 'reps', rep_id, txn_date FROM reps LEFT JOIN salestxn USING (rep_id)
 )
 SELECT table_name, member_id,
     max(txn_date) FILTER (year(txn_date) < {REPORT_YEAR}) AS last_sale_before,

@@ -147,8 +147,8 @@ def top_products_per_region(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """Rank the ``k`` best products of every region and quarter, with their share of it."""
     sales, products, customers = read_tables(spark, data_dir, SALES, PRODUCTS, CUSTOMERS)
     facts = _as_facts(with_region(sales, customers, "txn_date", "prod_id", "amount"))
-    named = reports.top_products_per_region(facts, k).join(product_names(products), "prod_id", "left")
-    return named.selectExpr(
+    leaders = reports.top_products_per_region(facts, k)
+    return leaders.join(product_names(products), "prod_id", "left").selectExpr(
         "year", "quarter", "region", "rank", "prod_id", "prod_name", "total_sold", "share"
     )
 
@@ -157,7 +157,8 @@ TOP_PRODUCTS_PER_REGION_SQL = f"""
 WITH {DETAILED_SALES}
 SELECT year, quarter, region,
     row_number() OVER (market ORDER BY sum(amount) DESC, prod_id)::INT AS rank, prod_id, prod_name,
-    sum(amount)::BIGINT AS total_sold, sum(amount) / nullif(sum(sum(amount)) OVER market, 0) AS share
+    sum(amount)::BIGINT AS total_sold,
+    sum(amount) / nullif(sum(sum(amount)) OVER market, 0) AS share
 FROM sales GROUP BY year, quarter, region, prod_id, prod_name
 WINDOW market AS (PARTITION BY year, quarter, region)
 QUALIFY rank <= 5

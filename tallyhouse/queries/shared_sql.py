@@ -53,7 +53,8 @@ rep_facts AS (
 REP_YEARS = f"""
 {DETAILED_SALES},
 rep_years AS (
-    SELECT year, row_number() OVER (PARTITION BY year ORDER BY sum(amount) DESC, rep_id)::INT AS rank,
+    SELECT year,
+        row_number() OVER (PARTITION BY year ORDER BY sum(amount) DESC, rep_id)::INT AS rank,
         rep_id, first_name, last_name, territory, sum(amount)::BIGINT AS total_sold
     FROM sales GROUP BY year, rep_id, first_name, last_name, territory
 )"""

@@ -13,13 +13,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import Folder
-
-# Nothing reads the marker file, so writing it would only cost a further call to the storage.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+from tallyhouse.sources.parquet import write_parquet
 
 _run_folders: dict[tuple[str, str], Folder] = {}
 _run_folders_lock = threading.Lock()
@@ -59,25 +56,20 @@ def new_location(spark: SparkSession, label: str) -> str:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back."""
-    spark = rows.sparkSession
-    folder, name = _run_folder(spark), f"{label}-{uuid.uuid4().hex}"
-    if (scope := _staged_in_scope.get()) is not None:
-        scope.append((folder, name))
-    path = f"{folder.location}/{name}"
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stage_and_measure(rows, label)[0]
 
 
 def stage_and_measure(
     rows: DataFrame, label: str, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage ``rows`` and evaluate SQL aggregates over them in the same pass.
-
-    A retried task can be measured twice, so use aggregates that repeats do not change.
-    """
-    observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return stage(rows.observe(observation, *aggregates), label), observation.get
+    """Stage ``rows``, and evaluate SQL aggregates over them as ``write_parquet`` does."""
+    spark = rows.sparkSession
+    folder, name = _run_folder(spark), f"{label}-{uuid.uuid4().hex}"
+    if (scope := _staged_in_scope.get()) is not None:
+        scope.append((folder, name))
+    path = f"{folder.location}/{name}"
+    seen = write_parquet(rows, path, measures)
+    return spark.read.schema(rows.schema).parquet(path), seen
 
 
 @contextmanager

@@ -13,16 +13,15 @@ from collections.abc import Collection
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation, require_unique
 from tallyhouse.parallel import in_background
 from tallyhouse.schemas import Table
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.scratch import NO_SUCCESS_MARKER
+from tallyhouse.sources.parquet import write_parquet
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -156,7 +155,8 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
-        seen = _write(table, rows, f"{self.store.location}/{folder}")
+        path = f"{self.store.location}/{folder}"
+        seen = write_parquet(table.conform(rows), path, _measures(table), table.partition_by)
         if nulls := [column for column in table.columns if seen.get(f"null_{column}")]:
             raise ConstraintViolation(f"{table.name} would hold nulls in {', '.join(nulls)}")
         if seen.get("last_key") is not None:
@@ -198,19 +198,15 @@ class Batch:
         self.store.publish(self._entry)
 
 
-def _write(table: Table, rows: DataFrame, path: str) -> dict[str, Any]:
-    """Write one folder, noting its nulls, key range and partitions in the same pass."""
-    measures = [
-        f"any({column} IS NULL) AS null_{column}"
+def _measures(table: Table) -> dict[str, str]:
+    """What a write has to find out about its rows: their nulls, key range and partitions."""
+    measures = {
+        f"null_{column}": f"any({column} IS NULL)"
         for column in table.columns
         if table.required or column == table.partition_by
-    ]
+    }
     if key := table.serial_key:
-        measures += [f"min({key}) AS first_key", f"max({key}) AS last_key"]
+        measures |= {"first_key": f"min({key})", "last_key": f"max({key})"}
     if table.partition_by:
-        measures += [f"collect_set({table.partition_by}) AS partitions"]
-    rows, seen = table.conform(rows), Observation()
-    if measures:
-        rows = rows.observe(seen, *map(F.expr, measures))
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=table.partition_by)
-    return seen.get if measures else {}
+        measures["partitions"] = f"collect_set({table.partition_by})"
+    return measures

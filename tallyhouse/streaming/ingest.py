@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.ledger import first_deliveries
 from tallyhouse.plans.load import STANDARD_FEED, Feed, add_files
-from tallyhouse.schemas import LANDED_RECORDS, LOAD_LOG
+from tallyhouse.schemas import LANDED_RECORDS
 from tallyhouse.sources.drop_folder import sales_files
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.streaming.runner import start_stream
@@ -23,8 +23,7 @@ def ingest_files(
     """
 
     def load(batch: Batch, arrived: DataFrame) -> None:
-        unlogged = arrived.join(batch.read(LOAD_LOG), "src_file", "left_anti")
-        add_files(batch, unlogged, feed.layout, wait_for_country=True)
+        add_files(batch, arrived, feed.layout, wait_for_country=True)
 
     return start_stream(sales_files(files, feed.pattern), store, "ingest", load, every)
 

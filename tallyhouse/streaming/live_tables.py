@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.facts import monthly_totals
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, narrowed
 from tallyhouse.operators.records import judge_records
 from tallyhouse.operators.reports import rank_by_total, totals_by
 from tallyhouse.plans.ledger import first_deliveries
@@ -96,7 +96,8 @@ def keep_new_customers(
             "1L AS record_count",
             f"pmod(hash(cust), {int(buckets)}) AS bucket",
         )
-        added = _earliest_sightings(sightings).join(members.read(CUSTOMERS), "cust", "left_anti")
+        customers = narrowed(members.read(CUSTOMERS).select("cust"), arrived, "cust")
+        added = _earliest_sightings(sightings).join(customers, "cust", "left_anti")
         added, seen = stage_and_measure(added, "sightings", buckets="collect_set(bucket)")
         stored = batch.read(NEW_CUSTOMERS).where(F.col("bucket").isin(seen["buckets"]))
         merged = _earliest_sightings(stored.unionByName(added)).hint("rebalance", "bucket")
@@ -141,7 +142,8 @@ def keep_feed_health(
         roster = members.read(REPS).selectExpr("rep_id", "true AS on_roster")
         marks = stage(marks, "feed-marks")
         day_files = marks.select(*FEED_FILES.columns).distinct()
-        unseen = day_files.join(batch.read(FEED_FILES), FEED_FILES.columns, "left_anti")
+        known_files = narrowed(batch.read(FEED_FILES), marks, "src_file")
+        unseen = day_files.join(known_files, FEED_FILES.columns, "left_anti")
         file_lines = batch.append(FEED_FILES, unseen).selectExpr("arrival_day", "1 AS file_count")
         record_lines = lookup(marks, roster, "rep_id").selectExpr(
             "arrival_day",

@@ -9,10 +9,12 @@ from datetime import date, datetime, timedelta
 from tallyhouse import schemas
 from tests.support import ARRIVAL, document, record, rep_xml, sale_xml
 
-PRODUCT_NAMES = ["Dorvexamol", "dorvexamol", " Dorvexamol ", "Zorvex", "Mendax", "x" * 256, "😀" * 255]
+LONG_NAMES = ["x" * 256, "😀" * 255]
+PRODUCT_NAMES = ["Dorvexamol", "dorvexamol", " Dorvexamol ", "Zorvex", "Mendax", *LONG_NAMES]
 CUSTOMER_NAMES = [
-    "Acme", "acme", " Acme  ", "Acne", "Acnes", "cnes", "O'Brien & Co", "O'Brien  & co", "Zénith",
-    "Zénith", "薬局", "薬😀局", "a", "b", " ", "ab", "ba", 'The "<Night>" Counter', "y" * 300,
+    *["Acme", "acme", " Acme  ", "Acne", "Acnes", "cnes"],
+    *["O'Brien & Co", "O'Brien  & co", "Zénith", "Ze\u0301nith", "薬局", "薬😀局"],
+    *["a", "b", " ", "ab", "ba", 'The "<Night>" Counter', "y" * 300],
 ]
 COUNTRIES = ["Arvenia", "Arvenia", "Arvenia", "arvenia", "Île Galdoria", "z" * 256]
 
@@ -115,9 +117,10 @@ def _sales(rng):
         sales.append((txn_id, rng.randint(1, 10), cust_id, rep_id, day, rng.randint(0, 2), amount))
     limits = [2**31 - 1, 2**31, -(2**31), -(2**31) - 1]
     sales += [(800 + n, 4, 5, 100, date(2021, n + 1, 1), 1, big) for n, big in enumerate(limits)]
-    year_of_zero = [(900, 1, 1, 100, date(2018, 5, 5), 1, 9), (901, 1, 3, 200, date(2018, 8, 3), 1, -9)]
-    period_ends = [(910 + n, 1, 30, 100, date(2020, 1, 1) + timedelta(gap), 1, 5) for n, gap in enumerate([0, 89, 179, 270])]
-    return sales + year_of_zero + period_ends
+    # A year that nets to zero, and a customer whose visits lie 89, 90 and 91 days apart.
+    sales += [(900, 1, 1, 100, date(2018, 5, 5), 1, 9), (901, 1, 3, 200, date(2018, 8, 3), -1, -9)]
+    visits = [date(2020, 1, 1) + timedelta(days) for days in (0, 89, 179, 270)]
+    return sales + [(910 + n, 1, 30, 100, day, 2 - 2 * n, 5) for n, day in enumerate(visits)]
 
 
 def awkward_tables():
@@ -140,7 +143,6 @@ def awkward_tables():
     records += rng.sample(records, 30) + [records[0]] * 200
     rng.shuffle(records)
 
-    reps = [(100, "Ada", "North", "East"), (200, "Ben", "Oak", "West"), (300, "Ada", "North", "east")]
     return {
         schemas.TXN_FILES: files,
         schemas.REP_FILES: [
@@ -152,6 +154,12 @@ def awkward_tables():
         schemas.CUSTOMERS: [
             (key, name, rng.choice(COUNTRIES)) for key, name in enumerate(CUSTOMER_NAMES, 2)
         ],
-        schemas.REPS: [*reps, (400, "w" * 256, "Long", "West"), (950, "Never", "Sold", "West")],
+        schemas.REPS: [
+            (100, "Ada", "North", "East"),
+            (200, "Ben", "Oak", "West"),
+            (300, "Ada", "North", "east"),
+            (400, "w" * 256, "Long", "West"),
+            (950, "Never", "Sold", "West"),
+        ],
         schemas.SALES: _sales(rng),
     }

@@ -83,6 +83,10 @@ def rows(result, *columns):
     return in_order(_tuples(_fetched(result.select(list(columns)) if columns else result)))
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -109,18 +113,23 @@ def assert_equals_sql(result, data_dir, statement):
 
 def record(src_file, src_pos, arrived_at=ARRIVAL, **fields):
     """A valid staged record, but for the given fields."""
-    valid = dict(
-        txn_date="1/5/2020", cust="Acme", prod="Zorvex", qty="1", amount="10", country="Arvenia",
-        rep_id="100",
-    )
+    valid = {
+        "txn_date": "1/5/2020",
+        "cust": "Acme",
+        "prod": "Zorvex",
+        "qty": "1",
+        "amount": "10",
+        "country": "Arvenia",
+        "rep_id": "100",
+    }
     return (src_file, src_pos, arrived_at, *(valid | fields).values())
 
 
 def sale_xml(tag="salestxn", **fields):
     """A valid sales record as XML, but for the given fields; None leaves a field out."""
     tags = ("date", "cust", "prod", "qty", "amount", "country", "repID")
-    texts = zip(tags, record("", 0, **fields)[3:])
-    children = "".join(f"<{name}>{escape(text)}</{name}>" for name, text in texts if text is not None)
+    texts = [pair for pair in zip(tags, record("", 0, **fields)[3:]) if pair[1] is not None]
+    children = "".join(f"<{name}>{escape(text)}</{name}>" for name, text in texts)
     return f"<{tag}>{children}</{tag}>"
 
 

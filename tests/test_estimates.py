@@ -44,7 +44,8 @@ def test_heavy_customers(spark, large_sample_dir):
         """SELECT rep_id, cust_id, (sum(count(*)) OVER (PARTITION BY rep_id))::BIGINT, count(*)
         FROM salestxn GROUP BY rep_id, cust_id""",
     )
-    found = {row[:3]: row[3] for row in rows(analysis.approx_heavy_customers(spark, large_sample_dir))}
+    estimated = rows(analysis.approx_heavy_customers(spark, large_sample_dir))
+    found = {row[:3]: row[3] for row in estimated}
     counts = {row[:3]: row[3] for row in exact}
     assert {pair for pair, count in counts.items() if count >= 0.02 * pair[2]} <= found.keys()
     for pair, estimate in found.items():

@@ -35,12 +35,25 @@ def test_quarantined_records_load_once_they_are_mended_and_only_once(spark, stor
     records += [record("a", 4, qty="n/a"), record("b", 1, cust="Late")]
     load.load_increment(frame(spark, TXN_RECORDS, records), store)
 
-    corrections = frame(spark, TXN_RECORDS, [record("a", 1, amount="6"), record("a", 2, amount="5")])
-    assert rows(load.retry_rejected(store, corrections), "txn_id", "amount") == [(3, 5), (4, 10)]
+    mended = frame(spark, TXN_RECORDS, [record("a", 1, amount="6"), record("a", 2, amount="5")])
+    assert rows(load.retry_rejected(store, mended), "txn_id", "amount") == [(3, 5), (4, 10)]
     assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos", "qty") == [(4, "n/a")]
     assert rows(store.read(schemas.SALE_SOURCES))[2:] == [(3, "a", 2), (4, "a", 3)]
 
 
+def test_a_small_batch_finds_its_customers_in_a_large_table(spark, configure, store):
+    stored = spark.range(1, 5001).selectExpr("id", "md5(string(id))", "'Arvenia'")
+    stored = store.replace(CUSTOMERS, stored.toDF(*CUSTOMERS.columns))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    known = stored.where("cust_id = 77").first().cust
+    huge = str(2**63 - 1)
+    records = [record("a", 1, amount=huge), record("a", 2, cust=known, country=None, amount=huge)]
+
+    added = load.load_increment(frame(spark, TXN_RECORDS, records), store)
+    assert rows(added, "txn_id", "cust_id") == [(1, 5001), (2, 77)]
+    assert rows(store.read(LOAD_LOG)) == [("a", "ok", 2, 2, 1, 2, None)]
+
+
 def test_a_stopped_load_shows_only_finished_batches_and_resumes(spark, store):
     files = file_table(
         spark,

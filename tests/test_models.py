@@ -129,10 +129,10 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
 
 def test_a_planted_order_is_told_from_the_season_and_traced_to_its_members(spark):
     regular = [
-        (member, member, 100 * member, date(year, month, 1), 1, (40 if month == 1 else 100) + year % 10)
+        (key, key, 100 * key, date(year, month, 1), 1, (40 if month == 1 else 100) + year % 10)
         for year in range(2020, 2024)
         for month in range(1, 13)
-        for member in (1, 2, 3)
+        for key in (1, 2, 3)
     ]
     planted = (2, 3, 100, date(2021, 6, 15), 1, 5000)
     explained = swings.explain_monthly_swings(

@@ -42,7 +42,8 @@ DATES = {
     "12/31/9999": date(9999, 12, 31),
 } | dict.fromkeys(
     ["2/29/2100", "2/30/2020", "13/1/2020", "0/1/2020", "1/0/2020", "1/5/20", "1/5/02020"]
-    + ["001/5/2020", "1/1/0000", "1/5/2020 x", "2020-01-05", "1/5/2020\n", "1/5/2020/1", "+1/5/2020"]
+    + ["001/5/2020", "1/1/0000", "1/5/2020 x", "2020-01-05", "1/5/2020\n", "1/5/2020/1"]
+    + ["+1/5/2020"]
 )
 KEYS = {"100": 100, "0100": 100, " 100 ": 100, "0": 0} | dict.fromkeys(
     ["r100", "-1", "+1", "1.0", "1 0", "9" * 19]
@@ -50,6 +51,8 @@ KEYS = {"100": 100, "0100": 100, " 100 ": 100, "0": 0} | dict.fromkeys(
 ROSTER_KEYS = {"r100": 100, "r0100": 100, "100": 100} | dict.fromkeys(
     ["R100", "rr100", "r100b", "r", " r100", "r100 ", "r" + "9" * 19]
 )
+NUMBER_LIKE = r" ?[-+]?[0-9]{0,21}\.?[0-9]{0,21}(e-?[12]?[0-9])?"
+DATE_LIKE = r"[01]?[0-9]/[0-3]?[0-9]/[0-9]{3,4} ?"
 
 
 def parsed(spark, parse, texts):
@@ -75,8 +78,8 @@ def test_known_texts(spark, configure, ansi, parse, expected):
 @pytest.mark.parametrize(
     "parse, exact, shape",
     [
-        (parse_measure, brute_force.to_measure, r" ?[-+]?[0-9]{0,21}\.?[0-9]{0,21}(e-?[12]?[0-9])?"),
-        (parse_us_date, brute_force.to_date, r"[01]?[0-9]/[0-3]?[0-9]/[0-9]{3,4} ?"),
+        (parse_measure, brute_force.to_measure, NUMBER_LIKE),
+        (parse_us_date, brute_force.to_date, DATE_LIKE),
     ],
 )
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

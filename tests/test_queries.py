@@ -1,15 +1,17 @@
 """Every query with an exact result, against its SQL statement or a brute-force version."""
 
 import inspect
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.queries import reports, streams, warehouse
 from tallyhouse.queries.catalog import named_queries
 from tests import brute_force
-from tests.support import AS_IF_LARGE, assert_equals_sql, in_order, rows, sql_rows
+from tests.support import AS_IF_LARGE, assert_equals_sql, in_order, plan_of, rows, sql_rows
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -26,14 +28,30 @@ def folders(sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def plans():
+    """The physical plan of every result, and of every table written on the way to it."""
+    recorded, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        recorded.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, plans):
     """The selected cases, run several at a time, since one small query leaves most cores idle."""
     as_if_large = spark.newSession()
     for setting in AS_IF_LARGE.items():
         as_if_large.conf.set(*setting)
 
     def run(name, data):
-        return QUERIES[name](as_if_large if data == "awkward" else spark, folders[data]).toArrow()
+        result = QUERIES[name](as_if_large if data == "awkward" else spark, folders[data])
+        plans.append(plan_of(result))
+        return result.toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -66,6 +84,14 @@ def test_query_copes_with_empty_tables(results, folders, name, data):
     assert rows(results[name, data].result()) == expected
 
 
+def test_no_plan_has_a_cross_join_a_row_wise_udf_or_a_window_over_everything(plans):
+    unscalable = re.compile(
+        r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+        r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+    )
+    assert [plan for plan in plans if unscalable.search(plan)] == []
+
+
 def test_ingested_sales_are_the_valid_records_of_customers_with_a_country(spark, data_dir):
     valid = [
         (name, *sale) for name, sales in brute_force.valid_sales(data_dir).items() for sale in sales

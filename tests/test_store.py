@@ -45,7 +45,14 @@ def test_the_second_of_two_overlapping_writers_fails(store):
 
 @pytest.mark.parametrize(
     "added",
-    [[(2, None)], [(None, "b")], [(1, "b")], [(2, "a")], [(2, "b"), (2, "c")], [(2, "b"), (3, "b")]],
+    [
+        [(2, None)],
+        [(None, "b")],
+        [(1, "b")],
+        [(2, "a")],
+        [(2, "b"), (2, "c")],
+        [(2, "b"), (3, "b")],
+    ],
 )
 def test_broken_constraints_change_nothing(store, added):
     add(store, PRODUCTS, [(1, "a")])
@@ -57,8 +64,8 @@ def test_broken_constraints_change_nothing(store, added):
 def test_partitions_are_replaced_added_and_emptied_without_touching_others(spark, store):
     add(store, TOTALS, [(2019, 1), (2020, 2), (2021, 3)])
     before = store.read(TOTALS)
-    batch = store.begin()
-    batch.replace_partitions(TOTALS, [2020, 2021, 2022], frame(spark, TOTALS, [(2020, 7), (2022, 8)]))
+    batch, rebuilt = store.begin(), frame(spark, TOTALS, [(2020, 7), (2022, 8)])
+    batch.replace_partitions(TOTALS, [2020, 2021, 2022], rebuilt)
     batch.commit()
 
     assert rows(store.read(TOTALS)) == [(2019, 1), (2020, 7), (2022, 8)]
@@ -67,6 +74,12 @@ def test_partitions_are_replaced_added_and_emptied_without_touching_others(spark
     assert rows(before) == [(2019, 1), (2020, 2), (2021, 3)]
 
 
+def test_a_write_whose_measures_get_lost_reads_them_from_its_files(store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.parquet._is_reported", lambda observation: False)
+    add(store, TOTALS, [(2019, 1), (2020, 2)])
+    assert rows(store.read(TOTALS)) == [(2019, 1), (2020, 2)]
+
+
 def test_a_linked_table_grows_without_changing_its_original(spark, store, tmp_path):
     original = tmp_path / "products.parquet"
     write_parquet(original, PRODUCTS, [(7, "a")])

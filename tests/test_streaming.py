@@ -71,12 +71,14 @@ def test_a_sale_waits_for_its_country_and_keys_never_change(spark, store, tmp_pa
     def run():
         ingest_files(stream_drop_folder(spark, folder), store).awaitTermination()
 
-    first = document(sale_xml(cust="Late", prod="Mendax", country=None), sale_xml(), sale_xml(qty="x"))
+    countryless = sale_xml(cust="Late", prod="Mendax", country=None)
+    first = document(countryless, sale_xml(), sale_xml(qty="x"))
     write_files(folder, {"pharmaSalesTxn-2.xml": first, "pharmaSalesTxn-3.xml": "<txns>"})
     crash(run, after_commit=True)
     assert rows(store.read(schemas.WAITING_RECORDS), "cust") == [("Late",)]
 
-    write_files(folder, {"pharmaSalesTxn-9.xml": document(sale_xml(cust="Late", country="Eskoria"))})
+    second = document(sale_xml(cust="Late", country="Eskoria"))
+    write_files(folder, {"pharmaSalesTxn-9.xml": second})
     run()
     assert rows(store.read(schemas.SALE_SOURCES)) == [
         (1, "pharmaSalesTxn-2.xml", 2),

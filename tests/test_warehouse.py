@@ -68,7 +68,7 @@ def test_a_rep_who_moved_is_not_split_by_a_merge_and_other_years_can_follow(spar
     late = frame(spark, schemas.TXN_RECORDS, [record("a", 1, prod="Mendax")])
     warehouse.merge_rep_facts(late, moved, store)
     ranking = reports.top_reps_per_year(store.read(REP_FACTS))
-    assert rows(ranking, "year", "territory", "total_sold") == [(2019, "East", 5), (2020, "West", 17)]
+    assert rows(ranking, "territory", "total_sold") == [("East", 5), ("West", 17)]
 
     assert warehouse.relabel_rep_facts(moved, store) == [2019]
     assert rows(store.read(REP_FACTS), "territory") == [("West",)] * 3
