@@ -1,8 +1,8 @@
 """Explain each year's peak and lowest month.
 
-A month's total is split into trend, season and a one-off rest. Medians are used throughout, so that
-a single huge sale or its reversal stays in the rest. The rest is then laid to the products,
-regions, reps and customers whose sales strayed furthest from their usual share.
+A month's total is split into trend, season and a one-off rest. The same is then done for every
+product, region, rep and customer, to name those with the largest one-off effects. Medians are used
+throughout, so that a single huge sale, or its reversal, is never mistaken for trend or season.
 """
 
 from functools import reduce
@@ -11,16 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_region
-from tallyhouse.operators.facts import YEAR_AND_MONTH, monthly_totals
+from tallyhouse.operators.facts import YEAR_AND_MONTH
 from tallyhouse.sources.scratch import stage
 
+_MEMBER = ("dimension", "member_id", "region")
+
+
+def _recurring(lifts: str) -> str:
+    """The median of a sorted array with one value per year, drawn to 0 for under three years."""
+    return f"""
+        CASE WHEN size({lifts}) < 2 THEN 0
+             WHEN size({lifts}) = 2 THEN sort_array(array_append({lifts}, 0D))[1]
+             ELSE ({lifts}[(size({lifts}) - 1) DIV 2] + {lifts}[size({lifts}) DIV 2]) / 2 END
+    """
+
 
 def decompose_months(months: DataFrame) -> DataFrame:
     """Split monthly totals into ``trend_sold``, ``season_effect`` and ``one_off_effect``.
 
     A year's trend is a line through its median month, sloped by the median change from one year
-    to the next. The season is what a calendar month departs from the trend in a typical year; with
-    fewer than three years to compare, it is drawn toward zero.
+    to the next. The season is the share by which a calendar month typically departs from it.
     """
     year, calendar_month = Window.partitionBy("year"), Window.partitionBy("month")
     over_years = calendar_month.orderBy("year")
@@ -30,20 +40,15 @@ def decompose_months(months: DataFrame) -> DataFrame:
         for shift in (F.lag, F.lead)
     )
     slope = F.coalesce(F.median("yearly_change").over(year), F.lit(0)) / 12
-    from_mid_year = F.col("month") - F.avg("month").over(year)
-    departures = F.collect_list(F.col("total_sold") - F.col("trend_sold")).over(calendar_month)
-    season = """
-        CASE size(departures)
-            WHEN 1 THEN 0
-            WHEN 2 THEN sort_array(array_append(departures, 0D))[1]
-            ELSE (departures[(size(departures) - 1) DIV 2] + departures[size(departures) DIV 2]) / 2
-        END
-    """
+    rise = slope * (F.col("month") - F.avg("month").over(year))
+    lift = F.expr("IF(trend_sold > 0, total_sold / trend_sold - 1, NULL)")
+    season = f"trend_sold * {_recurring('lifts')} AS season_effect"
     return (
         months.withColumn("yearly_change", F.coalesce((before + after) / 2, before, after))
-        .withColumn("trend_sold", F.median("total_sold").over(year) + slope * from_mid_year)
-        .withColumn("departures", F.sort_array(departures))
-        .selectExpr("year", "month", "total_sold", "trend_sold", f"{season} AS season_effect")
+        .withColumn("rise", rise)
+        .withColumn("trend_sold", F.expr("median(total_sold - rise)").over(year) + F.col("rise"))
+        .withColumn("lifts", F.sort_array(F.collect_list(lift).over(calendar_month)))
+        .selectExpr("year", "month", "total_sold", "trend_sold", season)
         .selectExpr("*", "total_sold - trend_sold - season_effect AS one_off_effect")
     )
 
@@ -51,40 +56,21 @@ def decompose_months(months: DataFrame) -> DataFrame:
 def explain_monthly_swings(
     sales: DataFrame, products: DataFrame, customers: DataFrame, reps: DataFrame, k: int = 3
 ) -> DataFrame:
-    """For each year's 'peak' and 'low' month, the ``k`` largest effects in each dimension.
+    """For each year's 'peak' and 'low' month, the ``k`` largest one-off effects per dimension.
 
-    A member is expected to take the same share of trend plus season as it has of the year's other
-    months. Its ``member_effect`` is what it sold beyond that, so over all members of a dimension
-    the effects add up to the month's ``one_off_effect``.
+    What a member sold in the month is the sum of three parts. ``member_expected`` is its usual
+    share, that of the year's other months, of trend plus season. ``member_season`` is how far it
+    departs from that share in this month year after year, and ``member_one_off`` is the rest.
     """
-    month = "struct(month, total_sold, trend_sold, season_effect, one_off_effect)"
-    extremes = (
-        decompose_months(monthly_totals(sales))
-        .groupBy("year")
-        .agg(
-            F.expr(f"max_by({month}, struct(total_sold, -month)) AS peak"),
-            F.expr(f"min_by({month}, struct(total_sold, month)) AS low"),
-            F.expr("sum(total_sold) AS year_sold"),
-            F.expr(
-                "IF(count(*) > 2, sum(total_sold) - max(total_sold) - min(total_sold), 0)"
-            ).alias("others_sold"),
-        )
-    )
-    # One row per calendar year, so always small enough.
-    extremes = F.broadcast(stage(extremes, "extreme-months"))
+    members = stage(_member_months(sales, customers), "member-months")
+    months = members.where("dimension = 'region'").groupBy("year", "month")
+    years = _extremes(decompose_months(months.agg(F.expr("sum(sold) AS total_sold"))))
 
-    share = "coalesce(try_divide(in_others, others_sold), try_divide(in_year, year_sold), 0)"
     largest_first = Window.partitionBy("year", "extreme", "dimension").orderBy(
-        F.abs("member_effect").desc(), "member_id", "region"
+        F.abs("member_one_off").desc(), "member_id", "region"
     )
-    effects = (
-        _member_totals(sales, customers, extremes)
-        .join(extremes, "year")
-        .selectExpr(
-            "*", "stack(2, 'peak', peak, in_peak, 'low', low, in_low) AS (extreme, m, member_sold)"
-        )
-        .selectExpr("*", f"{share} * (m.trend_sold + m.season_effect) AS member_expected")
-        .selectExpr("*", "member_sold - member_expected AS member_effect")
+    largest = (
+        _member_effects(members, years)
         .withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= k)
     )
@@ -93,39 +79,78 @@ def explain_monthly_swings(
         customers.selectExpr("'customer'", "cust_id", "cust"),
         reps.selectExpr("'rep'", "rep_id", "concat(first_name, ' ', last_name)"),
     ]
-    named = effects.join(reduce(DataFrame.union, names), ["dimension", "member_id"], "left")
+    named = largest.join(reduce(DataFrame.union, names), ["dimension", "member_id"], "left")
     return named.selectExpr(
         "year",
         "extreme",
-        "m.*",
+        "swing.*",
         "dimension",
         "rank",
         "member_id",
         "coalesce(name, region) AS member_name",
         "member_sold",
         "member_expected",
-        "member_effect",
+        "member_season",
+        "member_one_off",
     )
 
 
-def _member_totals(sales: DataFrame, customers: DataFrame, extremes: DataFrame) -> DataFrame:
-    """What each member sold in a year's two extreme months, in its other months and in all."""
+def _member_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """What the members of all four dimensions sold per month, from one scan."""
     rows = with_region(
         sales, customers, *YEAR_AND_MONTH, "prod_id", "cust_id AS buyer_id", "rep_id", "amount"
     )
-    months = extremes.selectExpr("year", "peak.month AS peak_month", "low.month AS low_month")
     members = """
         stack(4, 'product', prod_id, NULL, 'customer', buyer_id, NULL,
                  'rep', rep_id, NULL, 'region', NULL, region) AS (dimension, member_id, region)
     """
     return (
-        rows.join(months, "year")
-        .selectExpr("year", "month", "peak_month", "low_month", "amount", members)
-        .groupBy("year", "dimension", "member_id", "region")
+        rows.selectExpr("year", "month", "amount", members)
+        .groupBy(*_MEMBER, "year", "month")
+        .agg(F.expr("sum(amount) AS sold"))
+    )
+
+
+def _extremes(months: DataFrame) -> DataFrame:
+    month = "struct(month, total_sold, trend_sold, season_effect, one_off_effect)"
+    return months.groupBy("year").agg(
+        F.expr(f"max_by({month}, struct(total_sold, -month)) AS peak"),
+        F.expr(f"min_by({month}, struct(total_sold, month)) AS low"),
+        F.expr("map_from_entries(collect_list(struct(month, total_sold))) AS all_sold"),
+        F.expr("sum(total_sold) AS all_in_year"),
+    )
+
+
+def _member_effects(members: DataFrame, years: DataFrame) -> DataFrame:
+    def outside_extremes(total: str, by_month: str) -> str:
+        in_low = f"IF(low.month = peak.month, 0, coalesce({by_month}[low.month], 0))"
+        return f"{total} - coalesce({by_month}[peak.month], 0) - {in_low}"
+
+    usual_share = f"""coalesce(
+        try_divide({outside_extremes("in_year", "sold")},
+                   {outside_extremes("all_in_year", "all_sold")}),
+        try_divide(in_year, all_in_year), 0)"""
+    lifts = """transform(sequence(1, 12), m -> IF(share > 0 AND all_sold[m] > 0,
+        coalesce(sold[m], 0) / all_sold[m] / share - 1, NULL))"""
+    same_month = "sort_array(array_compact(transform(history, lifts -> lifts[swing.month - 1])))"
+    return (
+        members.repartition(*_MEMBER)
+        .groupBy(*_MEMBER, "year")
         .agg(
-            F.expr("sum(IF(month = peak_month, amount, 0)) AS in_peak"),
-            F.expr("sum(IF(month = low_month, amount, 0)) AS in_low"),
-            F.expr("sum(IF(month IN (peak_month, low_month), 0, amount)) AS in_others"),
-            F.expr("sum(amount) AS in_year"),
+            F.expr("map_from_entries(collect_list(struct(month, sold))) AS sold"),
+            F.expr("sum(sold) AS in_year"),
+        )
+        # One row per calendar year, so always small enough.
+        .join(F.broadcast(years), "year")
+        .selectExpr("*", f"{usual_share} AS share")
+        .withColumn("history", F.collect_list(F.expr(lifts)).over(Window.partitionBy(*_MEMBER)))
+        .selectExpr("*", "stack(2, 'peak', peak, 'low', low) AS (extreme, swing)")
+        .selectExpr(
+            "*",
+            "coalesce(sold[swing.month], 0) AS member_sold",
+            "share * (swing.trend_sold + swing.season_effect) AS member_expected",
+            f"{same_month} AS same_month",
         )
+        .selectExpr("*", f"member_expected * {_recurring('same_month')} AS member_season")
+        .selectExpr("*", "member_sold - member_expected - member_season AS member_one_off")
     )

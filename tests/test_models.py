@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.models import churn, forecast, segments, swings
-from tallyhouse.queries import mining
+from tallyhouse.queries import mining, reports
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, REPS, SALES
 from tallyhouse.sources.tables import TableFolder, read_tables
 from tests.support import frame, rows, sql_rows, stored_rows
@@ -128,8 +128,11 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
 
 
 def test_a_planted_order_is_told_from_the_season_and_traced_to_its_members(spark):
+    def usual(key, year, month):
+        return 0 if (key, month) == (1, 1) else 100 + year % 10
+
     regular = [
-        (key, key, 100 * key, date(year, month, 1), 1, (40 if month == 1 else 100) + year % 10)
+        (key, key, 100 * key, date(year, month, 1), 1, usual(key, year, month))
         for year in range(2020, 2024)
         for month in range(1, 13)
         for key in (1, 2, 3)
@@ -137,7 +140,7 @@ def test_a_planted_order_is_told_from_the_season_and_traced_to_its_members(spark
     planted = (2, 3, 100, date(2021, 6, 15), 1, 5000)
     explained = swings.explain_monthly_swings(
         frame(spark, SALES, [(key, *sale) for key, sale in enumerate([*regular, planted])]),
-        frame(spark, PRODUCTS, [(2, "Mendax")]),
+        frame(spark, PRODUCTS, [(1, "Zorvex"), (2, "Mendax")]),
         frame(spark, CUSTOMERS, [(3, "Acme", "Arvenia")]),
         frame(spark, REPS, [(100, "Ada", "North", "East")]),
     ).toPandas()
@@ -145,18 +148,28 @@ def test_a_planted_order_is_told_from_the_season_and_traced_to_its_members(spark
     peak = explained.query("year == 2021 and extreme == 'peak' and rank == 1")
     assert set(peak.member_name) == {"Mendax", "Acme", "Arvenia", "Ada North"}
     assert set(peak.month) == {6}
-    assert list(peak.member_effect) == pytest.approx([5000] * 4, abs=5)
+    assert list(peak.member_one_off) == pytest.approx([5000] * 4, abs=5)
+
     low = explained.query("extreme == 'low'")
     assert set(low.month) == {1}
-    assert low.season_effect.between(-185, -175).all() and (low.one_off_effect.abs() < 5).all()
+    assert low.season_effect.between(-105, -95).all()
+    assert (low.one_off_effect.abs() < 5).all() and (low.member_one_off.abs() < 5).all()
+    assert (low.query("member_name == 'Zorvex'").member_season < -60).all()
 
 
-def test_the_effects_of_all_members_add_up_to_the_swing(spark, sample_dir):
+def test_the_parts_of_all_members_add_up_to_the_month(spark, sample_dir):
     tables = read_tables(spark, sample_dir, SALES, PRODUCTS, CUSTOMERS, REPS)
     explained = swings.explain_monthly_swings(*tables, k=10**6).toPandas()
     for _, part in explained.groupby(["year", "extreme", "dimension"]):
         month = part.iloc[0]
         assert part.member_sold.sum() == month.total_sold
-        assert month.trend_sold + month.season_effect + part.member_effect.sum() == pytest.approx(
-            month.total_sold
-        )
+        assert part.member_expected.sum() == pytest.approx(month.trend_sold + month.season_effect)
+
+
+def test_the_months_explained_are_those_of_the_monthly_summary(spark, awkward_dir):
+    explained = mining.explain_monthly_swings(spark, awkward_dir).toArrow()
+    expected = set()
+    for year, *figures, _ in sql_rows(awkward_dir, reports.MONTHLY_SUMMARY_SQL):
+        expected |= {(year, "peak", *figures[:2]), (year, "low", *figures[2:])}
+    assert set(rows(explained, "year", "extreme", "month", "total_sold")) == expected
+    assert np.isfinite(explained["member_one_off"].to_numpy()).all()
