@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import facts, reports
-from tallyhouse.plans import load, report, warehouse
+from tallyhouse.plans import load, members, quarantine, report, warehouse
 from tallyhouse.queries.catalog import named_queries
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR
 from tallyhouse.schemas import LOAD_LOG, REP_FACTS, REPORT_MONTHLY, REPORT_TOP_REPS
@@ -58,16 +58,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the files that are not loaded yet, in batches that survive a stop."""
+    """Merge the roster and load the files not loaded yet, in batches that survive a stop."""
     files, store = read_drop_folder(spark, args.drop_folder), TableStore(spark, args.tables)
+    members.upsert_reps(members.read_roster(files), store)
+    if args.retry_malformed:
+        quarantine.forget_malformed_files(store)
     load.load_new_files(files, store, args.files_per_batch, _feed(args))
     _show_load_log(store)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load files as a stream, in the order they arrive."""
-    files = stream_drop_folder(spark, args.drop_folder, args.files_per_batch)
+    """Merge the roster, then load sales files as a stream, in the order they arrive."""
     store = TableStore(spark, args.tables)
+    members.upsert_reps(members.read_roster(read_drop_folder(spark, args.drop_folder)), store)
+    files = stream_drop_folder(spark, args.drop_folder, args.files_per_batch)
     ingest_files(files, store, _feed(args), args.every).awaitTermination()
     _show_load_log(store)
 
@@ -75,9 +79,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild and verify both fact tables, and answer the standing questions."""
     source, target = _source(spark, args.tables), TableStore(spark, args.warehouse)
-    answers = warehouse.load_warehouse(source, target, args.year, args.product)
+    if args.touched_years:
+        for table in warehouse.FACT_TABLES:
+            warehouse.refresh_touched_years(source, target, table)
+    else:
+        warehouse.refresh_facts(source, target)
     warehouse.reconcile(source, target)
-    _show("Some facts", facts.preview(*map(target.read, warehouse.FACT_TABLES)))
+    stored = [target.read(table) for table in warehouse.FACT_TABLES]
+    _show("Some facts", facts.preview(*stored))
+    answers = reports.standing_answers(*stored, args.year, args.product)
     _show(f"Answers for {args.year}", answers.orderBy("answer", "item"))
 
 
@@ -99,13 +109,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.data)
+    result = named_queries()[args.name](spark, args.data, **dict(args.set))
     if args.save:
         result.write.parquet(args.save)
     else:
         _show(args.name, result)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -117,19 +135,25 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(location, help=meaning)
         return sub
 
-    for name, run in (("load", _load), ("resume", _resume), ("ingest", _ingest)):
+    def load_command(name: str, run: Callable) -> argparse.ArgumentParser:
         sub = command(name, run, drop_folder="the XML files", tables="the store to load into")
         sub.add_argument("--pattern", default=load.STANDARD_FEED.pattern, help="sales file names")
         sub.add_argument("--record-tag", default=load.STANDARD_FEED.layout.tag)
-        if run is not _load:
-            sub.add_argument("--files-per-batch", type=int, default=load.FILES_PER_BATCH)
-        if run is _ingest:
-            sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
+        return sub
+
+    load_command("load", _load)
+    sub = load_command("resume", _resume)
+    sub.add_argument("--files-per-batch", type=int, default=load.FILES_PER_BATCH)
+    sub.add_argument("--retry-malformed", action="store_true", help="read such files again")
+    sub = load_command("ingest", _ingest)
+    sub.add_argument("--files-per-batch", type=int, default=load.FILES_PER_BATCH)
+    sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
 
     source = f"a store, or {_CONNECTION_FILE}"
     sub = command("warehouse", _warehouse, tables=source, warehouse="the store for the facts")
     sub.add_argument("--year", type=int, default=REPORT_YEAR)
     sub.add_argument("--product", default=REPORT_PRODUCT)
+    sub.add_argument("--touched-years", action="store_true", help="skip years without new sales")
     command("publish", _publish, warehouse=source, database=_CONNECTION_FILE)
     sub = command("report", _report, warehouse=source, output="the store for the report")
     sub.add_argument("--top", type=int, default=5, help="how many reps to list")
@@ -137,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("query", _query)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name")
     sub.add_argument("data", help="a folder of <table>.parquet inputs")
+    sub.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     sub.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
 

@@ -47,10 +47,10 @@ def repeated_serial_keys(rows: DataFrame, key: str) -> DataFrame:
     return repeated_keys(keys, key)
 
 
-def require_unique(table: Table, added: DataFrame, older: DataFrame) -> None:
+def require_unique(table: Table, added: DataFrame, older: DataFrame | None) -> None:
     """Fail if ``added`` repeats a unique value of its own or of ``older``.
 
-    Serial keys are taken to lie above the older ones, so no history is read for them.
+    Serial keys are taken to lie above the older ones, and are checked among themselves.
     """
     clashes = []
     for key in table.unique:

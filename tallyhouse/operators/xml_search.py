@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract, text_of
-from tallyhouse.sources.xml_records import SALE_LAYOUT
 
 
-def descendant_texts(
-    files: DataFrame, tags: Sequence[str], record_tag: str = SALE_LAYOUT.tag
-) -> DataFrame:
+def descendant_texts(files: DataFrame, tags: Sequence[str]) -> DataFrame:
     """The non-empty text of every element named in ``tags``; ``seq`` counts per file and tag."""
 
     def read(root: Element) -> Iterator[tuple]:
@@ -30,13 +27,11 @@ def descendant_texts(
         return count_across_pieces(rows, "seq", "tag")
 
     columns = {"tag": "STRING", "seq": "BIGINT", "element_text": "STRING"}
-    rows = extract(files, Extraction(read, columns, stitch, record_tag, whole_roots=tags))
+    rows = extract(files, Extraction(read, columns, stitch, whole_roots=tags))
     return rows.where("fault IS NULL").select("src_file", *columns)
 
 
-def sibling_lookup(
-    files: DataFrame, name_tag: str, value_tag: str, record_tag: str = SALE_LAYOUT.tag
-) -> DataFrame:
+def sibling_lookup(files: DataFrame, name_tag: str, value_tag: str) -> DataFrame:
     """For each text of a ``name_tag`` element, the nearest ``value_tag`` sibling after it.
 
     One row per file and name. The value is that of the name's first mention that has a match.
@@ -58,7 +53,7 @@ def sibling_lookup(
         yield None, text_of(root.find(value_tag)), None, None
 
     columns = {"name": "STRING", "value": "STRING", "place": "BIGINT", "under_root": "BIGINT"}
-    extraction = Extraction(read, columns, _match_across_pieces, record_tag, [name_tag])
+    extraction = Extraction(read, columns, _match_across_pieces, whole_roots=[name_tag])
     first_value = "min_by(value, struct(piece, place)) FILTER (WHERE value IS NOT NULL)"
     return (
         extract(files, extraction)
@@ -87,11 +82,11 @@ def _match_across_pieces(rows: DataFrame) -> DataFrame:
     return matched.withColumn("value", value).drop("next_value")
 
 
-def structure_profile(files: DataFrame, record_tag: str = SALE_LAYOUT.tag) -> DataFrame:
+def structure_profile(files: DataFrame) -> DataFrame:
     """How often each path of an element or attribute occurs: in all, in files, under one parent."""
     columns = {"xml_path": "STRING", "depth": "BIGINT", "total": "BIGINT", "most": "BIGINT"}
     return (
-        extract(files, Extraction(_count_paths, columns, _merge_path_counts, record_tag))
+        extract(files, Extraction(_count_paths, columns, _merge_path_counts))
         .where("fault IS NULL")
         .groupBy("xml_path")
         .agg(

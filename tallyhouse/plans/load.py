@@ -1,44 +1,34 @@
-"""Load sales into the normalized tables: in full, by increment, or in restartable batches.
-
-Keys are given in order of first appearance, by file name and then position, and never change.
-Every record ends up either in ``salestxn``, traceable through ``sale_sources``, or in
-``rejected_records`` with a reason. Every file ends up in ``load_log``, which is what keeps it
-from being loaded twice.
-"""
+"""Load XML files into the normalized tables: all at once, or in restartable batches."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators import dimensions
-from tallyhouse.operators.lookup import lookup, narrowed
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.records import (
-    LACKS_COUNTRY,
-    accepted,
-    drop_repeats,
-    judge_records,
-    rejected,
-)
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans.members import append_members, read_roster, write_reps
-from tallyhouse.schemas import CUSTOMERS, LOAD_LOG, PRODUCTS, RECORD_KEY, REPS, SALES
-from tallyhouse.sources.drop_folder import SALES_FILE_PATTERN, read_drop_folder, sales_files
-from tallyhouse.sources.scratch import scratch_scope, stage
-from tallyhouse.sources.store import Batch, TableStore
-from tallyhouse.sources.xml_records import SALE_LAYOUT, RecordLayout, RecordScan, scan_records
+from tallyhouse.plans.members import read_roster, write_reps
+from tallyhouse.plans.normalize import add_files
+from tallyhouse.sources.drop_folder import (
+    ROSTER_FILE,
+    SALES_FILE_PATTERN,
+    read_drop_folder,
+    sales_files,
+)
+from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.xml_records import REP_LAYOUT, SALE_LAYOUT, RecordLayout
 
 FILES_PER_BATCH = 100_000
 
-_LOADED_TABLES = (
-    PRODUCTS,
-    CUSTOMERS,
-    SALES,
-    LOAD_LOG,
+_APPENDED_TABLES = (
+    schemas.PRODUCTS,
+    schemas.CUSTOMERS,
+    schemas.SALES,
+    schemas.LOAD_LOG,
     schemas.SALE_SOURCES,
     schemas.REJECTED_FILES,
     schemas.REJECTED_RECORDS,
@@ -48,23 +38,17 @@ _LOADED_TABLES = (
 
 @dataclass(frozen=True)
 class Feed:
-    """Which files hold sales, and how their records are laid out."""
+    """Which files hold the sales and the roster, and how their records are laid out."""
 
     pattern: str = SALES_FILE_PATTERN
     layout: RecordLayout = SALE_LAYOUT
+    roster_file: str = ROSTER_FILE
+    roster_layout: RecordLayout = REP_LAYOUT
 
 
 STANDARD_FEED = Feed()
 
 
-class LoadStopped(Exception):
-    """A load was asked to stop. Its unfinished batch was never committed."""
-
-
-def _never() -> bool:
-    return False
-
-
 def load_folder(
     spark: SparkSession, drop_folder: str, location: str, feed: Feed = STANDARD_FEED
 ) -> TableStore:
@@ -78,19 +62,19 @@ def load_folder(
 def full_refresh(
     files: DataFrame, roster_files: DataFrame, store: TableStore, feed: Feed = STANDARD_FEED
 ) -> None:
-    """Replace reps, products, customers and sales together, or not at all.
+    """Replace reps, products, customers and sales together, once they pass their constraints.
 
     Sales of reps who are not on the roster load too, and are listed in ``unknown_rep_sales``.
     """
     batch = store.begin()
-    batch.truncate(*_LOADED_TABLES)
+    batch.truncate(*_APPENDED_TABLES)
     in_parallel(
         store.spark,
         lambda: add_files(batch, sales_files(files, feed.pattern), feed.layout),
-        lambda: write_reps(batch, read_roster(roster_files)),
+        lambda: write_reps(batch, read_roster(roster_files, feed.roster_file, feed.roster_layout)),
     )
-    sales = schemas.UNKNOWN_REP_SALES.conform(batch.read(SALES))
-    unknown = lookup(sales, batch.read(REPS).select("rep_id"), "rep_id", "left_anti")
+    sales = schemas.UNKNOWN_REP_SALES.conform(batch.read(schemas.SALES))
+    unknown = lookup(sales, batch.read(schemas.REPS).select("rep_id"), "rep_id", "left_anti")
     batch.replace(schemas.UNKNOWN_REP_SALES, unknown)
     batch.commit()
 
@@ -101,19 +85,22 @@ def load_new_files(
     store: TableStore,
     files_per_batch: int = FILES_PER_BATCH,
     feed: Feed = STANDARD_FEED,
-    should_stop: Callable[[], bool] = _never,
+    should_stop: Callable[[], bool] | None = None,
 ) -> int:
-    """Load the files that the log lacks, in name order, and return the number of batches.
+    """Load the sales files that the log lacks, in name order, and return the number of batches.
 
-    Each batch commits by itself, so after a crash or a stop, calling again carries on with the
-    same result as an unbroken run. ``should_stop`` is asked before each batch's largest write.
+    Each batch commits by itself, so after a crash, calling again carries on with the same result
+    as an unbroken run. The same holds if ``should_stop``, which is asked halfway through each
+    batch, ends the load with ``LoadStopped``.
     """
     files = sales_files(files, feed.pattern)
-    pending = files.select("src_file").join(store.read(LOAD_LOG), "src_file", "left_anti")
-    pending = number_rows(pending, ["src_file"], "place", after=-1).selectExpr(
-        "src_file", f"place DIV {int(files_per_batch)} AS batch_no"
+    pending = files.select("src_file").join(store.read(schemas.LOAD_LOG), "src_file", "left_anti")
+    bounds = (
+        number_rows(pending, ["src_file"], "place")
+        .groupBy(F.expr(f"(place - 1) DIV {int(files_per_batch)}"))
+        .agg(F.min("src_file"), F.max("src_file"))
+        .collect()
     )
-    bounds = pending.groupBy("batch_no").agg(F.min("src_file"), F.max("src_file")).collect()
     for _, first_name, last_name in sorted(bounds):
         chosen = files.where(F.col("src_file").between(first_name, last_name))
         with scratch_scope():
@@ -121,204 +108,3 @@ def load_new_files(
             add_files(batch, chosen, feed.layout, should_stop=should_stop)
             batch.commit()
     return len(bounds)
-
-
-@scratch_scope()
-def load_increment(records: DataFrame, store: TableStore) -> DataFrame:
-    """Fold staged text records into the tables and return the sales that were added.
-
-    A file is loaded as a whole and only once, so the same batch again adds nothing.
-    """
-    batch = store.begin()
-    judged = stage(judge_records(_new_records(batch, records), LACKS_COUNTRY), "judged-records")
-    added = add_records(batch, judged, _staged_files(judged))
-    batch.commit()
-    return added
-
-
-def plan_increment(records: DataFrame, store: TableStore) -> DataFrame:
-    """What ``load_increment`` would add to each table, and from which key on. Changes nothing."""
-    batch = store.begin()
-    names = [*RECORD_KEY, "cust", "prod", "country", "reason"]
-    valid = accepted(stage(judge_records(_new_records(batch, records)).select(*names), "judged-names"))
-    newcomers = stage(dimensions.new_customers(valid, batch.read(CUSTOMERS)), "new-customers")
-    loadable = accepted(dimensions.hold_countryless(valid, newcomers))
-    additions = {
-        PRODUCTS: dimensions.new_products(loadable, batch.read(PRODUCTS)),
-        CUSTOMERS: newcomers.where("country IS NOT NULL"),
-        SALES: loadable,
-    }
-    lines = [
-        rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS new_rows",
-            f"{batch.last_key(table) + 1}L AS next_key",
-        )
-        for table, rows in additions.items()
-    ]
-    return reduce(DataFrame.union, lines)
-
-
-@scratch_scope()
-def retry_rejected(store: TableStore, corrections: DataFrame | None = None) -> DataFrame:
-    """Give the quarantined records another try, and return the sales that now load.
-
-    ``corrections`` are mended records, which take the place of the quarantined ones at the same
-    file and position. Any others among them are ignored, so no sale can be loaded twice this way.
-    """
-    batch = store.begin()
-    pending = batch.read(schemas.REJECTED_RECORDS).drop("reason")
-    if corrections is not None:
-        key, mended = list(RECORD_KEY), drop_repeats(corrections.select(*pending.columns))
-        unchanged = pending.join(mended, key, "left_anti")
-        pending = unchanged.union(mended.join(pending, key, "left_semi"))
-    judged = stage(judge_records(pending, LACKS_COUNTRY), "judged-records")
-    batch.truncate(schemas.REJECTED_RECORDS)
-    added = add_records(batch, judged, files=None)
-    batch.commit()
-    return added
-
-
-def load_known_sales(records: DataFrame, store: TableStore) -> DataFrame:
-    """Like ``load_increment``, but leave products and customers as they are.
-
-    Sales of names that are not stored are held back in ``rejected_records``. Returns every valid
-    record with the keys found for it; ``txn_id`` is null for those held back.
-    """
-    batch = store.begin()
-    members = batch.read(PRODUCTS), narrowed(batch.read(CUSTOMERS), records, "cust")
-    keyed = dimensions.with_keys(_new_records(batch, records), *members, keys_like=records)
-    unknown = """concat_ws(', ', IF(prod_id IS NULL, 'unknown prod', NULL),
-                                 IF(cust_id IS NULL, 'unknown cust', NULL))"""
-    judged = judge_records(keyed, at_risk="prod_id IS NULL OR cust_id IS NULL").selectExpr(
-        "* EXCEPT (reason)",
-        "reason IS NULL AS is_valid",
-        f"coalesce(reason, nullif({unknown}, '')) AS reason",
-    )
-    judged = stage(judged, "judged-records")
-
-    columns = [*RECORD_KEY, *(column for column in SALES.columns if column != "txn_id")]
-    sales, _ = in_parallel(
-        store.spark,
-        lambda: _number_sales(batch, accepted(judged).selectExpr(*columns)),
-        lambda: batch.append(schemas.REJECTED_RECORDS, rejected(judged)),
-    )
-    _write_sales(batch, sales, sales, _staged_files(judged))
-    batch.commit()
-    held_back = judged.where("is_valid AND reason IS NOT NULL").selectExpr(*columns)
-    everything = sales.unionByName(held_back, allowMissingColumns=True)
-    return everything.selectExpr(*RECORD_KEY, *SALES.columns)
-
-
-@scratch_scope()
-def split_records(records: DataFrame, store: TableStore) -> None:
-    """Put each staged record into either ``valid_records`` or ``rejected_records``."""
-    batch = store.begin()
-    judged = stage(judge_records(drop_repeats(records.drop("arrived_at"))), "judged-records")
-    in_parallel(
-        store.spark,
-        lambda: batch.replace(schemas.VALID_RECORDS, accepted(judged)),
-        lambda: batch.replace(schemas.REJECTED_RECORDS, rejected(judged)),
-    )
-    batch.commit()
-
-
-def add_files(
-    batch: Batch,
-    files: DataFrame,
-    layout: RecordLayout = SALE_LAYOUT,
-    wait_for_country: bool = False,
-    should_stop: Callable[[], bool] = _never,
-) -> None:
-    """Parse the unlogged files once, set the faulty ones aside and add the records to ``batch``."""
-    parsed = scan_records(_unlogged(batch, files), layout)
-    scan = RecordScan(judge_records(parsed.rows, LACKS_COUNTRY)).staged()
-    in_parallel(
-        batch.spark,
-        lambda: add_records(batch, scan.records, scan.files, wait_for_country, should_stop),
-        lambda: batch.append(schemas.REJECTED_FILES, scan.faulty_files),
-    )
-
-
-def add_records(
-    batch: Batch,
-    judged: DataFrame,
-    files: DataFrame | None,
-    wait_for_country: bool = False,
-    should_stop: Callable[[], bool] = _never,
-) -> DataFrame:
-    """Add staged, judged records to products, customers and sales; return the new sales.
-
-    A sale cannot load before its customer has a country. Such a record is rejected, or with
-    ``wait_for_country`` kept in ``waiting_records`` and tried again with every later batch.
-    ``files`` are entered in the load log, with the sales that load from them now.
-    """
-    valid = accepted(judged)
-    if wait_for_country:
-        valid = valid.unionByName(batch.read(schemas.WAITING_RECORDS), allowMissingColumns=True)
-    customers = narrowed(batch.read(CUSTOMERS), valid, "cust")
-    newcomers = stage(dimensions.new_customers(valid, customers), "new-customers")
-    screened = dimensions.hold_countryless(valid, newcomers, any_file=wait_for_country)
-    loadable = schemas.VALID_RECORDS.conform(accepted(screened)).drop("country")
-
-    def set_aside() -> None:
-        if wait_for_country:
-            batch.replace(schemas.WAITING_RECORDS, screened.where("reason IS NOT NULL"))
-            batch.append(schemas.REJECTED_RECORDS, rejected(judged))
-        else:
-            batch.append(schemas.REJECTED_RECORDS, rejected(judged).union(rejected(screened)))
-
-    new_products = dimensions.new_products(loadable, batch.read(PRODUCTS))
-    sales, _, new_customers, _ = in_parallel(
-        batch.spark,
-        lambda: _number_sales(batch, loadable),
-        lambda: append_members(batch, PRODUCTS, new_products),
-        lambda: append_members(batch, CUSTOMERS, newcomers.where("country IS NOT NULL")),
-        set_aside,
-    )
-    if should_stop():
-        raise LoadStopped
-    keyed = dimensions.with_keys(sales, batch.read(PRODUCTS), customers.union(new_customers))
-    return _write_sales(batch, sales, keyed, files)
-
-
-def _unlogged(batch: Batch, rows: DataFrame) -> DataFrame:
-    """The files, or the records of files, that the load log does not list."""
-    logged = narrowed(batch.read(LOAD_LOG).select("src_file"), rows, "src_file")
-    return lookup(rows, logged, "src_file", "left_anti")
-
-
-def _new_records(batch: Batch, records: DataFrame) -> DataFrame:
-    return _unlogged(batch, drop_repeats(records.drop("arrived_at")))
-
-
-def _staged_files(records: DataFrame) -> DataFrame:
-    return records.groupBy("src_file").agg(
-        F.expr("'ok' AS status"), F.expr("count(*) AS record_count")
-    )
-
-
-def _number_sales(batch: Batch, records: DataFrame) -> DataFrame:
-    return number_rows(records, RECORD_KEY, "txn_id", after=batch.last_key(SALES))
-
-
-def _write_sales(
-    batch: Batch, numbered: DataFrame, keyed: DataFrame, files: DataFrame | None
-) -> DataFrame:
-    """Append the sales, their sources and the log. Only the sales need the joins in ``keyed``."""
-    contents = {SALES: keyed, schemas.SALE_SOURCES: numbered}
-    if files is not None:
-        contents[LOAD_LOG] = _log_entries(files, numbered)
-    return in_parallel(batch.spark, *(partial(batch.append, *item) for item in contents.items()))[0]
-
-
-def _log_entries(files: DataFrame, sales: DataFrame) -> DataFrame:
-    """A file's total is null if it exceeds 64 bits; that is no reason to stop a load."""
-    per_file = sales.groupBy("src_file").agg(
-        F.expr("count(*) AS loaded_count"),
-        F.expr("min(txn_id) AS first_txn_id"),
-        F.expr("max(txn_id) AS last_txn_id"),
-        F.expr("try_sum(amount) AS total_sold"),
-    )
-    entries = files.join(per_file, "src_file", "left").fillna({"loaded_count": 0})
-    return entries.withColumn("total_sold", F.expr("IF(loaded_count = 0, 0, total_sold)"))

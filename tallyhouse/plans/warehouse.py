@@ -57,32 +57,30 @@ def load_warehouse(source: TableSource, target: TableStore, year: int, product:
     return reports.standing_answers(*map(target.read, FACT_TABLES), year, product)
 
 
-def sale_years(sales: DataFrame) -> list[int]:
-    """The calendar years that some sales fall in."""
-    return sorted(row[0] for row in sales.selectExpr("year(txn_date)").distinct().collect())
+def refresh_touched_years(source: TableSource, target: TableStore, table: Table) -> list[int]:
+    """Rebuild the years of a fact table that have gained sales since the last call; return them.
 
-
-def refresh_years(
-    source: TableSource,
-    target: TableStore,
-    years: Collection[int],
-    tables: Collection[Table] = FACT_TABLES,
-) -> None:
-    """Rebuild only some years of the fact tables; the files of other years stay as they are."""
-    batch, sales = target.begin(), source.read(SALES).where(in_years(years))
-    writes = [
-        partial(batch.replace_partitions, table, years, compute_facts(source, table, sales))
-        for table in tables
-    ]
-    in_parallel(target.spark, *writes)
-    batch.commit()
+    New sales are known by their rising keys, so a run that was missed or died is made up for by
+    the next. The first call builds every year; the files of untouched years stay as they are.
+    """
+    batch, sales = target.begin(), source.read(SALES)
+    built_through = target.latest().marks.get(table.name)
+    added = sales if built_through is None else sales.where(F.col("txn_id") > built_through)
+    last_keys = dict(added.groupBy(F.year("txn_date")).max("txn_id").collect())
+    if years := sorted(last_keys):
+        rebuilt = compute_facts(source, table, sales.where(in_years(years)))
+        batch.replace_partitions(table, years, rebuilt)
+        batch.mark(table.name, max(last_keys.values()))
+        batch.commit()
+    return years
 
 
 @scratch_scope()
 def merge_rep_facts(records: DataFrame, reps: DataFrame, target: TableStore) -> DataFrame:
     """Add staged text records to the stored rep facts and return the rows that changed.
 
-    Merged records are entered in a ledger, so a replayed batch adds nothing.
+    Merged records are entered in a ledger, so a replayed batch adds nothing. Invalid ones are
+    kept in ``unmerged_records``.
     """
     batch = target.begin()
     changes = add_to_rep_facts(batch, records, reps)
@@ -110,7 +108,7 @@ def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataF
         batch.replace_partitions(REP_FACTS, years, facts.label_rep_totals(totals, reps))
         return changes
 
-    quarantine = partial(batch.append, schemas.REJECTED_RECORDS, rejected(judged))
+    quarantine = partial(batch.append, schemas.UNMERGED_RECORDS, rejected(judged))
     return in_parallel(batch.spark, upsert, quarantine)[0]
 
 

@@ -1,11 +1,13 @@
 """Queries that load the normalized tables and return what was stored."""
 
+import math
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.dimensions import with_names
-from tallyhouse.plans import load, members, report
+from tallyhouse.plans import increments, load, members, quarantine, report
+from tallyhouse.plans.normalize import LoadStopped
 from tallyhouse.queries.shared_sql import TYPED_RECORDS
 from tallyhouse.queries.workspace import open_store, working_copy
 from tallyhouse.schemas import (
@@ -39,7 +41,7 @@ def xml_to_top_reps(spark: SparkSession, data_dir: str, output: str | None = Non
 def load_increment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the staged records to the stored tables; return the new sales with their names."""
     store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
-    added = load.load_increment(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+    added = increments.load_increment(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
     return with_names(added, store.read(PRODUCTS), store.read(CUSTOMERS))
 
 
@@ -82,7 +84,7 @@ last_txn_id AS (SELECT coalesce(max(txn_id), 0) FROM salestxn),
 def plan_increment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell, before loading, how many products, customers and sales the staged records would add."""
     store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
-    return load.plan_increment(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+    return increments.plan_increment(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
 
 
 PLAN_INCREMENT_SQL = f"""
@@ -103,8 +105,8 @@ def resume_stopped_load(
 ) -> DataFrame:
     """Rehearse a recovery: stop a load inside its second batch, restart it, and return its log."""
     files, store = TableFolder(spark, data_dir).read(TXN_FILES), open_store(spark, output)
-    files_per_batch = max(1, -(-sales_files(files).count() // batches))
-    with suppress(load.LoadStopped):
+    files_per_batch = max(1, math.ceil(sales_files(files).count() / batches))
+    with suppress(LoadStopped):
         load.load_new_files(files, store, files_per_batch, should_stop=lambda: store.has(LOAD_LOG))
 
     reopened = TableStore(spark, store.location)
@@ -169,7 +171,7 @@ GROUP BY cust, src_file, first_country
 def build_salestxn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the staged sales of known products and customers, and hold the others back."""
     store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
-    return load.load_known_sales(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+    return increments.load_known_sales(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
 
 
 BUILD_SALESTXN_SQL = f"""
@@ -191,8 +193,8 @@ def retry_rejected_records(
 ) -> DataFrame:
     """Load the sales of known names first, then release what can be of the quarantine."""
     store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
-    load.load_known_sales(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
-    released = load.retry_rejected(store)
+    increments.load_known_sales(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+    released = quarantine.retry_rejected(store)
     return with_names(released, store.read(PRODUCTS), store.read(CUSTOMERS))
 
 

@@ -8,14 +8,14 @@ from tallyhouse.operators import constraints, facts, feed_audits, sales_audits
 from tallyhouse.operators.records import field_faults
 from tallyhouse.operators.roster import with_rep_keys
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans import load, members, warehouse
+from tallyhouse.plans import members, quarantine, warehouse
 from tallyhouse.queries.shared_sql import FACT_TABLES, TYPED_RECORDS
 from tallyhouse.queries.workspace import REPORT_YEAR, open_store
 from tallyhouse.schemas import (
     CUSTOMERS,
+    INVALID_RECORDS,
     PRODUCTS,
     RECORD_KEY,
-    REJECTED_RECORDS,
     REP_FILES,
     REPS,
     SALES,
@@ -28,8 +28,8 @@ from tallyhouse.sources.tables import TableFolder, read_tables
 def check_not_null(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the invalid staged records, and list each of their missing or junk fields."""
     store = open_store(spark, output)
-    load.split_records(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
-    return field_faults(store.read(REJECTED_RECORDS))
+    quarantine.split_records(TableFolder(spark, data_dir).read(TXN_RECORDS), store)
+    return field_faults(store.read(INVALID_RECORDS))
 
 
 CHECK_NOT_NULL_SQL = f"""

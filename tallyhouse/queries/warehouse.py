@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts, reports, star
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans import load, members, warehouse
+from tallyhouse.plans import increments, members, warehouse
 from tallyhouse.queries.shared_sql import DETAILED_SALES, FACT_TABLES, TYPED_RECORDS
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR, open_store, working_copy
 from tallyhouse.schemas import (
@@ -124,13 +124,11 @@ def refresh_product_fact_years(
 
     def build_starting_table() -> None:
         if not target.has(PRODUCT_FACTS):
-            warehouse.refresh_facts(source, target, [PRODUCT_FACTS])
+            warehouse.refresh_touched_years(source, target, PRODUCT_FACTS)
 
-    late, _ = in_parallel(
-        spark, lambda: load.load_known_sales(source.read(TXN_RECORDS), store), build_starting_table
-    )
-    years = warehouse.sale_years(late.where("txn_id IS NOT NULL"))
-    warehouse.refresh_years(store, target, years, [PRODUCT_FACTS])
+    late = source.read(TXN_RECORDS)
+    in_parallel(spark, build_starting_table, lambda: increments.load_known_sales(late, store))
+    years = warehouse.refresh_touched_years(store, target, PRODUCT_FACTS)
     totals = reports.totals_by(target.read(PRODUCT_FACTS), "year", "month", "region")
     rebuilt = F.col("year").isin(years).alias("rebuilt")
     return totals.select("year", "month", "region", "fact_rows", "total_sold", rebuilt)

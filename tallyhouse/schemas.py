@@ -93,6 +93,7 @@ REJECTED_FILES = Table(
     "src_file STRING, status STRING, fault STRING, child_count BIGINT, record_count BIGINT",
 )
 REJECTED_RECORDS = Table("rejected_records", f"{_POSITION}, {_RAW_FIELDS}, reason STRING")
+INVALID_RECORDS = Table("invalid_records", REJECTED_RECORDS.schema)
 REJECTED_REPS = Table("rejected_reps", f"{_POSITION}, rid STRING, {_REP_DETAILS}, reason STRING")
 COUNTRYLESS_CUSTOMERS = Table("countryless_customers", f"cust STRING, {_POSITION}")
 UNKNOWN_REP_SALES = Table("unknown_rep_sales", "txn_id BIGINT, rep_id BIGINT, amount BIGINT")
@@ -118,6 +119,7 @@ REP_FACT_CHANGES = Table(
     "rep_fact_changes",
     "rep_id BIGINT, year INT, month INT, prod_name STRING, total_sold BIGINT, outcome STRING",
 )
+UNMERGED_RECORDS = Table("unmerged_records", REJECTED_RECORDS.schema)
 SALES_CUBE = Table(
     "sales_cube",
     "grain STRING, year INT, prod_name STRING, region STRING, territory STRING, "

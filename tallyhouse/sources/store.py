@@ -30,13 +30,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class LogEntry:
-    """The state of a store after one batch. The first three mappings go by table name."""
+    """The state of a store after one batch, by table name.
+
+    ``marks`` tell how far a table or a stream has followed its input.
+    """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     links: dict[str, str] = field(default_factory=dict)
     last_keys: dict[str, int] = field(default_factory=dict)
-    stream_positions: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
 
 def _entry_name(version: int) -> str:
@@ -142,8 +145,9 @@ class Batch:
         return known.get(table.name, 0)
 
     def truncate(self, *tables: Table) -> None:
+        entry = self._entry
         for table in tables:
-            for state in (self._entry.folders, self._entry.links, self._entry.last_keys):
+            for state in (entry.folders, entry.links, entry.last_keys, entry.marks):
                 state.pop(table.name, None)
 
     def link(self, table: Table, path: str) -> None:
@@ -169,7 +173,9 @@ class Batch:
             folders = [f"{folder}/{table.partition_by}={v}" for v in sorted(seen["partitions"])]
         added = self.store.scan(table, folders)
         if table.unique:
-            check = partial(require_unique, table, added, self.read(table))
+            # Rising keys cannot clash with older ones, so the sales' history is not even listed.
+            older = None if table.unique == (table.serial_key,) else self.read(table)
+            check = partial(require_unique, table, added, older)
             self._checks.append(in_background(self.spark, check))
         self._entry.folders.setdefault(table.name, []).extend(folders)
         return added
@@ -187,9 +193,9 @@ class Batch:
         self._entry.folders[table.name] = [f for f in folders if not f.endswith(stale)]
         return self.append(table, rows)
 
-    def mark_stream(self, stream: str, position: int) -> None:
-        """Record, together with the data, that ``stream`` has been applied up to ``position``."""
-        self._entry.stream_positions[stream] = position
+    def mark(self, name: str, position: int) -> None:
+        """Record, together with the data, that ``name`` has taken its input up to ``position``."""
+        self._entry.marks[name] = position
 
     def commit(self) -> None:
         """Publish the batch, unless it would repeat a value in a unique column."""

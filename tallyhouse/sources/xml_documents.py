@@ -5,13 +5,14 @@ those that declare entities, returns markup as the text of mixed content and doe
 order. So tasks hand each document to expat, through Arrow batches.
 
 A large document is first cut between its records into smaller, self-contained documents, and
-these pieces are spread over the cluster. No task builds the tree of a whole large file.
+these pieces are spread over the cluster.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched, pairwise
+from statistics import mode
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -29,6 +30,7 @@ DEFAULT_PIECE_BYTES = 2 * 1024 * 1024
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "BINARY": pa.binary()}
 _PIECE_COLUMNS = {"src_file": "STRING", "piece": "BIGINT", "fault": "STRING"}
 _ROWS_PER_BATCH = 5_000
+_OUTLINED_CHILDREN = 100
 _MIN_TASK_BYTES = 1024 * 1024
 _MAX_TASK_BYTES = 128 * 1024 * 1024
 
@@ -39,13 +41,12 @@ class Extraction:
 
     ``read`` turns a root element into tuples of ``columns``. For a cut document it sees one piece
     at a time, each under its own copy of the root; ``stitch`` then corrects whatever depends on
-    other pieces. Cuts are made before ``record_tag`` elements, and never in ``whole_roots``.
+    other pieces. A document whose root is among ``whole_roots`` is never cut.
     """
 
     read: Callable[[Element], Iterable[tuple]]
     columns: dict[str, str]
     stitch: Callable[[DataFrame], DataFrame]
-    record_tag: str
     whole_roots: Collection[str] = ()
 
 
@@ -127,11 +128,11 @@ def _read_documents(
 def _cut_documents(
     documents: DataFrame, extraction: Extraction, encoding: str | None, piece_bytes: int
 ) -> DataFrame:
-    marker, whole_roots = f"<{extraction.record_tag}".encode(), extraction.whole_roots
+    whole_roots = extraction.whole_roots
 
     def cut_one(name: str, piece: int, fault: str | None, content: bytes) -> Iterator[tuple]:
-        root, first_child = _root_and_first_child(content, encoding)
-        head, foot = content[:first_child], f"</{root}>".encode()
+        root, first_child, record_tag = _outline(content, encoding)
+        head, foot, marker = content[:first_child], f"</{root}>".encode(), f"<{record_tag}".encode()
         cuts, reach = [first_child], piece_bytes
         while root not in whole_roots and (cut := content.find(marker, cuts[-1] + reach)) >= 0:
             # A piece is well-formed only if its cut lies between two children of the root.
@@ -196,13 +197,24 @@ def _parse(content: bytes, encoding: str | None, builder: TreeBuilder | None = N
     return None
 
 
-def _root_and_first_child(content: bytes, encoding: str | None) -> tuple[str, int]:
-    """The root's tag and the offset of its first child; the document's end if none is found."""
-    parser, starts, step = expat.ParserCreate(encoding), [], 4096
-    parser.StartElementHandler = lambda tag, _: starts.append((tag, parser.CurrentByteIndex))
+def _outline(content: bytes, encoding: str | None) -> tuple[str, int, str]:
+    """The root's tag, the offset of its first child, and the tag that is best to cut before.
+
+    Without any child the offset is the document's end, which leaves nothing to cut.
+    """
+    parser, open_tags, children, step = expat.ParserCreate(encoding), [], [], 4096
+
+    def enter(tag: str, _) -> None:
+        if len(open_tags) == 1:
+            children.append((open_tags[0], parser.CurrentByteIndex, tag))
+        open_tags.append(tag)
+
+    parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: open_tags.pop()
     with suppress(expat.ExpatError, LookupError, ValueError):
         for offset in range(0, len(content), step):
             parser.Parse(content[offset : offset + step])
-            if len(starts) > 1:
-                return starts[0][0], starts[1][1]
-    return "", len(content)
+            if len(children) >= _OUTLINED_CHILDREN:
+                break
+    if not children:
+        return "", len(content), ""
+    return *children[0][:2], mode(tag for *_, tag in children)

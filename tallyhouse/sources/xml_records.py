@@ -90,7 +90,7 @@ def scan_records(files: DataFrame, layout: RecordLayout = SALE_LAYOUT) -> Record
             yield None, None, position, *map(record.get, attributes), *fields
 
     columns = dict.fromkeys(["child_count", "record_count", "src_pos"], "BIGINT") | texts
-    return RecordScan(extract(files, Extraction(read, columns, _stitch, tag)).drop("piece"))
+    return RecordScan(extract(files, Extraction(read, columns, _stitch)).drop("piece"))
 
 
 def _stitch(rows: DataFrame) -> DataFrame:

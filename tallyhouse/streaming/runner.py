@@ -24,16 +24,17 @@ def start_stream(
 
     The stream ends once it has caught up, unless ``every`` gives an interval such as '1 minute'.
     """
+    stream = f"_streams/{name}"
 
     def handle(micro_batch: DataFrame, number: int) -> None:
-        if number <= store.latest().stream_positions.get(name, -1):
+        if number <= store.latest().marks.get(stream, -1):
             return
         with scratch_scope():
             batch = store.begin()
             apply(batch, micro_batch)
-            batch.mark_stream(name, number)
+            batch.mark(stream, number)
             batch.commit()
 
     writer = rows.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{store.location}/_streams/{name}")
+    return writer.start(checkpointLocation=f"{store.location}/{stream}")

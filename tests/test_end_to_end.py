@@ -139,7 +139,8 @@ def test_a_second_full_refresh_leaves_the_same_tables(spark, drop_folder, loaded
 @pytest.mark.parametrize("command", ["resume", "ingest"])
 def test_the_other_ways_to_load_a_folder_agree(spark, drop_folder, loaded, store, command):
     main([command, drop_folder, store.location], spark)
-    for table in (*SALES_TABLES, schemas.LOAD_LOG):
+    main(["warehouse", store.location, store.location, "--touched-years"], spark)
+    for table in (*SALES_TABLES, schemas.LOAD_LOG, *warehouse.FACT_TABLES):
         assert rows(store.read(table)) == rows(loaded.read(table))
 
 
@@ -158,5 +159,6 @@ def test_a_mistyped_source_does_not_empty_the_warehouse(spark, loaded, tmp_path)
 
 
 def test_a_named_query_can_be_saved(spark, sample_dir, tmp_path):
-    main(["query", "quarterly_sales", sample_dir, "--save", str(tmp_path / "result")], spark)
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+    saved = str(tmp_path / "result")
+    main(["query", "top_reps_global_limit", sample_dir, "--set", "k=2", "--save", saved], spark)
+    assert spark.read.parquet(saved).count() == 2

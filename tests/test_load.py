@@ -4,7 +4,8 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.operators.dimensions import with_keys
-from tallyhouse.plans import load, members
+from tallyhouse.plans import increments, load, members, quarantine
+from tallyhouse.plans.normalize import LoadStopped
 from tallyhouse.schemas import CUSTOMERS, LOAD_LOG, PRODUCTS, REPS, SALES, TXN_RECORDS
 from tallyhouse.sources.store import TableStore
 from tests.support import document, file_table, frame, record, rep_xml, rows, sale_xml
@@ -18,25 +19,25 @@ def contents(store):
 def test_an_increment_keeps_earlier_rows_and_skips_loaded_files(spark, store):
     first = [record("b", 1), record("b", 2, cust="Late", country=None)]
     second = [record("a", 1, cust="Late", prod="Mendax"), record("a", 2, country="Elsewhere")]
-    load.load_increment(frame(spark, TXN_RECORDS, first), store)
-    added = load.load_increment(frame(spark, TXN_RECORDS, first + second), store)
+    increments.load_increment(frame(spark, TXN_RECORDS, first), store)
+    added = increments.load_increment(frame(spark, TXN_RECORDS, first + second), store)
 
     assert rows(added, "txn_id", "prod_id", "cust_id") == [(2, 2, 2), (3, 1, 1)]
     assert rows(store.read(CUSTOMERS)) == [(1, "Acme", "Arvenia"), (2, "Late", "Arvenia")]
     assert rows(store.read(schemas.SALE_SOURCES)) == [(1, "b", 1), (2, "a", 1), (3, "a", 2)]
 
     before = contents(store)
-    assert rows(load.load_increment(frame(spark, TXN_RECORDS, first + second), store)) == []
+    assert rows(increments.load_increment(frame(spark, TXN_RECORDS, first + second), store)) == []
     assert contents(store) == before
 
 
 def test_quarantined_records_load_once_they_are_mended_and_only_once(spark, store):
     records = [record("a", 1), record("a", 2, amount="$5"), record("a", 3, cust="Late", country="")]
     records += [record("a", 4, qty="n/a"), record("b", 1, cust="Late")]
-    load.load_increment(frame(spark, TXN_RECORDS, records), store)
+    increments.load_increment(frame(spark, TXN_RECORDS, records), store)
 
     mended = frame(spark, TXN_RECORDS, [record("a", 1, amount="6"), record("a", 2, amount="5")])
-    assert rows(load.retry_rejected(store, mended), "txn_id", "amount") == [(3, 5), (4, 10)]
+    assert rows(quarantine.retry_rejected(store, mended), "txn_id", "amount") == [(3, 5), (4, 10)]
     assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos", "qty") == [(4, "n/a")]
     assert rows(store.read(schemas.SALE_SOURCES))[2:] == [(3, "a", 2), (4, "a", 3)]
 
@@ -49,7 +50,7 @@ def test_a_small_batch_finds_its_customers_in_a_large_table(spark, configure, st
     huge = str(2**63 - 1)
     records = [record("a", 1, amount=huge), record("a", 2, cust=known, country=None, amount=huge)]
 
-    added = load.load_increment(frame(spark, TXN_RECORDS, records), store)
+    added = increments.load_increment(frame(spark, TXN_RECORDS, records), store)
     assert rows(added, "txn_id", "cust_id") == [(1, 5001), (2, 77)]
     assert rows(store.read(LOAD_LOG)) == [("a", "ok", 2, 2, 1, 2, None)]
 
@@ -62,7 +63,7 @@ def test_a_stopped_load_shows_only_finished_batches_and_resumes(spark, store):
             "pharmaSalesTxn-2.xml": document(sale_xml(prod="Mendax", country=None)),
         },
     )
-    with pytest.raises(load.LoadStopped):
+    with pytest.raises(LoadStopped):
         load.load_new_files(files, store, 1, should_stop=lambda: store.has(LOAD_LOG))
     assert any("/products/" in folder for folder in store.unused_folders())
     assert rows(store.read(PRODUCTS)) == [(1, "Zorvex")]
@@ -73,6 +74,15 @@ def test_a_stopped_load_shows_only_finished_batches_and_resumes(spark, store):
     assert load.load_new_files(files, restarted, 1) == 0
 
 
+def test_a_file_that_was_cut_off_loads_once_it_is_forgotten_and_complete(spark, store):
+    name, text = "pharmaSalesTxn-1.xml", document(sale_xml())
+    load.load_new_files(file_table(spark, {name: text[:-3]}), store)
+    quarantine.forget_malformed_files(store)
+    load.load_new_files(file_table(spark, {name: text}), store)
+    assert rows(store.read(LOAD_LOG)) == [(name, "ok", 1, 1, 1, 1, 10)]
+    assert rows(store.read(schemas.REJECTED_FILES)) == []
+
+
 def test_members_are_added_once_and_sales_of_others_are_held_back(spark, store):
     known = frame(spark, TXN_RECORDS, [record("a", 1), record("a", 2, cust="Nowhere", country="")])
     for _ in range(2):
@@ -83,7 +93,7 @@ def test_members_are_added_once_and_sales_of_others_are_held_back(spark, store):
     assert rows(store.read(schemas.COUNTRYLESS_CUSTOMERS)) == [("Nowhere", "a", 2)]
 
     batch = [record("b", 1, cust="acme", prod="New"), record("b", 2, qty="x"), record("b", 3)]
-    load.load_known_sales(frame(spark, TXN_RECORDS, batch), store)
+    increments.load_known_sales(frame(spark, TXN_RECORDS, batch), store)
     assert rows(store.read(schemas.SALE_SOURCES)) == [(1, "b", 3)]
     assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos", "qty", "reason") == [
         (1, "1", "unknown prod, unknown cust"),
@@ -99,9 +109,9 @@ def test_a_name_stored_twice_does_not_double_a_sale(spark):
 
 def test_every_record_is_either_valid_or_quarantined_once(spark, store):
     records = [record("a", 1), record("a", 2, cust="", rep_id="r1")] * 2
-    load.split_records(frame(spark, TXN_RECORDS, records), store)
+    quarantine.split_records(frame(spark, TXN_RECORDS, records), store)
     assert rows(store.read(schemas.VALID_RECORDS), "src_pos") == [(1,)]
-    assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos", "reason") == [
+    assert rows(store.read(schemas.INVALID_RECORDS), "src_pos", "reason") == [
         (2, "missing cust, unreadable rep_id")
     ]
 

@@ -37,13 +37,15 @@ def files_of(store, table, year):
 
 
 def test_stale_facts_fail_reconciliation_until_their_year_is_rebuilt(source, later_source, store):
-    warehouse.refresh_facts(source, store)
+    for table in warehouse.FACT_TABLES:
+        assert warehouse.refresh_touched_years(source, store, table) == [2019, 2020]
     with pytest.raises(warehouse.FactsOutOfBalance, match="2020-06"):
         warehouse.reconcile(later_source, store)
 
     untouched = files_of(store, PRODUCT_FACTS, 2019)
-    for _ in range(2):
-        warehouse.refresh_years(later_source, store, [2020])
+    for table in warehouse.FACT_TABLES:
+        assert warehouse.refresh_touched_years(later_source, store, table) == [2020]
+        assert warehouse.refresh_touched_years(later_source, store, table) == []
     assert untouched and files_of(store, PRODUCT_FACTS, 2019) == untouched
     assert rows(warehouse.reconcile(later_source, store))[-1] == (2020, 6, *[1, 11] * 3, 11, 11, 11)
 
@@ -58,7 +60,7 @@ def test_a_replayed_merge_adds_nothing(spark, source, store):
     assert rows(changes, "total_sold", "outcome") == [(10, "inserted"), (17, "updated")]
     assert rows(warehouse.merge_rep_facts(batch, source.read(REPS), store)) == []
     assert rows(store.read(REP_FACTS), "total_sold") == [(5,), (10,), (17,)]
-    assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos") == [(3,)]
+    assert rows(store.read(schemas.UNMERGED_RECORDS), "src_pos") == [(3,)]
     assert files_of(store, REP_FACTS, 2019) == untouched
 
 

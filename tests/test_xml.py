@@ -77,11 +77,12 @@ def test_the_record_tag_is_a_parameter(spark):
 
 def test_a_large_document_is_parsed_in_small_pieces_and_keeps_its_order(spark, configure):
     configure({PIECE_BYTES_SETTING: "20000"})
-    files = file_table(spark, {"big": document(*(sale_xml(qty=str(n)) for n in range(1, 5001)))})
-    sizes = Extraction(lambda root: [(len(root),)], {"size": "BIGINT"}, lambda r: r, "salestxn")
+    sales = [sale_xml(qty=str(n)) for n in range(1, 5001)]
+    files = file_table(spark, {"big": document("<header/>", *sales)})
+    sizes = Extraction(lambda root: [(len(root),)], {"size": "BIGINT"}, lambda pieces: pieces)
 
     piece_sizes = [size for (size,) in rows(extract(files, sizes), "size")]
-    assert sum(piece_sizes) == 5000
+    assert sum(piece_sizes) == 1 + len(sales)
     assert max(piece_sizes) < 150
     assert rows(scan_records(files).records, "src_pos", "qty") == [
         (n, str(n)) for n in range(1, 5001)
