@@ -5,8 +5,10 @@ fitted to the whole market first. Each product's fit is then drawn toward the ma
 that sells little borrows the market's season, and one that sells much shows its own.
 """
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +33,29 @@ def _predict(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(design @ weights, -50, 50))
 
 
+def _units(series: pa.Table, months: np.ndarray) -> np.ndarray:
+    sold = dict(zip(series["offset"].to_pylist(), series["qty"].to_pylist()))
+    return np.array([sold.get(month, 0) for month in months], np.int64)
+
+
 def _fit(
-    history: pd.DataFrame, last_month: int, prior: np.ndarray, spread: np.ndarray
+    history: pa.Table, last_month: int, prior: np.ndarray, spread: np.ndarray
 ) -> np.ndarray | None:
     """Penalized quasi-Poisson regression by Newton's method; None if nothing was sold."""
-    months = np.arange(history["offset"].min(), last_month + 1)
-    units = history.set_index("offset")["qty"].reindex(months, fill_value=0).clip(lower=0)
+    months = np.arange(min(history["offset"].to_pylist(), default=0), last_month + 1)
+    design, units = _design(months), _units(history, months).clip(min=0)
     if not units.any():
         return None
     # Units come in orders, so a month's variance is its mean times the typical order size.
-    order_size = history["qty_squared"].sum() / history["qty_moved"].sum()
-    design, units, penalty = _design(months), units.to_numpy(float), order_size / spread**2
+    squared, moved = (math.fsum(history[name].to_pylist()) for name in ("qty_squared", "qty_moved"))
+    penalty = squared / moved / spread**2
     weights = np.array([np.log(units.mean()), *prior[1:]])
     for _ in range(_MAX_STEPS):
         expected = _predict(design, weights)
         gradient = design.T @ (units - expected) - penalty * (weights - prior)
         step = np.linalg.lstsq(design.T * expected @ design + np.diag(penalty), gradient)[0]
         weights += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-9:
+        if np.abs(step).max() < 1e-7:
             break
     return weights
 
@@ -65,30 +72,30 @@ def forecast_product_demand(sales: DataFrame, year: int) -> DataFrame:
         )
     )
     monthly = stage(monthly, "monthly-units")
-    measures = ["qty", "qty_moved", "qty_squared"]
-    market_months = monthly.where("offset < 0").groupBy("offset").sum(*measures).collect()
-    market = pd.DataFrame(sorted(market_months) or [(-1, 0, 0, 0)], columns=["offset", *measures])
-    last_month, flat = int(market["offset"].max()), np.zeros(len(_MARKET_SPREAD))
+    sums = [F.sum(name).alias(name) for name in ("qty", "qty_moved", "qty_squared")]
+    market = monthly.where("offset < 0").groupBy("offset").agg(*sums).toArrow()
+    last_month, flat = max(market["offset"].to_pylist(), default=-1), np.zeros(len(_MARKET_SPREAD))
     market_weights = _fit(market, last_month, flat, _MARKET_SPREAD)
     prior = flat if market_weights is None else market_weights
 
-    def forecast_one(series: pd.DataFrame) -> pd.DataFrame:
-        history, months = series[series["offset"] < 0].sort_values("offset"), np.arange(12)
-        if history.empty:
-            return pd.DataFrame()
+    def forecast_one(series: pa.Table) -> pa.Table:
+        history = series.filter(series["offset"].to_numpy() < 0)
+        months = np.arange(12 if len(history) else 0, dtype=np.int32)
         weights = _fit(history, last_month, prior, _PRODUCT_SPREAD)
-        sold = series.set_index("offset")["qty"]
-        return pd.DataFrame(
+        forecast = np.zeros(len(months)) if weights is None else _predict(_design(months), weights)
+        return pa.table(
             {
-                "prod_id": series["prod_id"].iloc[0],
+                "prod_id": pa.repeat(series["prod_id"][0], len(months)),
                 "month": months + 1,
-                "actual_qty": sold.reindex(months, fill_value=0).to_numpy(),
-                "last_year_qty": sold.reindex(months - 12, fill_value=0).to_numpy(),
-                "forecast_qty": 0.0 if weights is None else _predict(_design(months), weights),
+                "actual_qty": _units(series, months),
+                "last_year_qty": _units(series, months - 12),
+                "forecast_qty": forecast,
             }
         )
 
-    return monthly.groupBy("prod_id").applyInPandas(
+    # The series are tiny and the fits are not, so size alone would put them all in one task.
+    spread_out = monthly.repartition(sales.sparkSession.sparkContext.defaultParallelism, "prod_id")
+    return spread_out.groupBy("prod_id").applyInArrow(
         forecast_one,
         "prod_id BIGINT, month INT, actual_qty BIGINT, last_year_qty BIGINT, forecast_qty DOUBLE",
     )

@@ -97,11 +97,9 @@ def explain_monthly_swings(
 
 def _member_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """What the members of all four dimensions sold per month, from one scan."""
-    rows = with_region(
-        sales, customers, *YEAR_AND_MONTH, "prod_id", "cust_id AS buyer_id", "rep_id", "amount"
-    )
+    rows = with_region(sales, customers, *YEAR_AND_MONTH, "prod_id", "rep_id", "amount")
     members = """
-        stack(4, 'product', prod_id, NULL, 'customer', buyer_id, NULL,
+        stack(4, 'product', prod_id, NULL, 'customer', cust_id, NULL,
                  'rep', rep_id, NULL, 'region', NULL, region) AS (dimension, member_id, region)
     """
     return (

@@ -1,18 +1,24 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass merges every node into the lowest of itself and its neighbours under a fresh hash order.
-The graph shrinks by a constant factor in expectation whatever its shape, so a chain of n nodes
-takes about log n passes, and finished components leave the working set at once.
+Each pass merges every node into the lowest node, under a fresh hash order, that some task's edges
+connect it with. The graph shrinks by a constant factor in expectation whatever its shape, so a
+chain of n nodes takes about log n passes, and finished components leave the working set at once.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage, stage_and_measure
 
+# How many Arrow batches of edges a task holds in memory at a time.
+_BATCHES_PER_STEP = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``edges`` (``a``, ``b``), as ``node`` and ``component``.
@@ -40,13 +46,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
-    """The hash is one-to-one on 64-bit keys, so no choice ties and a retry chooses the same."""
-    options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
-    return options.groupBy("node").agg(
-        F.expr(f"min_by(option, xxhash64({pass_no}, option)) AS component")
+    """The hash is one-to-one on 64-bit keys, so no choice ties."""
+    return (
+        edges.selectExpr("a", "b", f"xxhash64({pass_no}, a) AS x", f"xxhash64({pass_no}, b) AS y")
+        .mapInArrow(_lowest_reachable, "node BIGINT, target BIGINT, target_hash BIGINT")
+        .groupBy("node")
+        .agg(F.expr("min_by(target, target_hash) AS component"))
     )
 
 
+def _lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over some edges: hook each root to a lower one, then shorten all paths."""
+    for step in batched(batches, _BATCHES_PER_STEP):
+        a, b, x, y = (column.to_numpy() for column in pa.Table.from_batches(step).columns)
+        hashes, first, ends = np.unique(np.append(x, y), return_index=True, return_inverse=True)
+        nodes, ends, roots = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(hashes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "target": nodes[roots], "target_hash": hashes[roots]})
+
+
 def with_groups(
     members: DataFrame, key: str, node: str, edges: DataFrame, *details: str
 ) -> DataFrame:

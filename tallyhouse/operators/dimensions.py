@@ -102,7 +102,7 @@ def customer_regions(customers: DataFrame) -> DataFrame:
 
 
 def with_region(sales: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each sale and its ``region``, which is null for unknown customers."""
-    # txn_id is read only if the join is salted; it then spreads even identical sales.
+    """Each sale's key, customer and ``columns``, and its ``region``: null if that is unknown."""
+    # txn_id is read only if a join is salted; it then spreads even identical sales.
     narrow = sales.selectExpr("txn_id", "cust_id", *columns)
-    return lookup(narrow, customer_regions(customers), "cust_id").drop("txn_id", "cust_id")
+    return lookup(narrow, customer_regions(customers), "cust_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import quarter_label
 from tallyhouse.operators.dimensions import customer_regions, product_names, with_region
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
 
 UNKNOWN_REGION_ID = 0
@@ -57,15 +58,13 @@ def sales_cube(
     ``grain`` has a '1' for each attribute in the subset, which tells a rolled-up null from an
     unknown member. The sales are reduced to the finest grain before they are multiplied by 16.
     """
-    totals = [F.sum("sale_count").alias("sale_count"), F.sum("total_sold").alias("total_sold")]
+    rows = with_region(sales, customers, "year(txn_date) AS year", "prod_id", "rep_id", "amount")
+    rows = lookup(rows, reps.select("rep_id", "territory"), "rep_id", keys_like=sales)
     finest = (
-        with_region(sales, customers, "year(txn_date) AS year", "prod_id", "rep_id", "amount")
-        .groupBy("year", "prod_id", "rep_id", "region")
+        rows.groupBy("year", "prod_id", "region", "territory")
         .agg(F.expr("count(*) AS sale_count"), F.expr("sum(amount) AS total_sold"))
         .join(product_names(products), "prod_id", "left")
-        .join(reps, "rep_id", "left")
-        .groupBy(*CUBE_ATTRIBUTES)
-        .agg(*totals)
     )
+    totals = [F.sum("sale_count").alias("sale_count"), F.sum("total_sold").alias("total_sold")]
     flags = ", ".join(f"CAST(1 - grouping({name}) AS STRING)" for name in CUBE_ATTRIBUTES)
     return finest.cube(*CUBE_ATTRIBUTES).agg(F.expr(f"concat({flags}) AS grain"), *totals)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.tables import STREAM_OPTIONS
+from tallyhouse.sources.tables import stream_options
 
 # The names the feed gives its files.
 SALES_FILE_PATTERN = r"pharmaSalesTxn.*\.xml"
@@ -54,9 +54,7 @@ def stream_drop_folder(
 ) -> DataFrame:
     """Non-empty files as they appear under ``location``. Senders must move them in complete."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, **STREAM_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.options(recursiveFileLookup=True, **stream_options(files_per_batch))
     return _as_files(reader.load(location), Folder(spark, location).depth())
 
 

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import Table
 
-# By default a file stream ignores files a week older than its newest one; no delivery is too late.
-STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
+def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Take a backlog in bounded steps, and files however old; Spark's default limit is a week."""
+    if files_per_batch:
+        return {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 1024**3}
 
 
 class TableSource(Protocol):
@@ -30,9 +34,8 @@ class TableFolder:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream."""
-        reader = self.spark.readStream.schema(table.schema).options(**STREAM_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options = stream_options(files_per_batch)
+        reader = self.spark.readStream.schema(table.schema).options(**options)
         # Written as a glob, the path may name either a single file or a directory.
         return reader.parquet(f"{self.location}/{{{table.name}.parquet}}")
 

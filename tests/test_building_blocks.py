@@ -71,11 +71,13 @@ def test_repeated_serial_keys(spark):
     assert rows(repeated_serial_keys(table, "id")) == [(-64, 2), (63, 3), (200, 2)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
     edges = [*pairwise(range(300)), *((1000, n) for n in range(1001, 1300))]
     edges += [tuple(rng.sample(range(2000, 2400), 2)) for _ in range(200)]
-    labels = dict(rows(connected_components(frame(spark, "a BIGINT, b BIGINT", edges))))
+    scattered = frame(spark, "a BIGINT, b BIGINT", edges).repartition(8)
+    labels = dict(rows(connected_components(scattered)))
 
     expected = groups_of({node for edge in edges for node in edge}, edges)
     assert labels.keys() == expected.keys()
