@@ -20,13 +20,12 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import TableSource
 from tallyhouse.streaming.ingest import ingest_files
 
-_SHOWN_ROWS = 100
 _CONNECTION_FILE = 'a .json file with a JDBC "url" and any connection properties'
 
 
-def _show(title: str, rows: DataFrame) -> None:
+def _show(title: str, rows: DataFrame, lines: int = 10_000) -> None:
     print(title)
-    rows.show(_SHOWN_ROWS, truncate=60)
+    rows.show(lines, truncate=60)
 
 
 def _show_load_log(store: TableStore) -> None:
@@ -113,7 +112,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(args.name, result)
+        _show(args.name, result, lines=50)
 
 
 def _parameter(text: str) -> tuple[str, object]:

@@ -57,7 +57,7 @@ def lookup(
     is_hot = key_hash.isin([row.key for row in frequent])
 
     # Several salts per partition, since salts are themselves hashed to partitions.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(256, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salt_count = F.when(is_hot, salts).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salt_count))
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))

@@ -15,10 +15,11 @@ from tallyhouse.sources.scratch import stage_and_measure
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
+_SLICES = 16
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> tuple[DataFrame, int]:
-    """Add ``_block`` and ``_place`` (from 1), and return the number of blocks too."""
+def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> tuple[DataFrame, int, int]:
+    """Add ``_block`` and ``_place`` (from 1); also return the blocks' number and largest size."""
     blocks = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -28,15 +29,15 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> tuple[Data
             f"(monotonically_increasing_id() & {_PLACE_MASK}) + 1 AS _place",
         )
     )
-    blocks, seen = stage_and_measure(blocks, "sorted", last_block="max(_block)")
-    return blocks, (seen["last_block"] or 0) + 1
+    blocks, seen = stage_and_measure(blocks, "sorted", block="max(_block)", place="max(_place)")
+    return blocks, (seen["block"] or 0) + 1, seen["place"] or 1
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` in ``order``, which must not tie."""
-    blocks, block_count = _sorted_blocks(rows, order)
+    blocks, block_count, _ = _sorted_blocks(rows, order)
     sizes = dict(blocks.groupBy("_block").count().collect()) if block_count > 1 else {}
     starts = accumulate((sizes.get(block, 0) for block in range(block_count - 1)), initial=after)
     offsets = ", ".join(f"{start}L" for start in starts)
@@ -52,7 +53,10 @@ def running_totals(
 
     Adds ``rank``, ``running_total`` and ``group_total``. The ``by`` columns must not be null.
     """
-    blocks, _ = _sorted_blocks(rows, [*by, *order])
+    blocks, _, largest = _sorted_blocks(rows, [*by, *order])
+    # The window hashes blocks to partitions, which many thin ones fill more evenly than few thick.
+    thinner = f"_block * {_SLICES} + (_place - 1) * {_SLICES} DIV {largest}"
+    blocks = blocks.withColumn("_block", F.expr(thinner))
     totals = blocks.groupBy(*by, "_block").agg(
         F.count("*").alias("_rows"), F.sum(value).alias("_sum")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract, text_of
+from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract
+from tallyhouse.sources.xml_parsing import text_of
 
 
 def descendant_texts(files: DataFrame, tags: Sequence[str]) -> DataFrame:

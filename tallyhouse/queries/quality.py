@@ -9,7 +9,7 @@ from tallyhouse.operators.records import field_faults
 from tallyhouse.operators.roster import with_rep_keys
 from tallyhouse.parallel import in_parallel
 from tallyhouse.plans import members, quarantine, warehouse
-from tallyhouse.queries.shared_sql import FACT_TABLES, TYPED_RECORDS
+from tallyhouse.queries.shared_sql import MONTHLY_FACTS, TYPED_RECORDS
 from tallyhouse.queries.workspace import REPORT_YEAR, open_store
 from tallyhouse.schemas import (
     CUSTOMERS,
@@ -137,7 +137,7 @@ def check_warehouse_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_WAREHOUSE_LIMITS_SQL = f"""
-WITH {FACT_TABLES},
+WITH {MONTHLY_FACTS},
 measured AS (
     SELECT 'product_facts' AS fact_table, prod_id, cust_id AS party_id, year, month, total_sold,
         greatest(length(prod_name), length(region), 0) AS longest

@@ -36,7 +36,7 @@ sales AS (
 )"""
 
 # The two fact tables, still with the keys that are left out when they are stored.
-FACT_TABLES = f"""
+MONTHLY_FACTS = f"""
 {DETAILED_SALES},
 product_facts AS (
     SELECT prod_id, prod_name, year, quarter, month, region, sum(amount)::BIGINT AS total_sold,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import facts, reports, star
 from tallyhouse.parallel import in_parallel
 from tallyhouse.plans import increments, members, warehouse
-from tallyhouse.queries.shared_sql import DETAILED_SALES, FACT_TABLES, TYPED_RECORDS
+from tallyhouse.queries.shared_sql import DETAILED_SALES, MONTHLY_FACTS, TYPED_RECORDS
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR, open_store, working_copy
 from tallyhouse.schemas import (
     CUSTOMERS,
@@ -36,7 +36,7 @@ def load_warehouse(
 
 
 LOAD_WAREHOUSE_SQL = f"""
-WITH {FACT_TABLES},
+WITH {MONTHLY_FACTS},
 in_year AS (SELECT * FROM product_facts WHERE year = {REPORT_YEAR})
 SELECT 'rep_sales' AS answer, rep_id::VARCHAR AS item, first_name, last_name,
     sum(total_sold)::BIGINT AS total_sold, count(*) AS fact_rows
@@ -60,7 +60,7 @@ def build_product_facts(spark: SparkSession, data_dir: str, output: str | None =
     return target.read(PRODUCT_FACTS)
 
 
-BUILD_PRODUCT_FACTS_SQL = f"WITH {FACT_TABLES} SELECT * EXCLUDE (cust_id) FROM product_facts"
+BUILD_PRODUCT_FACTS_SQL = f"WITH {MONTHLY_FACTS} SELECT * EXCLUDE (cust_id) FROM product_facts"
 
 
 def build_rep_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def build_rep_facts(spark: SparkSession, data_dir: str, output: str | None = Non
     return target.read(REP_FACTS)
 
 
-BUILD_REP_FACTS_SQL = f"WITH {FACT_TABLES} SELECT * EXCLUDE (prod_id) FROM rep_facts"
+BUILD_REP_FACTS_SQL = f"WITH {MONTHLY_FACTS} SELECT * EXCLUDE (prod_id) FROM rep_facts"
 
 
 def merge_rep_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ def merge_rep_facts(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 MERGE_REP_FACTS_SQL = f"""
-WITH {FACT_TABLES}, {TYPED_RECORDS},
+WITH {MONTHLY_FACTS}, {TYPED_RECORDS},
 additions AS (
     SELECT rep_id, year(txn_date)::INT AS year, month(txn_date)::INT AS month, prod AS prod_name,
         sum(amount)::BIGINT AS added
@@ -161,7 +161,7 @@ def publish_facts_to_database(
 
 
 PUBLISH_FACTS_TO_DATABASE_SQL = f"""
-WITH {FACT_TABLES}
+WITH {MONTHLY_FACTS}
 SELECT fact_table, prod_id, region, rep_id, first_name, last_name, territory, year, quarter, month,
     prod_name, total_sold
 FROM (

@@ -4,13 +4,11 @@ The rest of the library accepts such a table from anywhere. ``file_text`` may be
 already decoded, or raw bytes, as here, whose encoding the XML declaration names.
 """
 
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import stream_options
 
 # The names the feed gives its files.
@@ -40,13 +38,13 @@ def read_drop_folder(spark: SparkSession, location: str) -> DataFrame:
     files = _as_files(scan, depth)
 
     # Spark lists empty files but never scans them, and an empty delivery has to be reported.
-    names = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"src_file": pa.array(names, pa.string())}))
-    empty = listed.join(files.select("src_file"), "src_file", "left_anti")
-    return files.unionByName(
-        empty.selectExpr("src_file", "0L AS size_bytes", "X'' AS file_text"),
-        allowMissingColumns=True,
-    )
+    uris = scan._jdf.inputFiles()
+    if len(uris) == scan.count():
+        return files
+    listed = _from_java_strings(spark, uris).selectExpr(_name_within("value", depth))
+    empty = stage(listed.join(files, "src_file", "left_anti"), "empty-files")
+    empty = empty.selectExpr("src_file", "0L AS size_bytes", "X'' AS file_text")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_drop_folder(
@@ -58,11 +56,23 @@ def stream_drop_folder(
     return _as_files(reader.load(location), Folder(spark, location).depth())
 
 
+def _from_java_strings(spark: SparkSession, strings) -> DataFrame:
+    """A column ``value``, without fetching what may be millions of strings into Python."""
+    jvm = spark._jvm
+    values = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(strings)
+    dataset = spark._jsparkSession.createDataset(values, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark)
+
+
+def _name_within(uri: str, depth: int) -> str:
+    path = f"url_decode(replace(parse_url({uri}, 'PATH'), '+', '%2B'))"
+    return f"element_at(split({path}, '/', {depth + 2}), -1) AS src_file"
+
+
 def _as_files(scan: DataFrame, depth: int) -> DataFrame:
     # Deriving the name from _metadata lets filters on it skip files without opening them.
-    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
     return scan.selectExpr(
-        f"element_at(split({path}, '/', {depth + 2}), -1) AS src_file",
+        _name_within("_metadata.file_path", depth),
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS arrived_at",
         "length AS size_bytes",
         "content AS file_text",

@@ -1,6 +1,6 @@
 """Run a small extraction function over XML documents, in parallel within and across files.
 
-Spark's own XML reader cannot serve here. It accepts documents with junk after the root, refuses
+Spark's ``from_xml`` cannot serve here. It accepts documents with junk after the root, refuses
 those that declare entities, returns markup as the text of mixed content and does not give element
 order. So tasks hand each document to expat, through Arrow batches.
 
@@ -9,12 +9,9 @@ these pieces are spread over the cluster.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
-from itertools import batched, pairwise
-from statistics import mode
-from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
+from itertools import batched
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,14 +20,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.drop_folder import with_size
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.xml_parsing import MalformedDocument, cut_document, parse_document
 
 PIECE_BYTES_SETTING = "spark.tallyhouse.xml.pieceBytes"
 DEFAULT_PIECE_BYTES = 2 * 1024 * 1024
 
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "BINARY": pa.binary()}
-_PIECE_COLUMNS = {"src_file": "STRING", "piece": "BIGINT", "fault": "STRING"}
-_ROWS_PER_BATCH = 5_000
-_OUTLINED_CHILDREN = 100
 _MIN_TASK_BYTES = 1024 * 1024
 _MAX_TASK_BYTES = 128 * 1024 * 1024
 
@@ -51,44 +46,43 @@ class Extraction:
 
 
 def extract(files: DataFrame, extraction: Extraction) -> DataFrame:
-    """Return ``src_file``, ``piece``, ``fault`` and the extracted columns.
+    """Return ``src_file``, ``fault``, ``piece`` and the extracted columns.
 
     A document that is not well-formed gives a single row, with the parser's message as ``fault``.
     """
     spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
     encoding = "utf-8" if dict(files.dtypes)["file_text"] == "string" else None
+    read_root, whole_roots = extraction.read, extraction.whole_roots
+
+    def read(piece: int, content: bytes) -> Iterator[tuple]:
+        return ((piece, *row) for row in read_root(parse_document(content, encoding)))
+
+    def cut(_: int, content: bytes) -> Iterator[tuple]:
+        return enumerate(cut_document(content, piece_bytes, encoding, whole_roots))
+
     documents = with_size(files).selectExpr(
         "src_file",
-        "0L AS piece",
         "CAST(NULL AS STRING) AS fault",
+        "0L AS piece",
         "CAST(file_text AS BINARY) AS content",
         "size_bytes",
+        f"size_bytes > {piece_bytes} AS is_large",
     )
-    is_large = f"size_bytes > {piece_bytes}"
-    small_bytes, large_bytes, splits = (
-        documents.selectExpr("size_bytes", "spark_partition_id() AS split")
-        .selectExpr(
-            f"coalesce(sum(size_bytes) FILTER (WHERE NOT {is_large}), 0)",
-            f"coalesce(sum(size_bytes) FILTER (WHERE {is_large}), 0)",
-            "approx_count_distinct(split, 0.1)",
-        )
-        .first()
-    )
-    cores = spark.sparkContext.defaultParallelism
+    small_bytes, large_bytes, splits = _weigh(documents)
 
     # XML compresses so well that a few splits can hold much parsing, while other cores stand idle.
-    small = documents.where(f"NOT {is_large}").drop("size_bytes")
+    small = documents.where("NOT is_large")
     if (tasks := min(cores, small_bytes // _MIN_TASK_BYTES)) >= 2 * max(splits, 1):
         small = small.repartition(tasks, "src_file")
-    rows = _read_documents(small, extraction, encoding)
+    rows = _flat_map(small, read, extraction.columns)
     if not large_bytes:
         return rows
 
-    large = documents.where(is_large).drop("size_bytes")
-    pieces = _cut_documents(large, extraction, encoding, piece_bytes)
+    pieces = _flat_map(documents.where("is_large"), cut, {"content": "BINARY"}, rows_per_batch=4)
     pieces = pieces.repartition(max(cores, large_bytes // _MAX_TASK_BYTES), "src_file", "piece")
-    piece_rows = stage(_read_documents(pieces, extraction, encoding), "xml-pieces")
+    piece_rows = stage(_flat_map(pieces, read, extraction.columns), "xml-pieces")
     return rows.unionByName(extraction.stitch(piece_rows), allowMissingColumns=True)
 
 
@@ -102,119 +96,44 @@ def count_across_pieces(rows: DataFrame, counter: str, *within: str) -> DataFram
     return shifted.withColumn(counter, F.col(counter) + F.col("offset")).drop("offset")
 
 
-def text_of(element: Element | None) -> str | None:
-    """All character data inside an element, untrimmed."""
-    if element is None:
-        return None
-    return "".join(element.itertext()) if len(element) else element.text or ""
-
-
-def _read_documents(
-    documents: DataFrame, extraction: Extraction, encoding: str | None
-) -> DataFrame:
-    read, blank = extraction.read, (None,) * len(extraction.columns)
-
-    def read_one(name: str, piece: int, fault: str | None, content: bytes) -> Iterator[tuple]:
-        builder = TreeBuilder()
-        if fault := fault or _parse(content, encoding, builder):
-            yield name, piece, fault, *blank
-        else:
-            origin = (name, piece, None)
-            yield from (origin + row for row in read(builder.close()))
-
-    return _flat_map(documents, read_one, extraction.columns, _ROWS_PER_BATCH)
-
-
-def _cut_documents(
-    documents: DataFrame, extraction: Extraction, encoding: str | None, piece_bytes: int
-) -> DataFrame:
-    whole_roots = extraction.whole_roots
-
-    def cut_one(name: str, piece: int, fault: str | None, content: bytes) -> Iterator[tuple]:
-        root, first_child, record_tag = _outline(content, encoding)
-        head, foot, marker = content[:first_child], f"</{root}>".encode(), f"<{record_tag}".encode()
-        cuts, reach = [first_child], piece_bytes
-        while root not in whole_roots and (cut := content.find(marker, cuts[-1] + reach)) >= 0:
-            # A piece is well-formed only if its cut lies between two children of the root.
-            if _parse(head + content[cuts[-1] : cut] + foot, encoding):
-                reach = (cut - cuts[-1]) * 5 // 4 + 1
-            else:
-                cuts, reach = [*cuts, cut], piece_bytes
-
-        # No cut is made beyond a fault, so the rest holds it. Report its place in the whole file.
-        rest = head + content[cuts[-1] :]
-        if fault := _parse(rest, encoding):
-            yield name, piece, _parse(content, encoding) or fault, None
-            return
-        for piece, (start, stop) in enumerate(pairwise(cuts)):
-            yield name, piece, None, head + content[start:stop] + foot
-        yield name, len(cuts) - 1, None, rest
-
-    return _flat_map(documents, cut_one, {"content": "BINARY"}, rows_per_batch=4)
+def _weigh(documents: DataFrame) -> tuple[int, int, int]:
+    """The bytes in small and in large documents, and about how many splits hold any."""
+    sizes = documents.selectExpr("size_bytes", "is_large", "spark_partition_id() AS split")
+    return sizes.selectExpr(
+        "coalesce(sum(size_bytes) FILTER (WHERE NOT is_large), 0)",
+        "coalesce(sum(size_bytes) FILTER (WHERE is_large), 0)",
+        "approx_count_distinct(split, 0.1)",
+    ).first()
 
 
 def _flat_map(
     documents: DataFrame,
-    expand: Callable[..., Iterator[tuple]],
+    expand: Callable[[int, bytes], Iterator[tuple]],
     columns: dict[str, str],
-    rows_per_batch: int,
+    rows_per_batch: int = 5_000,
 ) -> DataFrame:
-    columns = _PIECE_COLUMNS | columns
+    """Turn each piece and its content into tuples of piece and ``columns``; pass faults on."""
+    blank = (None,) * len(columns)
+    columns = {"src_file": "STRING", "fault": "STRING", "piece": "BIGINT"} | columns
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
 
+    def rows_of(name: str, fault: str | None, piece: int, content: bytes) -> Iterable[tuple]:
+        if fault is None:
+            try:
+                return ((name, None, *row) for row in expand(piece, content))
+            except MalformedDocument as error:
+                fault = str(error)
+        return [(name, fault, piece, *blank)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in batches
             for document in zip(*batch.columns)
-            for row in expand(*(value.as_py() for value in document))
+            for row in rows_of(*(value.as_py() for value in document))
         )
         for chunk in batched(rows, rows_per_batch):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    return documents.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-
-
-def _refuse_outside_entity(name: str, *_) -> None:
-    raise expat.ExpatError(f"entity {name} is defined outside the document")
-
-
-def _parse(content: bytes, encoding: str | None, builder: TreeBuilder | None = None) -> str | None:
-    """Return what is wrong with a document, if anything. No DTD or entity is ever fetched."""
-    parser = expat.ParserCreate(encoding)
-    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = _refuse_outside_entity
-    if builder is not None:
-        parser.buffer_text = parser.specified_attributes = True
-        parser.StartElementHandler = builder.start
-        parser.EndElementHandler = builder.end
-        parser.CharacterDataHandler = builder.data
-    try:
-        parser.Parse(content, True)
-    except expat.ExpatError as error:
-        return str(error)
-    except (LookupError, ValueError) as error:
-        return f"unsupported encoding: {error}"
-    return None
-
-
-def _outline(content: bytes, encoding: str | None) -> tuple[str, int, str]:
-    """The root's tag, the offset of its first child, and the tag that is best to cut before.
-
-    Without any child the offset is the document's end, which leaves nothing to cut.
-    """
-    parser, open_tags, children, step = expat.ParserCreate(encoding), [], [], 4096
-
-    def enter(tag: str, _) -> None:
-        if len(open_tags) == 1:
-            children.append((open_tags[0], parser.CurrentByteIndex, tag))
-        open_tags.append(tag)
-
-    parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: open_tags.pop()
-    with suppress(expat.ExpatError, LookupError, ValueError):
-        for offset in range(0, len(content), step):
-            parser.Parse(content[offset : offset + step])
-            if len(children) >= _OUTLINED_CHILDREN:
-                break
-    if not children:
-        return "", len(content), ""
-    return *children[0][:2], mode(tag for *_, tag in children)
+    inputs = documents.select("src_file", "fault", "piece", "content")
+    return inputs.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract, text_of
+from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract
+from tallyhouse.sources.xml_parsing import text_of
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,13 @@ from tests.support import AS_IF_LARGE, INPUT_TABLES, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Some tests lose shuffle output on purpose, again and again.
+        "spark.stage.maxConsecutiveAttempts": "1000",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

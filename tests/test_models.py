@@ -92,6 +92,14 @@ def test_churn_is_scored_even_if_history_shows_one_outcome(spark, awkward_dir):
     assert scores and all(0.5 < score < 1 for (score,) in scores)
 
 
+def test_customers_who_look_alike_get_the_share_of_them_that_left(spark):
+    visits = [(key, date(2021, 6, 1)) for key in range(40)]
+    visits += [(key, date(2022, 3, 1)) for key in range(10)]
+    sales = [(0, 1, key, 1, day, 1, 1) for key, day in visits]
+    scores = rows(churn.customer_churn(frame(spark, SALES, sales), date(2022, 7, 1)), "churn_score")
+    assert [score for (score,) in scores] == pytest.approx([0.75] * 40, abs=0.01)
+
+
 def purchases(data_dir, in_period):
     bought = defaultdict(set)
     for _, prod_id, cust_id, _, day, qty, _ in stored_rows(data_dir, SALES):

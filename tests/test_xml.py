@@ -6,10 +6,13 @@ The corrupted and hostile documents here are made up for the tests.
 from dataclasses import replace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.operators.feed_audits import load_manifest
 from tallyhouse.sources.drop_folder import read_drop_folder, sales_files
 from tallyhouse.sources.xml_documents import PIECE_BYTES_SETTING, Extraction, extract
+from tallyhouse.sources.xml_parsing import MalformedDocument, cut_document, parse_document, text_of
 from tallyhouse.sources.xml_records import SALE_LAYOUT, scan_records
 from tests.support import document, file_table, rows, sale_xml, write_files
 
@@ -87,3 +90,31 @@ def test_a_large_document_is_parsed_in_small_pieces_and_keeps_its_order(spark, c
     assert rows(scan_records(files).records, "src_pos", "qty") == [
         (n, str(n)) for n in range(1, 5001)
     ]
+
+
+SOUND_PARTS = ["<r/>", "<r>é</r>", "<r><r/>x</r>", "<rr a='>'/>", "<o/>", "text", "&e;", "-->"]
+DECOYS = ["<!-- <r>1</r> <r> -->", "<![CDATA[<r></t>]]>", "<?p <r ?>"]
+DAMAGE = ["<r>", "</r>", "<!--", "&", "</t>", "</t><t>", "<r", "<![CDATA[", "]]>"]
+
+
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@given(
+    parts=st.lists(st.sampled_from(6 * (SOUND_PARTS + DECOYS) + DAMAGE), max_size=25),
+    ending=st.sampled_from(["</t>", "</t >\n<!-- <r/> <r/> </t> -->", "", "</t><r/>"]),
+    piece_bytes=st.integers(1, 40),
+)
+def test_cutting_changes_neither_the_children_nor_the_verdict(parts, ending, piece_bytes):
+    prolog = '<!DOCTYPE t [<!ENTITY e "<r>entity</r>">]><!-- <r> --><t>'
+    content = (prolog + "".join(parts) + ending).encode()
+
+    def children(documents):
+        return [(child.tag, text_of(child)) for text in documents for child in parse_document(text)]
+
+    try:
+        expected = children([content])
+    except MalformedDocument as fault:
+        with pytest.raises(MalformedDocument) as raised:
+            cut_document(content, piece_bytes)
+        assert str(raised.value) == str(fault)
+    else:
+        assert children(cut_document(content, piece_bytes)) == expected
