@@ -109,43 +109,48 @@ def _member_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _each_month(sql: str) -> str:
+    """An array of ``sql`` for the places ``{i}`` = 0 to 11, that is January to December."""
+    return f"array({', '.join(sql.format(i=place) for place in range(12))})"
+
+
 def _extremes(months: DataFrame) -> DataFrame:
     month = "struct(month, total_sold, trend_sold, season_effect, one_off_effect)"
     return months.groupBy("year").agg(
         F.expr(f"max_by({month}, struct(total_sold, -month)) AS peak"),
         F.expr(f"min_by({month}, struct(total_sold, month)) AS low"),
-        F.expr("map_from_entries(collect_list(struct(month, total_sold))) AS all_sold"),
+        F.expr(_each_month("sum(IF(month = {i} + 1, total_sold, 0))")).alias("all_sold"),
         F.expr("sum(total_sold) AS all_in_year"),
     )
 
 
 def _member_effects(members: DataFrame, years: DataFrame) -> DataFrame:
     def outside_extremes(total: str, by_month: str) -> str:
-        in_low = f"IF(low.month = peak.month, 0, coalesce({by_month}[low.month], 0))"
-        return f"{total} - coalesce({by_month}[peak.month], 0) - {in_low}"
+        in_low = f"IF(low.month = peak.month, 0, {by_month}[low.month - 1])"
+        return f"{total} - {by_month}[peak.month - 1] - {in_low}"
 
     usual_share = f"""coalesce(
         try_divide({outside_extremes("in_year", "sold")},
                    {outside_extremes("all_in_year", "all_sold")}),
         try_divide(in_year, all_in_year), 0)"""
-    lifts = """transform(sequence(1, 12), m -> IF(share > 0 AND all_sold[m] > 0,
-        coalesce(sold[m], 0) / all_sold[m] / share - 1, NULL))"""
+    lift = "IF(share > 0 AND all_sold[{i}] > 0, sold[{i}] / all_sold[{i}] / share - 1, NULL)"
+    history = F.collect_list(F.expr(_each_month(lift))).over(Window.partitionBy(*_MEMBER))
     same_month = "sort_array(array_compact(transform(history, lifts -> lifts[swing.month - 1])))"
     return (
         members.repartition(*_MEMBER)
         .groupBy(*_MEMBER, "year")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(month, sold))) AS sold"),
+            F.expr(_each_month("sum(IF(month = {i} + 1, sold, 0))")).alias("sold"),
             F.expr("sum(sold) AS in_year"),
         )
         # One row per calendar year, so always small enough.
         .join(F.broadcast(years), "year")
         .selectExpr("*", f"{usual_share} AS share")
-        .withColumn("history", F.collect_list(F.expr(lifts)).over(Window.partitionBy(*_MEMBER)))
+        .withColumn("history", history)
         .selectExpr("*", "stack(2, 'peak', peak, 'low', low) AS (extreme, swing)")
         .selectExpr(
             "*",
-            "coalesce(sold[swing.month], 0) AS member_sold",
+            "sold[swing.month - 1] AS member_sold",
             "share * (swing.trend_sold + swing.season_effect) AS member_expected",
             f"{same_month} AS same_month",
         )

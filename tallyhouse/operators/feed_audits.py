@@ -29,7 +29,8 @@ def resent_files(files: DataFrame, layout: RecordLayout = SALE_LAYOUT) -> DataFr
     """Files whose records equal, in order, those of a file that arrived earlier.
 
     A file's fingerprint is the exclusive-or of a SHA-256 digest per record and position. That adds
-    up in any order, so a file's records are never gathered in one place.
+    up in any order, so a file's records are never gathered in one place. ``same_text`` is null for
+    files that are too large to be read as one value.
     """
     fields = ", ".join(f"coalesce({name}, '')" for name in [*layout.attributes, *layout.children])
     digest = f"sha2(to_json(array(string(src_pos), {fields})), 256) AS digest"

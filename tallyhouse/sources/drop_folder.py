@@ -1,7 +1,8 @@
 """The drop folder as a table of files: ``src_file``, ``arrived_at`` and ``file_text``.
 
 The rest of the library accepts such a table from anywhere. ``file_text`` may be text that is
-already decoded, or raw bytes, as here, whose encoding the XML declaration names.
+already decoded, or raw bytes, as here, whose encoding the XML declaration names. A file too large
+to be one value has a ``uri`` in place of its text, and is read in byte ranges.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from tallyhouse.sources.tables import stream_options
 SALES_FILE_PATTERN = r"pharmaSalesTxn.*\.xml"
 ROSTER_FILE = "pharmaReps.xml"
 
+WHOLE_FILE_BYTES_SETTING = "spark.tallyhouse.xml.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 256 * 1024 * 1024
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -70,10 +74,13 @@ def _name_within(uri: str, depth: int) -> str:
 
 
 def _as_files(scan: DataFrame, depth: int) -> DataFrame:
-    # Deriving the name from _metadata lets filters on it skip files without opening them.
-    return scan.selectExpr(
+    limit = int(scan.sparkSession.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    # Taking name and size from _metadata lets filters on them skip files without opening them.
+    listed = [
         _name_within("_metadata.file_path", depth),
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS arrived_at",
-        "length AS size_bytes",
-        "content AS file_text",
-    )
+        "_metadata.file_size AS size_bytes",
+    ]
+    whole = scan.selectExpr(*listed, "content AS file_text").where(f"size_bytes <= {limit}")
+    huge = scan.selectExpr(*listed, "_metadata.file_path AS uri").where(f"size_bytes > {limit}")
+    return whole.unionByName(huge, allowMissingColumns=True)

@@ -5,7 +5,7 @@ those that declare entities, returns markup as the text of mixed content and doe
 order. So tasks hand each document to expat, through Arrow batches.
 
 A large document is first cut between its records into smaller, self-contained documents, and
-these pieces are spread over the cluster.
+these pieces are spread over the cluster. The pieces of a huge file are read straight from storage.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator
@@ -21,6 +21,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.drop_folder import with_size
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.xml_parsing import MalformedDocument, cut_document, parse_document
+from tallyhouse.sources.xml_ranges import read_piece
 
 PIECE_BYTES_SETTING = "spark.tallyhouse.xml.pieceBytes"
 DEFAULT_PIECE_BYTES = 2 * 1024 * 1024
@@ -36,7 +37,7 @@ class Extraction:
 
     ``read`` turns a root element into tuples of ``columns``. For a cut document it sees one piece
     at a time, each under its own copy of the root; ``stitch`` then corrects whatever depends on
-    other pieces. A document whose root is among ``whole_roots`` is never cut.
+    other pieces. A document whose root is among ``whole_roots`` is cut only if it is huge.
     """
 
     read: Callable[[Element], Iterable[tuple]]
@@ -56,34 +57,41 @@ def extract(files: DataFrame, extraction: Extraction) -> DataFrame:
     encoding = "utf-8" if dict(files.dtypes)["file_text"] == "string" else None
     read_root, whole_roots = extraction.read, extraction.whole_roots
 
-    def read(piece: int, content: bytes) -> Iterator[tuple]:
+    def read(piece: int, content: bytes) -> Iterable[tuple]:
         return ((piece, *row) for row in read_root(parse_document(content, encoding)))
 
-    def cut(_: int, content: bytes) -> Iterator[tuple]:
+    def cut(_: int, content: bytes) -> Iterable[tuple]:
         return enumerate(cut_document(content, piece_bytes, encoding, whole_roots))
 
-    documents = with_size(files).selectExpr(
-        "src_file",
-        "CAST(NULL AS STRING) AS fault",
-        "0L AS piece",
-        "CAST(file_text AS BINARY) AS content",
-        "size_bytes",
-        f"size_bytes > {piece_bytes} AS is_large",
-    )
-    small_bytes, large_bytes, splits = _weigh(documents)
+    def fetch_and_read(piece: int, uri: str) -> Iterable[tuple]:
+        return read(piece, content) if (content := read_piece(uri, piece, piece_bytes)) else ()
+
+    def spread(pieces: DataFrame, size: int) -> DataFrame:
+        return pieces.repartition(max(cores, size // _MAX_TASK_BYTES), "src_file", "piece")
+
+    documents = _by_size(files, piece_bytes)
+    small_bytes, large_bytes, huge_bytes, splits = _weigh(documents)
 
     # XML compresses so well that a few splits can hold much parsing, while other cores stand idle.
-    small = documents.where("NOT is_large")
+    small = documents.where("is_small")
     if (tasks := min(cores, small_bytes // _MIN_TASK_BYTES)) >= 2 * max(splits, 1):
         small = small.repartition(tasks, "src_file")
     rows = _flat_map(small, read, extraction.columns)
-    if not large_bytes:
-        return rows
 
-    pieces = _flat_map(documents.where("is_large"), cut, {"content": "BINARY"}, rows_per_batch=4)
-    pieces = pieces.repartition(max(cores, large_bytes // _MAX_TASK_BYTES), "src_file", "piece")
-    piece_rows = stage(_flat_map(pieces, read, extraction.columns), "xml-pieces")
-    return rows.unionByName(extraction.stitch(piece_rows), allowMissingColumns=True)
+    if large_bytes:
+        large = documents.where("is_large")
+        pieces = spread(_flat_map(large, cut, {"content": "BINARY"}, rows_per_batch=4), large_bytes)
+        piece_rows = stage(_flat_map(pieces, read, extraction.columns), "xml-pieces")
+        rows = rows.unionByName(extraction.stitch(piece_rows), allowMissingColumns=True)
+
+    if huge_bytes:
+        ranges = F.expr(f"explode(sequence(0L, size_bytes DIV {piece_bytes}))")
+        huge = documents.where("is_huge").withColumn("content", F.col("uri"))
+        pieces = spread(huge.withColumn("piece", ranges), huge_bytes)
+        piece_rows = stage(_flat_map(pieces, fetch_and_read, extraction.columns), "xml-ranges")
+        stitched = extraction.stitch(_all_or_nothing(piece_rows))
+        rows = rows.unionByName(stitched, allowMissingColumns=True)
+    return rows
 
 
 def count_across_pieces(rows: DataFrame, counter: str, *within: str) -> DataFrame:
@@ -96,19 +104,41 @@ def count_across_pieces(rows: DataFrame, counter: str, *within: str) -> DataFram
     return shifted.withColumn(counter, F.col(counter) + F.col("offset")).drop("offset")
 
 
-def _weigh(documents: DataFrame) -> tuple[int, int, int]:
-    """The bytes in small and in large documents, and about how many splits hold any."""
-    sizes = documents.selectExpr("size_bytes", "is_large", "spark_partition_id() AS split")
-    return sizes.selectExpr(
-        "coalesce(sum(size_bytes) FILTER (WHERE NOT is_large), 0)",
-        "coalesce(sum(size_bytes) FILTER (WHERE is_large), 0)",
-        "approx_count_distinct(split, 0.1)",
-    ).first()
+def _by_size(files: DataFrame, piece_bytes: int) -> DataFrame:
+    uri = "uri" if "uri" in files.columns else "NULL"
+    return with_size(files).selectExpr(
+        "* EXCEPT (file_text)",
+        "CAST(NULL AS STRING) AS fault",
+        "0L AS piece",
+        "CAST(file_text AS BINARY) AS content",
+        f"{uri} IS NULL AND size_bytes <= {piece_bytes} AS is_small",
+        f"{uri} IS NULL AND size_bytes > {piece_bytes} AS is_large",
+        f"{uri} IS NOT NULL AS is_huge",
+    )
+
+
+def _weigh(documents: DataFrame) -> tuple[int, int, int, int]:
+    """The bytes in small, large and huge documents, and about how many splits hold any."""
+    totals = [
+        f"coalesce(sum(size_bytes) FILTER (WHERE {kind}), 0)"
+        for kind in ("is_small", "is_large", "is_huge")
+    ]
+    placed = documents.selectExpr("* EXCEPT (content)", "spark_partition_id() AS split")
+    return placed.selectExpr(*totals, "approx_count_distinct(split, 0.1)").first()
+
+
+def _all_or_nothing(piece_rows: DataFrame) -> DataFrame:
+    """Replace all rows of a file by its first fault, if any of its pieces has one."""
+    first_fault = F.expr("min_by(concat(fault, ' in piece ', piece), piece) AS fault")
+    faults = piece_rows.where("fault IS NOT NULL").groupBy("src_file").agg(first_fault)
+    faults = stage(faults, "xml-faults")
+    sound = lookup(piece_rows, faults.select("src_file"), "src_file", "left_anti")
+    return sound.unionByName(faults, allowMissingColumns=True)
 
 
 def _flat_map(
     documents: DataFrame,
-    expand: Callable[[int, bytes], Iterator[tuple]],
+    expand: Callable[..., Iterable[tuple]],
     columns: dict[str, str],
     rows_per_batch: int = 5_000,
 ) -> DataFrame:

@@ -36,7 +36,7 @@ def cut_document(
     content: bytes, piece_bytes: int, encoding: str | None = None, whole_roots: Collection[str] = ()
 ) -> Iterator[bytes]:
     """Share the root's children out among smaller documents, without building any tree."""
-    root, first_child, record_tag = _outline(content, encoding)
+    root, first_child, record_tag = outline(content, encoding)
     head, foot, marker = content[:first_child], f"</{root}>".encode(), f"<{record_tag}".encode()
     cuts, reach = [first_child], piece_bytes
     while root not in whole_roots and (cut := content.find(marker, cuts[-1] + reach)) >= 0:
@@ -78,7 +78,7 @@ def _fault_in(
     return None
 
 
-def _outline(content: bytes, encoding: str | None) -> tuple[str, int, str]:
+def outline(content: bytes, encoding: str | None = None) -> tuple[str, int, str]:
     """The root's tag, the offset of its first child, and the tag that is best to cut before.
 
     Without any child the offset is the document's end, which leaves nothing to cut.

@@ -1,0 +1,60 @@
+"""Read one piece of an XML file that is too large for any task to pass through.
+
+The file is divided into equal byte ranges. A piece begins at the first record of its range and runs
+to where the next piece begins, so neighbours agree on their border without talking to each other.
+
+Whether a tag really starts a record is judged from the bytes that follow it. A wrong guess cannot
+give wrong records: it leaves the piece before it ill-formed, and the file is set aside.
+"""
+
+from xml.parsers import expat
+
+from pyarrow.fs import FileSystem
+
+from tallyhouse.sources.xml_parsing import outline
+
+_MIN_LOOKAHEAD = 256 * 1024
+_ENCLOSURES = ((b"<!--", b"-->"), (b"<![CDATA[", b"]]>"), (b"<?", b"?>"))
+
+
+def read_piece(uri: str, piece: int, piece_bytes: int) -> bytes | None:
+    """The piece as a document of its own, or None if no record begins in its range."""
+    filesystem, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with filesystem.open_input_file(path) as file:
+        size, lookahead = file.size(), max(_MIN_LOOKAHEAD, piece_bytes // 8)
+        opening = file.read_at(lookahead, 0)
+        root, first_child, record_tag = outline(opening)
+        head, marker = opening[:first_child], f"<{record_tag}".encode()
+
+        def start_of(offset: int) -> int | None:
+            if offset <= first_child or offset >= size or not root:
+                return None if offset else first_child
+            at = _first_record(file.read_at(lookahead, offset), head, marker)
+            return offset + at if 0 <= at < piece_bytes else None
+
+        if (start := start_of(piece * piece_bytes)) is None:
+            return None
+        later_starts = map(start_of, range((piece + 1) * piece_bytes, size, piece_bytes))
+        stop = next(filter(None, later_starts), size)
+        foot = f"</{root}>".encode() if stop < size else b""
+        return head + file.read_at(stop - start, start) + foot
+
+
+def _first_record(window: bytes, head: bytes, marker: bytes) -> int:
+    """Find the first marker after which nothing is closed that was opened before it."""
+    at = window.find(marker)
+    while at >= 0 and (stray := _first_stray_end(window[at:], head)) is not None:
+        at = window.find(marker, at + max(stray, 1))
+    return at
+
+
+def _first_stray_end(rest: bytes, head: bytes) -> int | None:
+    for opener, closer in _ENCLOSURES:
+        if (end := rest.find(closer)) >= 0 and rest.find(opener, 0, end) < 0:
+            return end
+    parser = expat.ParserCreate()
+    try:
+        parser.Parse(head + rest)
+    except expat.ExpatError:
+        return parser.ErrorByteIndex - len(head)
+    return None

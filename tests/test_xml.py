@@ -10,11 +10,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.operators.feed_audits import load_manifest
-from tallyhouse.sources.drop_folder import read_drop_folder, sales_files
+from tallyhouse.schemas import SALES
+from tallyhouse.sources.drop_folder import (
+    WHOLE_FILE_BYTES_SETTING,
+    read_drop_folder,
+    sales_files,
+    stream_drop_folder,
+)
 from tallyhouse.sources.xml_documents import PIECE_BYTES_SETTING, Extraction, extract
 from tallyhouse.sources.xml_parsing import MalformedDocument, cut_document, parse_document, text_of
+from tallyhouse.sources.xml_ranges import read_piece
 from tallyhouse.sources.xml_records import SALE_LAYOUT, scan_records
-from tests.support import document, file_table, rows, sale_xml, write_files
+from tallyhouse.streaming.ingest import ingest_files
+from tests import brute_force
+from tests.support import document, file_table, in_order, rows, sale_xml, write_files
 
 
 def test_a_real_folder_is_listed_bytewise_without_subfolders(spark, tmp_path):
@@ -92,6 +101,36 @@ def test_a_large_document_is_parsed_in_small_pieces_and_keeps_its_order(spark, c
     ]
 
 
+@pytest.fixture
+def as_if_huge(configure):
+    """Make files above 400 bytes too large to be read as one value."""
+    configure(
+        {
+            WHOLE_FILE_BYTES_SETTING: "400",
+            "spark.sql.sources.binaryFile.maxLength": "400",
+            PIECE_BYTES_SETTING: "250",
+        }
+    )
+
+
+def test_huge_files_are_read_in_byte_ranges(spark, as_if_huge, awkward_dir, tmp_path):
+    texts = {name: text for name, _, text in brute_force.sales_files(awkward_dir)}
+    texts["pharmaSalesTxn-dtd.xml"] = texts["pharmaSalesTxn-dtd.xml"].encode("iso-8859-1")
+    scan = scan_records(read_drop_folder(spark, write_files(tmp_path / "a b+%", texts))).staged()
+    assert rows(scan.records) == in_order(brute_force.scan_txn_xml(awkward_dir))
+    assert rows(scan.files.drop("fault")) == in_order(brute_force.xml_record_count(awkward_dir))
+
+
+def test_a_stream_takes_huge_files_too(spark, as_if_huge, store, tmp_path):
+    texts = {
+        "pharmaSalesTxn-1.xml": document(sale_xml(qty="1")),
+        "pharmaSalesTxn-2.xml": document(*(sale_xml(qty=str(n)) for n in range(2, 50))),
+    }
+    files = stream_drop_folder(spark, write_files(tmp_path / "drop", texts))
+    ingest_files(files, store).awaitTermination()
+    assert rows(store.read(SALES), "txn_id", "qty") == [(n, n) for n in range(1, 50)]
+
+
 SOUND_PARTS = ["<r/>", "<r>é</r>", "<r><r/>x</r>", "<rr a='>'/>", "<o/>", "text", "&e;", "-->"]
 DECOYS = ["<!-- <r>1</r> <r> -->", "<![CDATA[<r></t>]]>", "<?p <r ?>"]
 DAMAGE = ["<r>", "</r>", "<!--", "&", "</t>", "</t><t>", "<r", "<![CDATA[", "]]>"]
@@ -103,18 +142,28 @@ DAMAGE = ["<r>", "</r>", "<!--", "&", "</t>", "</t><t>", "<r", "<![CDATA[", "]]>
     ending=st.sampled_from(["</t>", "</t >\n<!-- <r/> <r/> </t> -->", "", "</t><r/>"]),
     piece_bytes=st.integers(1, 40),
 )
-def test_cutting_changes_neither_the_children_nor_the_verdict(parts, ending, piece_bytes):
+def test_cutting_changes_neither_children_nor_verdict(tmp_path_factory, parts, ending, piece_bytes):
     prolog = '<!DOCTYPE t [<!ENTITY e "<r>entity</r>">]><!-- <r> --><t>'
     content = (prolog + "".join(parts) + ending).encode()
+    path = tmp_path_factory.getbasetemp() / "random.xml"
+    path.write_bytes(content)
 
     def children(documents):
-        return [(child.tag, text_of(child)) for text in documents for child in parse_document(text)]
-
-    try:
-        expected = children([content])
-    except MalformedDocument as fault:
-        with pytest.raises(MalformedDocument) as raised:
+        try:
+            return [(c.tag, text_of(c)) for text in documents() for c in parse_document(text)]
+        except MalformedDocument:
+            return "malformed"
+
+    def byte_ranges():
+        pieces = range(len(content) // piece_bytes + 1)
+        return filter(None, (read_piece(path.as_uri(), n, piece_bytes) for n in pieces))
+
+    expected = children(lambda: [content])
+    assert children(lambda: cut_document(content, piece_bytes)) == expected
+    assert children(byte_ranges) == expected
+    if expected == "malformed":
+        with pytest.raises(MalformedDocument) as whole:
+            parse_document(content)
+        with pytest.raises(MalformedDocument) as cut:
             cut_document(content, piece_bytes)
-        assert str(raised.value) == str(fault)
-    else:
-        assert children(cut_document(content, piece_bytes)) == expected
+        assert str(cut.value) == str(whole.value)
