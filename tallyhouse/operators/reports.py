@@ -36,10 +36,12 @@ def rank_by_total(member: str, *within: str) -> Column:
 
 
 def quarterly_sales(facts: DataFrame, year: int) -> DataFrame:
+    """One row for each quarter of ``year`` that has sales."""
     return totals_by(facts.where(F.col("year") == year), "quarter")
 
 
 def quarterly_product_sales(facts: DataFrame, year: int, product: str) -> DataFrame:
+    """The quarters of one product; other letter case or spacing names another product."""
     return quarterly_sales(facts.where(F.col("prod_name") == product), year)
 
 
@@ -50,6 +52,7 @@ def best_product(facts: DataFrame, year: int) -> DataFrame:
 
 
 def rep_sales(facts: DataFrame, year: int) -> DataFrame:
+    """One row for each rep who sold in ``year``. Reps who share a name stay apart."""
     return totals_by(facts.where(F.col("year") == year), "rep_id", "first_name", "last_name")
 
 
@@ -80,6 +83,7 @@ def top_reps_global_limit(facts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_reps_per_year(facts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best reps of each year, with a ``rank`` that is never shared."""
     return (
         totals_by(facts, "year", *_REP)
         .withColumn("rank", rank_by_total("rep_id", "year"))

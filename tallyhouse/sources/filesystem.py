@@ -48,12 +48,17 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that lasts until the application ends."""
-        path = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that this application creates, and removes when it ends.
+
+    It is the only place where the library deletes anything.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._child(name), True)

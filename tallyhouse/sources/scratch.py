@@ -15,12 +15,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.filesystem import TemporaryFolder
 from tallyhouse.sources.parquet import write_parquet
 
-_run_folders: dict[tuple[str, str], Folder] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _run_folders_lock = threading.Lock()
-_staged_in_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("staged", default=None)
+_staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -40,12 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _run_folder(spark: SparkSession) -> Folder:
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
     with _run_folders_lock:
         shared = shared_folder(spark)
         run = (spark.sparkContext.applicationId, shared)
         if run not in _run_folders:
-            _run_folders[run] = Folder(spark, Folder(spark, shared).make_temporary("tallyhouse"))
+            _run_folders[run] = TemporaryFolder(spark, shared)
         return _run_folders[run]
 
 
@@ -78,7 +78,7 @@ def scratch_scope() -> Iterator[None]:
 
     For jobs whose results are all stored by then; it keeps long streams from piling up files.
     """
-    staged: list[tuple[Folder, str]] = []
+    staged: list[tuple[TemporaryFolder, str]] = []
     token = _staged_in_scope.set(staged)
     try:
         yield

@@ -2,33 +2,40 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tallyhouse.queries import analysis
 from tallyhouse.queries.shared_sql import DETAILED_SALES
 from tests.support import rows, sql_rows
 
 
-def test_distinct_customers(spark, large_sample_dir):
+@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+def sales_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_customers(spark, sales_dir):
     exact = sql_rows(
-        large_sample_dir,
+        sales_dir,
         f"""WITH {DETAILED_SALES}
         SELECT prod_id, period, count(*), count(DISTINCT cust_id)
         FROM (SELECT *, unnest([year || '-' || quarter, year::TEXT, 'all']) AS period FROM sales)
         GROUP BY ALL""",
     )
-    estimated = rows(analysis.approx_distinct_customers(spark, large_sample_dir))
+    estimated = rows(analysis.approx_distinct_customers(spark, sales_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     errors = [(abs(guess[3] - true[3]), true[3]) for guess, true in zip(estimated, exact)]
     assert all(error <= max(0.15 * true, 5) for error, true in errors)
     assert sum(error <= max(0.05 * true, 2) for error, true in errors) >= 0.95 * len(errors)
 
 
-def test_amount_quantiles(spark, large_sample_dir):
+def test_amount_quantiles(spark, sales_dir):
     exact = sql_rows(
-        large_sample_dir,
+        sales_dir,
         f"""WITH {DETAILED_SALES}
         SELECT year, region, count(*), list(amount ORDER BY amount) FROM sales GROUP BY ALL""",
     )
-    estimated = rows(analysis.approx_amount_quantiles(spark, large_sample_dir))
+    estimated = rows(analysis.approx_amount_quantiles(spark, sales_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (_, _, count, *quantiles), (*_, amounts) in zip(estimated, exact):
         slack = 0.001 * count + 1
@@ -38,13 +45,13 @@ def test_amount_quantiles(spark, large_sample_dir):
             assert first - slack <= share * count <= last + slack
 
 
-def test_heavy_customers(spark, large_sample_dir):
+def test_heavy_customers(spark, sales_dir):
     exact = sql_rows(
-        large_sample_dir,
+        sales_dir,
         """SELECT rep_id, cust_id, (sum(count(*)) OVER (PARTITION BY rep_id))::BIGINT, count(*)
         FROM salestxn GROUP BY rep_id, cust_id""",
     )
-    estimated = rows(analysis.approx_heavy_customers(spark, large_sample_dir))
+    estimated = rows(analysis.approx_heavy_customers(spark, sales_dir))
     found = {row[:3]: row[3] for row in estimated}
     counts = {row[:3]: row[3] for row in exact}
     assert {pair for pair, count in counts.items() if count >= 0.02 * pair[2]} <= found.keys()

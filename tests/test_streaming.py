@@ -1,6 +1,7 @@
 """Streams must end the same however their input is batched and wherever they crash."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,9 @@ from tallyhouse import schemas
 from tallyhouse.queries import streams
 from tallyhouse.sources.drop_folder import stream_drop_folder
 from tallyhouse.sources.store import Batch
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.streaming.ingest import ingest_files
+from tallyhouse.streaming.live_tables import keep_leaderboard
 from tests.support import (
     assert_equals_sql,
     document,
@@ -19,6 +22,7 @@ from tests.support import (
     stored_rows,
     write_files,
     write_parquet,
+    write_tables,
 )
 
 
@@ -65,6 +69,25 @@ def test_shuffled_deliveries_with_crashes_equal_one_batch(
     assert_equals_sql(run(), awkward_dir, getattr(streams, f"{query.__name__.upper()}_SQL"))
 
 
+def test_a_running_leaderboard_follows_each_file_and_a_return_unseats_a_rep(spark, store, tmp_path):
+    source = TableFolder(spark, write_tables(tmp_path / "feed", {schemas.REPS: []}))
+    inbox = Path(source.path(schemas.SALES))
+    inbox.mkdir()
+    sales = source.stream(schemas.SALES, files_per_batch=1)
+    stream = keep_leaderboard(sales, source, store, k=1, every="200 milliseconds")
+    steps = [(100, 5, 100), (200, 9, 200), (200, -6, 100)]
+    try:
+        for txn_id, (rep_id, amount, leader) in enumerate(steps, 1):
+            sale = (txn_id, 1, 1, rep_id, date(2020, 1, 1), 1, amount)
+            write_parquet(tmp_path / "next.parquet", schemas.SALES, [sale])
+            (tmp_path / "next.parquet").rename(inbox / f"{txn_id}.parquet")
+            while store.latest().version < txn_id:
+                stream.processAllAvailable()
+            assert rows(store.read(schemas.LEADERBOARD), "rep_id") == [(leader,)]
+    finally:
+        stream.stop()
+
+
 def test_a_sale_waits_for_its_country_and_keys_never_change(spark, store, tmp_path):
     folder = str(tmp_path / "drop")
 
