@@ -38,7 +38,8 @@ def _feed(args: argparse.Namespace) -> load.Feed:
 
 
 def _database(spark: SparkSession, connection_file: str) -> Database:
-    properties = json.loads(Path(connection_file).read_text())
+    entries = json.loads(Path(connection_file).read_text())
+    properties = {name: str(value) for name, value in entries.items()}
     return Database(spark, properties.pop("url"), properties)
 
 

@@ -7,7 +7,7 @@ throughout, so that a single huge sale, or its reversal, is never mistaken for t
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_region
@@ -109,9 +109,10 @@ def _member_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _each_month(sql: str) -> str:
-    """An array of ``sql`` for the places ``{i}`` = 0 to 11, that is January to December."""
-    return f"array({', '.join(sql.format(i=place) for place in range(12))})"
+def _sum_by_month(column: str) -> Column:
+    """An array of twelve sums, for January to December."""
+    sums = ", ".join(f"sum(IF(month = {month}, {column}, 0))" for month in range(1, 13))
+    return F.expr(f"array({sums})")
 
 
 def _extremes(months: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def _extremes(months: DataFrame) -> DataFrame:
     return months.groupBy("year").agg(
         F.expr(f"max_by({month}, struct(total_sold, -month)) AS peak"),
         F.expr(f"min_by({month}, struct(total_sold, month)) AS low"),
-        F.expr(_each_month("sum(IF(month = {i} + 1, total_sold, 0))")).alias("all_sold"),
+        _sum_by_month("total_sold").alias("all_sold"),
         F.expr("sum(total_sold) AS all_in_year"),
     )
 
@@ -133,16 +134,15 @@ def _member_effects(members: DataFrame, years: DataFrame) -> DataFrame:
         try_divide({outside_extremes("in_year", "sold")},
                    {outside_extremes("all_in_year", "all_sold")}),
         try_divide(in_year, all_in_year), 0)"""
-    lift = "IF(share > 0 AND all_sold[{i}] > 0, sold[{i}] / all_sold[{i}] / share - 1, NULL)"
-    history = F.collect_list(F.expr(_each_month(lift))).over(Window.partitionBy(*_MEMBER))
-    same_month = "sort_array(array_compact(transform(history, lifts -> lifts[swing.month - 1])))"
+    all_years = Window.partitionBy(*_MEMBER)
+    history = F.collect_list(F.struct("share", "sold", "all_sold")).over(all_years)
+    usual = "y.share * y.all_sold[swing.month - 1]"
+    lift = f"IF(y.share > 0 AND {usual} > 0, y.sold[swing.month - 1] / ({usual}) - 1, NULL)"
+    same_month = f"sort_array(array_compact(transform(history, y -> {lift})))"
     return (
         members.repartition(*_MEMBER)
         .groupBy(*_MEMBER, "year")
-        .agg(
-            F.expr(_each_month("sum(IF(month = {i} + 1, sold, 0))")).alias("sold"),
-            F.expr("sum(sold) AS in_year"),
-        )
+        .agg(_sum_by_month("sold").alias("sold"), F.sum("sold").alias("in_year"))
         # One row per calendar year, so always small enough.
         .join(F.broadcast(years), "year")
         .selectExpr("*", f"{usual_share} AS share")

@@ -228,8 +228,13 @@ FROM sales GROUP BY year, month
 """
 
 
-def preview_facts(spark: SparkSession, data_dir: str, rows_each: int = 10) -> DataFrame:
-    """Show a few rows of each fact table."""
-    source = TableFolder(spark, data_dir)
-    tables = [warehouse.compute_facts(source, table) for table in warehouse.FACT_TABLES]
+def preview_facts(
+    spark: SparkSession, data_dir: str, rows_each: int = 10, output: str | None = None
+) -> DataFrame:
+    """Show a few rows of each fact table, as stored at ``output`` or else as it would be built."""
+    source, store = TableFolder(spark, data_dir), open_store(spark, output)
+    tables = [
+        store.read(table) if store.has(table) else warehouse.compute_facts(source, table)
+        for table in warehouse.FACT_TABLES
+    ]
     return facts.preview(*tables, rows_each)

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tallyhouse.session import build_session
@@ -8,6 +9,15 @@ from tallyhouse.sources.store import TableStore
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_LARGE, INPUT_TABLES, write_tables
 
+hypothesis.settings.register_profile(
+    "repeatable",
+    derandomize=True,
+    database=None,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -153,6 +153,15 @@ def test_the_report_can_be_written_from_a_published_database(spark, loaded, stor
         assert rows(store.read(table)) == rows(loaded.read(table))
 
 
+def test_the_warehouse_can_be_built_from_a_source_database(spark, loaded, store):
+    database = embedded_database(spark)
+    database.replace({table: loaded.read(table) for table in (*SALES_TABLES, schemas.REPS)})
+    warehouse.refresh_facts(database, store, [schemas.PRODUCT_FACTS])
+    warehouse.refresh_touched_years(database, store, schemas.REP_FACTS)
+    for table in warehouse.FACT_TABLES:
+        assert rows(store.read(table)) == rows(loaded.read(table))
+
+
 def test_a_mistyped_source_does_not_empty_the_warehouse(spark, loaded, tmp_path):
     with pytest.raises(SystemExit, match="no tables"):
         main(["warehouse", str(tmp_path / "typo"), loaded.location], spark)

@@ -82,7 +82,7 @@ def test_known_texts(spark, configure, ansi, parse, expected):
         (parse_us_date, brute_force.to_date, DATE_LIKE),
     ],
 )
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@settings(max_examples=5)
 @given(data=st.data())
 def test_random_texts_parse_as_exact_arithmetic_does(spark, parse, exact, shape, data):
     texts = data.draw(st.lists(st.from_regex(shape, fullmatch=True), min_size=40, max_size=40))

@@ -115,6 +115,12 @@ def test_preview_shows_ten_true_rows_of_each_fact_table(spark, data_dir):
     assert Counter(shown) <= Counter(sql_rows(data_dir, warehouse.PUBLISH_FACTS_TO_DATABASE_SQL))
 
 
+def test_preview_shows_all_of_a_stored_table_that_is_short(spark, awkward_dir, empty_dir, store):
+    stored = warehouse.build_rep_facts(spark, awkward_dir, store.location)
+    shown = warehouse.preview_facts(spark, empty_dir, 10_000, store.location)
+    assert rows(shown, *stored.columns) == rows(stored)
+
+
 def test_monthly_sales_come_in_time_order(spark, data_dir):
     months = [row.month_start for row in reports.monthly_sales(spark, data_dir).collect()]
     assert months == sorted(months)

@@ -114,3 +114,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_gets_a_folder_only_if_it_names_none():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert (shared_folder(named), chosen) == ("hdfs:///shared", [None])
+    unnamed = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(unnamed) == shared_folder(unnamed) == chosen[1]

@@ -136,7 +136,7 @@ DECOYS = ["<!-- <r>1</r> <r> -->", "<![CDATA[<r></t>]]>", "<?p <r ?>"]
 DAMAGE = ["<r>", "</r>", "<!--", "&", "</t>", "</t><t>", "<r", "<![CDATA[", "]]>"]
 
 
-@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@settings(max_examples=1500)
 @given(
     parts=st.lists(st.sampled_from(6 * (SOUND_PARTS + DECOYS) + DAMAGE), max_size=25),
     ending=st.sampled_from(["</t>", "</t >\n<!-- <r/> <r/> </t> -->", "", "</t><r/>"]),
