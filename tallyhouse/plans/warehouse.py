@@ -62,6 +62,7 @@ def refresh_touched_years(source: TableSource, target: TableStore, table: Table)
 
     New sales are known by their rising keys, so a run that was missed or died is made up for by
     the next. The first call builds every year; the files of untouched years stay as they are.
+    A full load gives out the keys anew, so follow that with ``refresh_facts`` instead.
     """
     batch, sales = target.begin(), source.read(SALES)
     built_through = target.latest().marks.get(table.name)
