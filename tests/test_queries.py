@@ -10,8 +10,18 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.queries import reports, streams, warehouse
 from tallyhouse.queries.catalog import named_queries
+from tallyhouse.schemas import TXN_FILES
 from tests import brute_force
-from tests.support import AS_IF_LARGE, assert_equals_sql, in_order, plan_of, rows, sql_rows
+from tests.support import (
+    AS_IF_LARGE,
+    assert_equals_sql,
+    in_order,
+    plan_of,
+    rows,
+    sql_rows,
+    stored_rows,
+    write_parquet,
+)
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -92,12 +102,15 @@ def test_no_plan_has_a_cross_join_a_row_wise_udf_or_a_window_over_everything(pla
     assert [plan for plan in plans if unscalable.search(plan)] == []
 
 
-def test_ingested_sales_are_the_valid_records_of_customers_with_a_country(spark, data_dir):
+def test_ingest_loads_the_valid_records_of_customers_with_a_country(spark, data_dir, tmp_path):
     valid = [
         (name, *sale) for name, sales in brute_force.valid_sales(data_dir).items() for sale in sales
     ]
     placed = {cust for *_, cust, country in valid if country}
-    result = streams.ingest_arriving_files(spark, data_dir).toArrow()
+    files, feed = stored_rows(data_dir, TXN_FILES), tmp_path / "feed"
+    for half in (1, 0):
+        write_parquet(feed / "txn_files.parquet" / f"{half}.parquet", TXN_FILES, files[half::2])
+        result = streams.ingest_arriving_files(spark, str(feed), str(tmp_path / "store")).toArrow()
 
     identities = {"txn_id": ["src_file", "src_pos"], "prod_id": ["prod"], "cust_id": ["cust"]}
     assert rows(result.drop_columns(list(identities))) == in_order(
