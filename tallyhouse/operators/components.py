@@ -39,12 +39,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes are smaller, so following the merges backwards keeps the joined side small.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        followed = lookup(earlier, labels.toDF("component", "later"), "component")
-        followed = followed.selectExpr("node", "coalesce(later, component) AS component")
-        labels = stage(followed, "labels")
+        labels = stage(_follow(earlier, labels), "labels")
     return labels
 
 
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    followed = lookup(earlier, later.toDF("component", "later"), "component")
+    return followed.selectExpr("node", "coalesce(later, component) AS component")
+
+
 def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     """The hash is one-to-one on 64-bit keys, so no choice ties."""
     return (
@@ -68,6 +71,32 @@ def _lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": nodes, "target": nodes[roots], "target_hash": hashes[roots]})
 
 
+class Classes:
+    """Connected components that grow as edges are added. A node without edges is its own class."""
+
+    def __init__(self) -> None:
+        self._labels: DataFrame | None = None
+
+    def label(self, rows: DataFrame, node: str = "node", name: str = "class") -> DataFrame:
+        """Add the column ``name``: one node that stands for the class of each row's ``node``."""
+        if self._labels is None:
+            return rows.withColumn(name, F.col(node))
+        labelled = lookup(rows, self._labels.toDF(node, name), node)
+        return labelled.withColumn(name, F.coalesce(name, node))
+
+    def link(self, edges: DataFrame) -> None:
+        """Merge the classes at the ends of ``edges`` (``a``, ``b``)."""
+        if self._labels is None:
+            self._labels = connected_components(edges)
+            return
+        edges, seen = stage_and_measure(edges, "new-edges", some_node="max(a)")
+        if seen["some_node"] is not None:
+            ends = self.label(self.label(edges, "a", "class_a"), "b", "class_b")
+            merges = connected_components(ends.selectExpr("class_a AS a", "class_b AS b"))
+            newcomers = merges.join(self._labels, "node", "left_anti")
+            self._labels = stage(_follow(self._labels, merges).unionByName(newcomers), "labels")
+
+
 def with_groups(
     members: DataFrame, key: str, node: str, edges: DataFrame, *details: str
 ) -> DataFrame:

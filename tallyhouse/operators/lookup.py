@@ -1,5 +1,7 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,9 @@ from tallyhouse.sources.scratch import stage
 
 # The sample only decides which keys are salted; every row is joined either way.
 _SAMPLE_FRACTION = 0.02
-_SALTED_KEYS = 100
+# A key is salted if it alone would fill this share of a partition, and was seen this often.
+_HOT_SHARE = 0.25
+_HOT_SIGHTINGS = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -42,23 +46,38 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which holds each key once; ``how`` may not be a right join.
 
-    Members that pass the size check are broadcast. Otherwise both sides are shuffled, and the
-    rows of the most frequent keys are scattered over all partitions, each of which gets a copy of
-    those members; lesser skew is left to adaptive execution. Frequent keys are looked for in
+    Members that pass the size check are broadcast. Otherwise both sides are shuffled, and the rows
+    of every key that could crowd a partition are scattered over as many salts as its share of the
+    rows calls for; each salt gets a copy of that member. The shares are estimated from
     ``keys_like``, if that is cheaper to read than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), keys, how)
 
+    salts = _salts_by_key_hash(keys_like or rows, keys)
+    if not salts:
+        return rows.join(members, keys, how)
     key_hash = F.xxhash64(*keys)
-    sample = (keys_like or rows).select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    frequent = sample.groupBy("key").count().orderBy(F.desc("count"), "key").take(_SALTED_KEYS)
-    is_hot = key_hash.isin([row.key for row in frequent])
-
-    # Several salts per partition, since salts are themselves hashed to partitions.
-    salts = max(256, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salt_count = F.when(is_hot, salts).otherwise(1)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salt_count))
+    counts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    salt_count = F.when(key_hash.isin(list(salts)), counts[key_hash]).otherwise(1)
+    # Salts follow from a row's values, so that a recomputed task scatters its rows as before.
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salt_count))
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """At most ``1 / _HOT_SHARE`` keys for each partition can be hot, which bounds the result."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = int(partitions / _HOT_SHARE)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    counted = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most + 1)
+    if not counted:
+        return {}
+    (_, total), *frequent = counted
+    per_salt = total / most
+    least = max(per_salt, _HOT_SIGHTINGS)
+    # Twice as many salts as needed, since salts are themselves hashed to partitions.
+    return {key: math.ceil(2 * seen / per_salt) for key, seen in frequent if seen >= least}

@@ -1,10 +1,17 @@
 """Small file operations on any storage that the session's Hadoop configuration reaches."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    name: str
+    size: int
+
+
 class Folder:
     """A folder on HDFS, an object store or a mounted disk."""
 
@@ -30,6 +37,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def files(self) -> Iterator[File]:
+        for status in self._fs.listStatus(self._path):
+            if status.isFile():
+                yield File(status.getPath().getName(), status.getLen())
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -39,14 +55,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content at once. It must not exist yet."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.location}/{name}")
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):
