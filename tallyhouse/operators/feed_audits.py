@@ -8,7 +8,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.records import drop_repeats, judge_records, valid_records
 from tallyhouse.schemas import RECORD_KEY
-from tallyhouse.sources.drop_folder import SALES_FILE_PATTERN, sales_files, with_size
+from tallyhouse.sources.drop_folder import SALES_FILE_PATTERN, sales_files, text_digests, with_size
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.xml_records import SALE_LAYOUT, RecordLayout, scan_records
 
@@ -29,8 +29,7 @@ def resent_files(files: DataFrame, layout: RecordLayout = SALE_LAYOUT) -> DataFr
     """Files whose records equal, in order, those of a file that arrived earlier.
 
     A file's fingerprint is the exclusive-or of a SHA-256 digest per record and position. That adds
-    up in any order, so a file's records are never gathered in one place. ``same_text`` is null for
-    files that are too large to be read as one value.
+    up in any order, so a file's records are never gathered in one place.
     """
     fields = ", ".join(f"coalesce({name}, '')" for name in [*layout.attributes, *layout.children])
     digest = f"sha2(to_json(array(string(src_pos), {fields})), 256) AS digest"
@@ -41,8 +40,7 @@ def resent_files(files: DataFrame, layout: RecordLayout = SALE_LAYOUT) -> DataFr
         .groupBy("src_file")
         .agg(F.expr("count(*) AS record_count"), F.expr(f"array({', '.join(words)}) AS content"))
     )
-    deliveries = files.selectExpr("src_file", "arrived_at", "sha2(file_text, 256) AS text_digest")
-    described = stage(contents.join(deliveries, "src_file"), "file-fingerprints")
+    described = stage(contents.join(text_digests(files), "src_file"), "file-fingerprints")
 
     originals = (
         described.groupBy("content", "record_count")

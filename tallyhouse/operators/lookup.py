@@ -1,8 +1,11 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
 import math
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +17,24 @@ _SAMPLE_FRACTION = 0.02
 # A key is salted if it alone would fill this share of a partition, and was seen this often.
 _HOT_SHARE = 0.25
 _HOT_SIGHTINGS = 4
+_PUSHED_KEYS = 500
+
+
+def planned_size(table: DataFrame) -> int:
+    """The planner's estimate in bytes; for a stored or staged table, the size of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= max(limit, 0)
+    return planned_size(table) <= max(limit, 0)
 
 
 def narrowed(members: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Cut a large table down to the keys of a small batch, by a scan instead of a shuffle.
 
+    A few keys go to the scan itself, which then skips most of a table that is sorted by them.
     ``members`` is returned as it is if it is small already, or if ``rows`` has too many keys.
     """
     if fits_broadcast(members):
@@ -33,6 +42,10 @@ def narrowed(members: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     keys = stage(rows.select(key).distinct(), "batch-keys")
     if not fits_broadcast(keys):
         return members
+    if len(few := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
+        # Parquet tests short lists value by value, but long ones only by their range.
+        lists = (F.col(key).isin([row[0] for row in some]) for some in batched(few, 10))
+        return stage(members.where(reduce(operator.or_, lists, F.lit(False))), "batch-members")
     wanted = members.join(F.broadcast(keys), key, "left_semi").selectExpr(*members.columns)
     return stage(wanted, "batch-members")
 

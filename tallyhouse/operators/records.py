@@ -7,6 +7,7 @@ from tallyhouse.functions.parsing import parse_key, parse_measure, parse_us_date
 from tallyhouse.schemas import RECORD_KEY
 
 LACKS_COUNTRY = "coalesce(country, '') = ''"
+UNRESOLVED_ENTITY = "unresolved entity in "
 
 _NAMES = ("cust", "prod")
 _PARSERS = {
@@ -40,13 +41,17 @@ def judge_records(records: DataFrame, at_risk: str = "false") -> DataFrame:
 
     ``received`` keeps the text of the parsed fields for the quarantine. To save space it does so
     only for invalid records, and for those that the SQL condition ``at_risk`` says may fail later.
+    A field that the column ``unresolved`` names lacks part of its text, which is a fault too.
     """
-    faults = ", ".join(_fault(name, suffix=f" {name}") for name in _REQUIRED)
+    valid, faults = _IS_VALID, [_fault(name, suffix=f" {name}") for name in _REQUIRED]
+    if "unresolved" in records.columns:
+        valid += " AND unresolved IS NULL"
+        faults.append(f"concat('{UNRESOLVED_ENTITY}', unresolved)")
     texts = records.selectExpr("*", f"struct({', '.join(_PARSERS)}) AS received")
     return parse_fields(texts).selectExpr(
         "* EXCEPT (received)",
-        f"IF({_IS_VALID} AND NOT ({at_risk}), NULL, received) AS received",
-        f"IF({_IS_VALID}, NULL, concat_ws(', ', {faults})) AS reason",
+        f"IF({valid} AND NOT ({at_risk}), NULL, received) AS received",
+        f"IF({valid}, NULL, concat_ws(', ', {', '.join(faults)})) AS reason",
     )
 
 
@@ -56,8 +61,12 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The records with a ``reason``, as the text they came in, ready to be mended and sent anew."""
-    faulty = judged.where("reason IS NOT NULL")
-    return faulty.selectExpr(*RECORD_KEY, *_NAMES, "country", "received.*", "reason")
+    faulty = as_received(judged.where("reason IS NOT NULL"))
+    return faulty.select(*RECORD_KEY, *_REQUIRED, "country", "reason")
+
+
+def as_received(judged: DataFrame) -> DataFrame:
+    return judged.selectExpr(f"* EXCEPT ({', '.join(_PARSERS)}, received)", "received.*")
 
 
 def valid_records(records: DataFrame, *columns: str) -> DataFrame:

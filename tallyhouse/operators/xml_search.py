@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract
-from tallyhouse.sources.xml_parsing import text_of
+from tallyhouse.sources.xml_parsing import UNRESOLVED, text_of
 
 
 def descendant_texts(files: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -104,6 +104,7 @@ def _count_paths(root: Element) -> Iterator[tuple]:
         path, depth, elements, most = pending.pop()
         yield path, depth, len(elements), most
         attributes = Counter(name for element in elements for name in element.keys())
+        del attributes[UNRESOLVED]
         yield from ((f"{path}/@{name}", depth, total, 1) for name, total in attributes.items())
 
         children: dict[str, list[Element]] = {}

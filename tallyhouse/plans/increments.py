@@ -1,6 +1,7 @@
 """Fold batches of staged text records into the normalized tables.
 
-A file's records are loaded together and only once, so the same batch again adds nothing.
+A record is known by its file and position and is taken only once. So the same batch again adds
+nothing, while the records of one file may come in any number of batches.
 """
 
 from functools import reduce
@@ -9,17 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions
-from tallyhouse.operators.lookup import narrowed
+from tallyhouse.operators.feed_audits import file_verdicts
+from tallyhouse.operators.lookup import lookup, narrowed
 from tallyhouse.operators.records import (
     LACKS_COUNTRY,
     accepted,
+    as_received,
     drop_repeats,
     judge_records,
     rejected,
 )
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans.normalize import add_records, number_sales, unlogged, write_sales
-from tallyhouse.schemas import CUSTOMERS, PRODUCTS, RECORD_KEY, REJECTED_RECORDS, SALES
+from tallyhouse.plans.normalize import (
+    add_records,
+    number_sales,
+    unlogged,
+    unseen_records,
+    write_sales,
+)
+from tallyhouse.schemas import (
+    CUSTOMERS,
+    PRODUCTS,
+    RECORD_KEY,
+    REFUSED_FILES,
+    REFUSED_RECORDS,
+    REJECTED_RECORDS,
+    SALES,
+    TXN_RECORDS,
+)
 from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.store import Batch, TableStore
 
@@ -28,9 +46,45 @@ from tallyhouse.sources.store import Batch, TableStore
 def load_increment(records: DataFrame, store: TableStore) -> DataFrame:
     """Add the records' new products, customers and sales; return the sales that were added."""
     batch = store.begin()
+    added = add_increment(batch, records)
+    batch.commit()
+    return added
+
+
+def add_increment(batch: Batch, records: DataFrame) -> DataFrame:
     judged = judge_records(_new_records(batch, records), at_risk=LACKS_COUNTRY)
     judged = stage(judged, "judged-records")
-    added = add_records(batch, judged, _files_of(judged))
+    return add_records(batch, judged, _files_of(judged))
+
+
+@scratch_scope()
+def load_accepted_files(records: DataFrame, store: TableStore) -> DataFrame:
+    """Load each file of ``records`` whole or not at all; return the sales that were added.
+
+    A file is refused for an invalid record, or for a new customer that it gives no country. It
+    then uses no key, and stays in ``refused_files`` and ``refused_records`` until it is offered
+    again. Files that load are entered in ``load_log``, and are skipped from then on.
+    """
+    batch = store.begin()
+    offered = stage(unlogged(batch, drop_repeats(_fields_of(records))), "offered-records")
+    reason = """concat_ws(', ', concat('invalid records: ', nullif(invalid_count, 0)),
+        concat('customers without country: ', nullif(countryless_count, 0))) AS reason"""
+    verdicts = file_verdicts(offered, narrowed(batch.read(CUSTOMERS), offered, "cust"))
+    verdicts = stage(verdicts.selectExpr("*", reason), "file-verdicts")
+    refused = verdicts.where("NOT accepted")
+    reasons = refused.selectExpr("src_file", "reason AS file_reason")
+
+    def load() -> DataFrame:
+        judged = stage(judge_records(lookup(offered, reasons, "src_file", "left_anti")), "accepted")
+        return add_records(batch, judged, _files_of(judged))
+
+    def set_aside() -> None:
+        judged = judge_records(lookup(offered, reasons, "src_file", "inner"), at_risk="true")
+        for table, rows in {REFUSED_FILES: refused, REFUSED_RECORDS: as_received(judged)}.items():
+            others = lookup(batch.read(table), verdicts.select("src_file"), "src_file", "left_anti")
+            batch.replace(table, others.unionByName(table.conform(rows)))
+
+    added, _ = in_parallel(store.spark, load, set_aside)
     batch.commit()
     return added
 
@@ -64,7 +118,8 @@ def load_known_sales(records: DataFrame, store: TableStore) -> DataFrame:
     """Like ``load_increment``, but leave products and customers as they are.
 
     Sales of names that are not stored are held back in ``rejected_records``. Returns every valid
-    record with the keys found for it; ``txn_id`` is null for those held back.
+    record with the keys found for it; ``txn_id`` is null for those held back. That result reads
+    staged tables, so a caller who does not need it should open a ``scratch_scope``.
     """
     batch = store.begin()
     members = batch.read(PRODUCTS), narrowed(batch.read(CUSTOMERS), records, "cust")
@@ -92,7 +147,11 @@ def load_known_sales(records: DataFrame, store: TableStore) -> DataFrame:
 
 
 def _new_records(batch: Batch, records: DataFrame) -> DataFrame:
-    return unlogged(batch, drop_repeats(records.drop("arrived_at")))
+    return drop_repeats(unseen_records(batch, _fields_of(records)))
+
+
+def _fields_of(records: DataFrame) -> DataFrame:
+    return records.select(*(name for name in TXN_RECORDS.columns if name != "arrived_at"))
 
 
 def _files_of(records: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A repeat may come months late, so nothing can be forgotten. The ledger stays small by keeping one
 bit per record: a row holds 64 consecutive positions of a file. It is written in the same batch as
-the table it guards, so the two always agree.
+the table it guards, so the two always agree. A batch reads only the part about its own files.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import key_bitmaps
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, narrowed
 from tallyhouse.operators.records import drop_repeats
 from tallyhouse.schemas import Table
 from tallyhouse.sources.scratch import stage
@@ -18,15 +18,26 @@ from tallyhouse.sources.store import Batch
 _RANGE = ["src_file", "key_range"]
 
 
+def ledger_of(table: Table) -> Table:
+    schema = "src_file STRING, key_range BIGINT, bitmap BIGINT"
+    return Table(f"{table.name}_ledger", schema, found_by="src_file")
+
+
+def enter(batch: Batch, table: Table, records: DataFrame) -> DataFrame:
+    """Note that ``table`` has taken in ``records``, and return the new entries of its ledger."""
+    entries = key_bitmaps(records, "src_pos", "src_file").sortWithinPartitions("src_file")
+    return batch.append(ledger_of(table), entries)
+
+
 def first_deliveries(batch: Batch, table: Table, records: DataFrame) -> DataFrame:
     """Enter ``records`` in the ledger of ``table``, and return those that are new to it, once."""
-    ledger = Table(f"{table.name}_ledger", "src_file STRING, key_range BIGINT, bitmap BIGINT")
-    history = batch.read(ledger) if batch.store.has(ledger) else None
-    entries = batch.append(ledger, key_bitmaps(records, "src_pos", "src_file"))
+    history = batch.read(ledger_of(table)) if batch.store.has(ledger_of(table)) else None
+    entries = enter(batch, table, records)
     if history is None:
         return drop_repeats(records)
 
     # Only the ranges that this batch touches are taken from the history; usually there are few.
+    history = narrowed(history, entries, "src_file")
     touched = lookup(history, entries.select(*_RANGE), _RANGE, "left_semi")
     seen = stage(touched.groupBy(*_RANGE).agg(F.expr("bit_or(bitmap) AS bitmap")), "seen-records")
     ranged = drop_repeats(records).selectExpr("*", "shiftright(src_pos, 6) AS key_range")

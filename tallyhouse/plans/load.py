@@ -11,14 +11,14 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.parallel import in_parallel
 from tallyhouse.plans.members import read_roster, write_reps
-from tallyhouse.plans.normalize import add_files
+from tallyhouse.plans.normalize import add_files, unlogged
 from tallyhouse.sources.drop_folder import (
     ROSTER_FILE,
     SALES_FILE_PATTERN,
     read_drop_folder,
     sales_files,
 )
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.xml_records import REP_LAYOUT, SALE_LAYOUT, RecordLayout
 
@@ -33,6 +33,9 @@ _APPENDED_TABLES = (
     schemas.REJECTED_FILES,
     schemas.REJECTED_RECORDS,
     schemas.WAITING_RECORDS,
+    schemas.UNLOADED_FILES,
+    schemas.UNLOADED_SALES,
+    schemas.MERGED_CUSTOMERS,
 )
 
 
@@ -93,18 +96,26 @@ def load_new_files(
     as an unbroken run. The same holds if ``should_stop``, which is asked halfway through each
     batch, ends the load with ``LoadStopped``.
     """
-    files = sales_files(files, feed.pattern)
-    pending = files.select("src_file").join(store.read(schemas.LOAD_LOG), "src_file", "left_anti")
-    bounds = (
-        number_rows(pending, ["src_file"], "place")
-        .groupBy(F.expr(f"(place - 1) DIV {int(files_per_batch)}"))
-        .agg(F.min("src_file"), F.max("src_file"))
-        .collect()
-    )
-    for _, first_name, last_name in sorted(bounds):
-        chosen = files.where(F.col("src_file").between(first_name, last_name))
+    batches = _pending_batches(sales_files(files, feed.pattern), store, int(files_per_batch))
+    for chosen in batches:
         with scratch_scope():
             batch = store.begin()
             add_files(batch, chosen, feed.layout, should_stop=should_stop)
             batch.commit()
-    return len(bounds)
+    return len(batches)
+
+
+def _pending_batches(files: DataFrame, store: TableStore, size: int) -> list[DataFrame]:
+    """Divide the unlogged files by name, so that each batch reads only its own texts.
+
+    A real folder skips files by their names. A table cannot, so its texts are copied out once.
+    """
+    pending = files.select("src_file").join(store.read(schemas.LOAD_LOG), "src_file", "left_anti")
+    leading = number_rows(pending, ["src_file"], "place").where(f"(place - 1) % {size} = 0")
+    firsts, name = sorted(row.src_file for row in leading.collect()), F.col("src_file")
+    if len(firsts) < 2 or "size_bytes" in files.columns:
+        before_next = [*(name < first for first in firsts[1:]), F.lit(True)]
+        return [files.where((name >= first) & before) for first, before in zip(firsts, before_next)]
+    number = F.size(F.filter(F.lit(firsts[1:]), lambda first: first <= name))
+    dealt = stage(unlogged(store.begin(), files).withColumn("batch", number), "pending", "batch")
+    return [dealt.where(F.col("batch") == n).drop("batch") for n in range(len(firsts))]

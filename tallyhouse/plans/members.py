@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.records import accepted
+from tallyhouse.operators.records import UNRESOLVED_ENTITY, accepted
 from tallyhouse.operators.roster import judge_roster, merge_roster
 from tallyhouse.parallel import in_parallel
 from tallyhouse.schemas import (
@@ -34,11 +34,17 @@ def read_roster(
     files: DataFrame, name: str = ROSTER_FILE, layout: RecordLayout = REP_LAYOUT
 ) -> DataFrame:
     """The roster's judged entries, plus a row with a ``reason`` if the file itself is faulty."""
-    scan = scan_roster(files, name, layout).staged()
+    scan = scan_roster(files, name, layout)
     file_faults = scan.faulty_files.selectExpr(
         "src_file", "concat_ws(': ', status, fault) AS reason"
     )
-    return judge_roster(scan.records).unionByName(file_faults, allowMissingColumns=True)
+    entries = scan.entries.drop("tag")
+    torn = entries.where("unresolved IS NOT NULL")
+    torn = torn.withColumn("reason", F.concat(F.lit(UNRESOLVED_ENTITY), "unresolved"))
+    judged = judge_roster(entries.where("unresolved IS NULL"))
+    for faulty in (torn, file_faults):
+        judged = judged.unionByName(faulty, allowMissingColumns=True)
+    return judged.drop("unresolved")
 
 
 def write_reps(batch: Batch, roster: DataFrame, reps: DataFrame | None = None) -> None:
@@ -60,9 +66,14 @@ def replace_reps(roster: DataFrame, store: TableStore) -> None:
 def upsert_reps(roster: DataFrame, store: TableStore) -> DataFrame:
     """Merge a roster from ``read_roster`` into the reps; return them with each ``outcome``."""
     batch = store.begin()
+    merged = merge_reps(batch, roster)
+    batch.commit()
+    return merged
+
+
+def merge_reps(batch: Batch, roster: DataFrame) -> DataFrame:
     merged = stage(merge_roster(batch.read(REPS), accepted(roster)), "merged-reps")
     write_reps(batch, roster, merged)
-    batch.commit()
     return merged
 
 

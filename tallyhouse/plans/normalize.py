@@ -2,12 +2,12 @@
 
 Keys are given in order of first appearance, by file name and then position, and never change.
 Every record ends up either in ``salestxn``, traceable through ``sale_sources``, or in
-``rejected_records`` with a reason. Every file ends up in ``load_log``, which is what keeps it
-from being loaded twice.
+``rejected_records`` with a reason. Every file ends up in ``load_log``, with all that has loaded
+from it so far. These tables are what keeps a file or a record from being loaded twice.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,14 @@ from tallyhouse.plans.members import append_members
 from tallyhouse.schemas import CUSTOMERS, LOAD_LOG, PRODUCTS, RECORD_KEY, SALES
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import Batch
-from tallyhouse.sources.xml_records import RecordLayout, RecordScan, scan_records
+from tallyhouse.sources.xml_records import RecordLayout, scan_records
+
+_RECORD_FATES = (
+    schemas.SALE_SOURCES,
+    schemas.REJECTED_RECORDS,
+    schemas.WAITING_RECORDS,
+    schemas.UNLOADED_SALES,
+)
 
 
 class LoadStopped(Exception):
@@ -35,6 +42,19 @@ def unlogged(batch: Batch, rows: DataFrame) -> DataFrame:
     return lookup(rows, logged, "src_file", "left_anti")
 
 
+def unseen_records(batch: Batch, records: DataFrame) -> DataFrame:
+    """The records that no load has taken yet; the others of their files may have come earlier."""
+    if not batch.store.has(LOAD_LOG):
+        return records
+    names = stage(records.select("src_file").distinct(), "batch-files")
+    logged = narrowed(batch.read(LOAD_LOG).select("src_file"), names, "src_file")
+    begun = stage(names.join(logged, "src_file", "left_semi"), "begun-files")
+    if begun.isEmpty():
+        return records
+    taken = (narrowed(batch.read(t).select(*RECORD_KEY), begun, "src_file") for t in _RECORD_FATES)
+    return records.join(reduce(DataFrame.union, taken), list(RECORD_KEY), "left_anti")
+
+
 def add_files(
     batch: Batch,
     files: DataFrame,
@@ -43,8 +63,8 @@ def add_files(
     should_stop: Callable[[], bool] | None = None,
 ) -> None:
     """Parse the unlogged files once, set the faulty ones aside and add the records to ``batch``."""
-    parsed = scan_records(unlogged(batch, files), layout)
-    scan = RecordScan(judge_records(parsed.rows, at_risk=LACKS_COUNTRY)).staged()
+    judge = partial(judge_records, at_risk=LACKS_COUNTRY)
+    scan = scan_records(unlogged(batch, files), layout, refine=judge)
     in_parallel(
         batch.spark,
         lambda: add_records(batch, scan.records, scan.files, wait_for_country, should_stop),
@@ -62,12 +82,13 @@ def add_records(
     """Add staged, judged records to products, customers and sales; return the new sales.
 
     A sale cannot load before its customer has a country. Such a record is rejected, or with
-    ``wait_for_country`` kept in ``waiting_records`` and tried again with every later batch.
+    ``wait_for_country`` kept in ``waiting_records`` until a later batch brings the country.
     ``should_stop`` is asked between writing the new members and writing the sales.
     """
     valid = accepted(judged)
     if wait_for_country:
-        valid = valid.unionByName(batch.read(schemas.WAITING_RECORDS), allowMissingColumns=True)
+        released = _released_by(batch, valid)
+        valid = valid.unionByName(released, allowMissingColumns=True)
     customers = narrowed(batch.read(CUSTOMERS), valid, "cust")
     newcomers = stage(dimensions.new_customers(valid, customers), "new-customers")
     screened = dimensions.hold_countryless(valid, newcomers, any_file=wait_for_country)
@@ -75,7 +96,8 @@ def add_records(
 
     def set_aside() -> None:
         if wait_for_country:
-            batch.replace(schemas.WAITING_RECORDS, screened.where("reason IS NOT NULL"))
+            held = schemas.WAITING_RECORDS.conform(screened.where("reason IS NOT NULL"))
+            batch.append(schemas.WAITING_RECORDS, held.unionByName(released))
             batch.append(schemas.REJECTED_RECORDS, rejected(judged))
         else:
             batch.append(schemas.REJECTED_RECORDS, rejected(judged).union(rejected(screened)))
@@ -94,6 +116,15 @@ def add_records(
     return write_sales(batch, sales, keyed, files)
 
 
+def _released_by(batch: Batch, valid: DataFrame) -> DataFrame:
+    """The waiting records of the customers to whom ``valid`` gives a country."""
+    waiting = batch.read(schemas.WAITING_RECORDS)
+    if not batch.store.has(schemas.WAITING_RECORDS):
+        return waiting
+    placed = valid.where(f"NOT {LACKS_COUNTRY}").select("cust").distinct()
+    return stage(lookup(narrowed(waiting, placed, "cust"), placed, "cust", "left_semi"), "released")
+
+
 def number_sales(batch: Batch, records: DataFrame) -> DataFrame:
     return number_rows(records, RECORD_KEY, "txn_id", after=batch.last_key(SALES))
 
@@ -101,13 +132,13 @@ def number_sales(batch: Batch, records: DataFrame) -> DataFrame:
 def write_sales(
     batch: Batch, numbered: DataFrame, keyed: DataFrame, files: DataFrame | None
 ) -> DataFrame:
-    """Append the sales and their sources, and log ``files`` with what loads from them now.
+    """Append the sales and their sources, and add ``files`` and what loads now to the log.
 
     ``keyed`` is ``numbered`` with product and customer keys; only the sales need those joins.
     """
+    files = files or LOAD_LOG.empty(batch.spark).select("src_file", "status", "record_count")
     contents = {SALES: keyed, schemas.SALE_SOURCES: numbered}
-    if files is not None:
-        contents[LOAD_LOG] = _log_entries(files, numbered)
+    contents[LOAD_LOG] = _log_entries(files, numbered)
     return in_parallel(batch.spark, *(partial(batch.append, *item) for item in contents.items()))[0]
 
 
@@ -119,5 +150,5 @@ def _log_entries(files: DataFrame, sales: DataFrame) -> DataFrame:
         F.expr("max(txn_id) AS last_txn_id"),
         F.expr("try_sum(amount) AS total_sold"),
     )
-    entries = files.join(per_file, "src_file", "left").fillna({"loaded_count": 0})
+    entries = files.join(per_file, "src_file", "full").fillna({"loaded_count": 0})
     return entries.withColumn("total_sold", F.expr("IF(loaded_count = 0, 0, total_sold)"))

@@ -1,10 +1,13 @@
 """Set invalid records aside, and bring back what a load has set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import (
     LACKS_COUNTRY,
+    UNRESOLVED_ENTITY,
     accepted,
+    as_received,
     drop_repeats,
     judge_records,
     rejected,
@@ -17,6 +20,7 @@ from tallyhouse.schemas import (
     RECORD_KEY,
     REJECTED_FILES,
     REJECTED_RECORDS,
+    TXN_RECORDS,
     VALID_RECORDS,
 )
 from tallyhouse.sources.scratch import scratch_scope, stage
@@ -44,11 +48,14 @@ def retry_rejected(store: TableStore, corrections: DataFrame | None = None) -> D
     and position. Any others among them are ignored, so no sale can be loaded twice this way.
     """
     batch, key = store.begin(), list(RECORD_KEY)
-    pending = batch.read(REJECTED_RECORDS).drop("reason")
+    fields = REJECTED_RECORDS.columns[:-1]
+    unresolved = f"nullif(regexp_extract(reason, '{UNRESOLVED_ENTITY}(.*)'), '') AS unresolved"
+    pending = batch.read(REJECTED_RECORDS).selectExpr(*fields, unresolved)
     if corrections is not None:
-        mended = corrections.select(*pending.columns).dropDuplicates(key)
+        mended = corrections.select(*fields).dropDuplicates(key)
         unchanged = pending.join(mended, key, "left_anti")
-        pending = unchanged.union(mended.join(pending, key, "left_semi"))
+        replaced = mended.join(pending, key, "left_semi")
+        pending = unchanged.unionByName(replaced, allowMissingColumns=True)
     judged = stage(judge_records(pending, at_risk=LACKS_COUNTRY), "judged-records")
     batch.truncate(REJECTED_RECORDS)
     added = add_records(batch, judged, files=None)
@@ -56,6 +63,14 @@ def retry_rejected(store: TableStore, corrections: DataFrame | None = None) -> D
     return added
 
 
+def latest_valid_corrections(corrections: DataFrame) -> DataFrame:
+    """For each record, the last correction to arrive that could be loaded; later slips are ignored."""
+    valid = as_received(accepted(judge_records(corrections, at_risk="true")))
+    fields = ", ".join(name for name in TXN_RECORDS.columns if name not in RECORD_KEY)
+    latest = F.expr(f"max_by(struct({fields}), struct(arrived_at, correction_id)) AS latest")
+    return valid.groupBy(*RECORD_KEY).agg(latest).select(*RECORD_KEY, "latest.*")
+
+
 def forget_malformed_files(store: TableStore) -> None:
     """Take malformed files off the log, so that the next batch load reads them again."""
     batch = store.begin()

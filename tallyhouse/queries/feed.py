@@ -44,7 +44,7 @@ def scan_txn_xml(
     spark: SparkSession, data_dir: str, tag: str = SALE_LAYOUT.tag, output: str | None = None
 ) -> DataFrame:
     """Read all sales records as raw text, and list the faulty files in ``rejected_files``."""
-    scan = scan_records(_sales_files(spark, data_dir), replace(SALE_LAYOUT, tag=tag)).staged()
+    scan = scan_records(_sales_files(spark, data_dir), replace(SALE_LAYOUT, tag=tag))
     open_store(spark, output).replace(REJECTED_FILES, scan.faulty_files)
     return scan.records
 

@@ -3,6 +3,25 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How the rows that different batches append for one ``key`` combine, in any order.
+
+    ``values`` are SQL aggregates, each giving a column or a struct of columns. A batch can then
+    change a row by appending to the table, however large that has grown.
+    """
+
+    key: tuple[str, ...]
+    values: tuple[str, ...]
+    keep_if: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folded = rows.groupBy(*self.key).agg(*map(F.expr, (*self.values, f"{self.keep_if} AS kept")))
+        columns = (f"{name}.*" if kind.startswith("struct") else name for name, kind in folded.dtypes)
+        return folded.where("kept").select(*columns)
 
 
 @dataclass(frozen=True)
@@ -10,7 +29,8 @@ class Table:
     """A table's name, columns, constraints and layout.
 
     ``required`` forbids nulls in every column, and each ``unique`` column may hold a value only
-    once. ``serial_key`` names a generated key that counts up from 1.
+    once. ``serial_key`` names a generated key that counts up from 1. ``found_by`` is the
+    column that batches look rows up by; merged files are sorted by it.
     """
 
     name: str
@@ -19,6 +39,8 @@ class Table:
     unique: tuple[str, ...] = ()
     serial_key: str | None = None
     partition_by: str | None = None
+    found_by: str | None = None
+    fold: Fold | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -54,6 +76,7 @@ _CALENDAR = "year INT, quarter STRING, month INT"
 TXN_FILES = Table("txn_files", _FILE)
 REP_FILES = Table("rep_files", _FILE)
 TXN_RECORDS = Table("txn_records", f"{_POSITION}, arrived_at TIMESTAMP_NTZ, {_RAW_FIELDS}")
+TXN_CORRECTIONS = Table("txn_corrections", f"correction_id BIGINT, {TXN_RECORDS.schema}")
 LANDED_RECORDS = Table("landed_records", f"{_POSITION}, arrival_day DATE, {_RAW_FIELDS}")
 
 # The normalized tables.
@@ -86,13 +109,27 @@ LOAD_LOG = Table(
     "load_log",
     "src_file STRING, status STRING, record_count BIGINT, loaded_count BIGINT, "
     "first_txn_id BIGINT, last_txn_id BIGINT, total_sold BIGINT",
-)
-SALE_SOURCES = Table("sale_sources", f"txn_id BIGINT, {_POSITION}")
+    found_by="src_file",
+    fold=Fold(
+        key=("src_file",),
+        values=(
+            "max(status) AS status",
+            "sum(record_count) AS record_count",
+            "sum(loaded_count) AS loaded_count",
+            "min(first_txn_id) AS first_txn_id",
+            "max(last_txn_id) AS last_txn_id",
+            "IF(count(total_sold) = count(*), try_sum(total_sold), NULL) AS total_sold",
+        ),
+    ),
+)
+SALE_SOURCES = Table("sale_sources", f"txn_id BIGINT, {_POSITION}", found_by="src_file")
 REJECTED_FILES = Table(
     "rejected_files",
     "src_file STRING, status STRING, fault STRING, child_count BIGINT, record_count BIGINT",
 )
-REJECTED_RECORDS = Table("rejected_records", f"{_POSITION}, {_RAW_FIELDS}, reason STRING")
+REJECTED_RECORDS = Table(
+    "rejected_records", f"{_POSITION}, {_RAW_FIELDS}, reason STRING", found_by="src_file"
+)
 INVALID_RECORDS = Table("invalid_records", REJECTED_RECORDS.schema)
 REJECTED_REPS = Table("rejected_reps", f"{_POSITION}, rid STRING, {_REP_DETAILS}, reason STRING")
 COUNTRYLESS_CUSTOMERS = Table("countryless_customers", f"cust STRING, {_POSITION}")
@@ -102,7 +139,24 @@ _TYPED_RECORD = (
     "country STRING, rep_id BIGINT"
 )
 VALID_RECORDS = Table("valid_records", _TYPED_RECORD)
-WAITING_RECORDS = Table("waiting_records", _TYPED_RECORD)
+# A record is appended when it starts to wait, and once more when it is released.
+WAITING_RECORDS = Table(
+    "waiting_records",
+    _TYPED_RECORD,
+    found_by="cust",
+    fold=Fold(key=tuple(VALID_RECORDS.columns), values=(), keep_if="count(*) = 1"),
+)
+
+# What strict loads and repairs record.
+REFUSED_FILES = Table("refused_files", "src_file STRING, record_count BIGINT, reason STRING")
+REFUSED_RECORDS = Table("refused_records", f"{REJECTED_RECORDS.schema}, file_reason STRING")
+RECOVERED_RECORDS = Table(
+    "recovered_records", f"{TXN_RECORDS.schema}, original_file STRING, tag STRING, reason STRING"
+)
+SALVAGED_FILES = Table("salvaged_files", "src_file STRING, fault STRING, recovered_count BIGINT")
+UNLOADED_FILES = Table("unloaded_files", "src_file STRING, original_file STRING")
+UNLOADED_SALES = Table("unloaded_sales", f"{SALES.schema}, {_POSITION}", found_by="src_file")
+MERGED_CUSTOMERS = Table("merged_customers", "cust_id BIGINT, cust STRING, surviving_id BIGINT")
 
 # The warehouse.
 PRODUCT_FACTS = Table(
@@ -165,11 +219,20 @@ NEW_CUSTOMERS = Table(
     "new_customers",
     "cust STRING, first_at TIMESTAMP_NTZ, first_file STRING, first_pos BIGINT, "
     "country_at TIMESTAMP_NTZ, country_file STRING, country_pos BIGINT, country STRING, "
-    "record_count BIGINT, bucket INT",
-    partition_by="bucket",
+    "record_count BIGINT",
+    found_by="cust",
+    fold=Fold(
+        key=("cust",),
+        values=(
+            "min(struct(first_at, first_file, first_pos)) AS seen",
+            "min(struct(country_at, country_file, country_pos, country))"
+            " FILTER (WHERE country IS NOT NULL) AS stated",
+            "sum(record_count) AS record_count",
+        ),
+    ),
 )
 _FEED_COUNTS = (
     "record_count BIGINT, invalid_count BIGINT, unknown_rep_count BIGINT, late_count BIGINT"
 )
-FEED_FILES = Table("feed_files", "arrival_day DATE, src_file STRING")
+FEED_FILES = Table("feed_files", "arrival_day DATE, src_file STRING", found_by="src_file")
 FEED_HEALTH = Table("feed_health", f"arrival_day DATE, file_count BIGINT, {_FEED_COUNTS}")

@@ -2,9 +2,16 @@
 
 The rest of the library accepts such a table from anywhere. ``file_text`` may be text that is
 already decoded, or raw bytes, as here, whose encoding the XML declaration names. A file too large
-to be one value has a ``uri`` in place of its text, and is read in byte ranges.
+to be one value, or one that Spark's readers skip for its name, has a ``uri`` in place of its text,
+and is read in byte ranges.
 """
 
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +26,10 @@ ROSTER_FILE = "pharmaReps.xml"
 WHOLE_FILE_BYTES_SETTING = "spark.tallyhouse.xml.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 256 * 1024 * 1024
 
+# A stream of a real folder names it under this key, in the metadata of its column ``src_file``.
+STREAMED_FOLDER = "drop_folder"
+
+_DIGESTED_BYTES = 32 * 1024 * 1024
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -35,29 +46,84 @@ def with_size(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "CAST(octet_length(file_text) AS BIGINT) AS size_bytes")
 
 
+def open_in_task(uri: str) -> pa.NativeFile:
+    """For what Spark's readers cannot deliver: byte ranges, and files with hidden names."""
+    filesystem, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return filesystem.open_input_file(path)
+
+
+def text_digests(files: DataFrame) -> DataFrame:
+    """``src_file``, ``arrived_at`` and a ``text_digest`` that is equal exactly for equal files.
+
+    It digests the digests of fixed byte ranges, so it is the same however a file is read.
+    """
+    starts = f"sequence(0L, greatest(size_bytes - 1, 0), {_DIGESTED_BYTES})"
+    part = f"substr(CAST(file_text AS BINARY), int(start) + 1, {_DIGESTED_BYTES})"
+    combined = "sha2(array_join({}, ''), 256) AS text_digest"
+    values = with_size(files.where("uri IS NULL") if "uri" in files.columns else files)
+    digests = combined.format(f"transform({starts}, start -> sha2({part}, 256))")
+    digests = values.selectExpr("src_file", "arrived_at", digests)
+    if "uri" not in files.columns:
+        return digests
+
+    def digest_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
+            with open_in_task(part["uri"][0].as_py()) as file:
+                content = file.read_at(_DIGESTED_BYTES, part["start"][0].as_py())
+            yield part.append_column("digest", pa.array([hashlib.sha256(content).hexdigest()]))
+
+    ranges = files.where("uri IS NOT NULL")
+    ranges = ranges.selectExpr("src_file", "arrived_at", "uri", f"explode({starts}) AS start")
+    ranges = ranges.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri", "start")
+    digested = ranges.mapInArrow(digest_ranges, f"{ranges.schema.toDDL()}, digest STRING")
+    in_order = combined.format("sort_array(collect_list(struct(start, digest))).digest")
+    return digests.union(digested.groupBy("src_file", "arrived_at").agg(F.expr(in_order)))
+
+
 def read_drop_folder(spark: SparkSession, location: str) -> DataFrame:
-    """All files under ``location``. A file's content is read only if a job asks for it."""
-    depth = Folder(spark, location).depth()
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    files = _as_files(scan, depth)
-
-    # Spark lists empty files but never scans them, and an empty delivery has to be reported.
-    uris = scan._jdf.inputFiles()
-    if len(uris) == scan.count():
-        return files
-    listed = _from_java_strings(spark, uris).selectExpr(_name_within("value", depth))
-    empty = stage(listed.join(files, "src_file", "left_anti"), "empty-files")
-    empty = empty.selectExpr("src_file", "0L AS size_bytes", "X'' AS file_text")
-    return files.unionByName(empty, allowMissingColumns=True)
+    """The files of ``location``. A file's content is read only if a job asks for it."""
+    scan = _scan(spark, location)
+    files = _as_files(scan, Folder(spark, location).depth())
+    return with_overlooked_files(files, location, scan)
+
+
+def with_overlooked_files(
+    files: DataFrame, location: str, scan: DataFrame | None = None
+) -> DataFrame:
+    """Add the files that Spark passes over: empty ones, and names that start with '_' or '.'."""
+    spark = files.sparkSession
+    folder, scan = Folder(spark, location), scan or _scan(spark, location)
+    if len(uris := scan._jdf.inputFiles()) > scan.count():
+        listed = _from_java_strings(spark, uris).selectExpr(_name_within("value", folder.depth()))
+        empty = stage(listed.join(_as_files(scan, folder.depth()), "src_file", "left_anti"), "empty")
+        empty = empty.selectExpr("src_file", "0L AS size_bytes", "X'' AS file_text")
+        files = files.unionByName(empty, allowMissingColumns=True)
+    if hidden := list(folder.files("[._]*")):
+        described = [(*file, quote(f"{folder.location}/{file.name}", safe=":/@")) for file in hidden]
+        schema = "src_file STRING, size_bytes BIGINT, modified BIGINT, uri STRING"
+        listed = spark.createDataFrame(described, schema).selectExpr(
+            "* EXCEPT (modified)", _arrival("timestamp_millis(modified)")
+        )
+        files = files.unionByName(listed, allowMissingColumns=True)
+    return files
 
 
 def stream_drop_folder(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Non-empty files as they appear under ``location``. Senders must move them in complete."""
+    """The files that Spark sees, as they appear. Senders must move them in complete."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, **stream_options(files_per_batch))
-    return _as_files(reader.load(location), Folder(spark, location).depth())
+    files = _as_files(reader.load(location), Folder(spark, location).depth())
+    return files.withMetadata("src_file", {STREAMED_FOLDER: str(location)})
+
+
+def _scan(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+
+
+def _arrival(modified: str) -> str:
+    return f"convert_timezone('UTC', CAST({modified} AS TIMESTAMP_NTZ)) AS arrived_at"
 
 
 def _from_java_strings(spark: SparkSession, strings) -> DataFrame:
@@ -78,7 +144,7 @@ def _as_files(scan: DataFrame, depth: int) -> DataFrame:
     # Taking name and size from _metadata lets filters on them skip files without opening them.
     listed = [
         _name_within("_metadata.file_path", depth),
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS arrived_at",
+        _arrival("modificationTime"),
         "_metadata.file_size AS size_bytes",
     ]
     whole = scan.selectExpr(*listed, "content AS file_text").where(f"size_bytes <= {limit}")

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 class File(NamedTuple):
     name: str
     size: int
+    modified_millis: int
 
 
 class Folder:
@@ -17,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         path = self._path_class(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
@@ -37,10 +39,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def files(self) -> Iterator[File]:
-        for status in self._fs.listStatus(self._path):
+    def files(self, pattern: str = "*") -> Iterator[File]:
+        """The files directly in the folder whose names match the glob ``pattern``."""
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        for status in self._fs.listStatus(self._path, matching):
             if status.isFile():
-                yield File(status.getPath().getName(), status.getLen())
+                yield File(status.getPath().getName(), status.getLen(), status.getModificationTime())
+
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
         if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):

@@ -54,13 +54,13 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark).location}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back."""
-    return stage_and_measure(rows, label)[0]
+    return stage_and_measure(rows, label, partition_by)[0]
 
 
 def stage_and_measure(
-    rows: DataFrame, label: str, **measures: str
+    rows: DataFrame, label: str, partition_by: str | None = None, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows``, and evaluate SQL aggregates over them as ``write_parquet`` does."""
     spark = rows.sparkSession
@@ -68,7 +68,7 @@ def stage_and_measure(
     if (scope := _staged_in_scope.get()) is not None:
         scope.append((folder, name))
     path = f"{folder.location}/{name}"
-    seen = write_parquet(rows, path, measures)
+    seen = write_parquet(rows, path, measures, partition_by)
     return spark.read.schema(rows.schema).parquet(path), seen
 
 

@@ -4,15 +4,21 @@ Every write goes to a new folder, ``<table>/write=<id>``. A batch becomes visibl
 appears in ``_log``, listing the folders that now make up each table. So a job that stops halfway
 changes nothing for readers, a table can be rebuilt from itself, and no file is ever overwritten
 or deleted. A store has one writer at a time.
+
+Small folders are merged as they pile up, always into one at least twice as large as any of them.
+So a table has few folders and a row is rewritten few times, however many batches have run.
 """
 
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +29,8 @@ from tallyhouse.schemas import Table
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.parquet import write_parquet
 
+FOLDERS_PER_MERGE = 8
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another batch was committed after this one began."""
@@ -32,14 +40,16 @@ class ConcurrentWriteError(RuntimeError):
 class LogEntry:
     """The state of a store after one batch, by table name.
 
-    ``marks`` tell how far a table or a stream has followed its input.
+    ``marks`` tell how far a table or a stream has followed its input. ``restarts`` has the version
+    in which a table last lost rows; since then it has only been appended to.
     """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     links: dict[str, str] = field(default_factory=dict)
     last_keys: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+    restarts: dict[str, int] = field(default_factory=dict)
 
 
 def _entry_name(version: int) -> str:
@@ -53,8 +63,15 @@ class TableStore:
         self.spark = spark
         self.location = Folder(spark, location).location
         self._log = Folder(spark, f"{self.location}/_log")
-        names = [name for name in self._log.names() if name.endswith(".json")]
-        self._latest = self._load(max(names)) if names else LogEntry()
+        version = self._last_version()
+        self._latest = self._load(_entry_name(version)) if version else LogEntry()
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing the log."""
+        beyond = 1
+        while self._log.has(_entry_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._log.has(_entry_name(n)))
 
     def _load(self, name: str) -> LogEntry:
         return LogEntry(**json.loads(self._log.read_text(name)))
@@ -65,14 +82,16 @@ class TableStore:
             entry = self._latest = self._load(name)
         return entry
 
-    def has(self, table: Table) -> bool:
-        entry = self.latest()
+    def has(self, table: Table, as_of: LogEntry | None = None) -> bool:
+        entry = as_of or self.latest()
         return table.name in entry.folders or table.name in entry.links
 
     def read(self, table: Table, as_of: LogEntry | None = None) -> DataFrame:
         """The table as it is now. Pass one ``latest()`` to several reads to see them in step."""
         entry = as_of or self.latest()
-        return self.scan(table, entry.folders.get(table.name, []), entry.links.get(table.name))
+        folders = entry.folders.get(table.name, [])
+        rows = self.scan(table, folders, entry.links.get(table.name))
+        return table.conform(table.fold(rows)) if table.fold and len(folders) > 1 else rows
 
     def scan(self, table: Table, folders: list[str], link: str | None = None) -> DataFrame:
         """The rows in some of a table's folders."""
@@ -97,7 +116,9 @@ class TableStore:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered into one folder of large files."""
-        self.replace(table, self.read(table))
+        batch = self.begin()
+        batch.merge(table)
+        batch.commit()
 
     def publish(self, entry: LogEntry) -> None:
         try:
@@ -134,6 +155,9 @@ class Batch:
         self._entry.version += 1
         self._checks: list[Future] = []
 
+    def has(self, table: Table) -> bool:
+        return self.store.has(table, self._entry)
+
     def read(self, table: Table) -> DataFrame:
         return self.store.read(table, self._entry)
 
@@ -149,6 +173,11 @@ class Batch:
         for table in tables:
             for state in (entry.folders, entry.links, entry.last_keys, entry.marks):
                 state.pop(table.name, None)
+            entry.restarts[table.name] = entry.version
+
+    def generation(self, table: Table) -> str:
+        """A name that stays the same as long as ``table`` is only appended to."""
+        return f"{self.store.location}@{self._entry.restarts.get(table.name, 0)}"
 
     def link(self, table: Table, path: str) -> None:
         """Start ``table`` as a working copy of outside files, which are not copied or changed."""
@@ -157,10 +186,17 @@ class Batch:
         self.truncate(table)
         self._entry.links[table.name] = Folder(self.spark, path).location
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], dict[str, Any]]:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         path = f"{self.store.location}/{folder}"
         seen = write_parquet(table.conform(rows), path, _measures(table), table.partition_by)
+        if table.partition_by:
+            return [f"{folder}/{table.partition_by}={v}" for v in sorted(seen["partitions"])], seen
+        return [folder], seen
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """For a table with a fold, ``rows`` may hold each key only once."""
+        folders, seen = self._write(table, rows)
         if nulls := [column for column in table.columns if seen.get(f"null_{column}")]:
             raise ConstraintViolation(f"{table.name} would hold nulls in {', '.join(nulls)}")
         if seen.get("last_key") is not None:
@@ -168,9 +204,6 @@ class Batch:
                 raise ConstraintViolation(f"{table.name}.{table.serial_key} must keep rising")
             self._entry.last_keys[table.name] = seen["last_key"]
 
-        folders = [folder]
-        if table.partition_by:
-            folders = [f"{folder}/{table.partition_by}={v}" for v in sorted(seen["partitions"])]
         added = self.store.scan(table, folders)
         if table.unique:
             # Rising keys cannot clash with older ones, so the sales' history is not even listed.
@@ -178,12 +211,45 @@ class Batch:
             check = partial(require_unique, table, added, older)
             self._checks.append(in_background(self.spark, check))
         self._entry.folders.setdefault(table.name, []).extend(folders)
+        if small := self._small_folders(table):
+            self.merge(table, small)
         return added
 
+    def _small_folders(self, table: Table) -> list[str]:
+        """The most folders, if enough, of which none is larger than the others together."""
+        folders = self._entry.folders[table.name]
+        if table.partition_by or len(folders) < FOLDERS_PER_MERGE:
+            return []
+        sized = sorted((Folder(self.spark, f"{self.store.location}/{f}").size(), f) for f in folders)
+        totals = accumulate(size for size, _ in sized)
+        counts = [n + 1 for n, total in enumerate(totals) if 2 * sized[n][0] <= total]
+        count = max(counts, default=0)
+        return [folder for _, folder in sized[:count]] if count >= FOLDERS_PER_MERGE else []
+
+    def merge(self, table: Table, folders: list[str] | None = None) -> None:
+        """Rewrite some folders of a table as one, or else the whole table. No row changes."""
+        rows = self.store.scan(table, folders) if folders else self.read(table)
+        others = [f for f in self._entry.folders.get(table.name, []) if folders and f not in folders]
+        if table.fold and not others:
+            rows = table.fold(rows)
+        if order := table.found_by or table.serial_key:
+            rows = rows.orderBy(order)
+        self._entry.folders[table.name] = others + self._write(table, rows)[0]
+        if not folders:
+            self._entry.last_keys[table.name] = self.last_key(table) if table.serial_key else 0
+            self._entry.links.pop(table.name, None)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.truncate(table)
         return self.append(table, rows)
 
+    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like ``replace``, but keys that were in use are never given out again."""
+        last_key = self.last_key(table)
+        stored = self.replace(table, rows)
+        self._entry.last_keys[table.name] = max(last_key, self.last_key(table))
+        return stored
+
     def replace_partitions(
         self, table: Table, values: Collection[int], rows: DataFrame
     ) -> DataFrame:
@@ -193,10 +259,13 @@ class Batch:
         self._entry.folders[table.name] = [f for f in folders if not f.endswith(stale)]
         return self.append(table, rows)
 
-    def mark(self, name: str, position: int) -> None:
+    def mark(self, name: str, position: Any) -> None:
         """Record, together with the data, that ``name`` has taken its input up to ``position``."""
         self._entry.marks[name] = position
 
+    def marked(self, name: str) -> Any:
+        return self._entry.marks.get(name)
+
     def commit(self) -> None:
         """Publish the batch, unless it would repeat a value in a unique column."""
         for check in self._checks:

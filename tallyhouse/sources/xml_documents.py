@@ -4,94 +4,96 @@ Spark's ``from_xml`` cannot serve here. It accepts documents with junk after the
 those that declare entities, returns markup as the text of mixed content and does not give element
 order. So tasks hand each document to expat, through Arrow batches.
 
-A large document is first cut between its records into smaller, self-contained documents, and
-these pieces are spread over the cluster. The pieces of a huge file are read straight from storage.
+One pass over the files extracts from the small documents and cuts the large ones into pieces,
+which are then spread over the cluster. The pieces of a huge file are read straight from storage.
 """
 
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
-from tallyhouse.sources.drop_folder import with_size
-from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.xml_parsing import MalformedDocument, cut_document, parse_document
-from tallyhouse.sources.xml_ranges import read_piece
+from tallyhouse.operators.lookup import lookup, planned_size
+from tallyhouse.sources.drop_folder import open_in_task
+from tallyhouse.sources.scratch import stage, stage_and_measure
+from tallyhouse.sources.xml_cutting import LargeDocument
+from tallyhouse.sources.xml_parsing import MalformedDocument, intact_part, parse_document
 
 PIECE_BYTES_SETTING = "spark.tallyhouse.xml.pieceBytes"
 DEFAULT_PIECE_BYTES = 2 * 1024 * 1024
 
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "BINARY": pa.binary()}
-_MIN_TASK_BYTES = 1024 * 1024
+_MIN_TASK_BYTES = 256 * 1024
 _MAX_TASK_BYTES = 128 * 1024 * 1024
+_ROWS_PER_BATCH = 5_000
+_PLACE = {"src_file": "STRING", "fault": "STRING", "piece": "BIGINT"}
+_RANGE = {"uri": "STRING", "start": "BIGINT", "stop": "BIGINT"}
 
 
 @dataclass(frozen=True)
 class Extraction:
     """What to take from each document.
 
-    ``read`` turns a root element into tuples of ``columns``. For a cut document it sees one piece
-    at a time, each under its own copy of the root; ``stitch`` then corrects whatever depends on
-    other pieces. A document whose root is among ``whole_roots`` is cut only if it is huge.
+    ``read`` turns a root element into tuples of ``columns``, and ``refine`` may work on those rows
+    one by one before they are staged. For a cut document ``read`` sees one piece at a time, each
+    under its own copy of the root; ``stitch`` then corrects whatever depends on other pieces. A
+    document whose root is among ``whole_roots`` is never cut. With ``salvage``, a malformed
+    document is read as far as its root's children are intact.
     """
 
     read: Callable[[Element], Iterable[tuple]]
     columns: dict[str, str]
     stitch: Callable[[DataFrame], DataFrame]
     whole_roots: Collection[str] = ()
+    refine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    salvage: bool = False
 
 
 def extract(files: DataFrame, extraction: Extraction) -> DataFrame:
-    """Return ``src_file``, ``fault``, ``piece`` and the extracted columns.
+    """Parse ``files`` now, and return ``src_file``, ``fault``, ``piece`` and the extracted columns.
 
-    A document that is not well-formed gives a single row, with the parser's message as ``fault``.
+    A document that is not well-formed gives one row with the parser's message as ``fault``.
     """
     spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
-    encoding = "utf-8" if dict(files.dtypes)["file_text"] == "string" else None
-    read_root, whole_roots = extraction.read, extraction.whole_roots
-
-    def read(piece: int, content: bytes) -> Iterable[tuple]:
-        return ((piece, *row) for row in read_root(parse_document(content, encoding)))
-
-    def cut(_: int, content: bytes) -> Iterable[tuple]:
-        return enumerate(cut_document(content, piece_bytes, encoding, whole_roots))
-
-    def fetch_and_read(piece: int, uri: str) -> Iterable[tuple]:
-        return read(piece, content) if (content := read_piece(uri, piece, piece_bytes)) else ()
-
-    def spread(pieces: DataFrame, size: int) -> DataFrame:
-        return pieces.repartition(max(cores, size // _MAX_TASK_BYTES), "src_file", "piece")
-
-    documents = _by_size(files, piece_bytes)
-    small_bytes, large_bytes, huge_bytes, splits = _weigh(documents)
-
-    # XML compresses so well that a few splits can hold much parsing, while other cores stand idle.
-    small = documents.where("is_small")
-    if (tasks := min(cores, small_bytes // _MIN_TASK_BYTES)) >= 2 * max(splits, 1):
-        small = small.repartition(tasks, "src_file")
-    rows = _flat_map(small, read, extraction.columns)
-
-    if large_bytes:
-        large = documents.where("is_large")
-        pieces = spread(_flat_map(large, cut, {"content": "BINARY"}, rows_per_batch=4), large_bytes)
-        piece_rows = stage(_flat_map(pieces, read, extraction.columns), "xml-pieces")
-        rows = rows.unionByName(extraction.stitch(piece_rows), allowMissingColumns=True)
-
-    if huge_bytes:
-        ranges = F.expr(f"explode(sequence(0L, size_bytes DIV {piece_bytes}))")
-        huge = documents.where("is_huge").withColumn("content", F.col("uri"))
-        pieces = spread(huge.withColumn("piece", ranges), huge_bytes)
-        piece_rows = stage(_flat_map(pieces, fetch_and_read, extraction.columns), "xml-ranges")
-        stitched = extraction.stitch(_all_or_nothing(piece_rows))
-        rows = rows.unionByName(stitched, allowMissingColumns=True)
-    return rows
+    reader = _Reader(
+        extraction.read,
+        extraction.columns,
+        int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES))),
+        "utf-8" if dict(files.dtypes)["file_text"] == "string" else None,
+        extraction.whole_roots,
+        extraction.salvage,
+    )
+    values = files.where("uri IS NULL") if "uri" in files.columns else files
+    values = values.selectExpr("src_file", "CAST(file_text AS BINARY) AS content")
+    if "size_bytes" not in files.columns:
+        values = _fill_idle_cores(values, planned_size(files))
+
+    columns = _PLACE | {"content": "BINARY"} | extraction.columns
+    first_pass = extraction.refine(_flat_map(values, reader.read_or_cut, columns))
+    first_pass, seen = stage_and_measure(first_pass, "xml-rows", cut="sum(length(content))")
+    rows = first_pass.where("content IS NULL") if seen["cut"] else first_pass
+
+    def add_pieces(pieces: DataFrame, size: int, read: Callable) -> DataFrame:
+        parsed = extraction.refine(_flat_map(_spread(pieces, size), read, columns))
+        stitched = extraction.stitch(stage(parsed, "xml-pieces"))
+        return rows.unionByName(stitched, allowMissingColumns=True)
+
+    if seen["cut"]:
+        pieces = first_pass.where("content IS NOT NULL").select("src_file", "piece", "content")
+        rows = add_pieces(pieces, seen["cut"], reader.read_piece)
+    if "uri" in files.columns:
+        huge = files.where("uri IS NOT NULL").select("src_file", "uri", "size_bytes")
+        if size := huge.agg(F.sum("size_bytes")).first()[0]:
+            ranges = _byte_ranges(huge, size, reader)
+            pieces = ranges.where("fault IS NULL").select("src_file", "piece", *_RANGE)
+            faults = ranges.where("fault IS NOT NULL").select(*_PLACE)
+            rows = add_pieces(pieces, size, reader.read_range)
+            rows = rows.unionByName(faults, allowMissingColumns=True)
+    return rows.drop("content")
 
 
 def count_across_pieces(rows: DataFrame, counter: str, *within: str) -> DataFrame:
@@ -104,66 +106,99 @@ def count_across_pieces(rows: DataFrame, counter: str, *within: str) -> DataFram
     return shifted.withColumn(counter, F.col(counter) + F.col("offset")).drop("offset")
 
 
-def _by_size(files: DataFrame, piece_bytes: int) -> DataFrame:
-    uri = "uri" if "uri" in files.columns else "NULL"
-    return with_size(files).selectExpr(
-        "* EXCEPT (file_text)",
-        "CAST(NULL AS STRING) AS fault",
-        "0L AS piece",
-        "CAST(file_text AS BINARY) AS content",
-        f"{uri} IS NULL AND size_bytes <= {piece_bytes} AS is_small",
-        f"{uri} IS NULL AND size_bytes > {piece_bytes} AS is_large",
-        f"{uri} IS NOT NULL AS is_huge",
-    )
+@dataclass(frozen=True)
+class _Reader:
+    """What the tasks do. Each method turns one input row into any number of output rows."""
 
+    read: Callable[[Element], Iterable[tuple]]
+    columns: Collection[str]
+    piece_bytes: int
+    encoding: str | None
+    whole_roots: Collection[str]
+    salvage: bool
+
+    def _document(self, file: pa.NativeFile) -> LargeDocument:
+        return LargeDocument(file, self.piece_bytes, self.encoding, self.whole_roots)
+
+    def read_or_cut(self, name: str, content: bytes) -> Iterator[tuple]:
+        blank, fault = [None] * len(self.columns), None
+        if len(content) > self.piece_bytes:
+            document = self._document(pa.BufferReader(content))
+            borders, fault = document.borders()
+            for piece, ends in enumerate(pairwise(borders if self.salvage or not fault else [])):
+                yield name, None, piece, document.piece(*ends), *blank
+        else:
+            try:
+                root = parse_document(content, self.encoding)
+                yield from ((name, None, 0, None, *row) for row in self.read(root))
+            except MalformedDocument as error:
+                fault = str(error)
+                yield from self.read_piece(name, 0, content) if self.salvage else ()
+        if fault:
+            yield name, fault, 0, None, *blank
+
+    def read_piece(self, name: str, piece: int, content: bytes) -> Iterator[tuple]:
+        root = (intact_part if self.salvage else parse_document)(content, self.encoding)
+        return ((name, None, piece, None, *row) for row in self.read(root))
+
+    def check_guess(self, name: str, uri: str, piece: int) -> Iterator[tuple]:
+        with open_in_task(uri) as file:
+            document = self._document(file)
+            start = document.guess(piece)
+            yield name, uri, start, start and document.sound_end(start)
+
+    def settle_borders(self, name: str, uri: str, sound: list[list[int]]) -> Iterator[tuple]:
+        with open_in_task(uri) as file:
+            borders, fault = self._document(file).borders(dict(sound).get)
+        for piece, ends in enumerate(pairwise(borders if self.salvage or not fault else [])):
+            yield name, None, piece, uri, *ends
+        if fault:
+            yield name, fault, 0, uri, None, None
+
+    def read_range(self, name: str, piece: int, uri: str, start: int, stop: int) -> Iterator[tuple]:
+        with open_in_task(uri) as file:
+            return self.read_piece(name, piece, self._document(file).piece(start, stop))
+
+
+def _byte_ranges(huge: DataFrame, size: int, reader: _Reader) -> DataFrame:
+    """All guessed pieces are checked in parallel. A file's own task then only mends the bad ones."""
+    numbers = F.expr(f"explode(sequence(0L, size_bytes DIV {reader.piece_bytes})) AS piece")
+    guesses = _spread(huge.select("src_file", "uri", numbers), size)
+    checked = _flat_map(guesses, reader.check_guess, {"src_file": "STRING"} | _RANGE)
+    sound = F.expr("collect_list(array(start, stop)) FILTER (WHERE stop IS NOT NULL) AS sound")
+    per_file = checked.groupBy("src_file", "uri").agg(sound)
+    return stage(_flat_map(per_file, reader.settle_borders, _PLACE | _RANGE), "xml-ranges")
 
-def _weigh(documents: DataFrame) -> tuple[int, int, int, int]:
-    """The bytes in small, large and huge documents, and about how many splits hold any."""
-    totals = [
-        f"coalesce(sum(size_bytes) FILTER (WHERE {kind}), 0)"
-        for kind in ("is_small", "is_large", "is_huge")
-    ]
-    placed = documents.selectExpr("* EXCEPT (content)", "spark_partition_id() AS split")
-    return placed.selectExpr(*totals, "approx_count_distinct(split, 0.1)").first()
 
+def _fill_idle_cores(documents: DataFrame, stored_bytes: int) -> DataFrame:
+    """XML compresses so well that a table of one split can hold work for many cores."""
+    spark = documents.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _MIN_TASK_BYTES)
+    splits = stored_bytes // spark._jsparkSession.sessionState().conf().filesOpenCostInBytes() + 1
+    return documents.repartition(tasks, "src_file") if tasks >= 2 * splits else documents
 
-def _all_or_nothing(piece_rows: DataFrame) -> DataFrame:
-    """Replace all rows of a file by its first fault, if any of its pieces has one."""
-    first_fault = F.expr("min_by(concat(fault, ' in piece ', piece), piece) AS fault")
-    faults = piece_rows.where("fault IS NOT NULL").groupBy("src_file").agg(first_fault)
-    faults = stage(faults, "xml-faults")
-    sound = lookup(piece_rows, faults.select("src_file"), "src_file", "left_anti")
-    return sound.unionByName(faults, allowMissingColumns=True)
+
+def _spread(pieces: DataFrame, size: int) -> DataFrame:
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(max(cores, size // _MAX_TASK_BYTES), "src_file", "piece")
 
 
 def _flat_map(
-    documents: DataFrame,
-    expand: Callable[..., Iterable[tuple]],
-    columns: dict[str, str],
-    rows_per_batch: int = 5_000,
+    inputs: DataFrame, expand: Callable[..., Iterable[tuple]], columns: dict[str, str]
 ) -> DataFrame:
-    """Turn each piece and its content into tuples of piece and ``columns``; pass faults on."""
-    blank = (None,) * len(columns)
-    columns = {"src_file": "STRING", "fault": "STRING", "piece": "BIGINT"} | columns
+    """Turn each row into tuples of ``columns``. A row with ``content`` closes its batch."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
-
-    def rows_of(name: str, fault: str | None, piece: int, content: bytes) -> Iterable[tuple]:
-        if fault is None:
-            try:
-                return ((name, None, *row) for row in expand(piece, content))
-            except MalformedDocument as error:
-                fault = str(error)
-        return [(name, fault, piece, *blank)]
+    content = schema.get_field_index("content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for document in zip(*batch.columns)
-            for row in rows_of(*(value.as_py() for value in document))
-        )
-        for chunk in batched(rows, rows_per_batch):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    inputs = documents.select("src_file", "fault", "piece", "content")
+        held = []
+        for values in (values for batch in batches for values in zip(*batch.columns)):
+            for row in expand(*(value.as_py() for value in values)):
+                held.append(row)
+                if len(held) == _ROWS_PER_BATCH or (content >= 0 and row[content]):
+                    yield pa.record_batch(list(zip(*held)), schema=schema)
+                    held = []
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+
     return inputs.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

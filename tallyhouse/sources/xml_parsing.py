@@ -3,26 +3,54 @@
 ``encoding`` overrides what the document declares, for text that has been decoded before.
 """
 
-from collections.abc import Collection, Iterator
-from contextlib import suppress
-from itertools import chain, pairwise
-from statistics import mode
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-_OUTLINED_CHILDREN = 100
+# An element has this attribute if its text lacks an entity that is defined outside the document.
+# No document can use the name itself, nor the character that marks the gap while parsing.
+UNRESOLVED = "&"
+_GAP = "\uffff"
 
 
 class MalformedDocument(Exception):
-    """A document is not well-formed, or cannot be read without something outside it."""
+    """A document is not well-formed."""
+
+
+def feed(parser, content: bytes, is_final: bool, shift: int = 0) -> str | None:
+    """Parse some more bytes and return their fault, if any, with its place moved by ``shift``."""
+    try:
+        parser.Parse(content, is_final)
+    except expat.ExpatError as error:
+        return f"{expat.ErrorString(error.code)} at byte {max(parser.ErrorByteIndex, 0) + shift}"
+    except (LookupError, ValueError) as error:
+        return f"unsupported encoding: {error}"
+    return None
 
 
 def parse_document(content: bytes, encoding: str | None = None) -> Element:
     """The root element, with tags and attributes named as they are written."""
-    builder = TreeBuilder()
-    if fault := _fault_in(content, encoding, builder):
+    builder, gaps = TreeBuilder(), []
+    if fault := feed(_tree_parser(builder, gaps, encoding), content, True):
         raise MalformedDocument(fault)
-    return builder.close()
+    return _flag_gaps(builder.close()) if gaps else builder.close()
+
+
+def intact_part(content: bytes, encoding: str | None = None) -> Element:
+    """The root with those of its children that end before the document's first fault."""
+    builder, gaps, open_elements, root = TreeBuilder(), [], [], Element("")
+    parser = _tree_parser(builder, gaps, encoding)
+
+    def leave(tag: str) -> None:
+        open_elements.pop()
+        element = builder.end(tag)
+        if len(open_elements) == 1:
+            root.tag = open_elements[0].tag
+            root.append(element)
+
+    parser.StartElementHandler = lambda *tag: open_elements.append(builder.start(*tag))
+    parser.EndElementHandler = leave
+    feed(parser, content, True)
+    return _flag_gaps(root) if gaps else root
 
 
 def text_of(element: Element | None) -> str | None:
@@ -32,70 +60,26 @@ def text_of(element: Element | None) -> str | None:
     return "".join(element.itertext()) if len(element) else element.text or ""
 
 
-def cut_document(
-    content: bytes, piece_bytes: int, encoding: str | None = None, whole_roots: Collection[str] = ()
-) -> Iterator[bytes]:
-    """Share the root's children out among smaller documents, without building any tree."""
-    root, first_child, record_tag = outline(content, encoding)
-    head, foot, marker = content[:first_child], f"</{root}>".encode(), f"<{record_tag}".encode()
-    cuts, reach = [first_child], piece_bytes
-    while root not in whole_roots and (cut := content.find(marker, cuts[-1] + reach)) >= 0:
-        # A piece is well-formed only if its cut lies between two children of the root.
-        if _fault_in(head + content[cuts[-1] : cut] + foot, encoding):
-            reach = (cut - cuts[-1]) * 5 // 4 + 1
-        else:
-            cuts.append(cut)
-            reach = piece_bytes
-
-    # No cut is made beyond a fault, so the rest holds it. Report its place in the whole file.
-    rest = head + content[cuts[-1] :]
-    if fault := _fault_in(rest, encoding):
-        raise MalformedDocument(_fault_in(content, encoding) or fault)
-    return chain((head + content[start:stop] + foot for start, stop in pairwise(cuts)), [rest])
-
-
-def _refuse_outside_entity(name: str, *_) -> None:
-    raise expat.ExpatError(f"entity {name} is defined outside the document")
-
-
-def _fault_in(
-    content: bytes, encoding: str | None, builder: TreeBuilder | None = None
-) -> str | None:
-    """Read a document, into ``builder`` if one is given, and return what is wrong with it."""
-    parser = expat.ParserCreate(encoding)
-    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = _refuse_outside_entity
-    if builder is not None:
-        parser.buffer_text = parser.specified_attributes = True
-        parser.StartElementHandler = builder.start
-        parser.EndElementHandler = builder.end
-        parser.CharacterDataHandler = builder.data
-    try:
-        parser.Parse(content, True)
-    except expat.ExpatError as error:
-        return str(error)
-    except (LookupError, ValueError) as error:
-        return f"unsupported encoding: {error}"
-    return None
+def _tree_parser(builder: TreeBuilder, gaps: list[str], encoding: str | None):
+    def leave_gap(name: str, *_) -> bool:
+        gaps.append(name)
+        builder.data(_GAP)
+        return True
 
-
-def outline(content: bytes, encoding: str | None = None) -> tuple[str, int, str]:
-    """The root's tag, the offset of its first child, and the tag that is best to cut before.
-
-    Without any child the offset is the document's end, which leaves nothing to cut.
-    """
-    parser, open_tags, children, step = expat.ParserCreate(encoding), [], [], 4096
-
-    def enter(tag: str, _) -> None:
-        if len(open_tags) == 1:
-            children.append((open_tags[0], parser.CurrentByteIndex, tag))
-        open_tags.append(tag)
-
-    parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: open_tags.pop()
-    with suppress(expat.ExpatError, LookupError, ValueError):
-        for offset in range(0, len(content), step):
-            parser.Parse(content[offset : offset + step])
-            if len(children) >= _OUTLINED_CHILDREN:
-                break
-    if not children:
-        return "", len(content), ""
-    return *children[0][:2], mode(tag for *_, tag in children)
+    parser = expat.ParserCreate(encoding)
+    parser.buffer_text = parser.specified_attributes = True
+    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = leave_gap
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    return parser
+
+
+def _flag_gaps(root: Element) -> Element:
+    for element in reversed(list(root.iter())):
+        own_text = "".join(filter(None, [element.text, *(child.tail for child in element)]))
+        if _GAP in own_text or any(UNRESOLVED in child.attrib for child in element):
+            element.set(UNRESOLVED, "")
+            element.text = element.text and element.text.replace(_GAP, "")
+            for child in element:
+                child.tail = child.tail and child.tail.replace(_GAP, "")
+    return root

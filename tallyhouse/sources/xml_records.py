@@ -1,22 +1,24 @@
 """Read sales and roster XML into rows of raw text, with each record's file and position."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.xml_documents import Extraction, count_across_pieces, extract
-from tallyhouse.sources.xml_parsing import text_of
+from tallyhouse.sources.xml_parsing import UNRESOLVED, text_of
 
 
 @dataclass(frozen=True)
 class RecordLayout:
-    """The fixed schema of a record: its tag, and the child or attribute behind each column."""
+    """The fixed schema of a record: its tag, and the child or attribute behind each column.
 
-    tag: str
+    Without a tag, every child of the root is a record.
+    """
+
+    tag: str | None
     children: Mapping[str, str] = field(default_factory=dict)
     attributes: Mapping[str, str] = field(default_factory=dict)
 
@@ -54,13 +56,14 @@ class RecordScan:
 
     rows: DataFrame
 
-    def staged(self) -> "RecordScan":
-        """Parse now, once, however often the result is read."""
-        return RecordScan(stage(self.rows, "xml-records"))
-
     @property
     def records(self) -> DataFrame:
         """``src_file``, ``src_pos`` and the layout's columns: null if absent, '' if empty."""
+        return self.entries.drop("tag", "unresolved")
+
+    @property
+    def entries(self) -> DataFrame:
+        """The records with their ``tag``, and in ``unresolved`` any field that lacks an entity."""
         return self.rows.where("src_pos IS NOT NULL").drop("fault", "child_count", "record_count")
 
     @property
@@ -77,21 +80,37 @@ class RecordScan:
         return self.files.where("status IN ('malformed', 'unexpected_tag')")
 
 
-def scan_records(files: DataFrame, layout: RecordLayout = SALE_LAYOUT) -> RecordScan:
-    """Read the root's children that carry the layout's tag. Of repeated fields the first counts."""
-    tag, children = layout.tag, list(layout.children.values())
+def scan_records(
+    files: DataFrame,
+    layout: RecordLayout = SALE_LAYOUT,
+    refine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    salvage: bool = False,
+) -> RecordScan:
+    """Read the root's children that carry the layout's tag. Of repeated fields the first counts.
+
+    The files are parsed now, once, however often the result is read. ``refine`` and ``salvage``
+    are as in ``Extraction``; a salvaged file is listed as malformed and again with what it gave.
+    """
+    tag, children = layout.tag, dict(layout.children)
     attributes = list(layout.attributes.values())
-    texts = dict.fromkeys([*layout.attributes, *layout.children], "STRING")
+    texts = dict.fromkeys([*layout.attributes, *children, "tag", "unresolved"], "STRING")
+
+    def unresolved(record: Element) -> str | None:
+        fields = {column: record.find(child) for column, child in children.items()}
+        gaps = (c for c, field in fields.items() if field is not None and UNRESOLVED in field.attrib)
+        return next(gaps, None)
 
     def read(root: Element) -> Iterator[tuple]:
-        records = [child for child in root if child.tag == tag]
+        records = [child for child in root if tag in (child.tag, None)]
+        has_gaps = UNRESOLVED in root.attrib
         yield len(root), len(records), None, *(None for _ in texts)
-        for position, record in enumerate(records if texts else (), 1):
-            fields = map(text_of, map(record.find, children))
-            yield None, None, position, *map(record.get, attributes), *fields
+        for position, record in enumerate(records if children or attributes else (), 1):
+            fields = *map(record.get, attributes), *map(text_of, map(record.find, children.values()))
+            yield None, None, position, *fields, record.tag, unresolved(record) if has_gaps else None
 
     columns = dict.fromkeys(["child_count", "record_count", "src_pos"], "BIGINT") | texts
-    return RecordScan(extract(files, Extraction(read, columns, _stitch)).drop("piece"))
+    extraction = Extraction(read, columns, _stitch, refine=refine, salvage=salvage)
+    return RecordScan(extract(files, extraction).drop("piece"))
 
 
 def _stitch(rows: DataFrame) -> DataFrame:

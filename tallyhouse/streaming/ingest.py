@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.ledger import first_deliveries
-from tallyhouse.plans.load import STANDARD_FEED, Feed, add_files
-from tallyhouse.schemas import LANDED_RECORDS
-from tallyhouse.sources.drop_folder import sales_files
+from tallyhouse.plans.load import STANDARD_FEED, Feed
+from tallyhouse.plans.normalize import add_files, unlogged
+from tallyhouse.schemas import LANDED_RECORDS, Table
+from tallyhouse.sources.drop_folder import STREAMED_FOLDER, sales_files, with_overlooked_files
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.streaming.runner import start_stream
 
 ARRIVAL_DAY = "CAST(arrived_at AS DATE) AS arrival_day"
+_NO_FILES = Table("no_files", "src_file STRING, size_bytes BIGINT, file_text BINARY, uri STRING")
 
 
 def ingest_files(
@@ -20,11 +23,23 @@ def ingest_files(
 
     Keys follow the order of arrival. A sale whose customer has no country yet waits until any
     later file brings one. Files that a batch load has already logged are skipped.
+
+    If ``files`` streams a real folder, the files there that Spark passes over are taken too: when
+    the stream starts, and then with each micro-batch.
     """
+    folder = files.schema["src_file"].metadata.get(STREAMED_FOLDER)
+
+    def complete(arrived: DataFrame) -> DataFrame:
+        return sales_files(with_overlooked_files(arrived, folder), feed.pattern) if folder else arrived
 
     def load(batch: Batch, arrived: DataFrame) -> None:
-        add_files(batch, arrived, feed.layout, wait_for_country=True)
+        add_files(batch, complete(arrived), feed.layout, wait_for_country=True)
 
+    with scratch_scope():
+        batch, nothing = store.begin(), _NO_FILES.empty(store.spark)
+        if folder and not unlogged(batch, complete(nothing)).isEmpty():
+            load(batch, nothing)
+            batch.commit()
     return start_stream(sales_files(files, feed.pattern), store, "ingest", load, every)
 
 

@@ -71,16 +71,11 @@ def keep_leaderboard(
 
 
 def keep_new_customers(
-    records: DataFrame,
-    members: TableSource,
-    store: TableStore,
-    buckets: int = 8,
-    every: str | None = None,
+    records: DataFrame, members: TableSource, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the names that are not stored customers, with first sighting and first country.
 
-    The list is spread over ``buckets`` partitions, a number that must stay the same for a store.
-    A micro-batch rewrites only those it touches.
+    A micro-batch appends one row for each of its own names; the table folds them when it is read.
     """
 
     def update(batch: Batch, arrived: DataFrame) -> None:
@@ -94,33 +89,15 @@ def keep_new_customers(
             "src_pos AS country_pos",
             "nullif(country, '') AS country",
             "1L AS record_count",
-            f"pmod(hash(cust), {int(buckets)}) AS bucket",
         )
         customers = narrowed(members.read(CUSTOMERS).select("cust"), arrived, "cust")
-        added = _earliest_sightings(sightings).join(customers, "cust", "left_anti")
-        added, seen = stage_and_measure(added, "sightings", buckets="collect_set(bucket)")
-        stored = batch.read(NEW_CUSTOMERS).where(F.col("bucket").isin(seen["buckets"]))
-        merged = _earliest_sightings(stored.unionByName(added)).hint("rebalance", "bucket")
-        batch.replace_partitions(NEW_CUSTOMERS, seen["buckets"], merged)
+        added = NEW_CUSTOMERS.fold(sightings).join(customers, "cust", "left_anti")
+        batch.append(NEW_CUSTOMERS, added)
 
     named = records.where("cust <> ''").select(*RECORD_KEY, "arrived_at", "cust", "country")
     return start_stream(named, store, "new_customers", update, every)
 
 
-def _earliest_sightings(sightings: DataFrame) -> DataFrame:
-    stated = "struct(country_at, country_file, country_pos, country)"
-    return (
-        sightings.groupBy("cust")
-        .agg(
-            F.expr("min(struct(first_at, first_file, first_pos)) AS seen"),
-            F.expr(f"min({stated}) FILTER (WHERE country IS NOT NULL) AS stated"),
-            F.expr("sum(record_count) AS record_count"),
-            F.expr("min(bucket) AS bucket"),
-        )
-        .selectExpr("cust", "seen.*", "stated.*", "record_count", "bucket")
-    )
-
-
 def keep_feed_health(
     records: DataFrame,
     members: TableSource,

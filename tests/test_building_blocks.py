@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import key_gaps, repeated_serial_keys
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import _salts_by_key_hash, lookup
 from tallyhouse.operators.numbering import number_rows, running_totals
 from tests.brute_force import groups_of
 from tests.support import frame, rows
@@ -33,6 +33,14 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
     assert max(sizes)[0] < 20_000 / 4
 
 
+def test_keys_are_salted_by_their_load_however_many_are_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    table = spark.range(2_000_000).selectExpr("IF(id % 4 = 0, id, -1 - id DIV 4 % 150) AS key")
+    salts = _salts_by_key_hash(table, ["key"])
+    assert len(salts) == 150 and max(salts.values()) < 16
+    assert _salts_by_key_hash(spark.range(100_000), ["id"]) == {}
+
+
 def test_numbering_is_gap_free_and_splits_a_hot_group(skewed):
     numbered = number_rows(skewed.fillna(-1), ["key", F.desc("id")], "n", after=2**40)
     in_number_order = rows(numbered, "n", "key", "id")

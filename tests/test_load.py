@@ -1,5 +1,7 @@
 """Increments, replays, stops and restarts."""
 
+import random
+
 import pytest
 
 from tallyhouse import schemas
@@ -8,7 +10,16 @@ from tallyhouse.plans import increments, load, members, quarantine
 from tallyhouse.plans.normalize import LoadStopped
 from tallyhouse.schemas import CUSTOMERS, LOAD_LOG, PRODUCTS, REPS, SALES, TXN_RECORDS
 from tallyhouse.sources.store import TableStore
-from tests.support import document, file_table, frame, record, rep_xml, rows, sale_xml
+from tests.support import (
+    document,
+    file_table,
+    frame,
+    record,
+    rep_xml,
+    rows,
+    sale_xml,
+    stored_rows,
+)
 
 
 def contents(store):
@@ -40,6 +51,49 @@ def test_quarantined_records_load_once_they_are_mended_and_only_once(spark, stor
     assert rows(quarantine.retry_rejected(store, mended), "txn_id", "amount") == [(3, 5), (4, 10)]
     assert rows(store.read(schemas.REJECTED_RECORDS), "src_pos", "qty") == [(4, "n/a")]
     assert rows(store.read(schemas.SALE_SOURCES))[2:] == [(3, "a", 2), (4, "a", 3)]
+    assert rows(store.read(LOAD_LOG)) == [("a", "ok", 4, 3, 1, 4, 25), ("b", "ok", 1, 1, 2, 2, 10)]
+
+
+def test_files_that_span_batches_lose_no_record_and_load_none_twice(spark, sample_dir, store):
+    records = stored_rows(sample_dir, TXN_RECORDS)
+    first, second = sorted(random.Random(1).sample(range(len(records)), 2))
+    for part in records[:first], records[second:], records[first:second:2], records[first:second]:
+        increments.load_increment(frame(spark, TXN_RECORDS, part), store)
+
+    loaded = rows(store.read(schemas.SALE_SOURCES), *schemas.RECORD_KEY)
+    rejected = rows(store.read(schemas.REJECTED_RECORDS), *schemas.RECORD_KEY)
+    assert sorted(loaded + rejected) == sorted({record[:2] for record in records})
+    names, record_counts, loaded_counts = zip(
+        *rows(store.read(LOAD_LOG), "src_file", "record_count", "loaded_count")
+    )
+    assert len(names) == len(set(names))
+    assert (sum(record_counts), sum(loaded_counts)) == (len(loaded + rejected), len(loaded))
+    assert rows(increments.load_known_sales(frame(spark, TXN_RECORDS, records), store)) == []
+
+
+def test_a_refused_file_loads_once_it_passes_and_a_loaded_one_never_again(spark, store):
+    good, bad = [record("b", 1, cust="New")], [record("a", 1, prod="Mendax"), record("a", 2, qty="x")]
+    countryless = [record("c", 1, cust="New", country=None)]
+    increments.load_accepted_files(frame(spark, TXN_RECORDS, good + bad + countryless), store)
+    assert rows(store.read(PRODUCTS)) == [(1, "Zorvex")]
+    assert rows(store.read(schemas.REFUSED_RECORDS), "qty", "reason", "file_reason") == [
+        ("1", None, "customers without country: 1"),
+        ("1", None, "invalid records: 1"),
+        ("x", "unreadable qty", "invalid records: 1"),
+    ]
+
+    increments.load_accepted_files(frame(spark, TXN_RECORDS, good + countryless), store)
+    assert rows(store.read(schemas.SALE_SOURCES)) == [(1, "b", 1), (2, "c", 1)]
+    assert rows(store.read(schemas.REFUSED_FILES)) == [("a", 2, "invalid records: 1")]
+
+
+def test_a_dry_run_counts_what_would_load_and_changes_nothing(spark, store):
+    increments.load_increment(frame(spark, TXN_RECORDS, [record("a", 1)]), store)
+    offered = [record("a", 1), record("a", 2, cust="New"), *[record("b", 1, prod="Mendax")] * 2]
+    offered += [record("b", 2, prod="Junk", qty="x"), record("b", 3, cust="Nowhere", country=None)]
+    plan = increments.plan_increment(frame(spark, TXN_RECORDS, offered), store)
+    assert rows(plan) == [("customers", 1, 2), ("products", 1, 2), ("salestxn", 2, 2)]
+    assert store.latest().version == 1
 
 
 def test_a_small_batch_finds_its_customers_in_a_large_table(spark, configure, store):

@@ -1,13 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.parallel import in_parallel
-from tallyhouse.schemas import PRODUCTS, Table
+from tallyhouse.schemas import PRODUCTS, Fold, Table
 from tallyhouse.sources.scratch import scratch_scope, shared_folder, stage
-from tallyhouse.sources.store import ConcurrentWriteError, TableStore
+from tallyhouse.sources.store import FOLDERS_PER_MERGE, ConcurrentWriteError, TableStore
 from tests.support import frame, rows, write_parquet
 
 TOTALS = Table("totals", "year INT, total BIGINT", partition_by="year")
@@ -99,6 +100,23 @@ def test_a_linked_table_grows_without_changing_its_original(spark, store, tmp_pa
     assert original.read_bytes() == content
 
 
+def test_many_small_batches_keep_folders_few_and_leave_a_large_one_alone(spark, store):
+    fold = Fold(key=("id",), values=("sum(n) AS n",))
+    counts = Table("counts", "id BIGINT, n BIGINT", found_by="id", fold=fold)
+    history = set(local_files(store.replace(counts, spark.range(50_000).selectExpr("id", "1 AS n"))))
+    for number in range(30):
+        batch = store.begin()
+        batch.append(counts, spark.sql(f"VALUES (0, 1), ({-1 - number}, 5) AS t(id, n)"))
+        batch.commit()
+        assert len(store.latest().folders["counts"]) <= FOLDERS_PER_MERGE
+
+    reopened = TableStore(spark, store.location)
+    assert rows(reopened.read(counts).where("id <= 0")) == [*zip(range(-30, 1), [5] * 30 + [31])]
+    assert history < set(local_files(reopened.read(counts)))
+    written = Path(store.location.removeprefix("file:")).glob("counts/*/*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in written) < 50_000 + 5 * 60
+
+
 def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
     outside = stage(spark.range(3), "outside")
     with scratch_scope():

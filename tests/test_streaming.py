@@ -4,19 +4,21 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
 from tallyhouse.queries import streams
 from tallyhouse.sources.drop_folder import stream_drop_folder
-from tallyhouse.sources.store import Batch
+from tallyhouse.sources.store import FOLDERS_PER_MERGE, Batch
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.streaming.ingest import ingest_files
-from tallyhouse.streaming.live_tables import keep_leaderboard
+from tallyhouse.streaming.live_tables import keep_leaderboard, keep_new_customers
 from tests.support import (
     assert_equals_sql,
     document,
+    record,
     rows,
     sale_xml,
     stored_rows,
@@ -69,6 +71,26 @@ def test_shuffled_deliveries_with_crashes_equal_one_batch(
     assert_equals_sql(run(), awkward_dir, getattr(streams, f"{query.__name__.upper()}_SQL"))
 
 
+def test_a_micro_batch_writes_what_it_brings_and_not_the_history(spark, configure, store, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "20k"})
+    source = TableFolder(spark, write_tables(tmp_path / "feed", {schemas.CUSTOMERS: []}))
+    history = [record(f"old {n}", 1, cust=f"Old {n}") for n in range(10_000)]
+
+    def deliver(*batches):
+        for records in batches:
+            path = f"{source.path(schemas.TXN_RECORDS)}/{records[0][0]}.parquet"
+            write_parquet(path, schemas.TXN_RECORDS, records)
+        keep_new_customers(source.stream(schemas.TXN_RECORDS, 1), source, store).awaitTermination()
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("store/*/*/*.parquet"))
+
+    small = [[record(f"new {n}", 1, cust="Old 0"), history[n]] for n in range(10)]
+    written_before = deliver(history)
+    assert deliver(*small) - written_before < 100
+    assert max(map(len, store.latest().folders.values())) <= FOLDERS_PER_MERGE
+    counts = rows(store.read(schemas.NEW_CUSTOMERS), "record_count")
+    assert counts == [(1,)] * 9999 + [(11,)]
+
+
 def test_a_running_leaderboard_follows_each_file_and_a_return_unseats_a_rep(spark, store, tmp_path):
     source = TableFolder(spark, write_tables(tmp_path / "feed", {schemas.REPS: []}))
     inbox = Path(source.path(schemas.SALES))
@@ -111,6 +133,7 @@ def test_a_sale_waits_for_its_country_and_keys_never_change(spark, store, tmp_pa
     assert rows(store.read(schemas.CUSTOMERS)) == [(1, "Acme", "Arvenia"), (2, "Late", "Eskoria")]
     assert rows(store.read(schemas.PRODUCTS)) == [(1, "Zorvex"), (2, "Mendax")]
     assert rows(store.read(schemas.WAITING_RECORDS)) == []
+    assert rows(store.read(schemas.LOAD_LOG))[0] == ("pharmaSalesTxn-2.xml", "ok", 3, 2, 1, 2, 20)
     assert rows(store.read(schemas.REJECTED_RECORDS), "reason") == [("unreadable qty",)]
     assert rows(store.read(schemas.REJECTED_FILES), "src_file") == [("pharmaSalesTxn-3.xml",)]
     assert len(list(Path(folder).iterdir())) == 3

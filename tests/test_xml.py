@@ -4,22 +4,26 @@ The corrupted and hostile documents here are made up for the tests.
 """
 
 from dataclasses import replace
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.operators.feed_audits import load_manifest
-from tallyhouse.schemas import SALES
+from tallyhouse.operators.feed_audits import load_manifest, resent_files
+from tallyhouse.operators.xml_search import descendant_texts, structure_profile
+from tallyhouse.plans import load, quarantine
+from tallyhouse.schemas import REJECTED_FILES, REJECTED_RECORDS, SALES
 from tallyhouse.sources.drop_folder import (
     WHOLE_FILE_BYTES_SETTING,
     read_drop_folder,
     sales_files,
     stream_drop_folder,
 )
+from tallyhouse.sources.xml_cutting import GUESS_BYTES, LargeDocument
 from tallyhouse.sources.xml_documents import PIECE_BYTES_SETTING, Extraction, extract
-from tallyhouse.sources.xml_parsing import MalformedDocument, cut_document, parse_document, text_of
-from tallyhouse.sources.xml_ranges import read_piece
+from tallyhouse.sources.xml_parsing import MalformedDocument, intact_part, parse_document, text_of
 from tallyhouse.sources.xml_records import SALE_LAYOUT, scan_records
 from tallyhouse.streaming.ingest import ingest_files
 from tests import brute_force
@@ -58,7 +62,7 @@ def test_files_are_decoded_as_they_declare(spark, configure, tmp_path, piece_byt
         "pharmaSalesTxn-unknown.xml": f'<?xml version="1.0" encoding="no-such"?>{body}',
     }
     folder = write_files(tmp_path, contents | unreadable)
-    scan = scan_records(sales_files(read_drop_folder(spark, folder))).staged()
+    scan = scan_records(sales_files(read_drop_folder(spark, folder)))
 
     assert rows(scan.records, "src_file", "src_pos", "cust") == [
         (name, position, "Zénith €") for name in sorted(contents) for position in (1, 2, 3)
@@ -75,9 +79,24 @@ def test_nothing_outside_a_document_is_read_and_entities_cannot_explode(spark, t
         "dtd": f'<!DOCTYPE txns SYSTEM "{tmp_path.as_uri()}/outside.dtd">{body}',
         "entity": f'<!DOCTYPE txns [<!ENTITY x SYSTEM "{tmp_path.as_uri()}/outside.txt">]>{body}',
     }
-    scan = scan_records(file_table(spark, texts)).staged()
-    assert rows(scan.records) == []
-    assert rows(scan.files, "src_file", "status") == [(name, "malformed") for name in texts]
+    scan = scan_records(file_table(spark, texts))
+    assert rows(scan.entries, "cust", "unresolved") == [("", "cust")] * 2
+    assert rows(scan.files, "src_file", "status") == [*zip(texts, ["malformed", "ok", "ok"])]
+
+
+def test_an_entity_of_a_missing_dtd_costs_only_a_record_that_needs_it(spark, store):
+    noted = sale_xml(qty="1").replace("<cust>", "<note>a&nbsp;b</note><cust>")
+    torn = sale_xml(qty="2").replace("Acme", "<b>Caf&eacute;</b> Nord")
+    text = '<!DOCTYPE txns SYSTEM "missing.dtd">' + document(noted, torn, sale_xml(qty="3"))
+    files = file_table(spark, {"pharmaSalesTxn-1.xml": text})
+    load.load_new_files(files, store)
+
+    assert rows(quarantine.retry_rejected(store)) == []
+    assert rows(store.read(SALES), "qty") == [(1,), (3,)]
+    assert rows(store.read(REJECTED_RECORDS), "cust", "reason") == [
+        ("Caf Nord", "unresolved entity in cust")
+    ]
+    assert not [path for path, *_ in rows(structure_profile(files)) if "@" in path]
 
 
 def test_the_record_tag_is_a_parameter(spark):
@@ -85,6 +104,8 @@ def test_the_record_tag_is_a_parameter(spark):
     scan = scan_records(files, replace(SALE_LAYOUT, tag="sale"))
     assert rows(scan.records, "src_pos", "qty") == [(1, "2")]
     assert rows(scan.faulty_files) == [("f", "unexpected_tag", None, 2, 1)]
+    any_tag = scan_records(files, replace(SALE_LAYOUT, tag=None))
+    assert rows(any_tag.records, "src_pos", "qty") == [(1, "1"), (2, "2")]
 
 
 def test_a_large_document_is_parsed_in_small_pieces_and_keeps_its_order(spark, configure):
@@ -116,7 +137,7 @@ def as_if_huge(configure):
 def test_huge_files_are_read_in_byte_ranges(spark, as_if_huge, awkward_dir, tmp_path):
     texts = {name: text for name, _, text in brute_force.sales_files(awkward_dir)}
     texts["pharmaSalesTxn-dtd.xml"] = texts["pharmaSalesTxn-dtd.xml"].encode("iso-8859-1")
-    scan = scan_records(read_drop_folder(spark, write_files(tmp_path / "a b+%", texts))).staged()
+    scan = scan_records(read_drop_folder(spark, write_files(tmp_path / "a b+%", texts)))
     assert rows(scan.records) == in_order(brute_force.scan_txn_xml(awkward_dir))
     assert rows(scan.files.drop("fault")) == in_order(brute_force.xml_record_count(awkward_dir))
 
@@ -131,6 +152,63 @@ def test_a_stream_takes_huge_files_too(spark, as_if_huge, store, tmp_path):
     assert rows(store.read(SALES), "txn_id", "qty") == [(n, n) for n in range(1, 50)]
 
 
+def test_hidden_and_empty_files_are_listed_loaded_and_streamed(spark, store, tmp_path):
+    texts = {
+        ".pharmaSalesTxn 1%.xml": document(sale_xml(qty="1")),
+        "_pharmaSalesTxn-2.xml": document(sale_xml(qty="2")),
+        "_pharmaSalesTxn-3.xml": "",
+        "pharmaSalesTxn-4.xml": document(sale_xml(qty="2")),
+        "pharmaSalesTxn-5.xml": "",
+    }
+    folder = write_files(tmp_path / "drop", texts | {"_SUCCESS": ""})
+    files = sales_files(read_drop_folder(spark, folder))
+    assert rows(load_manifest(files), "src_file") == [*zip(texts)]
+    assert rows(resent_files(files), "same_text") == [(True,)]
+
+    ingest_files(stream_drop_folder(spark, folder), store).awaitTermination()
+    for loaded in store, load.load_folder(spark, folder, str(tmp_path / "loaded")):
+        assert rows(loaded.read(SALES), "txn_id", "qty") == [(1, 1), (2, 2), (3, 2)]
+        assert rows(loaded.read(REJECTED_FILES), "src_file") == [
+            (name,) for name, text in texts.items() if not text
+        ]
+
+
+SALES_RUN = [sale_xml(qty=str(n), cust="Zénith 😀") for n in range(400)]
+DECOY_RUN = sale_xml() * (5 * GUESS_BYTES // len(sale_xml()))
+HARD_TO_CUT = {
+    "comment": document(*SALES_RUN, f"<!--{DECOY_RUN}-->", *SALES_RUN).encode(),
+    "cdata": document(*SALES_RUN, f"<![CDATA[{DECOY_RUN}]]>", *SALES_RUN).encode(),
+    "prolog": f"<!--{DECOY_RUN}-->{document(*SALES_RUN * 8)}".encode(),
+    "record": document(*SALES_RUN, f"<batch>{DECOY_RUN}</batch>", *SALES_RUN).encode(),
+    "notes first": document(*["<note>n</note>"] * 400, *SALES_RUN * 2).encode(),
+    "utf-16": document(*SALES_RUN * 2).encode("utf-16"),
+    "utf-16-be": ("\ufeff" + document(*SALES_RUN * 2, root="été")).encode("utf-16-be"),
+}
+
+
+@pytest.mark.parametrize("name", HARD_TO_CUT)
+def test_documents_that_mislead_the_guesses_are_still_cut(name):
+    borders, fault = LargeDocument(pa.BufferReader(HARD_TO_CUT[name]), 10_001).borders()
+    assert not fault and len(borders) > 6
+    assert max(stop - start for start, stop in pairwise(borders)) < len(DECOY_RUN) + 11_000
+
+
+def test_whole_cut_and_ranged_files_give_the_same_results(spark, configure, tmp_path):
+    unsound = {"torn": HARD_TO_CUT["comment"].replace(b"-->", b""), "cut": HARD_TO_CUT["cdata"][:-9]}
+    named_root = dict.fromkeys(["root", "root again"], document(*SALES_RUN, root="prod"))
+    folder, outcomes = write_files(tmp_path, HARD_TO_CUT | unsound | named_root), []
+    for piece_bytes, whole_bytes in (10**8, 10**8), (10_000, 10**8), (10_000, 1000):
+        configure({PIECE_BYTES_SETTING: str(piece_bytes), WHOLE_FILE_BYTES_SETTING: str(whole_bytes)})
+        files = read_drop_folder(spark, folder)
+        scan, texts = scan_records(files), descendant_texts(files, ["prod"])
+        outcomes.append([rows(part) for part in (scan.files, resent_files(files), scan.records, texts)])
+
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+    summaries, resent, *_ = outcomes[0]
+    assert {name for name, status, *_ in summaries if status == "malformed"} == set(unsound)
+    assert {same_text for *_, same_text in resent} == {False, True}
+
+
 SOUND_PARTS = ["<r/>", "<r>é</r>", "<r><r/>x</r>", "<rr a='>'/>", "<o/>", "text", "&e;", "-->"]
 DECOYS = ["<!-- <r>1</r> <r> -->", "<![CDATA[<r></t>]]>", "<?p <r ?>"]
 DAMAGE = ["<r>", "</r>", "<!--", "&", "</t>", "</t><t>", "<r", "<![CDATA[", "]]>"]
@@ -138,32 +216,26 @@ DAMAGE = ["<r>", "</r>", "<!--", "&", "</t>", "</t><t>", "<r", "<![CDATA[", "]]>
 
 @settings(max_examples=1500)
 @given(
-    parts=st.lists(st.sampled_from(6 * (SOUND_PARTS + DECOYS) + DAMAGE), max_size=25),
+    parts=st.lists(st.sampled_from(6 * (SOUND_PARTS + DECOYS) + DAMAGE), max_size=50),
     ending=st.sampled_from(["</t>", "</t >\n<!-- <r/> <r/> </t> -->", "", "</t><r/>"]),
-    piece_bytes=st.integers(1, 40),
+    piece_bytes=st.integers(1, 90),
+    guess_bytes=st.integers(1, 60),
 )
-def test_cutting_changes_neither_children_nor_verdict(tmp_path_factory, parts, ending, piece_bytes):
-    prolog = '<!DOCTYPE t [<!ENTITY e "<r>entity</r>">]><!-- <r> --><t>'
+def test_cutting_changes_neither_children_nor_verdict(parts, ending, piece_bytes, guess_bytes):
+    prolog = '<!DOCTYPE t [<!ENTITY e "<r>e</r>">]><!--<r>--><t>'
     content = (prolog + "".join(parts) + ending).encode()
-    path = tmp_path_factory.getbasetemp() / "random.xml"
-    path.write_bytes(content)
-
-    def children(documents):
-        try:
-            return [(c.tag, text_of(c)) for text in documents() for c in parse_document(text)]
-        except MalformedDocument:
-            return "malformed"
-
-    def byte_ranges():
-        pieces = range(len(content) // piece_bytes + 1)
-        return filter(None, (read_piece(path.as_uri(), n, piece_bytes) for n in pieces))
-
-    expected = children(lambda: [content])
-    assert children(lambda: cut_document(content, piece_bytes)) == expected
-    assert children(byte_ranges) == expected
-    if expected == "malformed":
-        with pytest.raises(MalformedDocument) as whole:
-            parse_document(content)
-        with pytest.raises(MalformedDocument) as cut:
-            cut_document(content, piece_bytes)
-        assert str(cut.value) == str(whole.value)
+    try:
+        root, expected_fault = parse_document(content), ""
+    except MalformedDocument as error:
+        root, expected_fault = intact_part(content), str(error)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallyhouse.sources.xml_cutting.GUESS_BYTES", guess_bytes)
+        large = LargeDocument(pa.BufferReader(content), piece_bytes)
+        guesses = filter(None, map(large.guess, range(len(content) // piece_bytes + 1)))
+        checked_elsewhere = {start: large.sound_end(start) for start in guesses}
+        for borders, fault in large.borders(), large.borders(checked_elsewhere.get):
+            assert fault == expected_fault
+            read = intact_part if fault else parse_document
+            children = [child for ends in pairwise(borders) for child in read(large.piece(*ends))]
+            assert [(c.tag, text_of(c)) for c in children] == [(c.tag, text_of(c)) for c in root]
