@@ -1,15 +1,17 @@
 """Turn the feed's text into typed values. Junk gives null, never an error, also in ANSI mode.
 
-Each function takes a column name. Spaces around a value are ignored; digits are ASCII.
+Each function takes a column name. Digits are ASCII. Spaces around a value are ignored, and so are
+tabs and line breaks, except before a date.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_DATE = r"r'\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z'"
-_DIGITS = r"r'\A *[0-9]+ *\z'"
-_PLAIN_DECIMAL = r"r'\A *[+-]?[0-9]++\.?[0-9]* *\z'"
-_ANY_DECIMAL = r"r'\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
+_SPACES = r"' \t\n\u000B\u000C\r'"
+_US_DATE = r"r'\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\s*\z'"
+_DIGITS = r"r'\A\s*[0-9]+\s*\z'"
+_PLAIN_DECIMAL = r"r'\A\s*[+-]?[0-9]++\.?[0-9]*\s*\z'"
+_ANY_DECIMAL = r"r'\A\s*[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z'"
 _ROSTER_KEY = r"r'\Ar?[0-9]+\z'"
 _BIGINT_DIGITS = 19
 
@@ -19,7 +21,7 @@ def parse_us_date(column: str) -> Column:
 
     Casting it as year-month-day keeps the session's time zone and parser policy out of the result.
     """
-    year = f"substring_index(rtrim({column}), '/', -1)"
+    year = f"left(substring_index({column}, '/', -1), 4)"
     month_and_day = f"replace(substring_index(ltrim({column}), '/', 2), '/', '-')"
     return F.expr(f"""
         CASE WHEN {column} RLIKE {_US_DATE}
@@ -33,13 +35,14 @@ def parse_measure(column: str) -> Column:
     The digits are cut in the text, because casting through a double or a decimal would turn
     0.99999999999999999999 into 1.
     """
-    digits = f"replace(regexp_extract({column}, '^[-+ 0.]*([0-9.]*)', 1), '.', '')"
-    mantissa = f"substring_index(replace(rtrim({column}), 'E', 'e'), 'e', 1)"
+    number = f"btrim({column}, {_SPACES})"
+    digits = f"replace(regexp_extract({number}, '^[-+0.]*([0-9.]*)', 1), '.', '')"
+    mantissa = f"substring_index(replace({number}, 'E', 'e'), 'e', 1)"
     fraction = f"IF(contains({column}, '.'), substring_index({mantissa}, '.', -1), '')"
     exponent = f"double(regexp_extract(concat({column}, 'e0'), '[eE]([-+0-9]+)', 1))"
     whole_digits = f"length({digits}) - length({fraction}) + {exponent}"
     kept = f"int(least(greatest({whole_digits}, 0), {_BIGINT_DIGITS + 1}))"
-    signed_zero = f"IF(startswith(ltrim({column}), '-'), '-0', '0')"
+    signed_zero = f"IF(startswith({number}, '-'), '-0', '0')"
     return F.expr(f"""
         try_cast(CASE WHEN {column} RLIKE {_PLAIN_DECIMAL} THEN substring_index({column}, '.', 1)
                       WHEN {column} RLIKE {_ANY_DECIMAL}

@@ -1,19 +1,21 @@
 """Common table expressions that several queries' DuckDB statements start from."""
 
-_DECIMAL = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
+_SPACES = r"[ \t-\r]*"
+_DECIMAL = rf"'{_SPACES}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACES}'"
 
 # records: each staged record once; typed: with parsed fields; valid: those that can be loaded.
 TYPED_RECORDS = f"""
 records AS (SELECT DISTINCT * FROM txn_records),
 typed AS (
     SELECT src_file, src_pos, arrived_at, cust, prod, country,
-        CASE WHEN regexp_full_match(txn_date, ' *[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}} *')
-            THEN try_strptime(trim(txn_date), '%m/%d/%Y')::DATE END AS txn_date,
+        CASE WHEN regexp_full_match(txn_date, ' *[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}{_SPACES}')
+            THEN try_strptime(regexp_extract(txn_date, '[0-9/]+'),
+                '%m/%d/%Y')::DATE END AS txn_date,
         CASE WHEN regexp_full_match(qty, {_DECIMAL})
             THEN try_cast(trunc(try_cast(qty AS DECIMAL(38, 18))) AS BIGINT) END AS qty,
         CASE WHEN regexp_full_match(amount, {_DECIMAL})
             THEN try_cast(trunc(try_cast(amount AS DECIMAL(38, 18))) AS BIGINT) END AS amount,
-        CASE WHEN regexp_full_match(rep_id, ' *[0-9]+ *')
+        CASE WHEN regexp_full_match(rep_id, '{_SPACES}[0-9]+{_SPACES}')
             THEN try_cast(rep_id AS BIGINT) END AS rep_id
     FROM records
 ),

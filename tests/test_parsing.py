@@ -10,13 +10,15 @@ from tallyhouse.functions.text import fold_name
 from tests import brute_force
 from tests.support import frame, rows
 
-JUNK = dict.fromkeys([None, "", " ", "n/a", "١٢", "12\n", "\t12"])
+JUNK = dict.fromkeys([None, "", " ", "n/a", "١٢", "12\x1c", "\xa012", "12\x85", "1\t2"])
 
 MEASURES = {
     "12.9": 12,
     "-12.9": -12,
     "-0.75": 0,
     " +120 ": 120,
+    "\t12.5\r\n": 12,
+    "\v-1.25e1\f": -12,
     ".5": 0,
     "5.": 5,
     "1e3": 1000,
@@ -37,15 +39,16 @@ MEASURES = {
 DATES = {
     "1/5/2020": date(2020, 1, 5),
     " 02/29/2020 ": date(2020, 2, 29),
+    "1/6/2020\t\n": date(2020, 1, 6),
     "10/10/1582": date(1582, 10, 10),
     "1/1/0001": date(1, 1, 1),
     "12/31/9999": date(9999, 12, 31),
 } | dict.fromkeys(
     ["2/29/2100", "2/30/2020", "13/1/2020", "0/1/2020", "1/0/2020", "1/5/20", "1/5/02020"]
-    + ["001/5/2020", "1/1/0000", "1/5/2020 x", "2020-01-05", "1/5/2020\n", "1/5/2020/1"]
+    + ["001/5/2020", "1/1/0000", "1/5/2020 x", "2020-01-05", "\n1/5/2020", "1/5/2020/1"]
     + ["+1/5/2020"]
 )
-KEYS = {"100": 100, "0100": 100, " 100 ": 100, "0": 0} | dict.fromkeys(
+KEYS = {"100": 100, "0100": 100, " 100 ": 100, "\t7\n": 7, "0": 0} | dict.fromkeys(
     ["r100", "-1", "+1", "1.0", "1 0", "9" * 19]
 )
 ROSTER_KEYS = {"r100": 100, "r0100": 100, "100": 100} | dict.fromkeys(
