@@ -8,12 +8,12 @@ pairs or subsets are ever listed, and memory does not grow with the number of ba
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from functools import reduce
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +26,12 @@ def frequent_product_sets(
     sales: DataFrame,
     min_baskets: int = 5,
     min_support: Fraction = Fraction(2, 1000),
-    broadcast_limit: int = 1_000_000,
+    candidates_per_pass: int = 1_000_000,
 ) -> DataFrame:
     """All sets of two or more products that enough baskets contain, with exact counts.
 
-    A basket is what one customer bought on one day; it can be no larger than the catalogue. Should
-    there be more than ``broadcast_limit`` candidates, FP-growth, which needs none, takes over.
+    A basket is what one customer bought on one day; it can be no larger than the catalogue. Tasks
+    get at most ``candidates_per_pass`` candidates at a time; a level with more takes more passes.
     """
     baskets = (
         sales.where("qty > 0")
@@ -40,54 +40,40 @@ def frequent_product_sets(
     )
     baskets = stage(baskets.select("items"), "baskets")
     total = baskets.count()
-    needed = max(min_baskets, math.ceil(min_support * total))
-
-    frequent = _count_level_by_level(baskets, needed, broadcast_limit)
-    if frequent is None:
-        # Half a basket less keeps the float threshold clear of rounding errors.
-        frequent = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    return frequent.where("size(items) >= 2").selectExpr(
-        "array_join(CAST(sort_array(items) AS ARRAY<STRING>), ',') AS prod_ids",
+    is_frequent = F.col("freq") >= max(min_baskets, math.ceil(min_support * total))
+
+    singles = baskets.where("size(items) >= 2").selectExpr("explode(items) AS prod_id")
+    singles = singles.groupBy("prod_id").count().selectExpr("array(prod_id) AS items", "count AS freq")
+    found, level = [], [singles.where(is_frequent)]
+    while level:
+        found += level
+        passes = batched(_extensions(reduce(DataFrame.union, level)), candidates_per_pass)
+        counted = (_count_candidates(baskets, np.array(candidates)) for candidates in passes)
+        level = [stage(counts.where(is_frequent), "frequent-sets") for counts in counted]
+
+    frequent = reduce(DataFrame.union, found[1:], singles.limit(0))
+    return frequent.selectExpr(
+        "array_join(CAST(items AS ARRAY<STRING>), ',') AS prod_ids",
         "size(items) AS set_size",
         "freq AS basket_count",
         f"try_divide(freq, {total}L) AS support",
     )
 
 
-def _count_level_by_level(baskets: DataFrame, needed: int, budget: int) -> DataFrame | None:
-    """The frequent ``items`` and their ``freq``; None if the candidates would exceed ``budget``."""
-    products = baskets.where("size(items) >= 2").selectExpr("explode(items) AS prod_id")
-    singles = products.groupBy("prod_id").count().where(F.col("count") >= needed)
-    level = [(row.prod_id,) for row in singles.orderBy("prod_id").take(budget + 2)]
-    found: dict[tuple, int] = {}
-    while candidates := list(islice(_extensions(level), budget + 1)):
-        budget -= len(candidates)
-        if budget < 0:
-            return None
-        counts = _count_candidates(baskets, np.array(candidates)).where(F.col("freq") >= needed)
-        survivors = {candidates[place]: freq for place, freq in sorted(counts.collect())}
-        found |= survivors
-        level = list(survivors)
-    columns = {"items": list(found), "freq": list(found.values())}
-    schema = pa.schema({"items": pa.list_(pa.int64()), "freq": pa.int64()})
-    return baskets.sparkSession.createDataFrame(pa.table(columns, schema))
-
-
-def _extensions(level: list[tuple]) -> Iterator[tuple]:
-    """The sets with one more product whose subsets are all in the sorted ``level``."""
-    known = set(level)
-    for prefix, siblings in groupby(level, key=lambda items: items[:-1]):
-        for ends in combinations([items[-1] for items in siblings], 2):
-            if known.issuperset(combinations(prefix + ends, len(prefix) + 1)):
-                yield prefix + ends
+def _extensions(level: DataFrame) -> Iterator[tuple]:
+    """A stream of the unions of two sorted sets that differ only in their last product."""
+    families = level.groupBy(F.expr("slice(items, 1, size(items) - 1)")).agg(
+        F.expr("sort_array(collect_list(element_at(items, -1)))")
+    )
+    for prefix, ends in families.toLocalIterator():
+        yield from ((*prefix, *pair) for pair in combinations(ends, 2))
 
 
 def _count_candidates(baskets: DataFrame, candidates: np.ndarray) -> DataFrame:
     """Count with one bitmap of baskets per product; a set's baskets are their intersection."""
-    shared = baskets.sparkSession.sparkContext.broadcast(np.unique(candidates, return_inverse=True))
+    (products, sets), size = np.unique(candidates, return_inverse=True), candidates.shape[1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, sets = shared.value
         totals = np.zeros(len(sets), np.int64)
         for batch in batches:
             items = batch.column("items")
@@ -99,12 +85,12 @@ def _count_candidates(baskets: DataFrame, candidates: np.ndarray) -> DataFrame:
                 step = slice(start, start + _CANDIDATES_PER_STEP)
                 in_all = np.bitwise_and.reduce(bitmaps[sets[step]], axis=1)
                 totals[step] += np.bitwise_count(in_all).sum(axis=1, dtype=np.int64)
-        places = np.flatnonzero(totals)
-        yield pa.record_batch({"place": places, "freq": totals[places]})
+        seen = pa.FixedSizeListArray.from_arrays(products[sets[totals > 0]].ravel(), size)
+        yield pa.record_batch({"items": seen.cast(pa.list_(pa.int64())), "freq": totals[totals > 0]})
 
     return (
-        baskets.where(f"size(items) >= {candidates.shape[1]}")
-        .mapInArrow(count, "place BIGINT, freq BIGINT")
-        .groupBy("place")
+        baskets.where(f"size(items) >= {size}")
+        .mapInArrow(count, "items ARRAY<BIGINT>, freq BIGINT")
+        .groupBy("items")
         .agg(F.sum("freq").alias("freq"))
     )

@@ -58,10 +58,12 @@ def customer_churn(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame
     current = described.where("is_current")
 
     examples, churned = history.selectExpr("count(*)", "count_if(label = 1)").first()
-    if min(churned, examples - churned) > len(_FEATURES):
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    if 0 < churned < examples:
+        # The penalty grows as examples get scarce, which keeps a model of a few of them modest.
+        penalty = 1e-3 + 1 / examples
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
         scored = logistic.fit(history).transform(current)
     else:
-        # Too few of one outcome to tell the features apart: everyone gets the smoothed base rate.
+        # With only one outcome there is nothing to learn: everyone gets the smoothed base rate.
         scored = current.withColumn("prediction", F.lit((churned + 1) / (examples + 2)))
     return scored.selectExpr("cust_id", "recency_days", "churned", "prediction AS churn_score")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_region
 from tallyhouse.operators.facts import YEAR_AND_MONTH
+from tallyhouse.operators.lookup import narrowed
 from tallyhouse.sources.scratch import stage
 
 _MEMBER = ("dimension", "member_id", "region")
@@ -74,6 +75,8 @@ def explain_monthly_swings(
         .withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= k)
     )
+    largest = stage(largest, "largest-effects")
+    customers = narrowed(customers, largest.selectExpr("member_id AS cust_id"), "cust_id")
     names = [
         products.selectExpr("'product' AS dimension", "prod_id AS member_id", "prod AS name"),
         customers.selectExpr("'customer'", "cust_id", "cust"),

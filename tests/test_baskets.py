@@ -10,8 +10,8 @@ from tallyhouse.schemas import SALES
 from tests.support import frame, rows
 
 
-@pytest.mark.parametrize("broadcast_limit", [1_000_000, 60])
-def test_both_ways_of_mining_find_every_frequent_set(spark, broadcast_limit):
+@pytest.mark.parametrize("per_pass", [1_000_000, 40])
+def test_every_frequent_set_is_found_in_one_pass_per_size_or_in_several(spark, per_pass):
     rng = random.Random(5)
     products = [-3, 2, 9, 10, 11, 100, 2**40, 5]
     baskets = [sorted(rng.sample(products, rng.choice([1, 1, 2, 6]))) for _ in range(130)]
@@ -23,7 +23,7 @@ def test_both_ways_of_mining_find_every_frequent_set(spark, broadcast_limit):
     counts = Counter(
         items for basket in baskets for size in range(2, 7) for items in combinations(basket, size)
     )
-    result = frequent_product_sets(frame(spark, SALES, sales), broadcast_limit=broadcast_limit)
+    result = frequent_product_sets(frame(spark, SALES, sales), candidates_per_pass=per_pass)
     assert rows(result) == sorted(
         (",".join(map(str, items)), len(items), count, count / 130)
         for items, count in counts.items()

@@ -92,6 +92,15 @@ def test_churn_is_scored_even_if_history_shows_one_outcome(spark, awkward_dir):
     assert scores and all(0.5 < score < 1 for (score,) in scores)
 
 
+@pytest.mark.parametrize("leavers", [1, 7])
+def test_churn_is_learnt_from_however_few_leavers(spark, leavers):
+    visits = [(key, date(2021, 1 if key < leavers else 12, 1 + key % 28)) for key in range(300)]
+    visits += [(key, date(2022, 6, 1)) for key in range(leavers, 300)]
+    sales = frame(spark, SALES, [(0, 1, key, 1, day, 1, 1) for key, day in visits])
+    scores = [row[-1] for row in rows(churn.customer_churn(sales, date(2022, 7, 1)))]
+    assert min(scores[:leavers]) > max(scores[leavers:])
+
+
 def test_customers_who_look_alike_get_the_share_of_them_that_left(spark):
     visits = [(key, date(2021, 6, 1)) for key in range(40)]
     visits += [(key, date(2022, 3, 1)) for key in range(10)]
