@@ -3,6 +3,7 @@
 import random
 from datetime import date
 
+from tallyhouse.operators.matching import _split_accounts
 from tallyhouse.queries import mining
 from tallyhouse.schemas import CUSTOMERS, REPS, SALES
 from tests import brute_force
@@ -39,3 +40,18 @@ def test_rep_groups_where_links_rest_on_widely_shared_accounts(spark, tmp_path):
     result = mining.rep_overlap_groups(spark, folder)
     assert_equals_sql(result, folder, mining.REP_OVERLAP_GROUPS_SQL)
     assert rows(result, "rep_id", "link_count")[-4:] == [(100, 1), (101, 1), (102, 0), (103, 0)]
+
+
+def test_accounts_of_equal_spread_are_still_split_into_rare_and_common(spark):
+    accounts = spark.range(5000).selectExpr("id % 50 AS rep_id", "id DIV 50 AS cust_id", "50 AS spread")
+    common = _split_accounts(accounts, min_shared=3, min_percent=15).where("beyond > 0")
+    assert rows(common.groupBy("cust_id").count()) == [(cust_id, 50) for cust_id in range(86, 100)]
+
+
+def test_very_long_names_cluster_like_short_ones(spark, tmp_path):
+    varied = "".join(random.Random(5).choices("abcdefg", k=100_000))
+    names = [varied, varied[:70_000] + varied[70_001:], f"x{varied[1:-1]}x", "a" * 100_000]
+    names += ["a" * 99_999, "a" * 500 + "b" + "a" * 99_499]
+    folder = write_tables(tmp_path, {CUSTOMERS: [(key, name, "X") for key, name in enumerate(names)]})
+    clusters = rows(mining.customer_name_clusters(spark, folder), "cust_id", "cluster_id")
+    assert clusters == list(enumerate([0, 0, 2, 3, 3, 3]))
