@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, planned_size
 from tallyhouse.sources.scratch import stage, stage_and_measure
 
 # How many Arrow batches of edges a task holds in memory at a time.
 _BATCHES_PER_STEP = 200
+_TASK_BYTES = 8 * 1024 * 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,9 +50,13 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
-    """The hash is one-to-one on 64-bit keys, so no choice ties."""
+    """The hash is one-to-one on 64-bit keys, so no choice ties.
+
+    The more edges a task sees, the fewer passes it takes, so small files are read together.
+    """
     return (
-        edges.selectExpr("a", "b", f"xxhash64({pass_no}, a) AS x", f"xxhash64({pass_no}, b) AS y")
+        edges.coalesce(planned_size(edges) // _TASK_BYTES + 1)
+        .selectExpr("a", "b", f"xxhash64({pass_no}, a) AS x", f"xxhash64({pass_no}, b) AS y")
         .mapInArrow(_lowest_reachable, "node BIGINT, target BIGINT, target_hash BIGINT")
         .groupBy("node")
         .agg(F.expr("min_by(target, target_hash) AS component"))
