@@ -9,10 +9,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import facts, reports
-from tallyhouse.plans import load, members, quarantine, report, warehouse
+from tallyhouse.plans import load, members, migration, quarantine, repairs, report, warehouse
+from tallyhouse.plans.increments import load_increment
 from tallyhouse.queries.catalog import named_queries
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR
-from tallyhouse.schemas import LOAD_LOG, REP_FACTS, REPORT_MONTHLY, REPORT_TOP_REPS
+from tallyhouse.schemas import (
+    LOAD_LOG,
+    RECOVERED_RECORDS,
+    REP_FACTS,
+    REPORT_MONTHLY,
+    REPORT_TOP_REPS,
+)
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.drop_folder import read_drop_folder, stream_drop_folder
@@ -20,7 +27,7 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import TableSource
 from tallyhouse.streaming.ingest import ingest_files
 
-_CONNECTION_FILE = 'a .json file with a JDBC "url" and any connection properties'
+_CONNECTION_FILE = 'a .json file with a JDBC "url", connection properties and "columns"'
 
 
 def _show(title: str, rows: DataFrame, lines: int = 10_000) -> None:
@@ -34,13 +41,15 @@ def _show_load_log(store: TableStore) -> None:
 
 
 def _feed(args: argparse.Namespace) -> load.Feed:
-    return load.Feed(args.pattern, replace(load.STANDARD_FEED.layout, tag=args.record_tag))
+    tag = None if args.record_tag == "*" else args.record_tag
+    return load.Feed(args.pattern, replace(load.STANDARD_FEED.layout, tag=tag))
 
 
 def _database(spark: SparkSession, connection_file: str) -> Database:
     entries = json.loads(Path(connection_file).read_text())
+    columns = entries.pop("columns", {})
     properties = {name: str(value) for name, value in entries.items()}
-    return Database(spark, properties.pop("url"), properties)
+    return Database(spark, properties.pop("url"), properties, columns=columns)
 
 
 def _source(spark: SparkSession, location: str) -> TableSource:
@@ -76,6 +85,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_load_log(store)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take resent files back out, load records that were skipped, or merge customers' spellings."""
+    files, store = read_drop_folder(spark, args.drop_folder), TableStore(spark, args.tables)
+    if args.unload_resent:
+        repairs.unload_resent_files(files, store, _feed(args))
+    if args.recover:
+        repairs.recover_records(files, store, _feed(args))
+        load_increment(store.read(RECOVERED_RECORDS), store)
+    if args.merge_customers:
+        repairs.merge_customers(store)
+    _show_load_log(store)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild and verify both fact tables, and answer the standing questions."""
     source, target = _source(spark, args.tables), TableStore(spark, args.warehouse)
@@ -92,8 +114,9 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace both fact tables in a relational database."""
-    warehouse.publish_facts(_source(spark, args.warehouse), _database(spark, args.database))
+    """Replace both fact tables, or the four normalized tables, in a relational database."""
+    publish = migration.publish_tables if args.normalized else migration.publish_facts
+    publish(_source(spark, args.warehouse), _database(spark, args.database))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     def load_command(name: str, run: Callable) -> argparse.ArgumentParser:
         sub = command(name, run, drop_folder="the XML files", tables="the store to load into")
         sub.add_argument("--pattern", default=load.STANDARD_FEED.pattern, help="sales file names")
-        sub.add_argument("--record-tag", default=load.STANDARD_FEED.layout.tag)
+        sub.add_argument("--record-tag", default=load.STANDARD_FEED.layout.tag, help="or '*'")
         return sub
 
     load_command("load", _load)
@@ -148,13 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     sub = load_command("ingest", _ingest)
     sub.add_argument("--files-per-batch", type=int, default=load.FILES_PER_BATCH)
     sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    sub = load_command("repair", _repair)
+    for repair in ("--unload-resent", "--recover", "--merge-customers"):
+        sub.add_argument(repair, action="store_true")
 
     source = f"a store, or {_CONNECTION_FILE}"
     sub = command("warehouse", _warehouse, tables=source, warehouse="the store for the facts")
     sub.add_argument("--year", type=int, default=REPORT_YEAR)
     sub.add_argument("--product", default=REPORT_PRODUCT)
     sub.add_argument("--touched-years", action="store_true", help="skip years without new sales")
-    command("publish", _publish, warehouse=source, database=_CONNECTION_FILE)
+    sub = command("publish", _publish, warehouse=source, database=_CONNECTION_FILE)
+    sub.add_argument("--normalized", action="store_true", help="the four tables, not the facts")
     sub = command("report", _report, warehouse=source, output="the store for the report")
     sub.add_argument("--top", type=int, default=5, help="how many reps to list")
 

@@ -42,6 +42,26 @@ def product_facts(sales: DataFrame, products: DataFrame, customers: DataFrame) -
     return lookup(placed, product_names(products), "prod_id", keys_like=sales)
 
 
+def merged_product_facts(
+    sales: DataFrame, merges: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The product facts once ``merges`` have moved sales to a ``surviving_id``, and how many moved."""
+    grain = ["prod_id", "cust_id", "year", "month"]
+    totals = (
+        sales.selectExpr("prod_id", "cust_id", *YEAR_AND_MONTH, "amount")
+        .groupBy(*grain)
+        .agg(F.expr("sum(amount) AS sold"), F.expr("count(*) AS sales"))
+        .join(merges, "cust_id", "left")
+        .withColumn("cust_id", F.coalesce("surviving_id", "cust_id"))
+        .groupBy(*grain)
+        .agg(F.expr("sum(sold) AS total_sold"), F.expr("sum(nvl2(surviving_id, sales, 0)) AS moved"))
+        .join(customer_regions(customers), "cust_id", "left")
+    )
+    named = lookup(totals, product_names(products), "prod_id", keys_like=sales)
+    labels = [quarter_label().alias("quarter"), "prod_name", "region"]
+    return named.select(*grain, *labels, "total_sold", F.col("moved").alias("moved_count"))
+
+
 def rep_facts(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
     """One row per rep, product and month. The stored table leaves ``prod_id`` out."""
     return (
@@ -119,6 +139,37 @@ def beyond_warehouse_limits(product_rows: DataFrame, rep_rows: DataFrame) -> Dat
     )
 
 
+def after_removal(
+    removed: DataFrame,
+    sales: DataFrame,
+    products: DataFrame,
+    product_rows: DataFrame,
+    rep_rows: DataFrame,
+) -> DataFrame:
+    """Per product name and month: the ``removed`` sales, those that are left, and both facts."""
+
+    def per_month(rows: DataFrame, *measures: str) -> DataFrame:
+        totals = rows.groupBy("prod_id", *map(F.expr, YEAR_AND_MONTH)).agg(*map(F.expr, measures))
+        return totals.join(product_names(products), "prod_id", "left")
+
+    def summed(*names: str) -> list:
+        return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+    key = ["prod_name", "year", "month"]
+    lines = per_month(removed, "count(*) AS removed_count", "sum(amount) AS removed_sold")
+    for more in (
+        per_month(sales, "count(*) AS sale_count", "max(txn_id) AS last_txn_id"),
+        product_rows.selectExpr(*key, "1 AS product_fact_rows", "total_sold AS product_fact_total"),
+        rep_rows.selectExpr(*key, "1 AS rep_fact_rows", "total_sold AS rep_fact_total"),
+    ):
+        lines = lines.unionByName(more, allowMissingColumns=True)
+    return lines.groupBy(*key).agg(
+        *summed("removed_count", "removed_sold", "sale_count"),
+        F.expr("max(last_txn_id) AS last_txn_id"),
+        *summed("product_fact_rows", "product_fact_total", "rep_fact_rows", "rep_fact_total"),
+    )
+
+
 def reconciliation(
     sales: DataFrame,
     parents: dict[str, DataFrame],

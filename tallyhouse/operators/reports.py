@@ -46,8 +46,11 @@ def quarterly_product_sales(facts: DataFrame, year: int, product: str) -> DataFr
 
 
 def best_product(facts: DataFrame, year: int) -> DataFrame:
+    return best_of(totals_by(facts.where(F.col("year") == year), "prod_name"))
+
+
+def best_of(totals: DataFrame) -> DataFrame:
     """Ties go to the lowest name. Unknown products compete as one null name, which loses ties."""
-    totals = totals_by(facts.where(F.col("year") == year), "prod_name")
     return totals.orderBy(F.desc("total_sold"), F.asc_nulls_last("prod_name")).limit(1)
 
 
@@ -60,14 +63,22 @@ def standing_answers(
     product_facts: DataFrame, rep_facts: DataFrame, year: int, product: str
 ) -> DataFrame:
     """The four questions asked after every warehouse refresh, as one table."""
+    return as_answers(
+        rep_sales(rep_facts, year),
+        quarterly_sales(product_facts, year),
+        quarterly_product_sales(product_facts, year, product),
+        best_product(product_facts, year),
+    )
+
+
+def as_answers(
+    reps: DataFrame, quarters: DataFrame, product_quarters: DataFrame, best: DataFrame
+) -> DataFrame:
     answers = {
-        "rep_sales": (rep_sales(rep_facts, year), "rep_id"),
-        "quarterly_sales": (quarterly_sales(product_facts, year), "quarter"),
-        "quarterly_product_sales": (
-            quarterly_product_sales(product_facts, year, product),
-            "quarter",
-        ),
-        "best_product": (best_product(product_facts, year), "prod_name"),
+        "rep_sales": (reps, "rep_id"),
+        "quarterly_sales": (quarters, "quarter"),
+        "quarterly_product_sales": (product_quarters, "quarter"),
+        "best_product": (best, "prod_name"),
     }
     labelled = [
         rows.selectExpr(f"'{name}' AS answer", f"string({item}) AS item", f"* EXCEPT ({item})")

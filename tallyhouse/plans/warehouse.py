@@ -1,33 +1,31 @@
-"""Build, update, verify and publish the fact tables.
+"""Build, update and verify the fact tables.
 
 ``source`` is wherever the normalized tables are: a folder, a table store or a database.
 """
 
 from collections.abc import Collection
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import in_years, with_calendar
+from tallyhouse.functions.dates import in_years
 from tallyhouse.operators import facts, reports, star
 from tallyhouse.operators.dimensions import product_names
 from tallyhouse.operators.records import accepted, judge_records, rejected
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans.ledger import first_deliveries
+from tallyhouse.plans import ledger
+from tallyhouse.plans.increments import add_increment
+from tallyhouse.plans.members import merge_reps
+from tallyhouse.plans.progress import changed_since, frozen, progress_of
 from tallyhouse.schemas import CUSTOMERS, PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES, Table
-from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import scratch_scope, stage_and_measure
 from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.sources.tables import TableSource
 
 FACT_TABLES = (PRODUCT_FACTS, REP_FACTS)
 
-# The sales table of a database that keeps dates as yyyy-MM-dd text.
-SALES_WITH_TEXT_DATES = replace(SALES, schema=SALES.schema.replace("DATE", "STRING"))
-
 
 class FactsOutOfBalance(RuntimeError):
     """A stored fact table does not add up to the sales."""
@@ -42,15 +40,50 @@ def compute_facts(source: TableSource, table: Table, sales: DataFrame | None = N
 
 
 def refresh_facts(
-    source: TableSource, target: TableStore, tables: Collection[Table] = FACT_TABLES
+    source: TableSource,
+    target: TableStore,
+    tables: Collection[Table] = FACT_TABLES,
+    resumable: bool = True,
 ) -> None:
-    """Rebuild fact tables from all sales. Readers get the new tables together."""
-    batch = target.begin()
-    writes = [partial(batch.replace, table, compute_facts(source, table)) for table in tables]
-    in_parallel(target.spark, *writes)
+    """Rebuild fact tables from all sales. Readers get the new tables together.
+
+    Whatever was merged into them and is not among the sales is gone, and can be merged again. If
+    ``resumable``, the source's progress is noted, so that ``refresh_touched_years`` can follow on.
+    """
+    batch, source = target.begin(), frozen(source)
+    builds = [partial(_rebuild, batch, source, table) for table in tables]
+    *_, progress = in_parallel(target.spark, *builds, lambda: resumable and progress_of(source))
+    for table in tables:
+        batch.mark(table.name, progress)
     batch.commit()
 
 
+def _rebuild(batch: Batch, source: TableSource, table: Table) -> None:
+    batch.replace(table, compute_facts(source, table))
+    if table == REP_FACTS:
+        batch.truncate(ledger.ledger_of(table), schemas.UNMERGED_RECORDS, schemas.REP_FACT_CHANGES)
+        _enter_loaded_records(batch, source, after=0)
+
+
+def _enter_loaded_records(batch: Batch, source: TableSource, after: int) -> None:
+    """Keep the records behind the sales that the rep facts now hold from being merged into them."""
+    if isinstance(source, Batch) and source.has(schemas.SALE_SOURCES):
+        loaded = source.read(schemas.SALE_SOURCES).where(F.col("txn_id") > after)
+        ledger.enter(batch, REP_FACTS, loaded)
+
+
+def rebuild_years(batch: Batch, source: TableSource, table: Table, years: Collection[int]) -> None:
+    """Rebuild some years of a fact table; the files of the others stay as they are.
+
+    Rep facts that records have been merged into are rebuilt whole, as their ledger knows no years.
+    """
+    if table == REP_FACTS and not batch.marked(table.name):
+        _rebuild(batch, source, table)
+    elif years:
+        rebuilt = compute_facts(source, table, source.read(SALES).where(in_years(years)))
+        batch.replace_partitions(table, years, rebuilt)
+
+
 def load_warehouse(source: TableSource, target: TableStore, year: int, product: str) -> DataFrame:
     """Rebuild both fact tables and answer the four standing questions from what was stored."""
     refresh_facts(source, target)
@@ -58,24 +91,48 @@ def load_warehouse(source: TableSource, target: TableStore, year: int, product:
 
 
 def refresh_touched_years(source: TableSource, target: TableStore, table: Table) -> list[int]:
-    """Rebuild the years of a fact table that have gained sales since the last call; return them.
+    """Rebuild the years of a fact table that have gained sales since its last refresh; return them.
 
     New sales are known by their rising keys, so a run that was missed or died is made up for by
-    the next. The first call builds every year; the files of untouched years stay as they are.
-    A full load gives out the keys anew, so follow that with ``refresh_facts`` instead.
+    the next. If the older rows are no longer those that the facts were built from, as after a full
+    load, every year is rebuilt.
     """
-    batch, sales = target.begin(), source.read(SALES)
-    built_through = target.latest().marks.get(table.name)
-    added = sales if built_through is None else sales.where(F.col("txn_id") > built_through)
-    last_keys = dict(added.groupBy(F.year("txn_date")).max("txn_id").collect())
-    if years := sorted(last_keys):
-        rebuilt = compute_facts(source, table, sales.where(in_years(years)))
-        batch.replace_partitions(table, years, rebuilt)
-        batch.mark(table.name, max(last_keys.values()))
-        batch.commit()
+    batch = target.begin()
+    years = _catch_up(batch, frozen(source), table)
+    batch.commit()
+    return years
+
+
+def _catch_up(batch: Batch, source: TableSource, table: Table) -> list[int]:
+    earlier, now = batch.marked(table.name), progress_of(source)
+    follows_on = bool(earlier) and progress_of(source, up_to=earlier) == earlier
+    changed = source.read(SALES).where(changed_since(earlier, now) if follows_on else "true")
+    years = sorted(year for (year,) in changed.select(F.year("txn_date")).distinct().collect())
+    if follows_on:
+        rebuild_years(batch, source, table, years)
+        if table == REP_FACTS and years:
+            _enter_loaded_records(batch, source, after=earlier[SALES.name][0])
+    else:
+        _rebuild(batch, source, table)
+    batch.mark(table.name, now)
     return years
 
 
+@scratch_scope()
+def update_warehouse(roster: DataFrame, records: DataFrame, store: TableStore) -> None:
+    """Take a roster and staged records through the normalized tables into both fact tables.
+
+    All six tables change in one batch, and only if the facts then add up to the sales. Only years
+    with new sales are rebuilt; the others just get the reps' current details.
+    """
+    batch = store.begin()
+    in_parallel(store.spark, lambda: merge_reps(batch, roster), lambda: add_increment(batch, records))
+    in_parallel(store.spark, *(partial(_catch_up, batch, batch, table) for table in FACT_TABLES))
+    _relabel(batch, batch.read(REPS))
+    reconcile(batch, batch)
+    batch.commit()
+
+
 @scratch_scope()
 def merge_rep_facts(records: DataFrame, reps: DataFrame, target: TableStore) -> DataFrame:
     """Add staged text records to the stored rep facts and return the rows that changed.
@@ -95,7 +152,9 @@ def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataF
     All rows of those years take their details from ``reps``, so a rep who moved is never split
     within a year. The changes are returned, and kept in ``rep_fact_changes`` until the next merge.
     """
-    fresh = first_deliveries(batch, REP_FACTS, records.drop("arrived_at"))
+    fresh = ledger.first_deliveries(batch, REP_FACTS, records.drop("arrived_at"))
+    # The facts now hold more than the sales they were built from.
+    batch.mark(REP_FACTS.name, None)
     valid_years = "collect_set(IF(reason IS NULL, year(txn_date), NULL))"
     judged, seen = stage_and_measure(judge_records(fresh), "judged-records", years=valid_years)
     years = seen["years"]
@@ -116,11 +175,16 @@ def add_to_rep_facts(batch: Batch, records: DataFrame, reps: DataFrame) -> DataF
 def relabel_rep_facts(reps: DataFrame, target: TableStore) -> list[int]:
     """Carry a changed roster into the rep facts, reading no sale; return the years changed."""
     batch = target.begin()
+    years = _relabel(batch, reps)
+    batch.commit()
+    return years
+
+
+def _relabel(batch: Batch, reps: DataFrame) -> list[int]:
     stored = batch.read(REP_FACTS)
     years = sorted(row.year for row in facts.outdated_rep_years(stored, reps).collect())
     relabelled = facts.label_rep_totals(stored.where(F.col("year").isin(years)), reps)
     batch.replace_partitions(REP_FACTS, years, relabelled)
-    batch.commit()
     return years
 
 
@@ -172,15 +236,3 @@ def read_star_schema(warehouse: TableSource) -> DataFrame:
     for dimension in (schemas.MONTH_DIM, schemas.PRODUCT_DIM, schemas.REGION_DIM, schemas.REP_DIM):
         rows = rows.join(warehouse.read(dimension), dimension.columns[0])
     return rows
-
-
-def extract_sales(database: Database) -> DataFrame:
-    """All sales of a source database, with the date as text and its year, quarter and month."""
-    sales = database.read(SALES_WITH_TEXT_DATES).withColumnRenamed("txn_date", "iso_date")
-    dated = sales.drop("qty").selectExpr("*", "CAST(iso_date AS DATE) AS txn_date")
-    return with_calendar(dated).drop("txn_date")
-
-
-def publish_facts(warehouse: TableSource, database: Database) -> None:
-    """Replace both fact tables in a database with the stored ones."""
-    database.replace({table: warehouse.read(table) for table in FACT_TABLES})

@@ -5,14 +5,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.queries import analysis, feed, loading, mining, quality, reports, streams, warehouse
+from tallyhouse.queries import (
+    analysis,
+    feed,
+    loading,
+    mining,
+    quality,
+    reports,
+    streams,
+    upkeep,
+    warehouse,
+)
+
+MODULES = (feed, loading, warehouse, upkeep, reports, quality, analysis, streams, mining)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (feed, loading, warehouse, reports, quality, analysis, streams, mining)
+        for module in MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

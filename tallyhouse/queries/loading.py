@@ -21,6 +21,7 @@ from tallyhouse.schemas import (
     TXN_RECORDS,
 )
 from tallyhouse.sources.drop_folder import sales_files
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import TableFolder, read_tables
 
@@ -45,8 +46,8 @@ def load_increment(spark: SparkSession, data_dir: str, output: str | None = None
     return with_names(added, store.read(PRODUCTS), store.read(CUSTOMERS))
 
 
-# The sales that a load makes of the records in ``offered``, with keys after ``last_txn_id``.
-_ADDED_SALES = """
+# added: the sales that a load makes of the records in ``offered``, with keys after ``last_txn_id``.
+ADDED_SALES = """
 loaded AS (
     SELECT *, row_number() OVER (ORDER BY src_file, src_pos) AS place
     FROM offered r
@@ -68,16 +69,19 @@ all_customers AS (
         + row_number() OVER (ORDER BY min(place)), cust,
         arg_min(country, place) FILTER (country <> '')
     FROM loaded ANTI JOIN customers USING (cust) GROUP BY cust
-)
-SELECT (FROM last_txn_id) + place AS txn_id, prod_id, cust_id, rep_id, txn_date, qty, amount,
-    prod, cust, all_customers.country
-FROM loaded JOIN all_products USING (prod) JOIN all_customers USING (cust)"""
+),
+added AS (
+    SELECT src_file, src_pos, (FROM last_txn_id) + place AS txn_id, prod_id, cust_id, rep_id,
+        txn_date, qty, amount, prod, cust, all_customers.country
+    FROM loaded JOIN all_products USING (prod) JOIN all_customers USING (cust)
+)"""
 
 LOAD_INCREMENT_SQL = f"""
 WITH {TYPED_RECORDS},
 offered AS (FROM valid),
 last_txn_id AS (SELECT coalesce(max(txn_id), 0) FROM salestxn),
-{_ADDED_SALES}
+{ADDED_SALES}
+SELECT * EXCLUDE (src_file, src_pos) FROM added
 """
 
 
@@ -188,6 +192,7 @@ FROM keyed
 """
 
 
+@scratch_scope()
 def retry_rejected_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -203,5 +208,6 @@ WITH {TYPED_RECORDS},
 known AS (FROM valid SEMI JOIN products USING (prod) SEMI JOIN customers USING (cust)),
 offered AS (FROM valid ANTI JOIN known USING (src_file, src_pos)),
 last_txn_id AS (SELECT coalesce(max(txn_id), 0) + (SELECT count(*) FROM known) FROM salestxn),
-{_ADDED_SALES}
+{ADDED_SALES}
+SELECT * EXCLUDE (src_file, src_pos) FROM added
 """

@@ -5,10 +5,12 @@ the grain it asks for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years, with_calendar
 from tallyhouse.operators import reports
 from tallyhouse.operators.dimensions import product_names, with_region
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import report, warehouse
 from tallyhouse.queries.shared_sql import DETAILED_SALES, REP_YEARS
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR, open_store
@@ -48,8 +50,9 @@ def quarterly_product_sales(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, product: str = REPORT_PRODUCT
 ) -> DataFrame:
     """Total each quarter of one year for the product with exactly this name."""
-    facts = _product_quarters(spark, data_dir, year)
-    return reports.quarterly_product_sales(facts, year, product).drop("fact_rows")
+    sales, products = read_tables(spark, data_dir, SALES, PRODUCTS)
+    chosen = lookup(sales, products.where(F.col("prod") == product), "prod_id", "left_semi")
+    return reports.quarterly_sales(_as_facts(chosen, year), year).drop("fact_rows")
 
 
 QUARTERLY_PRODUCT_SALES_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts, reports, star
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans import increments, members, warehouse
+from tallyhouse.plans import increments, members, migration, warehouse
 from tallyhouse.queries.shared_sql import DETAILED_SALES, MONTHLY_FACTS, TYPED_RECORDS
 from tallyhouse.queries.workspace import REPORT_PRODUCT, REPORT_YEAR, open_store, working_copy
 from tallyhouse.schemas import (
@@ -20,6 +20,7 @@ from tallyhouse.schemas import (
     TXN_RECORDS,
 )
 from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import TableFolder, read_tables
 
 
@@ -114,6 +115,7 @@ def relabel_rep_facts(spark: SparkSession, data_dir: str, output: str | None = N
     return reports.restatement(before, store.read(REP_FACTS), "year", "territory")
 
 
+@scratch_scope()
 def refresh_product_fact_years(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -121,10 +123,11 @@ def refresh_product_fact_years(
     source = TableFolder(spark, data_dir)
     store = working_copy(spark, data_dir, output, PRODUCTS, CUSTOMERS, SALES)
     target = open_store(spark, f"{store.location}/warehouse")
+    before_load = store.begin()
 
     def build_starting_table() -> None:
         if not target.has(PRODUCT_FACTS):
-            warehouse.refresh_touched_years(source, target, PRODUCT_FACTS)
+            warehouse.refresh_facts(before_load, target, [PRODUCT_FACTS])
 
     late = source.read(TXN_RECORDS)
     in_parallel(spark, build_starting_table, lambda: increments.load_known_sales(late, store))
@@ -156,7 +159,7 @@ def publish_facts_to_database(
     """Replace both fact tables in a database, by default an embedded one, and read them back."""
     database, target = database or embedded_database(spark), open_store(spark, output)
     warehouse.refresh_facts(TableFolder(spark, data_dir), target)
-    warehouse.publish_facts(target, database)
+    migration.publish_facts(target, database)
     return facts.stack_facts(*(database.read(table, "month") for table in warehouse.FACT_TABLES))
 
 

@@ -162,4 +162,8 @@ def awkward_tables():
             (950, "Never", "Sold", "West"),
         ],
         schemas.SALES: _sales(rng),
+        schemas.TXN_CORRECTIONS: [
+            (key, *record(name, position, ARRIVAL + timedelta(key % 3), **_random_fields(rng)))
+            for key, (name, position, *_) in enumerate([*rng.choices(records, k=700), ("none", 1)])
+        ],
     }

@@ -18,7 +18,7 @@ def _within_64_bits(number):
 
 
 def to_date(text):
-    match = re.fullmatch(r" *(\d\d?)/(\d\d?)/(\d{4}) *", text or "", re.ASCII)
+    match = re.fullmatch(r" *(\d\d?)/(\d\d?)/(\d{4})\s*", text or "", re.ASCII)
     try:
         return match and date(int(match[3]), int(match[1]), int(match[2]))
     except ValueError:
@@ -26,13 +26,13 @@ def to_date(text):
 
 
 def to_measure(text):
-    if not re.fullmatch(r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *", text or "", re.ASCII):
+    if not re.fullmatch(r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*", text or "", re.ASCII):
         return None
     number = Decimal(text)
     return _within_64_bits(int(number)) if number.copy_abs() < 2**64 else None
 
 
-def to_key(text, pattern=r" *(\d+) *"):
+def to_key(text, pattern=r"\s*(\d+)\s*"):
     match = re.fullmatch(pattern, text or "", re.ASCII)
     return match and _within_64_bits(int(match[1]))
 
@@ -198,27 +198,49 @@ def check_unique(data_dir):
 
 def valid_sales(data_dir):
     """Per file: (position, rep_id, txn_date, qty, amount, prod, cust, country) of valid records."""
-    by_file = {name: [] for name, _ in sales_roots(data_dir)}
-    for name, position, day, cust, prod, qty, amount, country, rep in scan_txn_xml(data_dir):
+    return _valid_by_file(scan_txn_xml(data_dir))
+
+
+def _valid_by_file(records):
+    by_file = defaultdict(list)
+    for name, position, day, cust, prod, qty, amount, country, rep in records:
         typed = (to_key(rep), to_date(day), to_measure(qty), to_measure(amount))
         if cust and prod and None not in typed:
             by_file[name].append((position, *typed, prod, cust, country))
     return by_file
 
 
+class Tables:
+    """Products, customers and sales, empty or as stored, that grow by loading file after file."""
+
+    def __init__(self, data_dir=None):
+        products, customers, self.sales = (
+            stored_rows(data_dir, table) if data_dir else []
+            for table in (schemas.PRODUCTS, schemas.CUSTOMERS, schemas.SALES)
+        )
+        self.products = {name: key for key, name in products}
+        self.customers = {name: key for key, name, _ in customers}
+        self.countries = {name: country for _, name, country in customers}
+
+    def load(self, by_file):
+        """The file, the position and the named sale of each record that loads."""
+        txn_id, loaded = max((sale[0] for sale in self.sales), default=0), []
+        for name, sales in by_file.items():
+            for *_, cust, country in sales:
+                if country:
+                    self.countries.setdefault(cust, country)
+            for position, *typed, prod, cust, _ in sales:
+                if cust in self.countries:
+                    for keys, member in (self.products, prod), (self.customers, cust):
+                        keys[member] = keys.get(member) or max(keys.values(), default=0) + 1
+                    sale = (txn_id := txn_id + 1, self.products[prod], self.customers[cust], *typed)
+                    self.sales.append(sale)
+                    loaded.append((name, position, (*sale, prod, cust, self.countries[cust])))
+        return loaded
+
+
 def _load_file_by_file(data_dir):
-    countries, products, customers, loaded = {}, {}, {}, []
-    for name, sales in valid_sales(data_dir).items():
-        for *_, cust, country in sales:
-            if country:
-                countries.setdefault(cust, country)
-        for _, *typed, prod, cust, _ in sales:
-            if cust in countries:
-                prod_id = products.setdefault(prod, len(products) + 1)
-                cust_id = customers.setdefault(cust, len(customers) + 1)
-                keys = (len(loaded) + 1, prod_id, cust_id)
-                loaded.append((name, (*keys, *typed, prod, cust, countries[cust])))
-    return loaded
+    return [(name, sale) for name, _, sale in Tables().load(valid_sales(data_dir))]
 
 
 def load_xml_to_tables(data_dir):
@@ -274,3 +296,81 @@ def customer_name_clusters(data_dir):
     ]
     groups = groups_of(names, links)
     return [(key, min(group), names[min(group)], len(group)) for key, group in groups.items()]
+
+
+def _staged(data_dir):
+    records = stored_rows(data_dir, schemas.TXN_RECORDS)
+    return dict(sorted({record[:2]: record[:2] + record[3:] for record in records}.items()))
+
+
+def _monthly(sales, *places):
+    """The sales of each year, month and the keys at ``places`` in a sale."""
+    groups = defaultdict(list)
+    for sale in sales:
+        groups[sale[4].year, sale[4].month, *(sale[place] for place in places)].append(sale)
+    return groups
+
+
+def _sold(sales):
+    return sum(sale[6] for sale in sales)
+
+
+def _quarter(month):
+    return f"Q{(month + 2) // 3}"
+
+
+def update_warehouse(data_dir):
+    tables = Tables(data_dir)
+    tables.load(_valid_by_file(_staged(data_dir).values()))
+    names = {key: name for name, key in tables.products.items()}
+    regions = {key: tables.countries[name] for name, key in tables.customers.items()}
+    reps = {rep[0]: rep[1:4] for rep in upsert_reps(data_dir)}
+    for table, party in ("product_facts", 2), ("rep_facts", 3):
+        for (year, month, prod_id, key), sales in _monthly(tables.sales, 1, party).items():
+            own = prod_id, regions.get(key), *[None] * 4
+            if table == "rep_facts":
+                own = None, None, key, *reps.get(key, [None] * 3)
+            yield table, *own, year, _quarter(month), month, names.get(prod_id), _sold(sales)
+
+
+def apply_corrections(data_dir):
+    tables, pending = Tables(data_dir), _staged(data_dir)
+    for name, position, _ in tables.load(_valid_by_file(pending.values())):
+        del pending[name, position]
+    corrections = stored_rows(data_dir, schemas.TXN_CORRECTIONS)
+    for _, name, position, _, *fields in sorted(corrections, key=lambda row: (row[3], row[0])):
+        if (name, position) in pending and _valid_by_file([(name, position, *fields)]):
+            pending[name, position] = (name, position, *fields)
+    return [(*place, *sale) for *place, sale in tables.load(_valid_by_file(pending.values()))]
+
+
+def merge_customer_keys(data_dir):
+    survivors = {key: lowest for key, lowest, *_ in customer_name_clusters(data_dir)}
+    names = dict(stored_rows(data_dir, schemas.PRODUCTS))
+    regions = {key: country for key, _, country in stored_rows(data_dir, schemas.CUSTOMERS)}
+    sales = [(*sale, survivors.get(sale[2], sale[2])) for sale in stored_rows(data_dir, schemas.SALES)]
+    for (year, month, prod_id, key), own in _monthly(sales, 1, 7).items():
+        labels = _quarter(month), names.get(prod_id), regions.get(key)
+        yield prod_id, key, year, month, *labels, _sold(own), sum(sale[2] != key for sale in own)
+
+
+def unload_resent_files(data_dir):
+    resent = {name for name, *_ in resent_files(data_dir)}
+    loaded = [(*sale, name in resent) for name, sale in _load_file_by_file(data_dir)]
+    for (year, month, prod), sales in _monthly(loaded, 7).items():
+        gone, left = ([sale for sale in sales if sale[-1] == side] for side in (True, False))
+        facts = [size for party in (2, 3) for size in (len(_monthly(left, party)), _sold(left))]
+        last_key = max((sale[0] for sale in left), default=None)
+        yield prod, year, month, len(gone), _sold(gone), len(left), last_key, *facts
+
+
+def recover_skipped_records(data_dir):
+    for name, _, text in sales_files(data_dir):
+        root, reason = root_of(text), "unexpected_tag"
+        if root is None and (opening := re.search(r"<([^?!][^\s>]*)", text)):
+            ends = (end.end() for end in reversed(list(re.finditer(">", text))))
+            closed = (root_of(f"{text[:end]}</{opening[1]}>") for end in ends)
+            root, reason = next(filter(None, closed), None), "malformed"
+        for position, node in enumerate(children(root) if root else [], 1):
+            if reason == "malformed" or node.tagName != "salestxn":
+                yield name, position, node.tagName, reason, *first_texts(node, SALE_TAGS)

@@ -32,14 +32,26 @@ def spark():
     return session
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A sample with nulls, repeated rows and repeated keys, if there is one beside the others."""
+    return str(folder) if (folder := data_folder("odd")).is_dir() else None
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")

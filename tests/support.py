@@ -15,6 +15,7 @@ INPUT_TABLES = (
     schemas.TXN_FILES,
     schemas.REP_FILES,
     schemas.TXN_RECORDS,
+    schemas.TXN_CORRECTIONS,
     schemas.PRODUCTS,
     schemas.CUSTOMERS,
     schemas.REPS,

@@ -33,8 +33,8 @@ BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def folders(sample_dir, odd_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -69,22 +69,31 @@ def results(request, spark, folders, plans):
         if item.module is request.module and "results" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases if folders[case[1]]}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+def skip_if_absent(folder):
+    if folder is None:
+        pytest.skip("these sample tables are not there")
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "awkward"])
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_query_equals_brute_force(results, folders, name, data):
+    skip_if_absent(folders[data])
     expected = in_order(getattr(brute_force, name)(folders[data]))
     assert expected
     assert rows(results[name, data].result()) == expected
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["sample", "odd", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(results, folders, name, data):
-    assert_equals_sql(results[name, data].result(), folders[data], STATEMENTS[name])
+    skip_if_absent(folders[data])
+    result = results[name, data].result()
+    assert result.num_rows
+    assert_equals_sql(result, folders[data], STATEMENTS[name])
 
 
 @pytest.mark.parametrize("data", ["empty"])
@@ -94,7 +103,11 @@ def test_query_copes_with_empty_tables(results, folders, name, data):
     assert rows(results[name, data].result()) == expected
 
 
-def test_no_plan_has_a_cross_join_a_row_wise_udf_or_a_window_over_everything(plans):
+def test_no_plan_has_a_cross_join_a_row_wise_udf_or_a_window_over_everything(
+    spark, empty_dir, plans
+):
+    if not plans:
+        plans += [plan_of(query(spark, empty_dir)) for query in QUERIES.values()]
     unscalable = re.compile(
         r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
         r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"

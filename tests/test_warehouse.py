@@ -3,11 +3,22 @@ from datetime import date
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.operators import reports
-from tallyhouse.plans import warehouse
+from tallyhouse.operators import reports, sales_audits, trends
+from tallyhouse.plans import load, members, warehouse
+from tallyhouse.queries.workspace import working_copy
 from tallyhouse.schemas import CUSTOMERS, PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES
+from tallyhouse.sources.store import Batch, TableStore
 from tallyhouse.sources.tables import TableFolder
-from tests.support import frame, record, rows, write_tables
+from tests.support import (
+    document,
+    file_table,
+    frame,
+    record,
+    rep_xml,
+    rows,
+    sale_xml,
+    write_tables,
+)
 
 STORED_SALES = [(1, 1, 1, 100, date(2019, 1, 9), 1, 5), (2, 1, 1, 100, date(2020, 1, 9), 1, 7)]
 UNKNOWN_EVERYTHING = (3, 8, 8, 800, date(2020, 6, 1), 1, 11)
@@ -64,6 +75,62 @@ def test_a_replayed_merge_adds_nothing(spark, source, store):
     assert files_of(store, REP_FACTS, 2019) == untouched
 
 
+@pytest.mark.parametrize("partly", [False, True])
+def test_a_merge_that_a_rebuild_undid_can_be_done_again(spark, source, store, partly):
+    late = frame(spark, schemas.TXN_RECORDS, [record("a", 1), record("a", 2, qty="x")])
+    for _ in range(2):
+        if partly:
+            warehouse.refresh_touched_years(source, store, REP_FACTS)
+        else:
+            warehouse.refresh_facts(source, store, [REP_FACTS])
+        warehouse.merge_rep_facts(late, source.read(REPS), store)
+        assert rows(store.read(REP_FACTS), "total_sold") == [(5,), (17,)]
+    assert rows(store.read(schemas.UNMERGED_RECORDS), "src_pos") == [(2,)]
+
+
+def test_a_partial_refresh_follows_a_full_one_and_notices_changed_rows(spark, source, store, tmp_path):
+    warehouse.refresh_facts(source, store, [PRODUCT_FACTS])
+    assert warehouse.refresh_touched_years(source, store, PRODUCT_FACTS) == []
+    reloaded = tables_with(spark, tmp_path / "again", [(1, 1, 1, 100, date(2021, 1, 9), 1, 3)])
+    assert warehouse.refresh_touched_years(reloaded, store, PRODUCT_FACTS) == [2021]
+    assert rows(store.read(PRODUCT_FACTS), "year", "total_sold") == [(2021, 3)]
+
+
+def test_facts_follow_a_full_reload_and_its_records_cannot_be_merged_again(spark, store, tmp_path):
+    target, name = TableStore(spark, str(tmp_path / "facts")), "pharmaSalesTxn-1.xml"
+    for year in 2019, 2020:
+        files = file_table(spark, {name: document(sale_xml(txn_date=f"1/1/{year}"))})
+        load.full_refresh(files, files, store)
+        assert warehouse.refresh_touched_years(store, target, REP_FACTS) == [year]
+    staged = frame(spark, schemas.TXN_RECORDS, [record(name, 1), record(name, 2, amount="1")])
+    warehouse.merge_rep_facts(staged, store.read(REPS), target)
+    assert rows(target.read(REP_FACTS), "year", "total_sold") == [(2020, 11)]
+
+
+def test_an_update_that_was_stopped_or_is_repeated_counts_each_sale_once(spark, tmp_path, monkeypatch):
+    orphan = (3, 2, 1, 100, date(2018, 1, 9), 1, 2)
+    source = tables_with(spark, tmp_path / "tables", [*STORED_SALES, orphan])
+    store = working_copy(spark, source.location, None, PRODUCTS, CUSTOMERS, REPS, SALES)
+    warehouse.refresh_facts(store, store)
+    untouched = files_of(store, PRODUCT_FACTS, 2019)
+    moved = document(rep_xml("r100", territory="West"))
+    roster = members.read_roster(file_table(spark, {"pharmaReps.xml": moved}))
+    staged = frame(spark, schemas.TXN_RECORDS, [record("a", 1, prod="Mendax")])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Batch, "commit", lambda batch: 1 / 0)
+        warehouse.update_warehouse(roster, staged, store)
+    for _ in range(2):
+        warehouse.update_warehouse(roster, staged, store)
+        assert rows(store.read(REP_FACTS), "year", "prod_name", "territory", "total_sold") == [
+            (2018, "Mendax", "West", 2),
+            (2019, "Zorvex", "West", 5),
+            (2020, "Mendax", "West", 10),
+            (2020, "Zorvex", "West", 7),
+        ]
+    assert files_of(store, PRODUCT_FACTS, 2019) == untouched
+
+
 def test_a_rep_who_moved_is_not_split_by_a_merge_and_other_years_can_follow(spark, source, store):
     warehouse.refresh_facts(source, store, [REP_FACTS])
     moved = frame(spark, REPS, [(100, "Ada", "North", "West")])
@@ -96,3 +163,22 @@ def test_tied_months_go_to_the_earliest(spark):
     months = [(2020, 2, 9), (2020, 5, 9), (2020, 7, -1), (2020, 8, -1)]
     facts = frame(spark, "year INT, month INT, total_sold BIGINT", months)
     assert rows(reports.monthly_summary(facts)) == [(2020, 2, 9, 7, -1, 4.0)]
+
+
+def test_returns_beyond_what_was_bought_by_then(spark):
+    days = [(1, -1), (2, 4), (3, -3), (4, -2), (4, 1), (5, 0)]
+    sales = frame(spark, SALES, [(0, 7, 1, 100, date(2020, 1, day), qty, 0) for day, qty in days])
+    assert rows(sales_audits.excess_returns(sales)) == [
+        (1, 7, date(2020, 1, 1), 1, 1, None),
+        (1, 7, date(2020, 1, 4), 2, 1, date(2020, 1, 4)),
+    ]
+
+
+def test_two_more_units_at_the_old_price_and_a_rise_of_one_on_all_twelve(spark):
+    years = [(2019, 10, 50), (2020, 12, 72), (2022, 1, 9)]
+    sales = frame(spark, SALES, [(0, 7, 1, 100, date(year, 1, 1), *sold) for year, *sold in years])
+    assert rows(trends.price_volume_effects(sales)) == [
+        (7, 2019, 50, None, None, None),
+        (7, 2020, 72, 50, 10.0, 12.0),
+        (7, 2022, 9, None, None, None),
+    ]
