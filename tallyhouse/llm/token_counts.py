@@ -6,17 +6,19 @@ prefix, computed once for all pre-tokens that share it; the node where one ends
 """
 
 import math
-from array import array
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.arrays import flatten, offsets_of
+from tallyhouse.llm.arrays import flatten, offsets_of, owners_of, ranges
 from tallyhouse.llm.frames import add_columns
 from tallyhouse.llm.pretokens import TOKENIZER_CHUNK_BYTES, distinct_pieces
 from tallyhouse.llm.words import SPACE
@@ -26,10 +28,12 @@ _SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10
 # Scores are whole multiples of this fraction of a nat, so that sums and ties are exact.
 SCORE_UNIT = 2**-20
+# A cost and a token count are kept as one number, which compares by cost and then by count.
+_COUNT_BITS = 32
 _COUNTS = "n_pretokens BIGINT, n_tokens BIGINT, log_probability DOUBLE"
 
 
-def count_tokens(docs: DataFrame, model_path: str, trie_nodes: int = 1_000_000) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, trie_bytes: int = TOKENIZER_CHUNK_BYTES) -> DataFrame:
     """Add ``n_pretokens``, and ``n_tokens`` and ``log_probability`` of the best segmentation.
 
     ``model_path`` names a SentencePiece model, which gives the normalizer and the pieces; see
@@ -37,11 +41,12 @@ def count_tokens(docs: DataFrame, model_path: str, trie_nodes: int = 1_000_000)
     equally likely segmentations the shortest counts. A character that is no piece counts as its
     UTF-8 bytes if the model falls back on bytes, else as one token.
 
-    Null and empty texts have no tokens. Rows are counted alone and nothing is shuffled. A task
-    starts a new trie once it has ``trie_nodes`` nodes, which bounds memory and changes no count.
+    Null and empty texts have no tokens. Rows are counted alone and nothing is shuffled. Each
+    trie serves about ``trie_bytes`` of text, which bounds memory and changes no count.
     """
-    counter = _Counter(SentencePieceProcessor(model_proto=Path(model_path).read_bytes()), trie_nodes)
-    return add_columns(docs, ["text"], _COUNTS, counter, TOKENIZER_CHUNK_BYTES)
+    model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
+    scorer = UnigramScorer(piece_scores(model), model.is_byte(model.piece_to_id("<0x00>")))
+    return add_columns(docs, ["text"], _COUNTS, partial(_count, model, scorer), trie_bytes)
 
 
 def token_totals(counted: DataFrame, *by: str) -> DataFrame:
@@ -65,83 +70,81 @@ def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     return {model.id_to_piece(i).replace(_SPACE_MARK, " "): s for i, s in zip(ids, scores)}
 
 
-class ForwardTrie:
-    """A trie of pre-tokens, with the cost and length of the best segmentation at each node."""
+class Trie(NamedTuple):
+    """Nodes in depth-first order, each with the character that leads to it and its depth.
+
+    A node's parent is the last node before it that is one less deep. ``terminals`` has the node
+    at which each inserted word ends.
+    """
+
+    characters: str
+    depths: np.ndarray
+    terminals: np.ndarray
+
+
+def build_trie(words: pa.Array) -> Trie:
+    """Insert distinct, non-empty words. In sorted order, each adds what its forerunner lacks."""
+    order = pc.sort_indices(words).to_numpy()
+    words = words.cast(pa.large_string()).take(order)
+    letters = np.frombuffer(flatten(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(words).to_numpy()
+    starts = offsets_of(lengths)[:-1]
+
+    shared = np.minimum(lengths, np.append(0, lengths)[:-1])
+    rows, places = owners_of(shared), ranges(0, shared)
+    differs = letters[starts[rows] + places] != letters[starts[rows - 1] + places]
+    np.minimum.at(shared, rows[differs], places[differs])
+
+    added = lengths - shared
+    characters = letters[ranges(starts + shared, added)].tobytes().decode("utf-32-le")
+    return Trie(characters, ranges(shared + 1, added), (np.cumsum(added) - 1)[np.argsort(order)])
+
+
+class UnigramScorer:
+    """Finds the cheapest way to spell each prefix in a trie from pieces with given scores."""
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
-        costs = {piece: round(-score / SCORE_UNIT) for piece, score in scores.items()}
-        self._unknown_cost = max(costs.values()) + round(UNKNOWN_PENALTY / SCORE_UNIT)
+        costs = {piece: round(-score / SCORE_UNIT) << _COUNT_BITS for piece, score in scores.items()}
+        self._unknown = max(costs.values()) + (round(UNKNOWN_PENALTY / SCORE_UNIT) << _COUNT_BITS)
         self._byte_fallback = byte_fallback
         self._characters = {piece for piece in costs if len(piece) == 1}
-        # Every beginning of a piece, with the length and cost of each piece that it ends in.
-        stems = {piece[:end] for piece in costs for end in range(len(piece) + 1)}
+        # Every beginning of a piece, with the length and the cost of each piece that it ends in.
         self._stems = {}
-        for stem in stems:
+        for stem in {piece[:end] for piece in costs for end in range(len(piece) + 1)}:
             tails = (stem[start:] for start in range(len(stem)))
-            self._stems[stem] = stem, [(len(tail), costs[tail]) for tail in tails if tail in costs]
-        self.clear()
-
-    def clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._costs, self._counts = array("q", [0]), array("q", [0])
-        # For each node, the longest end of its prefix that could still grow into a piece.
-        self._open_stems = [""]
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pretoken: str) -> tuple[int, int]:
-        """The token count and cost of ``pretoken``. Only nodes that are new get scored."""
-        children, node, path = self._children, 0, [0]
-        for character in pretoken:
-            edge = node * 0x110001 + ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(path, character)
-            path.append(node)
-        return self._counts[node], self._costs[node]
-
-    def _add_node(self, path: list[int], character: str) -> int:
-        costs, counts, parent = self._costs, self._counts, path[-1]
-        stem = self._open_stems[parent] + character
-        while stem not in self._stems:
-            stem = stem[1:]
-        stem, last_pieces = self._stems[stem]
-
-        best, count = math.inf, 0
-        if character not in self._characters:
-            best = costs[parent] + self._unknown_cost
-            count = counts[parent] + (len(character.encode()) if self._byte_fallback else 1)
-        for length, cost in last_pieces:
-            before = path[-length]
-            cost += costs[before]
-            if cost < best or (cost == best and counts[before] < count):
-                best, count = cost, counts[before] + 1
-
-        costs.append(best)
-        counts.append(count)
-        self._open_stems.append(stem)
-        return len(costs) - 1
-
-
-class _Counter:
-    def __init__(self, model: SentencePieceProcessor, trie_nodes: int):
-        byte_fallback = model.is_byte(model.piece_to_id("<0x00>"))
-        self._trie = ForwardTrie(piece_scores(model), byte_fallback)
-        self._model, self._trie_nodes = model, trie_nodes
-
-    def __call__(self, texts: pa.Array) -> tuple:
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        normalized = (self._model.normalize((text or b"").decode(errors="replace")) for text in raw)
-        data, offsets = flatten(pa.array(text.replace(_SPACE_MARK, " ") for text in normalized))
-        is_space = data == SPACE
-        pretokens, codes, bounds = distinct_pieces(data, offsets, is_space & ~np.roll(is_space, 1))
-
-        terminals = np.fromiter(map(self._insert, pretokens), (np.int64, 2), len(pretokens))
-        counts, costs = (np.diff(offsets_of(values[codes])[bounds]) for values in terminals.T)
-        return np.diff(bounds), counts, -costs * SCORE_UNIT
-
-    def _insert(self, pretoken: bytes) -> tuple[int, int]:
-        if len(self._trie) >= self._trie_nodes:
-            self._trie.clear()
-        return self._trie.insert(pretoken.decode())
+            self._stems[stem] = tuple((len(tail), costs[tail] + 1) for tail in tails if tail in costs)
+
+    def at_terminals(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+        """The token count and the cost of each word, from one forward step per node."""
+        stems, known, forward = self._stems, self._characters, []
+        # Along the path to the current node: the scores, and the longest ends that begin a piece.
+        path = [0] * (trie.depths.max(initial=0) + 1)
+        open_stems = [""] * len(path)
+        for character, depth in zip(trie.characters, trie.depths.tolist()):
+            stem = open_stems[depth - 1] + character
+            while (last_pieces := stems.get(stem)) is None:
+                stem = stem[1:]
+            best = None
+            if character not in known:
+                tokens = len(character.encode()) if self._byte_fallback else 1
+                best = path[depth - 1] + self._unknown + tokens
+            for length, cost in last_pieces:
+                cost += path[depth - length]
+                if best is None or cost < best:
+                    best = cost
+            path[depth], open_stems[depth] = best, stem
+            forward.append(best)
+        final = np.array([forward[node] for node in trie.terminals.tolist()], object)
+        return (final % 2**_COUNT_BITS).astype(np.int64), (final >> _COUNT_BITS).astype(np.int64)
+
+
+def _count(model: SentencePieceProcessor, scorer: UnigramScorer, texts: pa.Array) -> tuple:
+    raw = texts.cast(pa.large_binary()).to_pylist()
+    normalized = (model.normalize((text or b"").decode(errors="replace")) for text in raw)
+    data, offsets = flatten(pa.array(text.replace(_SPACE_MARK, " ") for text in normalized))
+    is_space = data == SPACE
+    pretokens, codes, bounds = distinct_pieces(data, offsets, is_space & ~np.roll(is_space, 1))
+
+    per_pretoken = scorer.at_terminals(build_trie(pretokens))
+    counts, costs = (np.diff(offsets_of(values[codes])[bounds]) for values in per_pretoken)
+    return np.diff(bounds), counts, -costs * SCORE_UNIT
