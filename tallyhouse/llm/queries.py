@@ -51,17 +51,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 _WORDS_SQL = f"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '{WORD_PATTERN}')"""
+_PHRASES_SQL = """unnest(list_transform(
+    range(1, len(words) - size + 2),
+    lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase"""
 
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, size, unnest(list_transform(
-        range(1, len(words) - size + 2), i -> array_to_string(words[i:i + size - 1], ' '))) AS phrase
+    SELECT item_id, size, {_PHRASES_SQL}
     FROM items WHERE size > 0),
 phrases AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place, unnest(list_transform(
-        range(1, len(words) - size + 2), i -> array_to_string(words[i:i + size - 1], ' '))) AS phrase
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place, {_PHRASES_SQL}
     FROM docs, (SELECT DISTINCT size FROM windows)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
