@@ -117,7 +117,8 @@ class _TextEncoder:
         for cache in self._pieces, self._words:
             if len(cache) > _REMEMBERED_PIECES:
                 cache.clear()
-        encoded = [self._pieces.get(piece) or self._encode_piece(piece) for piece in pieces]
+        known = self._pieces
+        encoded = [known.get(piece) or self._encode_piece(piece) for piece in pieces.to_pylist()]
 
         ids, ends = flatten(pa.array(encoded, pa.large_binary()).take(codes))
         counts = np.diff(ends[bounds]) // _ID.itemsize

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm.arrays import as_strings
 
@@ -17,7 +18,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def distinct_pieces(
     data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray
-) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut flattened texts before every marked byte.
 
     Returns the distinct pieces, each piece of the texts as a place in that list, and the offsets
@@ -27,4 +28,4 @@ def distinct_pieces(
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     coded = as_strings(data, cuts).dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
