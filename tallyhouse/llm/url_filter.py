@@ -10,6 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bloom import FILTER_BYTES, BlockedBloomFilter
 from tallyhouse.llm.frames import text_or_empty
 from tallyhouse.llm.words import ascii_lower
 from tallyhouse.operators.lookup import lookup
@@ -18,9 +19,6 @@ from tallyhouse.sources.scratch import stage
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only say how a visitor came to a page.
 _TRACKING_PARAMETER = r"^(utm_[^=]*|gclid|fbclid|msclkid)(=|\z)"
-# A block is one cache line of eight 64-bit words, and a URL sets one bit in each.
-_BLOCK_WORDS = 8
-_URLS_PER_BLOCK = 32
 _RESULTS = "host", "path", "canonical_url", "rule", "listed", "verdict"
 
 
@@ -57,40 +55,11 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
-class BlockedBloomFilter:
-    """A filter over the column ``key`` of distinct ``members``, kept as a table of blocks.
-
-    With 16 bits a member, about one stranger in a thousand passes. It never exceeds ``max_bytes``;
-    beyond that more strangers pass, but no member is ever missed.
-    """
-
-    def __init__(self, members: DataFrame, key: str, max_bytes: int):
-        wanted = members.count() // _URLS_PER_BLOCK + 1
-        blocks = max(min(wanted, max_bytes // (8 * _BLOCK_WORDS)), 1)
-        self._address = {"block": F.pmod(F.xxhash64(key), F.lit(blocks))}
-        self._address["bits"] = F.xxhash64(F.lit(1), key)
-        self._masks = {
-            f"word{i}": F.expr(f"shiftleft(1L, CAST(shiftright(bits, {6 * i}) & 63 AS INT))")
-            for i in range(_BLOCK_WORDS)
-        }
-        words = [F.bit_or(mask).alias(word) for word, mask in self._masks.items()]
-        filled = members.withColumns(self._address).groupBy("block").agg(*words)
-        self._blocks = stage(filled, "bloom-blocks")
-
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add ``possible``, which is false only where the row's key is no member."""
-        possible = F.col("word0").isNotNull()
-        for word, mask in self._masks.items():
-            possible &= F.col(word).bitwiseAND(mask) != 0
-        joined = rows.withColumns(self._address).join(F.broadcast(self._blocks), "block", "left")
-        return joined.select(*rows.columns, possible.alias("possible"))
-
-
 def judge_urls(
     pages: DataFrame,
     block_list: DataFrame,
     rules: Sequence[Rule] = (),
-    filter_bytes: int = 32 * 1024**2,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``canonical_url``, ``rule``, ``listed`` and ``verdict``.
 
