@@ -18,7 +18,7 @@ from tallyhouse.llm.arrays import as_lists, as_strings, flatten, offsets_of, ran
 from tallyhouse.llm.backtracking import BacktrackingEncoder
 from tallyhouse.llm.frames import add_columns
 from tallyhouse.llm.pretokens import TOKENIZER_CHUNK_BYTES, distinct_pieces
-from tallyhouse.llm.words import SPACE
+from tallyhouse.llm.words import NEWLINE, SPACE
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and upwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -29,7 +29,17 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # A word's last character is moved up by this much where the vocabulary marks word ends.
 _WORD_END_SHIFT = 0x200
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 500_000
+# The only split pattern accepted besides the byte-level step's own. Both end a word with its letters.
+_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+# Latin and Cyrillic letters that these normalizers turn into letters, whatever stands beside them.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſЀ-ҁ]"
+_PLAIN_PIECE = re.compile(rf"(\n|( ))?({_PLAIN_LETTER}+)([\x00-\x40\x5B-\x60\x7B-\x7F].*)?", re.S)
 _ID = np.dtype("<u4")
 
 
@@ -58,17 +68,21 @@ def _read_definition(path: str) -> dict:
     """The content of a tokenizer file, refused if it asks for more than is implemented here."""
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    *first_steps, last_step = splitter.get("pretokenizers", [splitter])
+    normalizer = definition["normalizer"] or {"normalizers": []}
     options = "dropout", "continuing_subword_prefix", "ignore_merges"
     token_options = "single_word", "lstrip", "rstrip", "normalized"
     supported = (
         model["type"] == "BPE"
         and not any(map(model.get, options))
+        and all(step in _NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and all(step.get("pattern") == {"Regex": _WORD_SPLIT} for step in first_steps)
         and last_step.get("type") == "ByteLevel"
+        and bool(first_steps) != last_step.get("use_regex", True)
         and not last_step["add_prefix_space"]
         and (definition["decoder"] or last_step)["type"] == "ByteLevel"
-        and not any(
-            " " in token["content"] or any(map(token.get, token_options))
+        and all(
+            re.fullmatch(r"[<\[]\S*", token["content"]) and not any(map(token.get, token_options))
             for token in definition["added_tokens"]
         )
     )
@@ -82,7 +96,11 @@ def _mark_end(word: str) -> str:
 
 
 class _TextEncoder:
-    """Cuts texts before the spaces that lead a word, and encodes each distinct piece once."""
+    """Cuts texts before the white space that leads a word, and encodes each distinct piece once.
+
+    Most pieces begin with a word of plain letters. The library is asked only once how it writes
+    each of those letters, and sees just the rest of such a piece.
+    """
 
     def __init__(self, path: str, packed: bool):
         definition, tokenizer = _read_definition(path), Tokenizer.from_file(path)
@@ -97,6 +115,10 @@ class _TextEncoder:
         self._leads_word = np.arange(256) > SPACE
         self._leads_word[_WIDE_SPACE_LEADS + [text.encode()[0] for text in self._special]] = False
 
+        letters = re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x500))))
+        self._plain = {ord(letter): self._split(letter)[0] for letter in letters}
+        self._leading_space = self._split(" a")[0].removesuffix("a")
+
         model = definition["model"]
         self._suffix = model["end_of_word_suffix"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -112,8 +134,10 @@ class _TextEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple:
         data, offsets = flatten(texts)
-        leading_spaces = (data == SPACE) & self._leads_word[np.roll(data, -1)]
-        pieces, codes, bounds = distinct_pieces(data, offsets, leading_spaces)
+        follows = np.append(self._leads_word[data], False)
+        follows[offsets] = False
+        leading = ((data == SPACE) | (data == NEWLINE)) & follows[1:]
+        pieces, codes, bounds = distinct_pieces(data, offsets, leading)
         for cache in self._pieces, self._words:
             if len(cache) > _REMEMBERED_PIECES:
                 cache.clear()
@@ -127,17 +151,34 @@ class _TextEncoder:
         return as_lists(ids.view(np.int32), counts), counts
 
     def _encode_piece(self, piece: bytes) -> bytes:
-        ids = []
-        for part in self._special_pattern.split(piece.decode(errors="replace")):
-            if part in self._special:
-                ids.append(array("I", [self._special[part]]).tobytes())
-                continue
-            if self._normalizer is not None:
-                part = self._normalizer.normalize_str(part)
-            for word, _ in self._splitter.pre_tokenize_str(part):
-                ids.append(self._words.get(word) or self._encode_word(word))
-        encoded = self._pieces[piece] = b"".join(ids)
-        return encoded
+        text = piece.decode(errors="replace")
+        if plain := _PLAIN_PIECE.fullmatch(text):
+            lead, space, letters, rest = plain.groups()
+            word = (self._leading_space if space else "") + letters.translate(self._plain)
+            ids = self._words.get(word) or self._encode_word(word)
+            if lead and not space:
+                ids = self._remembered(lead) + ids
+            if rest:
+                ids += self._remembered(rest)
+        else:
+            ids = b"".join(map(self._encode_part, self._special_pattern.split(text)))
+        self._pieces[piece] = ids
+        return ids
+
+    def _remembered(self, text: str) -> bytes:
+        ids = self._pieces.get(piece := text.encode())
+        return self._encode_piece(piece) if ids is None else ids
+
+    def _encode_part(self, part: str) -> bytes:
+        if part in self._special:
+            return array("I", [self._special[part]]).tobytes()
+        words = self._split(part)
+        return b"".join(self._words.get(word) or self._encode_word(word) for word in words)
+
+    def _split(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
     def _encode_word(self, word: str) -> bytes:
         ids = self._encoder.encode(_mark_end(word) if self._suffix else word)
