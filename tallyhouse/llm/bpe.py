@@ -29,7 +29,7 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # A word's last character is moved up by this much where the vocabulary marks word ends.
 _WORD_END_SHIFT = 0x200
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 300_000
 # The only split pattern accepted besides the byte-level step's own. Both end a word with its letters.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = (
@@ -39,7 +39,7 @@ _NORMALIZERS = (
 )
 # Latin and Cyrillic letters that these normalizers turn into letters, whatever stands beside them.
 _PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſЀ-ҁ]"
-_PLAIN_PIECE = re.compile(rf"(\n|( ))?({_PLAIN_LETTER}+)([\x00-\x40\x5B-\x60\x7B-\x7F].*)?", re.S)
+_PLAIN_PIECE = re.compile(rf"(?:(\n)|( ))?({_PLAIN_LETTER}+)([\x00-\x40\x5B-\x60\x7B-\x7F].*)?", re.S)
 _ID = np.dtype("<u4")
 
 
@@ -106,7 +106,7 @@ class _TextEncoder:
         definition, tokenizer = _read_definition(path), Tokenizer.from_file(path)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._packed = packed
-        self._pieces: dict[bytes, bytes] = {}
+        self._others: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -138,11 +138,10 @@ class _TextEncoder:
         follows[offsets] = False
         leading = ((data == SPACE) | (data == NEWLINE)) & follows[1:]
         pieces, codes, bounds = distinct_pieces(data, offsets, leading)
-        for cache in self._pieces, self._words:
+        for cache in self._others, self._words:
             if len(cache) > _REMEMBERED_PIECES:
                 cache.clear()
-        known = self._pieces
-        encoded = [known.get(piece) or self._encode_piece(piece) for piece in pieces.to_pylist()]
+        encoded = [self._encode_piece(piece.decode(errors="replace")) for piece in pieces.to_pylist()]
 
         ids, ends = flatten(pa.array(encoded, pa.large_binary()).take(codes))
         counts = np.diff(ends[bounds]) // _ID.itemsize
@@ -150,25 +149,22 @@ class _TextEncoder:
             return as_strings(ids.view(np.uint32).astype(_ID), offsets_of(counts)), counts
         return as_lists(ids.view(np.int32), counts), counts
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        if plain := _PLAIN_PIECE.fullmatch(text):
-            lead, space, letters, rest = plain.groups()
-            word = (self._leading_space if space else "") + letters.translate(self._plain)
-            ids = self._words.get(word) or self._encode_word(word)
-            if lead and not space:
-                ids = self._remembered(lead) + ids
-            if rest:
-                ids += self._remembered(rest)
-        else:
-            ids = b"".join(map(self._encode_part, self._special_pattern.split(text)))
-        self._pieces[piece] = ids
+    def _encode_piece(self, piece: str) -> bytes:
+        if not (plain := _PLAIN_PIECE.fullmatch(piece)):
+            return self._encode_other(piece)
+        line_break, space, letters, rest = plain.groups()
+        word = (self._leading_space if space else "") + letters.translate(self._plain)
+        ids = self._words.get(word) or self._encode_word(word)
+        if line_break:
+            ids = self._encode_other(line_break) + ids
+        return ids + self._encode_other(rest) if rest else ids
+
+    def _encode_other(self, text: str) -> bytes:
+        if (ids := self._others.get(text)) is None:
+            parts = self._special_pattern.split(text)
+            ids = self._others[text] = b"".join(map(self._encode_part, parts))
         return ids
 
-    def _remembered(self, text: str) -> bytes:
-        ids = self._pieces.get(piece := text.encode())
-        return self._encode_piece(piece) if ids is None else ids
-
     def _encode_part(self, part: str) -> bytes:
         if part in self._special:
             return array("I", [self._special[part]]).tobytes()
