@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import stage
-
 FILTER_BYTES = 32 * 1024**2
 # A block is one cache line of eight 64-bit words, and a key sets one bit in each.
 _BLOCK_WORDS = 8
@@ -12,7 +10,7 @@ _KEYS_PER_BLOCK = 32
 
 
 class BlockedBloomFilter:
-    """A filter over the column ``key`` of distinct ``members``, kept as a table of blocks.
+    """A filter over the column ``key`` of the stored table ``members``, as a table of blocks.
 
     With 16 bits a member, about one stranger in a thousand passes. It never exceeds ``max_bytes``,
     which is what allows it to be broadcast; beyond that more strangers pass, but no member is ever
@@ -29,8 +27,7 @@ class BlockedBloomFilter:
             for i in range(_BLOCK_WORDS)
         }
         words = [F.bit_or(mask).alias(word) for word, mask in self._masks.items()]
-        filled = members.withColumns(self._address).groupBy("block").agg(*words)
-        self._blocks = stage(filled, "bloom-blocks")
+        self._blocks = members.withColumns(self._address).groupBy("block").agg(*words)
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Add ``possible``, which is false only where the row's key is no member."""

@@ -57,16 +57,18 @@ def add_columns(
     added: str,
     compute: Callable[..., Sequence[pa.Array | np.ndarray]],
     chunk_bytes: int = CHUNK_BYTES,
+    dropped: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns declared by ``added``, which ``compute`` makes from chunks of ``inputs``.
 
-    Each task gets its own copy of ``compute``, which may therefore keep a cache.
+    Each task gets its own copy of ``compute``, which may therefore keep a cache. The ``dropped``
+    columns are not sent back from Python.
     """
     added_type = StructType.fromDDL(added)
     added_types = to_arrow_schema(added_type).types
     names = [name.lower() for name in rows.columns]
     read = [names.index(name) for name in inputs]
-    kept = [place for place, name in enumerate(names) if name not in added_type.names]
+    kept = [place for place, name in enumerate(names) if name not in (*added_type.names, *dropped)]
     fields = [*(rows.schema[place] for place in kept), *added_type]
     # Columns travel by position, so that no name can be ambiguous or need quoting.
     schema = StructType([StructField(f"out{i}", field.dataType) for i, field in enumerate(fields)])

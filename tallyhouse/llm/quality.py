@@ -61,7 +61,7 @@ def fit_log_ratios(docs: DataFrame) -> np.ndarray:
 
 
 def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add ``log_weight``, from all n-grams of the text; it is null for a text without tokens."""
+    """Replace ``text`` by the ``log_weight`` of all its n-grams, null if it has no tokens."""
 
     def weigh(texts: pa.Array) -> tuple:
         rows, buckets = hashed_ngrams(texts)
@@ -69,7 +69,7 @@ def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
         sums = np.bincount(rows, log_ratios[buckets], len(texts))
         return (pa.array(PASSAGE_FEATURES * sums / np.maximum(counts, 1), mask=counts == 0),)
 
-    return add_columns(docs, ["text"], "log_weight DOUBLE", weigh)
+    return add_columns(docs, ["text"], "log_weight DOUBLE", weigh, dropped=["text"])
 
 
 def gumbel_noise(*keys: Column) -> Column:
@@ -98,7 +98,7 @@ def resample_by_importance(
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"), row_key().alias("row_key"))
     texts = texts.join(F.broadcast(_label_sample(docs, labels, max_labels)), "doc_id", "left")
-    weighted = stage(with_log_weights(texts, fit_log_ratios(texts)).drop("text"), "weights")
+    weighted = stage(with_log_weights(texts, fit_log_ratios(texts)), "weights")
     if k is None:
         k = weighted.where(F.col("log_weight") > _separating_weight(weighted)).count()
 
