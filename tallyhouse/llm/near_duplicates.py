@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists
+from tallyhouse.llm.bloom import BlockedBloomFilter
 from tallyhouse.llm.frames import add_columns, chunks, digest, row_key, text_or_empty, unused_name
 from tallyhouse.llm.prefix_filter import PrefixIndex
 from tallyhouse.llm.probminhash import (
@@ -48,13 +49,14 @@ def near_duplicate_classes(
     A text without words, null included, is linked only to equal texts. A null id counts as the
     largest. Rows equal in id and text all count in ``class_size`` and get the same answer.
     """
-    rows = docs.select("doc_id", row_key().alias("row_key"), text_or_empty().alias("text"))
-    rows = rows.withColumn("digest", digest(F.col("text")))
+    rows = docs.select("doc_id", text_or_empty().alias("text"))
+    keyed = rows.withColumns({"row_key": row_key(), "digest": digest(F.col("text"))})
     sign = partial(_band_buckets, shingle_words=shingle_words, bands=bands, band_rows=band_rows)
+    signed = add_columns(keyed, ["text"], "buckets ARRAY<BIGINT>", sign, dropped=["text"])
+    signed = stage(signed, "signatures")
     first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_key")).alias("first")
     nodes = stage(
-        add_columns(rows, ["text"], "buckets ARRAY<BIGINT>", sign)
-        .groupBy("digest")
+        signed.groupBy("digest")
         .agg(first, F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-texts",
@@ -68,7 +70,7 @@ def near_duplicate_classes(
     summaries = stage(summaries.where("class_size > 1"), "classes")
     grouped = stage(lookup(labelled.select("digest", "class"), summaries, "class", "inner"), "grouped")
     alone = F.col("class_size").isNull()
-    return lookup(rows.drop("text"), grouped, "digest").select(
+    return lookup(signed.drop("buckets"), grouped, "digest").select(
         "doc_id",
         "row_key",
         F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("class_id"),
@@ -96,12 +98,11 @@ def _link_nodes(nodes: DataFrame, rows: DataFrame, threshold: float, shingle_wor
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     pivots = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     pivots = stage(pivots.where("size > 1").drop("size"), "shared-buckets")
-    members = stage(lookup(banded, pivots, "bucket", "inner"), "bucket-members")
+    sharing = BlockedBloomFilter(pivots, "bucket").passing(banded)
+    members = stage(lookup(sharing, pivots, "bucket", "inner"), "bucket-members")
     followers = members.where("node <> pivot")
 
-    wanted = nodes.join(members, "node", "left_semi").select("node", "first.row_key")
-    texts = lookup(rows.select("row_key", "text"), stage(wanted, "candidates"), "row_key", "inner")
-    texts = stage(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    texts = _texts_of(nodes.join(members, "node", "left_semi"), rows)
     verify = partial(_verified, texts=texts, threshold=threshold, shingle_words=shingle_words)
 
     classes = Classes()
@@ -116,6 +117,14 @@ def _link_nodes(nodes: DataFrame, rows: DataFrame, threshold: float, shingle_wor
     return classes
 
 
+def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node``. Rows whose ids miss a Bloom filter are not shuffled."""
+    wanted = stage(nodes.select("node", "first.doc_id", "first.row_key"), "candidates")
+    possible = BlockedBloomFilter(wanted, "doc_id").passing(rows)
+    texts = possible.select(row_key().alias("row_key"), "text").dropDuplicates(["row_key"])
+    return stage(texts.join(wanted, "row_key").select("node", "text"), "candidate-texts")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole texts are similar enough."""
 
