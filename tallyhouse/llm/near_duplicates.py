@@ -106,7 +106,7 @@ def _link_nodes(nodes: DataFrame, rows: DataFrame, threshold: float, shingle_wor
     verify = partial(_verified, texts=texts, threshold=threshold, shingle_words=shingle_words)
 
     classes = Classes()
-    classes.link(verify(followers.selectExpr("pivot AS a", "node AS b")))
+    classes.link(verify(stage(followers.selectExpr("pivot AS a", "node AS b").distinct(), "pairs")))
 
     mixed = classes.label(followers).groupBy("bucket").agg(F.expr("min(class) < max(class) AS mixed"))
     unsettled = followers.join(mixed.where("mixed"), "bucket", "left_semi")
@@ -135,7 +135,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, shingle_word
             similarities = (probability_jaccard(a.of(i), b.of(i)) for i in range(len(chunk)))
             yield chunk.select(["a", "b"]).filter([value >= threshold for value in similarities])
 
-    pairs = stage(pairs.distinct(), "pairs")
     joined = lookup(pairs, texts.toDF("b", "text_b"), "b", "inner")
     joined = lookup(joined, texts.toDF("a", "text_a"), "a", "inner", keys_like=pairs)
     return joined.mapInArrow(keep_similar, "a BIGINT, b BIGINT")

@@ -4,6 +4,8 @@ Shingles are ordered from rare to common. Two similar texts have a first shared
 before it is unshared. With *odds* being a text's weight before that shingle over its weight from
 there on, their similarity is at most 1 / (1 + odds + other odds). So a text is indexed only under
 the shingles at which its odds are still small, and a common passage indexes almost nobody.
+Where one text has more shingles ahead than the other, the surplus is unshared too, and raises its
+odds; that rules out the heavily edited members of a large group of near copies.
 """
 
 from collections.abc import Iterator
@@ -11,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
@@ -24,6 +26,8 @@ from tallyhouse.sources.scratch import stage, stage_and_measure
 # Shingles are counted in 2 ** 22 cells. Any order is exact, so collisions only cost some pruning.
 _COUNTER_BITS = 22
 _GROWTH = 32
+# A text's weight before a shingle and from there on, and its distinct shingles from there on.
+_ENTRIES = "shingle BIGINT, node BIGINT, passed BIGINT, remaining BIGINT, ahead BIGINT"
 
 
 class PrefixIndex:
@@ -36,8 +40,8 @@ class PrefixIndex:
         self._slack = 1 / threshold - 1
         counts = histogram(texts, cells_of, 1 << _COUNTER_BITS).astype(np.float32)
         index = partial(_prefixes, counts=counts, slack=self._slack, shingle_words=shingle_words)
-        entries = texts.mapInArrow(index, "shingle BIGINT, node BIGINT, odds DOUBLE")
-        self._entries = stage(entries, "prefixes")
+        entries = stage(texts.mapInArrow(index, _ENTRIES), "prefixes")
+        self._entries = entries.selectExpr("*", "passed / remaining AS odds")
 
     def open_pairs(self, classes: Classes) -> Iterator[DataFrame]:
         """Candidate pairs (``a``, ``b``) across ``classes``, which the caller links between turns.
@@ -46,31 +50,53 @@ class PrefixIndex:
         and a few others, then with 32 times as many, and so on until they have met all. Whoever
         joins that class stops looking, so a large group of near copies yields few pairs.
         """
+        entries, seen = stage_and_measure(self._open_entries(classes), "open", last_turn="max(turn)")
+        for turn in range(0 if seen["last_turn"] is None else seen["last_turn"] + 1):
+            labelled = classes.label(entries)
+            pivots = labelled.where(F.col("turn") == turn).alias("pivot")
+            outsiders = classes.label(labelled, "home", "home_class").where("class <> home_class")
+            odds = _least_odds("pivot", "outsider") + _least_odds("outsider", "pivot")
+            ends = "pivot.node, outsider.node"
+            pairs = (
+                outsiders.alias("outsider")
+                .join(pivots, "shingle")
+                .where(F.expr("pivot.class <> outsider.class") & (odds <= self._slack))
+                .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
+            )
+            pairs, found = stage_and_measure(pairs.distinct(), "pairs", some_node="max(a)")
+            if found["some_node"] is not None:
+                yield pairs
+
+    def _open_entries(self, classes: Classes) -> DataFrame:
+        """The entries that might yet link two classes, each with its ``turn`` as a pivot."""
         by_class = classes.label(self._entries).groupBy("shingle", "class")
-        by_class = by_class.agg(F.expr("count(*) AS size"), F.expr("min(struct(odds, node)) AS best"))
+        by_class = by_class.agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(struct(odds, node)) AS best"),
+            F.expr("min(passed + ahead) AS shortest"),
+            F.expr("max(remaining - ahead) AS repeats"),
+        )
         groups = by_class.groupBy("shingle").agg(
             F.expr("sum(size) AS size"),
             F.expr("max_by(best.node, size) AS home"),
             F.expr("min(best) AS best"),
             F.expr("count(*) AS classes"),
+            F.expr("min(shortest) AS shortest"),
+            F.expr("max(repeats) AS repeats"),
         )
         groups = stage(groups.where("classes > 1"), "mixed-shingles")
         drawn = "pmod(xxhash64(node), 1000000007) / 1000000007 * size"
         turn = f"IF(node = best.node, 0, ceil(log({_GROWTH}, greatest({drawn} / 4, 1)))) AS turn"
         entries = lookup(self._entries, groups, "shingle", "inner")
-        entries = entries.where(F.col("odds") + F.col("best.odds") <= self._slack)
-        entries = entries.selectExpr("shingle", "node", "odds", "home", turn)
-        entries, seen = stage_and_measure(entries, "open-entries", last_turn="max(turn)")
+        partner_odds = "greatest(best.odds, (shortest - ahead) / (repeats + ahead))"
+        entries = entries.where(F.expr(f"odds + {partner_odds}") <= self._slack)
+        return entries.selectExpr("shingle", "node", "passed", "remaining", "ahead", "home", turn)
 
-        for turn in range(0 if seen["last_turn"] is None else seen["last_turn"] + 1):
-            labelled = classes.label(classes.label(entries), "home", "home_class")
-            labelled = stage(labelled, "labelled-entries")
-            pivots = labelled.where(F.col("turn") == turn).alias("pivot")
-            pairs = labelled.where("class <> home_class").alias("outsider").join(pivots, "shingle")
-            pairs = pairs.where("pivot.class <> outsider.class")
-            pairs = pairs.where(F.col("pivot.odds") + F.col("outsider.odds") <= self._slack)
-            ends = "pivot.node, outsider.node"
-            yield pairs.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
+
+def _least_odds(own: str, other: str) -> Column:
+    """The unshared weight of the entry ``own`` over what it shares at best with ``other``."""
+    surplus = f"greatest({own}.ahead - {other}.ahead, 0)"
+    return F.expr(f"({own}.passed + {surplus}) / ({own}.remaining - {surplus})")
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -86,12 +112,14 @@ def _prefixes(
         order = np.lexsort((frequencies, rows))
         passed = offsets_of(shingles.weights[order])
         bounds = passed[shingles.offsets]
-        odds = (passed[:-1] - bounds[rows]) / (bounds[rows + 1] - passed[:-1])
-        indexed = (odds <= slack) & (frequencies[order] > 1)
+        passed, remaining = passed[:-1] - bounds[rows], bounds[rows + 1] - passed[:-1]
+        indexed = np.flatnonzero((passed / remaining <= slack) & (frequencies[order] > 1))
         yield pa.record_batch(
             {
                 "shingle": shingles.hashes[order[indexed]].view(np.int64),
                 "node": chunk["node"].take(rows[indexed]),
-                "odds": odds[indexed],
+                "passed": passed[indexed],
+                "remaining": remaining[indexed],
+                "ahead": shingles.offsets[rows[indexed] + 1] - indexed,
             }
         )
