@@ -7,8 +7,9 @@ corpus is dealt into shards in such a way that equal windows always meet in one
 2. Anchors are grouped. One that several documents have is assigned to a shard; the windows of all
    others occur in one document only, and go no further.
 3. Each block sends the text of its assigned windows to their shards.
-4. Each shard builds its suffix array by external induced sorting. Suffixes with a common prefix of
-   a window's length stand together, and all but those of their first document are marked.
+4. Each shard builds the suffix array of its distinct pieces by external induced sorting. Suffixes
+   with a common prefix of a window's length stand together, and all but those of their first
+   document are marked, as are the later copies of a piece.
 5. The marks return to the blocks, which cut the marked bytes out.
 """
 
@@ -53,6 +54,7 @@ _LAST_ID = 2**63 - 1
 _OFFSET_BITS = 32
 _MARKS_AT_ONCE = 1 << 22
 _SORTED_CHUNK_BYTES = 1 << 18
+_COMPARED_BYTES = 1 << 24
 
 _LISTED = "bucket INT, block INT, anchors ARRAY<INT>, regions ARRAY<SMALLINT>, windows ARRAY<INT>"
 _ASSIGNED = "block INT, bucket INT, anchors ARRAY<INT>, shards ARRAY<INT>"
@@ -288,13 +290,13 @@ class _Job:
             passing = []
 
             def strings() -> Iterator[pa.RecordBatch]:
-                for chunk in chunks(batches, "text", _SORTED_CHUNK_BYTES):
-                    marks = chunk.select(["block", "start", "windows", "like"])
-                    passing.append(store.put(marks.filter(chunk["text"].is_null())))
-                    pieces = chunk.filter(chunk["text"].is_valid())
-                    blocks = pieces["block"].to_numpy().astype(np.int64)
-                    address = blocks << _OFFSET_BITS | pieces["start"].to_numpy()
-                    yield pieces.append_column("address", pa.array(address))
+                for some in gathered(batches, _COMPARED_BYTES, lambda batch: batch.nbytes):
+                    rows = pa.concat_batches(some)
+                    is_first = _first_of_equal_pieces(rows)
+                    marks = rows.select(["block", "start", "windows", "like"])
+                    passing.append(store.put(marks.filter(~is_first)))
+                    for pieces in chunks([rows.filter(is_first)], "text", _SORTED_CHUNK_BYTES):
+                        yield _with_addresses(pieces)
 
             suffixes = sort_suffixes(strings(), store, self.window_bytes)
             for held in gathered(later_occurrences(suffixes, self.window_bytes), _MARKS_AT_ONCE):
@@ -351,6 +353,20 @@ def _marks(block, starts: np.ndarray, windows: np.ndarray, like: pa.Array | None
     }
 
 
+def _first_of_equal_pieces(rows: pa.RecordBatch) -> np.ndarray:
+    """Which rows have a text that no row with a lower label has."""
+    codes = rows["text"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    labels = rows["label"].fill_null(_LAST_ID).to_numpy()
+    lowest = np.full(len(rows), _LAST_ID)
+    np.minimum.at(lowest, codes, labels)
+    return (labels == lowest[codes]) & rows["text"].is_valid().to_numpy(False)
+
+
+def _with_addresses(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    blocks, starts = pieces["block"].to_numpy().astype(np.int64), pieces["start"].to_numpy()
+    return pieces.append_column("address", pa.array(blocks << _OFFSET_BITS | starts))
+
+
 def _unnested(table: pa.Table, scalar: str, *lists: str) -> list[np.ndarray]:
     """The elements of equally long list columns, after the ``scalar`` of each element's row."""
     columns = [table[name].combine_chunks() for name in lists]
