@@ -200,7 +200,7 @@ class Batch:
         if nulls := [column for column in table.columns if seen.get(f"null_{column}")]:
             raise ConstraintViolation(f"{table.name} would hold nulls in {', '.join(nulls)}")
         if seen.get("last_key") is not None:
-            if seen["first_key"] <= self.last_key(table):
+            if seen["first_key"] <= self.last_key(table) and table.name in self._entry.last_keys:
                 raise ConstraintViolation(f"{table.name}.{table.serial_key} must keep rising")
             self._entry.last_keys[table.name] = seen["last_key"]
 

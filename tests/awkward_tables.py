@@ -140,6 +140,8 @@ def awkward_tables():
     for name, size in sizes.items():
         arrived_at = datetime(2023, rng.randint(1, 3), 28, 23, 59, 59)
         records += [record(name, 3 * n, arrived_at, **_random_fields(rng)) for n in range(size)]
+    # One file without a fault, which a strict load accepts.
+    records += [record("pharmaSalesTxn-13.xml", n, cust=name) for n, name in enumerate(["a", "Fresh"])]
     records += rng.sample(records, 30) + [records[0]] * 200
     rng.shuffle(records)
 
