@@ -109,7 +109,8 @@ def _link_nodes(nodes: DataFrame, rows: DataFrame, threshold: float, shingle_wor
     classes.link(verify(stage(followers.selectExpr("pivot AS a", "node AS b").distinct(), "pairs")))
 
     mixed = classes.label(followers).groupBy("bucket").agg(F.expr("min(class) < max(class) AS mixed"))
-    unsettled = followers.join(mixed.where("mixed"), "bucket", "left_semi")
+    mixed = stage(mixed.where("mixed"), "mixed-buckets")
+    unsettled = lookup(followers, mixed, "bucket", "left_semi")
     unsettled = stage(texts.join(unsettled, "node", "left_semi"), "unsettled-texts")
     if not unsettled.isEmpty():
         for pairs in PrefixIndex(unsettled, threshold, shingle_words).open_pairs(classes):
