@@ -4,10 +4,15 @@ Two bag-of-n-grams models over hashed tokens and token pairs are fitted: one to
 labelled good, one to the whole corpus. A document's importance weight is the ratio of its
 likelihoods under the two. Adding Gumbel noise to the log weights and taking the top k draws k
 documents without replacement, in proportion to their weights.
+
+A few abusive words hardly move the likelihood of a well-written text. Where the labels mark toxic
+documents, a second ratio, of hashed word models of toxic and of harmless text, finds those, and
+they are left out of the draw.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +27,44 @@ FEATURE_BUCKETS = 1 << 16
 PASSAGE_FEATURES = 256
 # Added to each bucket of both models, at the target's scale; rare n-grams then weigh next to nothing.
 _PSEUDO_COUNT = 10
+# Toxicity lies in single, often rare words, which need buckets of their own.
+WORD_BUCKETS = 1 << 20
+# A word tells of toxicity only as far as toxic texts have it more than this many times as often.
+_TELLING_RATIO = 4
 # Bytes are white space (0), parts of a word (1) or punctuation (2); a token is a run of one kind.
 _BYTE_KINDS = np.where(IS_WORD_BYTE, 1, 2 * (np.arange(256) > SPACE)).astype(np.uint8)
 
 
-def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the bucket of every token and every pair of neighbouring tokens.
-
-    Case and punctuation are kept, being marks of quality. A pair is hashed by the difference of
-    its tokens, so that every token said twice falls into one bucket, however rare the token.
-    """
+def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the 64-bit hash of every word and every run of punctuation."""
     data, offsets = flatten(texts)
     data, offsets = np.insert(data, offsets[1:], SPACE), offsets + np.arange(len(offsets))
     kinds = _BYTE_KINDS.take(data)
     starts, lengths = runs(kinds)
     is_token = kinds[starts] > 0
     starts, lengths = starts[is_token], lengths[is_token]
-
-    tokens = hash_substrings(data, starts, lengths)
     rows = owners_of(np.diff(np.searchsorted(starts, offsets)))
+    return rows, hash_substrings(data, starts, lengths)
+
+
+def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bucket of every token and every pair of neighbouring tokens.
+
+    Case and punctuation are kept, being marks of quality. A pair is hashed by the difference of
+    its tokens, so that every token said twice falls into one bucket, however rare the token.
+    """
+    rows, tokens = hashed_tokens(texts)
     paired = rows[1:] == rows[:-1]
     hashes = np.append(tokens, mix(np.diff(tokens)[paired]))
     return np.append(rows, rows[1:][paired]), (hashes & (FEATURE_BUCKETS - 1)).view(np.int64)
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bucket of every token, with A-Z folded."""
+    rows, tokens = hashed_tokens(pc.ascii_lower(texts))
+    return rows, (tokens & (WORD_BUCKETS - 1)).view(np.int64)
+
+
 def fit_log_ratios(docs: DataFrame) -> np.ndarray:
     """For each bucket, the log of its probability among ``good`` rows over that among all rows."""
 
@@ -60,16 +79,37 @@ def fit_log_ratios(docs: DataFrame) -> np.ndarray:
     return np.log((target + _PSEUDO_COUNT) / (raw + _PSEUDO_COUNT))
 
 
-def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Replace ``text`` by the ``log_weight`` of all its n-grams, null if it has no tokens."""
+def fit_toxic_ratios(docs: DataFrame) -> np.ndarray:
+    """For each word bucket, how much it speaks for ``toxic`` rows against harmless ones; mostly 0.
+
+    A document counts once for each of its words, so that no single text can taint a word.
+    """
+
+    def cells_of(chunk: pa.RecordBatch) -> np.ndarray:
+        rows, buckets = hashed_words(chunk["text"])
+        pairs = np.sort(rows * WORD_BUCKETS + buckets)
+        rows, buckets = divmod(pairs[runs(pairs)[0]], WORD_BUCKETS)
+        return buckets + WORD_BUCKETS * chunk["toxic"].to_numpy(zero_copy_only=False)[rows]
+
+    labelled = docs.select("text", "toxic").where("toxic IS NOT NULL")
+    harmless, toxic = histogram(labelled, cells_of, 2 * WORD_BUCKETS).reshape(2, -1)
+    expected = harmless * (toxic.sum() / max(harmless.sum(), 1))
+    return np.log(np.maximum((toxic + 1) / (expected + 1) / _TELLING_RATIO, 1), dtype=np.float32)
 
-    def weigh(texts: pa.Array) -> tuple:
-        rows, buckets = hashed_ngrams(texts)
-        counts = np.bincount(rows, minlength=len(texts))
-        sums = np.bincount(rows, log_ratios[buckets], len(texts))
-        return (pa.array(PASSAGE_FEATURES * sums / np.maximum(counts, 1), mask=counts == 0),)
 
-    return add_columns(docs, ["text"], "log_weight DOUBLE", weigh, dropped=["text"])
+def with_scores(docs: DataFrame, log_ratios: np.ndarray, toxic_ratios: np.ndarray) -> DataFrame:
+    """Replace ``text`` by its ``log_weight``, null if it has no tokens, and its ``toxicity``.
+
+    Toxicity is not scaled up for a text shorter than a passage, so a stray word stays a stray word.
+    """
+
+    def score(texts: pa.Array) -> tuple:
+        sums, counts = _sums_by_row(*hashed_ngrams(texts), log_ratios, len(texts))
+        log_weights = pa.array(PASSAGE_FEATURES * sums / np.maximum(counts, 1), mask=counts == 0)
+        sums, counts = _sums_by_row(*hashed_words(texts), toxic_ratios, len(texts))
+        return log_weights, PASSAGE_FEATURES * sums / np.maximum(counts, PASSAGE_FEATURES)
+
+    return add_columns(docs, ["text"], "log_weight DOUBLE, toxicity DOUBLE", score, dropped=["text"])
 
 
 def gumbel_noise(*keys: Column) -> Column:
@@ -85,28 +125,34 @@ def resample_by_importance(
     seed: int = 0,
     max_labels: int = 100_000,
 ) -> DataFrame:
-    """One row for each of ``docs``: ``doc_id``, ``row_key``, ``log_weight``, ``draw``, ``keep``.
+    """For each row: ``doc_id``, ``row_key``, ``log_weight``, ``toxic``, ``draw`` and ``keep``.
 
     ``draw`` is the order of sampling, from 1, and ``keep`` is true for the first ``k``. Without
     ``k``, as many are drawn as lie above the weight that best tells labelled good documents from
     labelled bad ones; with labels of only one kind, or none, that is every document with tokens.
+    A document is ``toxic`` above the toxicity that best tells labelled toxic documents from
+    harmless ones; without labels of both kinds, none is. Toxic ones come last and are never kept.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. At most ``max_labels`` of
-    them are used, chosen by hash; the model of the corpus counts every document. Null labels are
-    ignored, and of conflicting ones the bad one holds. A null, empty or blank text has no weight
-    and is never kept. Rows equal in id and text are drawn one after the other.
+    ``labels`` has ``doc_id``, ``quality``, 1 for good and 0 for bad, and optionally ``toxic``, 1 or
+    0. At most ``max_labels`` of them are used, chosen by hash; the model of the corpus counts every
+    document. Null labels are ignored, and of conflicting ones the worse one holds. A null, empty or
+    blank text has no weight and is never kept. Rows equal in id and text are drawn in a row.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"), row_key().alias("row_key"))
     texts = texts.join(F.broadcast(_label_sample(docs, labels, max_labels)), "doc_id", "left")
-    weighted = stage(with_log_weights(texts, fit_log_ratios(texts)), "weights")
+    scored = stage(with_scores(texts, fit_log_ratios(texts), fit_toxic_ratios(texts)), "weights")
+    most_toxicity = max(_separating_score(scored, "toxicity", "toxic", untaught=np.inf), 0)
+    judged = scored.withColumn("toxic", F.col("toxicity") > most_toxicity)
+    weight = F.when(~F.col("toxic"), F.col("log_weight"))
     if k is None:
-        k = weighted.where(F.col("log_weight") > _separating_weight(weighted)).count()
+        least_weight = _separating_score(scored, "log_weight", "good", untaught=-np.inf)
+        k = judged.where(weight > least_weight).count()
 
-    perturbed = F.col("log_weight") + gumbel_noise(F.lit(seed), F.col("row_key"))
+    results = "doc_id", "row_key", "log_weight", "toxic"
+    perturbed = (weight + gumbel_noise(F.lit(seed), F.col("row_key"))).alias("perturbed")
     order = [F.desc_nulls_last("perturbed"), "row_key"]
-    drawn = number_rows(weighted.withColumn("perturbed", perturbed), order, "draw")
-    keep = (F.col("draw") <= k) & F.col("log_weight").isNotNull()
-    return drawn.select("doc_id", "row_key", "log_weight", "draw", keep.alias("keep"))
+    drawn = number_rows(judged.select(*results, perturbed), order, "draw")
+    return drawn.select(*results, "draw", ((F.col("draw") <= k) & weight.isNotNull()).alias("keep"))
 
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
@@ -117,18 +163,34 @@ def keep_resampled(docs: DataFrame, labels: DataFrame, k: int | None = None) ->
 
 
 def _label_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    known = labels.where("quality IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    toxic = F.col("toxic") if "toxic" in map(str.lower, labels.columns) else F.lit(None)
+    known = labels.select("doc_id", "quality", toxic.cast("int").alias("toxic"))
+    known = known.dropna(how="all", subset=["quality", "toxic"])
+    verdicts = (
+        known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg((F.min("quality") > 0).alias("good"), (F.max("toxic") > 0).alias("toxic"))
+    )
     return stage(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size), "label-sample")
 
 
-def _separating_weight(weighted: DataFrame) -> float:
-    """The lowest cut between two labelled weights that misjudges the fewest labelled documents."""
-    labelled = weighted.dropna(subset=["good", "log_weight"]).groupBy("doc_id", "good")
-    sample = labelled.agg(F.min("log_weight").alias("weight")).toArrow()
-    sample = sample.sort_by([("weight", "ascending"), ("good", "descending")])
-    weights, good = sample["weight"].to_numpy(), sample["good"].to_numpy()
-    if good.all() or not good.any():
-        return -np.inf
-    below = np.argmin(np.append(0, np.cumsum(np.where(good, 1, -1))[:-1]))
-    return float(weights[below - 1 : below + 1].mean()) if below else -np.inf
+def _sums_by_row(
+    rows: np.ndarray, buckets: np.ndarray, ratios: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``size`` rows, the sum of its features' ``ratios`` and their number."""
+    return np.bincount(rows, ratios[buckets], size), np.bincount(rows, minlength=size)
+
+
+def _separating_score(scored: DataFrame, score: str, label: str, untaught: float) -> float:
+    """The lowest cut above which ``score`` predicts ``label`` with the fewest errors.
+
+    Only labelled documents are fetched. Unless both labels occur, the cut is ``untaught``.
+    """
+    labelled = scored.dropna(subset=[label, score]).groupBy("doc_id", label)
+    sample = labelled.agg(F.min(score).alias(score)).toArrow()
+    sample = sample.sort_by([(score, "ascending"), (label, "descending")])
+    scores, marked = sample[score].to_numpy(), sample[label].to_numpy()
+    if marked.all() or not marked.any():
+        return untaught
+    below = np.argmin(np.append(0, np.cumsum(np.where(marked, 1, -1))[:-1]))
+    return float(scores[below - 1 : below + 1].mean()) if below else -np.inf

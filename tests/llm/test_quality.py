@@ -58,12 +58,37 @@ def test_the_largest_perturbed_weight_is_drawn_in_proportion_to_the_weights(spar
 def test_held_out_good_documents_stay_and_bad_ones_go(spark, large_sample_dir):
     docs = queries.read_table(spark, large_sample_dir, "documents")
     labels = queries.read_table(spark, large_sample_dir, "labels")
-    drawn = resample_by_importance(docs, labels.where("doc_id % 2 = 0"))
+    drawn = resample_by_importance(docs, labels.where("doc_id % 2 = 0").drop("toxic"))
     held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(rows(held_out.groupBy("quality").agg(F.avg(F.col("keep").cast("int")))))
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, large_sample_dir):
+    docs = queries.read_table(spark, large_sample_dir, "documents")
+    labels = queries.read_table(spark, large_sample_dir, "labels")
+    drawn = resample_by_importance(docs, labels.where("doc_id % 4 <> 1")).select("doc_id", "keep")
+    held_out = drawn.join(labels.where("doc_id % 4 = 1"), "doc_id")
+    kind = F.expr("CASE WHEN quality = 0 THEN 'bad' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
+    kept = dict(rows(held_out.groupBy(kind).agg(F.avg(F.col("keep").cast("int")))))
+    assert kept["clean"] > 0.98 and kept["bad"] < 0.05 and kept["toxic"] < 0.1
+
+
+def test_toxic_documents_are_never_drawn_and_a_stray_word_is_forgiven(spark):
+    # "grelk" is an insult made up for this test.
+    harmless = good_and_junk(100)[::2]
+    texts = [f"{text} grelk Grelk GRELK" if n % 2 else text for n, text in enumerate(harmless)]
+    texts += [" ".join([*harmless * 20, "grelk"]), None, ""]
+    labels = [(n, None, n % 2) for n in range(30)] + [(1, None, 0), (32, 1, None), (None, 1, 1)]
+    labels = frame(spark, f"{LABELS}, toxic INT", labels)
+    drawn = resample_by_importance(documents(spark, texts), labels, k=len(texts))
+    assert rows(drawn, "doc_id", "toxic", "keep") == [
+        *((n, n % 2 == 1, n % 2 == 0) for n in range(51)),
+        (51, False, False),
+        (52, False, False),
+    ]
+
+
 def test_every_sample_document_gets_one_draw(spark, sample_dir):
     drawn = rows(queries.quality_selection(spark, sample_dir), "draw", "keep")
     kept = sum(keep for _, keep in drawn)
