@@ -3,6 +3,9 @@
 The first pass scatters rows over small buckets by a seeded hash. The second permutes each bucket
 with a Fisher-Yates shuffle. The buckets laid end to end are a uniform permutation of the corpus,
 which is cut into shards. All of it is Spark SQL, and the rows cross the network once.
+
+Buckets travel in stretches of neighbours. A task then writes to the few shards that its stretches
+reach, and the files number at most stretches plus shards, not tasks times shards.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +17,9 @@ from tallyhouse.sources.scratch import stage
 # SQL arrays are immutable, so a swap copies the permutation; that keeps buckets at this many rows.
 BUCKET_ROWS = 256
 BUCKET_BYTES = 16 * 1024**2
+STRETCH_BYTES = 64 * 1024**2
+# Stretches are hashed to partitions, which several short ones fill more evenly than a long one.
+STRETCHES_PER_PARTITION = 8
 
 
 def fisher_yates(count: Column, *seeds: Column) -> Column:
@@ -51,11 +57,14 @@ def shuffle_into_shards(
     sizes = stage(docs.select(scatter, F.octet_length(text_or_empty()).alias("size")), "sizes")
     total_rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
     buckets = max(total_rows // bucket_rows, (total_bytes or 0) // BUCKET_BYTES) + 1
-    bucket = F.pmod("scatter", F.lit(buckets)).alias("bucket")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = max((total_bytes or 0) // STRETCH_BYTES + 1, partitions * STRETCHES_PER_PARTITION)
+    bucket = f"pmod(scatter, {buckets}L)"
+    address = {"bucket": F.expr(bucket), "stretch": F.expr(f"{bucket} * {stretches} DIV {buckets}")}
 
-    scattered = docs.select(scatter, F.struct("*").alias("row")).select("*", bucket)
-    layout = _lay_end_to_end(sizes.groupBy(bucket).count(), buckets)
-    placed = _permute_buckets(scattered.join(layout, "bucket"), seed, 4 * bucket_rows)
+    scattered = docs.select(scatter, F.struct("*").alias("row")).withColumns(address)
+    layout = _lay_end_to_end(sizes.withColumns(address).groupBy("stretch").count(), stretches)
+    placed = _permute_buckets(scattered.join(layout, "stretch"), seed, 4 * bucket_rows)
 
     total_rows = max(total_rows, 1)
     shard = F.expr(f"CAST(position * {shards} DIV {total_rows} AS INT)").alias("shard")
@@ -75,15 +84,14 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Data
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def _lay_end_to_end(counts: DataFrame, buckets: int) -> DataFrame:
-    """Add each bucket's ``start``, in two levels so that no task sums more than a square root."""
-    counts = counts.withColumn("tier", F.expr(f"bucket DIV {int(buckets**0.5) + 1}"))
-    in_tier = F.sum("count").over(Window.partitionBy("tier").orderBy("bucket")) - F.col("count")
+def _lay_end_to_end(counts: DataFrame, stretches: int) -> DataFrame:
+    """Each stretch's ``start``, found in two levels so that no task sums more than a square root."""
+    counts = counts.withColumn("tier", F.expr(f"stretch DIV {int(stretches**0.5) + 1}"))
+    in_tier = F.sum("count").over(Window.partitionBy("tier").orderBy("stretch")) - F.col("count")
     before = F.sum("rows").over(Window.orderBy("tier")) - F.col("rows")
     tiers = counts.groupBy("tier").agg(F.sum("count").alias("rows"))
     starts = counts.join(tiers.select("tier", before.alias("before")), "tier")
-    starts = starts.select("bucket", "count", (F.col("before") + in_tier).alias("start"))
-    return stage(starts, "bucket-starts")
+    return stage(starts.select("stretch", (F.col("before") + in_tier).alias("start")), "starts")
 
 
 def _permute_buckets(rows: DataFrame, seed: int, hand_rows: int) -> DataFrame:
@@ -92,7 +100,9 @@ def _permute_buckets(rows: DataFrame, seed: int, hand_rows: int) -> DataFrame:
     A bucket's first row draws the permutation and the window hands it to the others. A bucket
     that repeated rows have swollen beyond ``hand_rows`` is permuted in hands of that size.
     """
-    in_bucket = Window.partitionBy("bucket").orderBy("scatter")
+    in_stretch = Window.partitionBy("stretch").orderBy("bucket", "scatter")
+    in_bucket = Window.partitionBy("stretch", "bucket").orderBy("scatter")
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_hand = F.col("arrival") % hand_rows
     hand_start = F.col("arrival") - in_hand
@@ -100,7 +110,8 @@ def _permute_buckets(rows: DataFrame, seed: int, hand_rows: int) -> DataFrame:
     drawn = F.when(in_hand == 0, fisher_yates(hand_size, F.lit(seed), F.col("bucket"), hand_start))
     order = F.last("order", ignorenulls=True).over(so_far)
     return (
-        rows.withColumn("arrival", F.row_number().over(in_bucket) - 1)
+        rows.withColumn("place", F.row_number().over(in_stretch) - 1)
+        .withColumns({"arrival": F.row_number().over(in_bucket) - 1, "count": F.count("*").over(whole)})
         .withColumn("order", drawn)
-        .select("row", (F.col("start") + hand_start + order[in_hand]).alias("position"))
+        .select("row", (F.col("start") + F.col("place") - in_hand + order[in_hand]).alias("position"))
     )

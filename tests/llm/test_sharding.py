@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 
@@ -7,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from tallyhouse.llm.sharding import (
+    STRETCHES_PER_PARTITION,
+    fisher_yates,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     assert_carried_along,
@@ -45,6 +51,15 @@ def test_the_order_is_mixed_and_depends_on_the_seed_but_not_on_partitions(spark)
     assert max(copies.values()) < 180
 
 
+def test_rows_are_shuffled_once_and_each_task_reaches_few_shards(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    placed = shuffle_into_shards(docs, 200, bucket_rows=4)
+    assert len(re.findall(r"hashpartitioning\(", plan_of(placed))) == 1
+    files = placed.select(F.spark_partition_id(), "shard").distinct().count()
+    assert files <= 8 * STRETCHES_PER_PARTITION + 200
+
+
 def test_the_sample_is_written_and_read_back_whole(spark, sample_dir, tmp_path):
     listed = queries.shuffled_shards(spark, sample_dir, str(tmp_path / "shards")).toArrow()
     texts = stored(sample_dir, "documents", "doc_id", "text")
