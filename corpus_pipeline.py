@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import stage
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws. Null and blank texts go."""
+    """Keep the documents that importance resampling draws. Toxic, null and blank texts go."""
     return quality.keep_resampled(docs, read_table(spark, sf_dir, "labels"))
 
 
