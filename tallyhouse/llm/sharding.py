@@ -18,8 +18,8 @@ from tallyhouse.sources.scratch import stage
 BUCKET_ROWS = 256
 BUCKET_BYTES = 16 * 1024**2
 STRETCH_BYTES = 64 * 1024**2
-# Stretches are hashed to partitions, which several short ones fill more evenly than a long one.
-STRETCHES_PER_PARTITION = 8
+# Stretches are hashed to partitions, which many short ones fill more evenly than a few long ones.
+STRETCHES_PER_PARTITION = 32
 
 
 def fisher_yates(count: Column, *seeds: Column) -> Column:
