@@ -40,3 +40,7 @@ class BlockedBloomFilter:
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is a member, and a few others."""
         return self.probe(rows).where("possible").drop("possible")
+
+    def cleared(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``passing`` leaves out. None of their keys is a member."""
+        return self.probe(rows).where("NOT possible").drop("possible")

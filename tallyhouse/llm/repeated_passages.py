@@ -38,6 +38,7 @@ from tallyhouse.llm.arrays import (
     substrings,
 )
 from tallyhouse.llm.frames import chunks, text_or_empty
+from tallyhouse.llm.scattering import scatter
 from tallyhouse.llm.spilling import SpillStore
 from tallyhouse.llm.suffix_sorting import sort_suffixes
 from tallyhouse.sources.scratch import new_location
@@ -83,18 +84,18 @@ def find_repeated_passages(
     """
     if not 2 <= window_bytes < 2**15 - 1:
         raise ValueError("A window has from 2 to 32,766 bytes.")
-    spark, text = docs.sparkSession, text_or_empty().cast("binary")
-    size = docs.agg(F.sum(F.length(text) + 16)).first()[0] or 0
+    spark, (scattered, sizes) = docs.sparkSession, scatter(docs)
+    size = sizes.agg(F.sum(F.col("size") + 16)).first()[0] or 0
     parts = max(size // block_bytes + 1, spark.sparkContext.defaultParallelism)
     job = _Job(window_bytes, whole_characters, parts, memory_bytes, new_location(spark, "spill"))
 
     results = StructType.fromDDL(_CUTS)
-    others = F.struct("*", F.isnull("text").alias("_no_text")).dropFields("text")
+    others = F.col("row").withField("_no_text", F.isnull("row.text")).dropFields("text")
     # All three passes group these same rows, so that Spark shuffles them only once.
-    blocks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("label"),
-        text.alias("text"),
+    blocks = scattered.select(
+        F.pmod("scatter", F.lit(parts)).cast("int").alias("block"),
+        F.coalesce(F.col("row.doc_id").cast("long"), F.lit(_LAST_ID)).alias("label"),
+        text_or_empty("row.text").cast("binary").alias("text"),
         others.alias("others"),
     )
     cut = job.run(blocks, StructType([blocks.schema["others"], blocks.schema["text"], *results]))

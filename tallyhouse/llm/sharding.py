@@ -11,7 +11,7 @@ reach, and the files number at most stretches plus shards, not tasks times shard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import text_or_empty
+from tallyhouse.llm.scattering import scatter
 from tallyhouse.sources.scratch import stage
 
 # SQL arrays are immutable, so a swap copies the permutation; that keeps buckets at this many rows.
@@ -48,13 +48,12 @@ def shuffle_into_shards(
 
     Shards differ by at most one row. The order depends on the seed, the ids and the texts, not on
     how the input is partitioned, so copies of a text scatter like any other rows. Null ids and
-    texts are placed like others. Rows equal in both id and text share a bucket, and each gets a
-    slot of its own.
+    texts are placed like others. Rows equal in both id and text each get a slot of their own; a
+    few of them share a bucket, and many are scattered too.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    scatter = F.xxhash64(F.lit(seed), "doc_id", "text").alias("scatter")
-    sizes = stage(docs.select(scatter, F.octet_length(text_or_empty()).alias("size")), "sizes")
+    scattered, sizes = scatter(docs, seed)
     total_rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
     buckets = max(total_rows // bucket_rows, (total_bytes or 0) // BUCKET_BYTES) + 1
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -62,9 +61,8 @@ def shuffle_into_shards(
     bucket = f"pmod(scatter, {buckets}L)"
     address = {"bucket": F.expr(bucket), "stretch": F.expr(f"{bucket} * {stretches} DIV {buckets}")}
 
-    scattered = docs.select(scatter, F.struct("*").alias("row")).withColumns(address)
     layout = _lay_end_to_end(sizes.withColumns(address).groupBy("stretch").count(), stretches)
-    placed = _permute_buckets(scattered.join(layout, "stretch"), seed, 4 * bucket_rows)
+    placed = _permute_buckets(scattered.withColumns(address).join(layout, "stretch"), seed)
 
     total_rows = max(total_rows, 1)
     shard = F.expr(f"CAST(position * {shards} DIV {total_rows} AS INT)").alias("shard")
@@ -94,24 +92,21 @@ def _lay_end_to_end(counts: DataFrame, stretches: int) -> DataFrame:
     return stage(starts.select("stretch", (F.col("before") + in_tier).alias("start")), "starts")
 
 
-def _permute_buckets(rows: DataFrame, seed: int, hand_rows: int) -> DataFrame:
+def _permute_buckets(rows: DataFrame, seed: int) -> DataFrame:
     """Give each row its ``position`` in the corpus.
 
-    A bucket's first row draws the permutation and the window hands it to the others. A bucket
-    that repeated rows have swollen beyond ``hand_rows`` is permuted in hands of that size.
+    A bucket's first row draws the permutation and the window hands it to the others.
     """
     in_stretch = Window.partitionBy("stretch").orderBy("bucket", "scatter")
     in_bucket = Window.partitionBy("stretch", "bucket").orderBy("scatter")
     whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_hand = F.col("arrival") % hand_rows
-    hand_start = F.col("arrival") - in_hand
-    hand_size = F.least(F.col("count") - hand_start, F.lit(hand_rows))
-    drawn = F.when(in_hand == 0, fisher_yates(hand_size, F.lit(seed), F.col("bucket"), hand_start))
+    arrival = F.col("arrival")
+    drawn = F.when(arrival == 0, fisher_yates(F.col("count"), F.lit(seed), F.col("bucket")))
     order = F.last("order", ignorenulls=True).over(so_far)
     return (
         rows.withColumn("place", F.row_number().over(in_stretch) - 1)
         .withColumns({"arrival": F.row_number().over(in_bucket) - 1, "count": F.count("*").over(whole)})
         .withColumn("order", drawn)
-        .select("row", (F.col("start") + F.col("place") - in_hand + order[in_hand]).alias("position"))
+        .select("row", (F.col("start") + F.col("place") - arrival + order[arrival]).alias("position"))
     )

@@ -51,6 +51,14 @@ def test_the_order_is_mixed_and_depends_on_the_seed_but_not_on_partitions(spark)
     assert max(copies.values()) < 180
 
 
+def test_the_repeats_of_one_row_reach_all_shards_and_tasks(spark, as_if_large):
+    docs = spark.range(3000).selectExpr("IF(id < 1000, NULL, id) AS doc_id", "'same' AS text")
+    placed = shuffle_into_shards(docs, 10, bucket_rows=20).withColumn("task", F.spark_partition_id())
+    assert_even_and_gapless(placed, 10, 3000)
+    shards, tasks = zip(*rows(placed.where("doc_id IS NULL"), "shard", "task"))
+    assert max(Counter(shards).values()) < 140 and max(Counter(tasks).values()) < 500
+
+
 def test_rows_are_shuffled_once_and_each_task_reaches_few_shards(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
     docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
