@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import hypothesis
@@ -92,6 +93,25 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output at growing intervals, as when its executors die."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+    host = environment.blockManager().blockManagerId().host()
+
+    def keep_losing():
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+            pause *= 1.05
+
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The sample tables as they are, then the awkward ones as if they were large."""

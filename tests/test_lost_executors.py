@@ -1,32 +1,11 @@
 """Keys and totals stay right while Spark keeps having to recompute lost shuffle output."""
 
-import threading
-
 import pytest
 
 from tallyhouse.queries import analysis, loading
 from tests.support import assert_equals_sql
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output at growing intervals, as when its executors die."""
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-    host = environment.blockManager().blockManagerId().host()
-
-    def keep_losing():
-        pause = 0.3
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnHost(host)
-            pause *= 1.05
-
-    thread = threading.Thread(target=keep_losing)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize(
     "query, statement",
