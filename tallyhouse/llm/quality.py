@@ -10,6 +10,8 @@ documents, a second ratio, of hashed word models of toxic and of harmless text,
 they are left out of the draw.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flatten, hash_substrings, mix, owners_of, runs
-from tallyhouse.llm.frames import add_columns, histogram, row_key, text_or_empty, unused_name
+from tallyhouse.llm.frames import add_columns, histogram, row_key, text_or_empty
 from tallyhouse.llm.words import IS_WORD_BYTE, SPACE
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.scratch import stage
 
+MAX_LABELS = 100_000
 FEATURE_BUCKETS = 1 << 16
 # Weights are stated for a passage of this many n-grams, so that length is not taken for quality.
 PASSAGE_FEATURES = 256
@@ -97,8 +100,10 @@ def fit_toxic_ratios(docs: DataFrame) -> np.ndarray:
     return np.log(np.maximum((toxic + 1) / (expected + 1) / _TELLING_RATIO, 1), dtype=np.float32)
 
 
-def with_scores(docs: DataFrame, log_ratios: np.ndarray, toxic_ratios: np.ndarray) -> DataFrame:
-    """Replace ``text`` by its ``log_weight``, null if it has no tokens, and its ``toxicity``.
+def with_scores(
+    docs: DataFrame, log_ratios: np.ndarray, toxic_ratios: np.ndarray, dropped: Sequence[str] = ()
+) -> DataFrame:
+    """Add each text's ``log_weight``, null if it has no tokens, and its ``toxicity``.
 
     Toxicity is not scaled up for a text shorter than a passage, so a stray word stays a stray word.
     """
@@ -109,7 +114,7 @@ def with_scores(docs: DataFrame, log_ratios: np.ndarray, toxic_ratios: np.ndarra
         sums, counts = _sums_by_row(*hashed_words(texts), toxic_ratios, len(texts))
         return log_weights, PASSAGE_FEATURES * sums / np.maximum(counts, PASSAGE_FEATURES)
 
-    return add_columns(docs, ["text"], "log_weight DOUBLE, toxicity DOUBLE", score, dropped=["text"])
+    return add_columns(docs, ["text"], "log_weight DOUBLE, toxicity DOUBLE", score, dropped=dropped)
 
 
 def gumbel_noise(*keys: Column) -> Column:
@@ -123,7 +128,7 @@ def resample_by_importance(
     labels: DataFrame,
     k: int | None = None,
     seed: int = 0,
-    max_labels: int = 100_000,
+    max_labels: int = MAX_LABELS,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``row_key``, ``log_weight``, ``toxic``, ``draw`` and ``keep``.
 
@@ -138,28 +143,63 @@ def resample_by_importance(
     document. Null labels are ignored, and of conflicting ones the worse one holds. A null, empty or
     blank text has no weight and is never kept. Rows equal in id and text are drawn in a row.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text"), row_key().alias("row_key"))
-    texts = texts.join(F.broadcast(_label_sample(docs, labels, max_labels)), "doc_id", "left")
-    scored = stage(with_scores(texts, fit_log_ratios(texts), fit_toxic_ratios(texts)), "weights")
-    most_toxicity = max(_separating_score(scored, "toxicity", "toxic", untaught=np.inf), 0)
-    judged = scored.withColumn("toxic", F.col("toxicity") > most_toxicity)
-    weight = F.when(~F.col("toxic"), F.col("log_weight"))
-    if k is None:
-        least_weight = _separating_score(scored, "log_weight", "good", untaught=-np.inf)
-        k = judged.where(weight > least_weight).count()
-
-    results = "doc_id", "row_key", "log_weight", "toxic"
-    perturbed = (weight + gumbel_noise(F.lit(seed), F.col("row_key"))).alias("perturbed")
-    order = [F.desc_nulls_last("perturbed"), "row_key"]
-    drawn = number_rows(judged.select(*results, perturbed), order, "draw")
-    return drawn.select(*results, "draw", ((F.col("draw") <= k) & weight.isNotNull()).alias("keep"))
-
-
-def keep_resampled(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``resample_by_importance`` keeps, with their repeats."""
-    key = unused_name(docs, "row_key")
-    kept = resample_by_importance(docs, labels, k).where("keep").select(F.col("row_key").alias(key))
-    return docs.withColumn(key, row_key()).join(kept, key, "left_semi").drop(key)
+    return _Resampler(docs, labels, seed, max_labels).draw(k).drop("perturbed")
+
+
+def keep_resampled(
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int | None = None,
+    seed: int = 0,
+    max_labels: int = MAX_LABELS,
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``resample_by_importance`` keeps, with their repeats.
+
+    A row's perturbed weight depends on that row alone. So each task weighs its rows again and
+    compares them with the last one drawn, and no text is shuffled at any size.
+    """
+    resampler = _Resampler(docs, labels, seed, max_labels)
+    rank = F.struct((-F.col("perturbed")).alias("lightness"), "row_key")
+    last = resampler.draw(k).where("keep").agg(F.max(rank)).first()[0]
+    if last is None:
+        return docs.where("false")
+    last_rank = F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
+    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    kept = resampler.weigh(rows.withColumn("row_key", row_key()))
+    kept = kept.where(F.col("perturbed").isNotNull() & (rank <= last_rank))
+    return kept.select(
+        *((F.col("text") if n.lower() == "text" else F.col("row")[n]).alias(n) for n in docs.columns)
+    )
+
+
+class _Resampler:
+    """The models fitted to one corpus and its labels, and the scores of that corpus."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, seed: int, max_labels: int):
+        texts = docs.select("doc_id", text_or_empty().alias("text"), row_key().alias("row_key"))
+        texts = texts.join(F.broadcast(_label_sample(docs, labels, max_labels)), "doc_id", "left")
+        self._seed = seed
+        self._ratios = fit_log_ratios(texts), fit_toxic_ratios(texts)
+        self._scored = stage(with_scores(texts, *self._ratios, dropped=["text"]), "weights")
+        self._most_toxicity = max(_separating_score(self._scored, "toxicity", "toxic", np.inf), 0)
+
+    def weigh(self, rows: DataFrame) -> DataFrame:
+        """Add ``toxic`` and the ``perturbed`` weight, which is null for a row that cannot be drawn."""
+        return self._perturb(with_scores(rows, *self._ratios))
+
+    def draw(self, k: int | None) -> DataFrame:
+        weighed, eligible = self._perturb(self._scored), F.col("perturbed").isNotNull()
+        if k is None:
+            least_weight = _separating_score(self._scored, "log_weight", "good", -np.inf)
+            k = weighed.where(eligible & (F.col("log_weight") > least_weight)).count()
+        weighed = weighed.select("doc_id", "row_key", "log_weight", "toxic", "perturbed")
+        drawn = number_rows(weighed, [F.desc_nulls_last("perturbed"), "row_key"], "draw")
+        return drawn.withColumn("keep", (F.col("draw") <= k) & eligible)
+
+    def _perturb(self, scored: DataFrame) -> DataFrame:
+        toxic = F.col("toxicity") > self._most_toxicity
+        perturbed = F.col("log_weight") + gumbel_noise(F.lit(self._seed), F.col("row_key"))
+        return scored.withColumns({"toxic": toxic, "perturbed": F.when(~toxic, perturbed)})
 
 
 def _label_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:

@@ -21,7 +21,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -106,6 +106,16 @@ def test_exactly_k_are_drawn_whatever_the_partitions(spark):
     assert [doc_id % 2 for (doc_id,) in drawn[0]] == [0] * 30
 
 
+@pytest.mark.parametrize("k", [0, 137, None])
+def test_the_drawn_rows_are_kept_without_a_shuffle(spark, as_if_large, sample_dir, k):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    drawn = resample_by_importance(docs.repartition(3), labels, k, seed=5).where("keep")
+    kept = keep_resampled(docs, labels, k, seed=5)
+    assert "Exchange" not in plan_of(kept)
+    assert rows(kept) == rows(docs.join(drawn, "doc_id", "left_semi"))
+
+
 def test_odd_rows_and_labels(spark):
     texts = good_and_junk(40)
     long_ones = [(50 + n, " ".join(texts[n::2] * 50)) for n in (0, 1)]
