@@ -32,14 +32,6 @@ def row_key() -> Column:
     return digest(F.concat(doc_id, F.lit(":"), text_or_empty()))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def chunks(
     batches: Iterable[pa.RecordBatch], column: int | str, limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

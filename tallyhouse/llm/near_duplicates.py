@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists
 from tallyhouse.llm.bloom import BlockedBloomFilter
-from tallyhouse.llm.frames import add_columns, chunks, digest, row_key, text_or_empty, unused_name
+from tallyhouse.llm.frames import add_columns, chunks, digest, row_key, text_or_empty
 from tallyhouse.llm.prefix_filter import PrefixIndex
 from tallyhouse.llm.probminhash import (
     band_hashes,
@@ -80,11 +80,18 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One row of ``docs``, unchanged, for each class: that with the smallest ``doc_id``."""
-    key = unused_name(docs, "row_key")
-    dropped = near_duplicate_classes(docs, threshold).where("NOT keep")
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(dropped.select(F.col("row_key").alias(key)), key, "left_anti").drop(key)
+    """One row of ``docs``, unchanged, for each class: that with the smallest ``doc_id``.
+
+    A Bloom filter clears the documents without copies where they lie; only the others are shuffled.
+    """
+    members = near_duplicate_classes(docs, threshold).where("class_size > 1")
+    members = stage(members.select("doc_id", "row_key", "keep").distinct(), "class-members")
+    bloom = BlockedBloomFilter(members, "doc_id")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    contested = bloom.passing(rows).select(row_key().alias("row_key"), "row")
+    dropped = members.where("NOT keep")
+    leaders = contested.dropDuplicates(["row_key"]).join(dropped, "row_key", "left_anti")
+    return bloom.cleared(rows).select("row.*").union(leaders.select("row.*"))
 
 
 def _band_buckets(texts: pa.Array, shingle_words: int, bands: int, band_rows: int) -> tuple:

@@ -109,6 +109,14 @@ def test_the_exact_search_proposes_every_link_and_few_other_pairs(spark):
     assert len(proposed) < len(texts) ** 2 / 10
 
 
+def test_one_row_of_each_class_stays_unchanged(spark, as_if_large, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    classes = true_classes(dict(rows(docs, "doc_id", "text")))
+    leaders = {doc_id for doc_id, *_, keep in classes if keep}
+    with_repeats = docs.union(docs.where("doc_id % 7 = 0"))
+    assert rows(drop_near_duplicates(with_repeats)) == [r for r in rows(docs) if r[0] in leaders]
+
+
 def test_odd_rows(spark):
     long = prose(3, 150_000)
     texts = [(9, None), (8, ""), (7, "?!"), (6, "Hi there"), (5, "hi, THERE!"), (None, "hi there")]
