@@ -3,6 +3,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, repeated_passages
 from tallyhouse.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
@@ -60,6 +61,14 @@ def test_odd_rows(spark):
     assert_cut_as_by_brute_force(spark, docs, 50, block_bytes=50_000)
 
 
+def test_the_repeats_of_one_row_are_cut_alike_by_many_tasks(spark, as_if_large):
+    passage, own = prose(1, 20), prose(2, 20)
+    docs = [(1, passage), *[(2, f"{own} {passage}")] * 600, (3, own)]
+    assert_cut_as_by_brute_force(spark, docs, 50, block_bytes=5000)
+    found = find_repeated_passages(documents(spark, docs), block_bytes=5000)
+    assert max(rows(found.groupBy(F.spark_partition_id()).count(), "count")) < (400,)
+
+
 @pytest.mark.parametrize("length", [2, 9, 50])
 def test_rare_frequent_and_crowded_anchors_give_the_same_cuts(spark, monkeypatch, length):
     monkeypatch.setattr(repeated_passages, "_FREQUENT_WINDOWS", 60)

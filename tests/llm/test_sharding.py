@@ -90,5 +90,13 @@ def test_odd_rows_all_get_a_slot(spark, shards):
     assert_carried_along(placed, "bucket", "position", "count")
 
 
+@pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
+def test_every_row_is_written_once_although_tasks_are_recomputed(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("greatest(id, 1000) AS doc_id", "'same' AS text", "id")
+    written = write_shards(docs.repartition(4), str(tmp_path / "shards"), 5)
+    assert_even_and_gapless(written, 5, 3000)
+    assert rows(written, "id") == [*zip(range(3000))]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert rows(write_shards(documents(spark, []), str(tmp_path / "shards"), 4)) == []
