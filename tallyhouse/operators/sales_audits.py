@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_name
+from tallyhouse.operators.grouping import combine
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import running_totals
 from tallyhouse.schemas import SALES, Table
@@ -20,13 +21,11 @@ _BANDS_PER_LOG_UNIT = 256
 def duplicate_sales(sales: DataFrame) -> DataFrame:
     """Groups of sales that are equal but for their key, and the money they may count twice."""
     content = [column for column in SALES.columns if column != "txn_id"]
+    singles = sales.selectExpr(
+        *content, "txn_id AS first_txn_id", "txn_id AS last_txn_id", "1L AS copies"
+    )
     return (
-        sales.groupBy(*content)
-        .agg(
-            F.expr("min(txn_id) AS first_txn_id"),
-            F.expr("max(txn_id) AS last_txn_id"),
-            F.expr("count(*) AS copies"),
-        )
+        combine(singles, content, {"first_txn_id": "min", "last_txn_id": "max", "copies": "sum"})
         .where("copies > 1")
         .selectExpr(
             "first_txn_id",
