@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_region
 from tallyhouse.operators.facts import YEAR_AND_MONTH
+from tallyhouse.operators.grouping import task_count
 from tallyhouse.operators.lookup import narrowed
 from tallyhouse.sources.scratch import stage
 
 _MEMBER = ("dimension", "member_id", "region")
+# With its member's history attached, a month takes the memory of about this many plain rows.
+_HISTORY_WEIGHT = 4
 
 
 def _recurring(lifts: str) -> str:
@@ -99,8 +102,13 @@ def explain_monthly_swings(
 
 
 def _member_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """What the members of all four dimensions sold per month, from one scan."""
-    rows = with_region(sales, customers, *YEAR_AND_MONTH, "prod_id", "rep_id", "amount")
+    """What the members of all four dimensions sold per month.
+
+    A task keeps a sum for each month of its customers, so it gets a bounded number of sales.
+    """
+    columns = (*YEAR_AND_MONTH, "prod_id", "rep_id", "amount")
+    tasks = task_count(sales.sparkSession, sales.count())
+    rows = with_region(sales, customers, *columns, tasks=tasks)
     members = """
         stack(4, 'product', prod_id, NULL, 'customer', cust_id, NULL,
                  'rep', rep_id, NULL, 'region', NULL, region) AS (dimension, member_id, region)
@@ -142,8 +150,9 @@ def _member_effects(members: DataFrame, years: DataFrame) -> DataFrame:
     usual = "y.share * y.all_sold[swing.month - 1]"
     lift = f"IF(y.share > 0 AND {usual} > 0, y.sold[swing.month - 1] / ({usual}) - 1, NULL)"
     same_month = f"sort_array(array_compact(transform(history, y -> {lift})))"
+    tasks = task_count(members.sparkSession, _HISTORY_WEIGHT * members.count())
     return (
-        members.repartition(*_MEMBER)
+        members.repartition(tasks, *_MEMBER)
         .groupBy(*_MEMBER, "year")
         .agg(_sum_by_month("sold").alias("sold"), F.sum("sold").alias("in_year"))
         # One row per calendar year, so always small enough.
