@@ -39,16 +39,15 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
 
 def excess_returns(sales: DataFrame) -> DataFrame:
     """Days on which a customer has returned more of a product than it has bought up to then."""
-    history = Window.partitionBy("cust_id", "prod_id").orderBy("txn_date")
+    pair = ["cust_id", "prod_id"]
+    history = Window.partitionBy(*pair).orderBy("txn_date")
+    units = sales.selectExpr(
+        *pair, "txn_date", "greatest(qty, 0) AS bought_qty", "greatest(-qty, 0) AS returned_qty"
+    )
     return (
-        sales.groupBy("cust_id", "prod_id", "txn_date")
-        .agg(
-            F.expr("sum(greatest(qty, 0)) AS bought_qty"),
-            F.expr("sum(greatest(-qty, 0)) AS returned_qty"),
-        )
+        combine(units, pair, {"bought_qty": "sum", "returned_qty": "sum"}, then_by=["txn_date"])
         .select(
-            "cust_id",
-            "prod_id",
+            *pair,
             "txn_date",
             "returned_qty",
             F.expr("sum(returned_qty - bought_qty)").over(history).alias("excess_qty"),
