@@ -91,7 +91,8 @@ def add_records(
         valid = valid.unionByName(released, allowMissingColumns=True)
     customers = narrowed(batch.read(CUSTOMERS), valid, "cust")
     newcomers = stage(dimensions.new_customers(valid, customers), "new-customers")
-    screened = dimensions.hold_countryless(valid, newcomers, any_file=wait_for_country)
+    offered = valid if wait_for_country else judged
+    screened = dimensions.hold_countryless(offered, newcomers, any_file=wait_for_country)
     loadable = schemas.VALID_RECORDS.conform(accepted(screened)).drop("country")
 
     def set_aside() -> None:
@@ -100,7 +101,7 @@ def add_records(
             batch.append(schemas.WAITING_RECORDS, held.unionByName(released))
             batch.append(schemas.REJECTED_RECORDS, rejected(judged))
         else:
-            batch.append(schemas.REJECTED_RECORDS, rejected(judged).union(rejected(screened)))
+            batch.append(schemas.REJECTED_RECORDS, rejected(screened))
 
     new_products = dimensions.new_products(loadable, batch.read(PRODUCTS))
     sales, new_customers, *_ = in_parallel(
