unload_resent_files: read and parse the sales files once

Symptom: Loading 20,000 files and unloading the resent ones read the XML texts three times and took 116 CPU seconds, 26 of them in Python.
Evidence: The two costliest stages were the same XML parse, once for the load and once for the search for resent files. A third pass hashed the texts for a column that unloading never uses, and the file summaries were filtered out of all parsed records twice.
Fix: The load and the search share one parse that keeps each record's text as received, unloading leaves the text comparison out, and the file summaries are extracted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 1276 s, shuffle 1.84 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 262 -> 262 MB; at 6 GB of input CPU 5156 -> 4194 s, shuffle 10.60 -> 9.83 GB, spill 0.00 -> 0.00 GB, read 24.38 -> 16.90 GB, longest task 52 -> 64 s, peak JVM execution memory of a task 604 -> 621 MB; with hot keys, at 1 GB of input CPU 1518 -> 1459 s, shuffle 1.88 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.80 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 262 -> 262 MB.

@@ -25,22 +25,33 @@ def record_counts(files: DataFrame, record_tag: str = SALE_LAYOUT.tag) -> DataFr
     return scan_records(files, RecordLayout(record_tag)).files.drop("fault")
 
 
-def resent_files(files: DataFrame, layout: RecordLayout = SALE_LAYOUT) -> DataFrame:
+def resent_files(
+    files: DataFrame,
+    layout: RecordLayout = SALE_LAYOUT,
+    records: DataFrame | None = None,
+    compare_texts: bool = True,
+) -> DataFrame:
     """Files whose records equal, in order, those of a file that arrived earlier.
 
     A file's fingerprint is the exclusive-or of a SHA-256 digest per record and position. That adds
     up in any order, so a file's records are never gathered in one place.
+
+    The files are parsed unless their ``records`` are given, as text. Without ``compare_texts``,
+    ``same_text`` is null, which saves a pass over the texts.
     """
+    records = records or scan_records(files, layout).records
     fields = ", ".join(f"coalesce({name}, '')" for name in [*layout.attributes, *layout.children])
     digest = f"sha2(to_json(array(string(src_pos), {fields})), 256) AS digest"
     words = [f"bit_xor(bigint(conv(substr(digest, {at}, 15), 16, 10)))" for at in (1, 16, 31)]
     contents = (
-        scan_records(files, layout)
-        .records.selectExpr("src_file", digest)
+        records.selectExpr("src_file", digest)
         .groupBy("src_file")
         .agg(F.expr("count(*) AS record_count"), F.expr(f"array({', '.join(words)}) AS content"))
     )
-    described = stage(contents.join(text_digests(files), "src_file"), "file-fingerprints")
+    texts = text_digests(files)
+    if not compare_texts:
+        texts = texts.withColumn("text_digest", F.lit(None).cast("string"))
+    described = stage(contents.join(texts, "src_file"), "file-fingerprints")
 
     originals = (
         described.groupBy("content", "record_count")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.records import judge_records
 from tallyhouse.parallel import in_parallel
 from tallyhouse.plans.members import read_roster, write_reps
 from tallyhouse.plans.normalize import add_files, unlogged
@@ -20,7 +22,13 @@ from tallyhouse.sources.drop_folder import (
 )
 from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.xml_records import REP_LAYOUT, SALE_LAYOUT, RecordLayout
+from tallyhouse.sources.xml_records import (
+    REP_LAYOUT,
+    SALE_LAYOUT,
+    RecordLayout,
+    RecordScan,
+    scan_records,
+)
 
 FILES_PER_BATCH = 100_000
 
@@ -61,19 +69,33 @@ def load_folder(
     return store
 
 
+def parse_feed(files: DataFrame, feed: Feed = STANDARD_FEED) -> RecordScan:
+    """Parse and judge the sales files for several jobs; every record keeps its text as received.
+
+    The result reads staged tables, so it lasts as long as the caller's ``scratch_scope``.
+    """
+    judge = partial(judge_records, at_risk="true")
+    return scan_records(sales_files(files, feed.pattern), feed.layout, refine=judge)
+
+
 @scratch_scope()
 def full_refresh(
-    files: DataFrame, roster_files: DataFrame, store: TableStore, feed: Feed = STANDARD_FEED
+    files: DataFrame,
+    roster_files: DataFrame,
+    store: TableStore,
+    feed: Feed = STANDARD_FEED,
+    parsed: RecordScan | None = None,
 ) -> None:
     """Replace reps, products, customers and sales together, once they pass their constraints.
 
     Sales of reps who are not on the roster load too, and are listed in ``unknown_rep_sales``.
+    ``parsed`` is the ``parse_feed`` of these files, if the caller has it.
     """
     batch = store.begin()
     batch.truncate(*_APPENDED_TABLES)
     in_parallel(
         store.spark,
-        lambda: add_files(batch, sales_files(files, feed.pattern), feed.layout),
+        lambda: add_files(batch, sales_files(files, feed.pattern), feed.layout, parsed=parsed),
         lambda: write_reps(batch, read_roster(roster_files, feed.roster_file, feed.roster_layout)),
     )
     sales = schemas.UNKNOWN_REP_SALES.conform(batch.read(schemas.SALES))

@@ -22,7 +22,7 @@ from tallyhouse.plans.members import append_members
 from tallyhouse.schemas import CUSTOMERS, LOAD_LOG, PRODUCTS, RECORD_KEY, SALES
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import Batch
-from tallyhouse.sources.xml_records import RecordLayout, scan_records
+from tallyhouse.sources.xml_records import IS_FAULTY_FILE, RecordLayout, RecordScan, scan_records
 
 _RECORD_FATES = (
     schemas.SALE_SOURCES,
@@ -61,14 +61,23 @@ def add_files(
     layout: RecordLayout,
     wait_for_country: bool = False,
     should_stop: Callable[[], bool] | None = None,
+    parsed: RecordScan | None = None,
 ) -> None:
-    """Parse the unlogged files once, set the faulty ones aside and add the records to ``batch``."""
-    judge = partial(judge_records, at_risk=LACKS_COUNTRY)
-    scan = scan_records(unlogged(batch, files), layout, refine=judge)
+    """Parse the unlogged files once, set the faulty ones aside and add the records to ``batch``.
+
+    Files that come ``parsed`` and judged already are not read again.
+    """
+    if parsed:
+        scan = RecordScan(unlogged(batch, parsed.rows))
+    else:
+        judge = partial(judge_records, at_risk=LACKS_COUNTRY)
+        scan = scan_records(unlogged(batch, files), layout, refine=judge)
+    # The summaries lie among the records, so each use of them would be a pass over all of those.
+    summaries = stage(scan.files, "file-summaries")
     in_parallel(
         batch.spark,
-        lambda: add_records(batch, scan.records, scan.files, wait_for_country, should_stop),
-        lambda: batch.append(schemas.REJECTED_FILES, scan.faulty_files),
+        lambda: add_records(batch, scan.records, summaries, wait_for_country, should_stop),
+        lambda: batch.append(schemas.REJECTED_FILES, summaries.where(IS_FAULTY_FILE)),
     )
 
 

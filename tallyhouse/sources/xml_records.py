@@ -48,6 +48,7 @@ _FILE_STATUS = """
          WHEN child_count <> record_count THEN 'unexpected_tag'
          ELSE 'ok' END AS status
 """
+IS_FAULTY_FILE = "status IN ('malformed', 'unexpected_tag')"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class RecordScan:
     @property
     def faulty_files(self) -> DataFrame:
         """Files holding something that a load would lose without a word."""
-        return self.files.where("status IN ('malformed', 'unexpected_tag')")
+        return self.files.where(IS_FAULTY_FILE)
 
 
 def scan_records(

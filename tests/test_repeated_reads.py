@@ -4,13 +4,29 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.operators import constraints, dimensions, facts
+from tallyhouse import schemas
+from tallyhouse.operators import constraints, dimensions, facts, feed_audits
 from tallyhouse.operators.records import accepted, judge_records
-from tallyhouse.plans import increments, members, warehouse
+from tallyhouse.plans import increments, load, members, repairs, warehouse
+from tallyhouse.queries import upkeep
 from tallyhouse.queries.workspace import working_copy
 from tallyhouse.schemas import CUSTOMERS, PRODUCTS, REP_FACTS, REPS, SALES, TXN_RECORDS
+from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import stage
-from tests.support import document, file_table, frame, plan_of, record, rep_xml, rows
+from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.xml_documents import PIECE_BYTES_SETTING
+from tests.support import (
+    ARRIVAL,
+    document,
+    file_table,
+    frame,
+    plan_of,
+    record,
+    rep_xml,
+    rows,
+    sale_xml,
+    write_tables,
+)
 from tests.test_warehouse import STORED_SALES, tables_with
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -95,3 +111,35 @@ def test_sales_are_searched_for_unknown_keys_only_if_the_stored_ones_are_sparse(
     assert read.issuperset(sales.inputFiles()) == searched
     assert rows(flagged.where("unknown_cust_id"), "cust_id") == [*zip(unknown)]
     assert rows(flagged.where("NOT unknown_cust_id"), "cust_id") == [*zip(known)]
+
+
+def test_loading_and_unloading_read_the_sales_texts_once(spark, tmp_path, monkeypatch):
+    files = [(f"pharmaSalesTxn-{n}.xml", ARRIVAL, document(sale_xml())) for n in (1, 2)]
+    folder = write_tables(tmp_path, {schemas.TXN_FILES: files, schemas.REP_FILES: []})
+    writes = watch(monkeypatch, scratch, "write_parquet")
+    assert rows(upkeep.unload_resent_files(spark, folder), "removed_count") == [(1,)]
+
+    staged = [call.args[0] for call in writes.call_args_list]
+    readers = [table for table in staged if "txn_files" in str(table.inputFiles())]
+    assert sum("file_text" in plan_of(table) for table in readers) == 1
+
+
+def test_a_shared_parse_leaves_the_same_tables_as_two_parses(spark, configure, tmp_path):
+    configure({PIECE_BYTES_SETTING: "300"})
+    # These documents, the broken one too, are made up for the test.
+    long = document(sale_xml(), sale_xml(qty="x"), sale_xml(cust="Never", country=None))
+    texts = [long, long, document(sale_xml()), document(sale_xml(amount="10.0"))]
+    texts += [document(sale_xml(cust=None)), document(sale_xml(cust="")), document(), "<txns>"]
+    listed = [(f"pharmaSalesTxn-{n}.xml", ARRIVAL, text) for n, text in enumerate(texts)]
+    files = frame(spark, schemas.TXN_FILES, [*listed, listed[2], (None, None, long)])
+
+    outcomes = []
+    for name, parsed in {"apart": None, "shared": load.parse_feed(files)}.items():
+        store = TableStore(spark, str(tmp_path / name))
+        load.full_refresh(files, files, store, parsed=parsed)
+        repairs.unload_resent_files(files, store, parsed=parsed)
+        tables = (schemas.UNLOADED_FILES, schemas.UNLOADED_SALES, SALES, schemas.LOAD_LOG)
+        tables += (schemas.REJECTED_FILES, schemas.REJECTED_RECORDS)
+        outcomes.append([rows(store.read(table)) for table in tables])
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[1][0] == [(listed[1][0], listed[0][0]), (listed[5][0], listed[4][0])]
