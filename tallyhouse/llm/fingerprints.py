op10: make word shingles cheaper to hash

Symptom: Fingerprinting took 1,038 CPU seconds a GB, nearly all in the stage that sketches the texts.
Evidence: Timing the parts of the expression put the cost in slicing the word array once per shingle, in the negated character class that finds words, and in translate().
Fix: Hash a shingle's words by index, find words with an equivalent positive class, and fold pure ASCII texts with lower(). The sketches are unchanged.
Effect: at 0.6 GB of input CPU 882 -> 544 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7291 -> 4189 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 84 -> 47 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 484 -> 346 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,15 +27,19 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
     """The sketch of a whole text. Fewer words than a shingle are one shingle; none are none."""
 
     def of_words(words: Column) -> Column:
-        last = F.greatest(F.size(words) - (shingle_words - 1), F.lit(1))
+        last = F.greatest(F.size(words) - shingle_words, F.lit(0))
+
+        def shingle_hash(at: Column) -> Column:
+            # This equals the hash of the shingle as an array, but slice() would copy all the words.
+            following = (F.get(words, at + step) for step in range(1, shingle_words))
+            return F.xxhash64(F.get(words, at), *following)
 
         def add_part(so_far: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + (_PART_SHINGLES - 1), last))
-            hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words)))
-            return merge(so_far, hashes, k)
+            return merge(so_far, F.transform(starts, shingle_hash), k)
 
         nothing = F.array().cast("ARRAY<BIGINT>")
-        parts = F.sequence(F.lit(1), last, F.lit(_PART_SHINGLES))
+        parts = F.sequence(F.lit(0), last, F.lit(_PART_SHINGLES))
         return F.when(F.size(words) > 0, F.aggregate(parts, nothing, add_part)).otherwise(nothing)
 
     return _let(words_of(text), of_words)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flatten
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests a class range by range, so the most common characters come first.
+WORD_PATTERN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 SPACE, NEWLINE = b" \n"
 IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _FOLDED = np.where(IS_WORD_BYTE, np.frombuffer(bytes(range(256)).lower(), np.uint8), SPACE)
@@ -20,7 +21,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD_PATTERN), 0)
+    # lower() is far cheaper than translate(), but would fold letters beyond ASCII too.
+    is_ascii = F.octet_length(text) == F.length(text)
+    folded = F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
+    return F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
 
 
 class SpacedWords:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import fingerprints
 from tallyhouse.llm.fingerprints import merge_sketches, sketch, with_sketch
+from tallyhouse.llm.words import words_of
 from tests.llm.support import (
     ODD_TEXTS,
     assert_carried_along,
@@ -39,6 +40,28 @@ def test_a_sketch_is_the_smallest_hashes_of_all_shingles(spark):
     ]
 
 
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_shingles_are_hashed_as_arrays_without_slicing_the_words(spark, size):
+    texts = [*ODD_TEXTS, *(prose(n, n) for n in (2, 4, 6, 2047 + size, 2048 + size))]
+    docs = documents(spark, [*texts, (0, "a repeated id"), (0, "a repeated id"), (None, "no id")])
+    starts = f"sequence(1, greatest(size(words) - {size - 1}, 1))"
+    hashes = f"transform({starts}, at -> xxhash64(slice(words, at, {size})))"
+    expected = docs.withColumn("words", words_of(F.col("text"))).selectExpr(
+        "doc_id", f"IF(size(words) > 0, sort_array(array_distinct({hashes})), array())"
+    )
+    sketched = docs.repartition(1).select("doc_id", sketch(F.col("text"), 4096, size).alias("s"))
+    assert "xxhash64(" in plan_of(sketched) and "xxhash64(slice(" not in plan_of(sketched)
+    assert rows(sketched) == rows(expected)
+
+
+def test_only_ascii_letters_are_folded_and_only_ascii_characters_part_words(spark):
+    beyond = [*range(128, 600), 0x212A, 0xD7FF, 0xE000, 0xFFFF, 0x10400, 0x10FFFF]
+    texts = ["".join(f"A{chr(code)}z" for code in codes) for codes in (range(128), beyond)]
+    texts += ["".join(texts), *ODD_TEXTS]
+    found = documents(spark, texts).select("doc_id", words_of(F.col("text")))
+    assert rows(found) == [(n, None if t is None else words_in(t)) for n, t in enumerate(texts)]
+
+
 def test_estimates_are_exact_for_small_sets(spark):
     text = prose(1, 24)
     pairs = [(text, edited(text, [23])), (text, f"{text} more"), (None, "?"), ("", "a"), ("a", "")]
